@@ -30,8 +30,9 @@ _STORED_INPUTS = ("id", "transaction_hash", "time", "amount", "is_fraud", "creat
 
 def build_feature_store(spark: SparkSession, data_dir: str, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """Derive calendar, amount and per-user history features, store them once per hash, and return the store."""
-    store = Warehouse.temporary(spark).table(schemas.FEATURE_STORE)
-    load_features(load(spark, data_dir, schemas.PROCESSED), store, settings)
+    warehouse = Warehouse.temporary(spark, base_dir=data_dir)
+    store = warehouse.table(schemas.FEATURE_STORE).without_base()
+    load_features(warehouse.read_for_features(schemas.PROCESSED), store, settings)
     return store.read().select(*_STORED_INPUTS, *ENGINEERED_FEATURES)
 
 

@@ -26,7 +26,7 @@ def validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed batch's validation errors by kind, and its missing and unexpected columns."""
     # The stored schema is read rather than imposed, as its columns are what is being checked.
-    return validation.summarize_validation(spark.read.parquet(f"{data_dir}/{schemas.STAGED.name}.parquet"))
+    return validation.summarize_validation(Warehouse(spark, data_dir, data_dir).as_stored(schemas.STAGED))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:

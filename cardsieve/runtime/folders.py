@@ -22,6 +22,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location(self.path))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._location(self.child(name)))
+
     def names(self) -> list[str]:
         """The names of the entries directly inside, sorted."""
         if not self.exists():

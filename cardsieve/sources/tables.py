@@ -62,9 +62,9 @@ class Written:
 
 
 class Table:
-    """A table at `path`, which starts empty or with the rows of the read-only Parquet data at `base`."""
+    """A table at `path`, which starts empty or with the rows of `base`, which have the same layout."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, base: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, base: DataFrame | None = None) -> None:
         self.spark = spark
         self.layout = layout
         self.base = base
@@ -83,9 +83,11 @@ class Table:
         loads = list(takewhile(lambda load: load.label != before, self._loads()))
         snapshots = [index for index, load in enumerate(loads) if load.kind == _SNAPSHOT]
         live = loads[snapshots[-1] :] if snapshots else loads
+        if self.base is not None and not live:
+            return self.base
         rows = self._scan([load for load in live if load.kind != _UPSERT]).drop("load")
         if self.base is not None and not snapshots:
-            rows = read_parquet(self.spark, self.base, self.layout).union(rows)
+            rows = self.base.unionByName(rows)
         upserts = [load for load in live if load.kind == _UPSERT]
         if not upserts:
             return rows
@@ -93,6 +95,13 @@ class Table:
         latest = first_per_key(changes, self.layout.key, [F.desc("load")]) if len(upserts) > 1 else changes
         return latest.drop("load").unionByName(unseen(rows, changes, self.layout.key))
 
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The loads of a table that is only ever appended to, past and future, as a stream."""
+        reader = self.spark.readStream.schema(self.layout.ddl).option("recursiveFileLookup", True)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(self.folder.path)
+
     def next_id(self, column: str = "id") -> int:
         """A number above every stored id."""
         if self.is_empty():
@@ -139,8 +148,7 @@ class Table:
     def _scan(self, loads: Sequence[_Load]) -> DataFrame:
         """The rows of some loads, followed by the column `load`, which sorts in the order of writing."""
         if not loads:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.layout.columns.items())
-            return self.spark.range(0).selectExpr(*nulls, "'' AS load").where("false")
+            return conform(self.spark.range(0).select(), self.layout).withColumn("load", F.lit("")).where("false")
         reader = self.spark.read.schema(self.layout.ddl).option("basePath", self.folder.path)
         stored = reader.parquet(*(self.folder.child(load.folder) for load in loads))
         return stored.selectExpr(*self.layout.columns, "load")
@@ -165,10 +173,8 @@ class Table:
 
     def _write_checked(self, rows: DataFrame, path: str) -> int:
         """Write rows under the table's layout, checking its constraints in the same pass."""
-        layout, given = self.layout, set(rows.columns)
-        typed = rows.selectExpr(
-            *(f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in layout.columns.items())
-        )
+        layout = self.layout
+        typed = conform(rows, layout)
         if layout.partition_by:
             # Unlike a repartition, a rebalance also splits a folder that holds much of the load.
             typed = typed.hint("rebalance", *layout.partition_by)
@@ -182,6 +188,9 @@ class Table:
         return seen.get["rows"]
 
 
-def read_parquet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Plain Parquet data under a layout's schema, with null for the columns it lacks. The path must exist."""
-    return spark.read.schema(layout.ddl).parquet(path).selectExpr(*layout.columns)
+def conform(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Rows with exactly a layout's columns and types. Columns that they lack are null."""
+    given = set(rows.columns)
+    return rows.selectExpr(
+        *(f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in layout.columns.items())
+    )

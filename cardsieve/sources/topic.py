@@ -41,10 +41,7 @@ class FolderTopic:
         return self.table.append_unseen(messages, MESSAGE_KEY).count
 
     def subscribe(self) -> DataFrame:
-        reader = self.spark.readStream.schema(TOPIC_MESSAGES.ddl).option("recursiveFileLookup", True)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path)
+        return self.table.stream(self.files_per_batch)
 
 
 @dataclass(frozen=True)

@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.runtime.folders import Folder
 from cardsieve.runtime.scratch import scratch_folder
 from cardsieve.schemas import Layout
-from cardsieve.sources.tables import Table, read_parquet
+from cardsieve.sources.tables import Table
 
 
 def load(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    """Read the table `<name>.parquet` of a data folder."""
-    return read_parquet(spark, f"{data_dir}/{layout.name}.parquet", layout)
+    """Read a table of a data folder, which holds it as `<name>.parquet` or is itself a warehouse."""
+    return Warehouse(spark, data_dir, base_dir=data_dir).read(layout)
 
 
 class Warehouse:
     """Tables kept by name under `root`.
 
     Args:
-        base_dir: A data folder that is never written to. A table starts as its `<name>.parquet`, if any.
+        base_dir: A data folder that is never written to. A table starts with the rows that it has there.
         locations: Paths, by table name, for the tables that live outside `root`.
     """
 
@@ -30,7 +30,7 @@ class Warehouse:
     ) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
-        self.base_dir = base_dir
+        self.base_dir = None if base_dir is None else Folder(spark, base_dir)
         self.locations = dict(locations or {})
 
     @classmethod
@@ -41,19 +41,37 @@ class Warehouse:
     def path(self, name: str) -> str:
         return self.locations.get(name, self.root.child(name))
 
-    def table(self, layout: Layout, name: str | None = None) -> Table:
+    def table(self, layout: Layout) -> Table:
         """The table to write to, which need not exist yet."""
-        name = name or layout.name
-        base = f"{self.base_dir}/{name}.parquet"
-        has_base = self.base_dir is not None and Folder(self.spark, base).exists()
-        return Table(self.spark, self.path(name), layout, base if has_base else None)
+        return Table(self.spark, self.path(layout.name), layout, self._base(layout))
 
-    def read(self, layout: Layout, name: str | None = None) -> DataFrame:
+    def read(self, layout: Layout) -> DataFrame:
         """The rows of a job's input table. One that was never written is an error, not an empty input."""
-        table = self.table(layout, name)
+        table = self.table(layout)
         if table.base is None and not table.folder.exists():
             raise FileNotFoundError(f"no table at {table.folder.path}")
         return table.read()
 
+    def read_for_features(self, layout: Layout) -> DataFrame:
+        """Like `read`, but without `user_id` if the data has no such column, which asks for one shared history."""
+        rows = self.read(layout)
+        return rows if "user_id" in self.as_stored(layout).columns else rows.drop("user_id")
+
+    def as_stored(self, layout: Layout) -> DataFrame:
+        """A plain Parquet base under its own columns rather than the layout's, or else the table."""
+        path = self._plain_base(layout)
+        return self.spark.read.parquet(path) if path else self.read(layout)
+
     def checkpoint(self, stream: str) -> str:
         return self.root.child(f"checkpoints/{stream}")
+
+    def _plain_base(self, layout: Layout) -> str | None:
+        name = f"{layout.name}.parquet"
+        return self.base_dir.child(name) if self.base_dir and self.base_dir.has(name) else None
+
+    def _base(self, layout: Layout) -> DataFrame | None:
+        if path := self._plain_base(layout):
+            return self.spark.read.schema(layout.ddl).parquet(path).selectExpr(*layout.columns)
+        if self.base_dir and self.base_dir.path != self.root.path and self.base_dir.has(layout.name):
+            return Table(self.spark, self.base_dir.child(layout.name), layout).read()
+        return None

@@ -12,6 +12,8 @@ from cardsieve.runtime.scratch import cached
 
 BatchHandler = Callable[[DataFrame, str], object]
 
+_ANY_PARTITIONS = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -34,10 +36,11 @@ def run_stream(rows: DataFrame, store: BatchHandler, schedule: Schedule) -> None
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start again with a new checkpoint, but so does the query's id.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch):
+        # Spark 4.1 fails to cache a batch that claims a sort order. This coalesce only drops the claim.
+        with cached(batch.coalesce(_ANY_PARTITIONS)) as kept:
             # Counting also makes every partition commit its state, even if all writes are done already.
-            if batch.count():
-                store(batch, f"{query_id}-{batch_id}")
+            if kept.count():
+                store(kept, f"{query_id}-{batch_id}")
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", schedule.checkpoint)
