@@ -67,7 +67,8 @@ def exact_quantiles(condensed: DataFrame, keys: Sequence[str], parts: int) -> Da
     slicing = slice_groups(condensed, keys, ["value"])
     ranked = look_back(condensed, slicing, totals={"below": Measure(F.sum, "weight")}).fillna({"below": 0})
     position = "part * (n_values - 1)"
-    touched = f"filter(sequence(0, {parts}), part -> {position} DIV {parts} BETWEEN below - 1 AND below + weight - 1)"
+    rank_below, rank_above = f"{position} DIV {parts}", f"({position} + {parts - 1}) DIV {parts}"
+    touched = f"filter(sequence(0, {parts}), part -> {rank_above} >= below AND {rank_below} < below + weight)"
     checked = F.when(F.col("is_exact"), F.col("value")).otherwise(F.raise_error("a quantile missed its bracket"))
     neighbours = ranked.select(*keys, "n_values", "value", "is_exact", F.explode(F.expr(touched)).alias("part"))
 

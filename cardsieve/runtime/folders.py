@@ -22,6 +22,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location(self.path))
 
+    def create(self) -> None:
+        self._files.mkdirs(self._location(self.path))
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._location(self.child(name)))
 
@@ -45,7 +48,7 @@ class FreshFolder(Folder):
 
     def __init__(self, parent: Folder, prefix: str) -> None:
         super().__init__(parent.spark, parent.child(f"{prefix}-{uuid.uuid4().hex}"))
-        self._files.mkdirs(self._location(self.path))
+        self.create()
 
     def publish(self, name: str, target: str) -> None:
         """Move the entry `name` to `target` in one rename, so that readers see all of it or none."""

@@ -83,7 +83,7 @@ class Database:
             return 0
         if self.url.startswith("jdbc:derby:"):
             rows = _set_aside_non_finite(rows)
-        self._save(rows.limit(0), table, mode)
+        self._prepare(rows, table, key, mode)
         is_new = not existed or mode == "overwrite"
         if is_new:
             self._add_unique_index(table, key)
@@ -115,6 +115,11 @@ class Database:
     def _save(self, rows: DataFrame, table: str, mode: str) -> None:
         rows.write.format("jdbc").options(**self._options(table)).mode(mode).save()
 
+    def _prepare(self, rows: DataFrame, table: str, key: str, mode: str) -> None:
+        """Apply the save mode without writing a row. A text key gets a length, or it could not be indexed."""
+        sized = {"createTableColumnTypes": f"{quoted(key)} VARCHAR(255)"} if (key, "string") in rows.dtypes else {}
+        rows.limit(0).write.format("jdbc").options(**self._options(table), **sized).mode(mode).save()
+
     def _identifier(self, name: str) -> str:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(name)
 

@@ -97,10 +97,8 @@ class Table:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The loads of a table that is only ever appended to, past and future, as a stream."""
-        reader = self.spark.readStream.schema(self.layout.ddl).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.folder.path)
+        self.folder.create()
+        return stream_files(self.spark, self.folder.path, self.layout, files_per_batch)
 
     def next_id(self, column: str = "id") -> int:
         """A number above every stored id."""
@@ -194,3 +192,11 @@ def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.selectExpr(
         *(f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in layout.columns.items())
     )
+
+
+def stream_files(spark: SparkSession, path: str, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files under a folder or glob, oldest first, as a stream."""
+    reader = spark.readStream.schema(layout.ddl).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.runtime.folders import Folder
 from cardsieve.runtime.scratch import scratch_folder
 from cardsieve.schemas import Layout
-from cardsieve.sources.tables import Table
+from cardsieve.sources.tables import Table, stream_files
 
 
 def load(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
@@ -62,6 +62,13 @@ class Warehouse:
         path = self._plain_base(layout)
         return self.spark.read.parquet(path) if path else self.read(layout)
 
+    def stream(self, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
+        """A table's plain Parquet base and its appended loads, past and future, as a stream."""
+        loads = self.table(layout).stream(files_per_batch)
+        path = self._plain_base(layout)
+        # A file stream takes a folder or a glob, so the base, which may be a single file, is given as a glob.
+        return stream_files(self.spark, f"{path[:-1]}[{path[-1]}]", layout, files_per_batch).union(loads) if path else loads
+
     def checkpoint(self, stream: str) -> str:
         return self.root.child(f"checkpoints/{stream}")
 

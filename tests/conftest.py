@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from cardsieve.runtime.session import build_session
 from cardsieve.sources.warehouse import Warehouse
+from tests.awkward_tables import write_awkward_tables
 from tests.support import AS_IF_HUGE, configured
 
 
@@ -35,6 +36,18 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return folder
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def either_dir(request: pytest.FixtureRequest, data_root: Path, awkward_dir: Path) -> Path:
+    return data_root / "sf0.01" if request.param == "sample" else awkward_dir
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
