@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, time
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.instants import instant, utc_date, week_start
@@ -23,7 +24,6 @@ from cardsieve.schemas import MODEL_INPUTS
 DEFAULT_PENALTY = 0.005
 
 _MAX_ITERATIONS = 500
-_LOSS_TOLERANCE = 1e-10
 
 
 class NotTrainable(ValueError):
@@ -32,43 +32,42 @@ class NotTrainable(ValueError):
 
 @dataclass(frozen=True)
 class LogisticFit:
-    """A `model` for unscaled columns, with each input's mean and sample standard deviation in training."""
+    """A `model` for unscaled columns, and the number of rows that it was fitted on."""
 
     model: LinearModel
-    centers: Mapping[str, float]
-    spreads: Mapping[str, float]
     training_rows: int
 
-    def coefficients(self, spark: SparkSession) -> DataFrame:
-        """One row per term with its weight on the standardised scale, on which inputs are comparable."""
-        weights = self.model.weights
-        intercept = self.model.intercept + sum(weight * self.centers[name] for name, weight in weights.items())
-        terms = {
-            "term": [*weights, "intercept"],
-            "center": [*(self.centers[name] for name in weights), None],
-            "spread": [*(self.spreads[name] for name in weights), None],
-            "weight": [*(weight * self.spreads[name] for name, weight in weights.items()), intercept],
-        }
-        return spark.createDataFrame(pa.table(terms)).withColumn("odds_ratio", F.exp("weight"))
 
-
-def fit_logistic(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, penalty: float = DEFAULT_PENALTY) -> LogisticFit:
+def fit_logistic(
+    rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, penalty: float = DEFAULT_PENALTY, tolerance: float = 1e-6
+) -> LogisticFit:
     """Minimise the mean log loss of `is_fraud` plus `penalty` times the squared standardised weights.
 
-    Null and non-finite inputs count as 0, as they do in scoring.
+    Null and non-finite inputs count as 0, as they do in scoring. The default `tolerance` on the loss settles
+    the scores; coefficients that are to be interpreted need a smaller one.
     """
-    examples = rows.select(F.col("is_fraud").cast("double").alias("label"), array_to_vector(zero_filled(inputs)).alias("features"))
     count, frauds = rows.agg(F.count("*"), F.count_if(F.col("is_fraud") == 1)).first()
     if not 0 < frauds < count:
         raise NotTrainable(f"training needs both labels, but {frauds} of {count} rows are fraud")
-    scale = examples.agg(Summarizer.metrics("mean", "std").summary(F.col("features"))).first()[0]
-
+    examples = rows.select(F.col("is_fraud").alias("label"), array_to_vector(zero_filled(inputs)).alias("features"))
     # Spark ML standardises the inputs itself, and its penalty is half of regParam times the squared weights.
-    fitted = LogisticRegression(regParam=2 * penalty, maxIter=_MAX_ITERATIONS, tol=_LOSS_TOLERANCE).fit(examples)
-    weights, centers, spreads = (
-        dict(zip(inputs, vector.toArray().tolist())) for vector in (fitted.coefficients, scale["mean"], scale["std"])
-    )
-    return LogisticFit(LinearModel(LOGISTIC, fitted.intercept, weights), centers, spreads, count)
+    fitted = LogisticRegression(regParam=2 * penalty, maxIter=_MAX_ITERATIONS, tol=tolerance).fit(examples)
+    weights = dict(zip(inputs, fitted.coefficients.toArray().tolist()))
+    return LogisticFit(LinearModel(LOGISTIC, fitted.intercept, weights), count)
+
+
+def standardised_terms(model: LinearModel, rows: DataFrame) -> DataFrame:
+    """One row per term, with its weight for an input that is standardised by its `center` and `spread` in `rows`."""
+    summary = Summarizer.metrics("mean", "std").summary(array_to_vector(zero_filled(model.inputs)))
+    centers, spreads = (vector.toArray() for vector in rows.agg(summary).first()[0])
+    weights = np.array(list(model.weights.values()))
+    terms = {
+        "term": [*model.inputs, "intercept"],
+        "center": [*centers, None],
+        "spread": [*spreads, None],
+        "weight": [*(weights * spreads), model.intercept + weights @ centers],
+    }
+    return rows.sparkSession.createDataFrame(pa.table(terms)).withColumn("odds_ratio", F.exp("weight"))
 
 
 def walk_forward(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, penalty: float = DEFAULT_PENALTY) -> DataFrame:

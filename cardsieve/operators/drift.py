@@ -52,19 +52,20 @@ def profile_baseline(values: DataFrame, keys: Sequence[str], settings: DriftSett
     return materialize(edges.join(renamed, list(keys)))
 
 
-def count_bins(values: DataFrame, by: Sequence[str], bins: int, weight: str = "1L") -> DataFrame:
+def count_bins(values: DataFrame, by: Sequence[str], bins: int, weight: str = "1") -> DataFrame:
     """Per group of values that carry their `edges`: `n_rows`, `n_current` values, and `current_counts` per bin.
 
     The array always has `bins` entries; those beyond the last edge are 0. This also works on a stream.
     """
     tolerance = f"{TOLERANCE!r}D"
-    reached = " + ".join(f"if(value >= get(edges, {index}) - {tolerance}, 1, 0)" for index in range(bins))
-    in_range = f"value <= try_element_at(edges, -1) + {tolerance}"
-    binned = values.withColumn("bin_no", F.expr(f"if({in_range}, least({reached}, size(edges) - 1), 0)"))
-    counts = ", ".join(f"sum(if(bin_no = {number}, {weight}, 0))" for number in range(1, bins + 1))
+    below_edge = " ".join(f"WHEN value < get(edges, {index}) - {tolerance} THEN {index}" for index in range(bins))
+    in_last_bin = f"WHEN value <= get(edges, size(edges) - 1) + {tolerance} THEN size(edges) - 1"
+    binned = values.withColumn("bin_no", F.expr(f"CASE {below_edge} {in_last_bin} END"))
+    # Doubles count exactly up to 2^53, and adding them needs no overflow check for each value and bin.
+    counts = ", ".join(f"bigint(sum(if(bin_no = {number}, {weight}, 0D)))" for number in range(1, bins + 1))
     return binned.groupBy(*by).agg(
-        F.expr(f"sum({weight})").alias("n_rows"),
-        F.expr(f"sum(if(value IS NULL, 0, {weight}))").alias("n_current"),
+        F.expr(f"bigint(sum(double({weight})))").alias("n_rows"),
+        F.expr(f"bigint(sum(if(value IS NULL, 0D, {weight})))").alias("n_current"),
         F.expr(f"array({counts})").alias("current_counts"),
     )
 

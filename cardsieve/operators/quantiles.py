@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators.joins import lookup_join
 from cardsieve.operators.ordered import Measure, look_back, slice_groups
+from cardsieve.runtime import tuning
 from cardsieve.runtime.scratch import materialize
 
 # The sketch misplaces a quantile by at most 1 / SKETCH_ACCURACY of its group.
@@ -23,12 +24,14 @@ SKETCH_ACCURACY = 2_000
 _MARGIN = 3 / SKETCH_ACCURACY
 _SMALLEST_BRACKETED_GROUP = 2 * SKETCH_ACCURACY
 
+# By default a task sorts its whole input once it holds 128 sketches, which five weeks of features exceed.
+_MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512"}
+
 
 def estimated_quantiles(values: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
     """Per group, `n_values` and the `quantiles` at 0, 1/parts, ..., 1. The first and last are exact."""
-    inner = _sketch([part / parts for part in range(1, parts)])
-    quantiles = F.concat(F.array(F.min("value")), inner, F.array(F.max("value")))
-    return _groups(values, keys).agg(F.count("*").alias("n_values"), quantiles.alias("quantiles"))
+    quantiles = _with_extremes(_sketch([part / parts for part in range(1, parts)]))
+    return _present(values, keys).groupBy(*keys).agg(F.count("*").alias("n_values"), quantiles.alias("quantiles"))
 
 
 def condense(values: DataFrame, keys: Sequence[str], parts: int, reach: float = 0.0) -> DataFrame:
@@ -40,18 +43,21 @@ def condense(values: DataFrame, keys: Sequence[str], parts: int, reach: float =
     centers = [part / parts for part in range(1, parts)]
     bounds = _sketch([min(max(center + side * _MARGIN, 0.0), 1.0) for side in (-1, 1) for center in centers])
 
-    def ends(start: int) -> Column:
-        return F.concat(F.array(F.min("value")), F.slice(bounds, start, len(centers)), F.array(F.max("value")))
+    def ends(start: int, shift: float) -> Column:
+        return F.transform(_with_extremes(F.slice(bounds, start, len(centers))), lambda end: end + shift)
 
-    brackets = _groups(values, keys).agg(
-        F.count("*").alias("n_values"), ends(1).alias("lows"), ends(parts).alias("highs")
+    brackets = _present(values, keys).groupBy(*keys).agg(
+        F.count("*").alias("n_values"), ends(1, -reach).alias("lows"), ends(parts, reach).alias("highs")
     )
-    entered = " + ".join(f"int(value >= lows[{part}] - {reach!r}D)" for part in range(parts + 1))
-    passed = " + ".join(f"int(value > highs[{part}] + {reach!r}D)" for part in range(parts + 1))
-    is_exact = F.expr(f"n_values < {_SMALLEST_BRACKETED_GROUP} OR stretch > {passed}")
+    with tuning.preferred(values.sparkSession, _MANY_SKETCHES):
+        brackets = materialize(brackets)
+
+    # A stretch ends with a bracket and takes in the values between that and the bracket before.
+    stretch = " ".join(f"WHEN value <= get(highs, {part}) THEN {part}" for part in range(parts + 1))
+    is_exact = F.expr(f"n_values < {_SMALLEST_BRACKETED_GROUP} OR value >= get(lows, stretch)")
     condensed = (
-        lookup_join(_present(values, keys), materialize(brackets), keys)
-        .withColumn("stretch", F.expr(entered))
+        lookup_join(_present(values, keys), brackets, keys)
+        .withColumn("stretch", F.expr(f"CASE {stretch} END"))
         .groupBy(*keys, "n_values", "stretch", F.when(is_exact, F.col("value")).alias("kept"))
         .agg(F.min("value").alias("value"), F.count("*").alias("weight"))
     )
@@ -89,8 +95,8 @@ def _present(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return values.select(*keys, "value").where(F.col("value").isNotNull())
 
 
-def _groups(values: DataFrame, keys: Sequence[str]):
-    return _present(values, keys).groupBy(*keys)
+def _with_extremes(inner: Column) -> Column:
+    return F.concat(F.array(F.min("value")), inner, F.array(F.max("value")))
 
 
 def _sketch(probabilities: list[float]) -> Column:

@@ -15,7 +15,7 @@ from cardsieve.operators.cleaning import with_numbers
 from cardsieve.operators.dedup import first_per_key
 from cardsieve.operators.projection import with_computed
 from cardsieve.operators.validation import value_rules
-from cardsieve.schemas import MEASURES, RECORD_FIELDS, SOURCE_KEY
+from cardsieve.schemas import MEASURES, SOURCE_KEY
 
 # The order in which raw rows count as having arrived.
 ARRIVAL_ORDER = ("created_at", *SOURCE_KEY, "raw_id")
@@ -39,9 +39,8 @@ def raw_values() -> list[Column]:
     return [*measured, F.col("cents").alias("amount"), F.col("numbers.is_fraud").try_cast("smallint").alias("is_fraud")]
 
 
-def first_copies(records: DataFrame, order: Sequence[str] = SOURCE_KEY) -> DataFrame:
-    """Of the records with equal values, the first in `order`, with a new raw `id`."""
-    return first_per_key(records, RECORD_FIELDS, order).withColumn("id", F.uuid())
+def with_raw_id(records: DataFrame) -> DataFrame:
+    return records.withColumn("id", F.uuid())
 
 
 def check_raw(raw: DataFrame) -> DataFrame:

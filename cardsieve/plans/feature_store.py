@@ -49,9 +49,10 @@ def load_features(
     if store.is_empty() and not statistics["duplicate_count"]:
         rows = store_rows(processed, settings, now)
     else:
-        firsts = first_per_key(_with_owner(processed).withColumn("identity", _identity()), ["identity"], ["id"])
-        due = materialize(unseen(firsts, store.read().select(_identity().alias("identity")), ["identity"]).select("id", "owner"))
-        rows = lookup_join(store_rows(_histories_of(due, processed), settings, now), due.select("id"), ["id"], "left_semi")
+        firsts = first_per_key(_with_owner(processed).select("id", "owner", _identity()), ["identity"], ["id"])
+        due = materialize(unseen(firsts, store.read().select(_identity()), ["identity"]).drop("identity"))
+        histories = materialize(_histories_of(due, _stored_columns(processed, store)))
+        rows = store_rows(histories, settings, now).join(due, "id", "left_semi")
     stored = store.append(rows)
     return FeatureLoad(RunCounts("features", statistics["total_transactions"], stored.count).logged(), statistics, stored)
 
@@ -66,11 +67,11 @@ def repair_late_rows(
     place = F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(history_order())))
     missing = materialize(unseen(_with_owner(processed), store.read(), ["id"]).select("id", "owner", place.alias("gap")))
     first_gaps = materialize(missing.groupBy("owner").agg(F.min("gap").alias("first_gap")))
-    affected = materialize(lookup_join(_narrow(_with_owner(processed), store), first_gaps, ["owner"]))
+    affected = materialize(lookup_join(_with_owner(_stored_columns(processed, store)), first_gaps, ["owner"]))
     rebuilt = store_rows(affected, settings, now).where(place >= F.col("first_gap"))
     if "user_id" in processed.columns and not settings.pool_unknown_users:
         # Rows without a user have no history, so a gap among them affects no stored row.
-        flagged = lookup_join(rebuilt, missing.select("id", "gap"), ["id"], "left")
+        flagged = rebuilt.join(missing.select("id", "gap"), "id", "left")
         rebuilt = flagged.where(F.col("user_id").isNotNull() | F.col("gap").isNotNull())
     return store.upsert(rebuilt)
 
@@ -83,7 +84,7 @@ def repair_labels(reports: DataFrame, store: Table, settings: FeatureSettings =
     overturned = materialize(
         salted_join(hashed, verdicts, ["transaction_hash"]).where("verdict != is_fraud").select("id", "owner", "verdict")
     )
-    affected = materialize(lookup_join(_histories_of(overturned, stored), overturned.drop("owner"), ["id"], "left"))
+    affected = materialize(_histories_of(overturned, stored).join(overturned.drop("owner"), "id", "left"))
 
     label = F.coalesce("verdict", "is_fraud")
     totals = {"labelled": label.isNotNull().cast("int"), "frauds": label, "change": label - F.col("is_fraud")}
@@ -104,7 +105,7 @@ def publish_user_snapshot(processed: DataFrame, snapshot: Table, settings: Featu
 
 
 def _identity() -> Column:
-    return F.coalesce(F.concat(F.lit("#"), "transaction_hash"), F.col("id").cast("string"))
+    return F.coalesce(F.concat(F.lit("#"), "transaction_hash"), F.col("id").cast("string")).alias("identity")
 
 
 def _with_owner(rows: DataFrame) -> DataFrame:
@@ -113,8 +114,8 @@ def _with_owner(rows: DataFrame) -> DataFrame:
     return rows.withColumn("owner", F.coalesce(user.cast("string"), F.lit("")))
 
 
-def _narrow(rows: DataFrame, store: Table) -> DataFrame:
-    return rows.select(*(name for name in rows.columns if name in store.layout.columns), "owner")
+def _stored_columns(rows: DataFrame, store: Table) -> DataFrame:
+    return rows.select(*(name for name in rows.columns if name in store.layout.columns))
 
 
 def _histories_of(chosen: DataFrame, rows: DataFrame) -> DataFrame:

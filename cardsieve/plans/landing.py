@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from cardsieve.functions.columns import first_failure
 from cardsieve.functions.instants import instant, parse_instant
 from cardsieve.functions.json_text import json_object_of
-from cardsieve.operators.joins import salted_join
+from cardsieve.operators.dedup import first_per_key
+from cardsieve.operators.joins import salted_join, unseen
 from cardsieve.operators.projection import with_computed
-from cardsieve.operators.records import as_rejects, first_copies, raw_values, source_columns
+from cardsieve.operators.records import as_rejects, raw_values, source_columns, with_raw_id
 from cardsieve.operators.validation import flag_rows, raw_constraints, split_flagged, with_storable_values
 from cardsieve.plans.accounting import RunCounts
 from cardsieve.runtime.scratch import materialize
@@ -67,5 +68,6 @@ def append_landed(landed: DataFrame, raw: Table, rejects: Table, batch_id: int =
         )
     )
     rejects.append_unseen(as_rejects(checked, SOURCE_KEY, "payload", now).hint("rebalance"), SOURCE_KEY)
-    inserted = raw.append_unseen(first_copies(checked.where(F.col("reason").isNull())), RECORD_FIELDS)
+    first_copies = first_per_key(checked.where(F.col("reason").isNull()), RECORD_FIELDS, SOURCE_KEY)
+    inserted = raw.append(with_raw_id(unseen(first_copies, raw.read(), RECORD_FIELDS)))
     return LandedLoad(RunCounts.of("append", checked, inserted.count).logged(), checked, inserted)

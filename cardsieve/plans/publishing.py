@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +18,12 @@ from cardsieve.sources.topic import Topic
 logger = logging.getLogger(__name__)
 
 
-class ExportScan(NamedTuple):
-    records: DataFrame
-    refused_files: DataFrame
-
-
-def scan_exports(lines: DataFrame) -> ExportScan:
-    """The typed records of all readable exports, and the header check of each file that was refused."""
-    refused = check_headers(lines).where(~F.col("accepted_after_trim"))
-    if count := refused.count():
-        logger.warning("refused %d export files whose header lacks or repeats a required column", count)
-    return ExportScan(typed_lines(lines), refused)
+def scan_exports(lines: DataFrame, refused_files: Table) -> DataFrame:
+    """The typed records of all readable exports. The header check of each other file goes to `refused_files`."""
+    refused = refused_files.replace(check_headers(lines).where(~F.col("accepted_after_trim")))
+    if refused.count:
+        logger.warning("refused %d export files, which are listed in %s", refused.count, refused_files.folder.path)
+    return typed_lines(lines)
 
 
 def publish_exports(lines: DataFrame, topic: Topic, rejects: Table, now: datetime | None = None) -> RunCounts:

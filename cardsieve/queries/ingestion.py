@@ -36,7 +36,8 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all readable exports as one typed table, whatever each file's column order."""
-    return scan_exports(load(spark, data_dir, schemas.CSV_LINES)).records
+    refused_files = Warehouse.temporary(spark).table(schemas.REFUSED_EXPORTS)
+    return scan_exports(load(spark, data_dir, schemas.CSV_LINES), refused_files)
 
 
 def publish_csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cardsieve import schemas
 from cardsieve.models.anomaly import NormalProfile
-from cardsieve.models.logistic import fit_logistic, walk_forward
+from cardsieve.models.logistic import fit_logistic, standardised_terms, walk_forward
 from cardsieve.models.segments import Segments
 from cardsieve.operators.drift_reports import split_at
 from cardsieve.operators.projection import single_row
@@ -30,10 +30,11 @@ _REVIEW_COLUMNS = """
 def fit_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a regularised logistic fraud model, and return its coefficients on the standardised scale."""
     warehouse = Warehouse.temporary(spark)
-    fit = fit_logistic(load(spark, data_dir, schemas.PROCESSED))
+    rows = load(spark, data_dir, schemas.PROCESSED)
+    fit = fit_logistic(rows, tolerance=1e-10)
     registry, artifacts = warehouse.table(schemas.MODEL_REGISTRY), warehouse.table(schemas.MODEL_ARTIFACTS)
     save_model(fit.model, MAIN_MODEL, registry, artifacts, metadata={"training_rows": fit.training_rows})
-    return fit.coefficients(spark)
+    return standardised_terms(fit.model, rows)
 
 
 def train_and_register_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = BASELINE_END) -> DataFrame:

@@ -12,15 +12,8 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the older INT96 encoding, this one has the statistics that let a scan skip by time.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site for each of the hundreds of expressions in a wide plan slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams that remember every key they have seen need their state on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,19 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+@contextmanager
+def preferred(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the duration of a block, those of some Spark settings that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the application can run at once."""
     return spark.sparkContext.defaultParallelism

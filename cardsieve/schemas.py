@@ -69,6 +69,11 @@ ENGINEERED_FEATURES = tuple(_FEATURES)
 
 CSV_LINES = Layout("csv_lines", {"file_id": "bigint", "line_no": "bigint", "line": "string"})
 
+REFUSED_EXPORTS = Layout(
+    "refused_exports",
+    {"file_id": "bigint", "missing_columns": "string", "unexpected_columns": "string", "data_lines": "bigint"},
+)
+
 TOPIC_MESSAGES = Layout(
     "topic_messages",
     {"partition_id": "bigint", "msg_offset": "bigint", "published_at": "timestamp", "payload": "string"},

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators.dedup import first_per_key
 from cardsieve.operators.joins import unseen
+from cardsieve.runtime import tuning
 from cardsieve.runtime.folders import Folder, FreshFolder
 from cardsieve.schemas import Layout
 
@@ -30,6 +31,9 @@ _LOAD_FOLDER = re.compile(rf"load=(\d+)-({_APPEND}|{_UPSERT}|{_SNAPSHOT})-([\w-]
 # Readers merge the upserts since the last snapshot, so a new snapshot is taken after this many.
 _UPSERTS_PER_SNAPSHOT = 32
 
+# Unlike Spark's default encoding, this one has the statistics that let a scan skip by time.
+_PRUNABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 class ConstraintError(ValueError):
     """A write was refused because some of its rows break the table's constraints."""
@@ -180,7 +184,8 @@ class Table:
         seen = Observation()
         broken = F.expr(f"count_if({' OR '.join(breaches) or 'false'})")
         observed = typed.observe(seen, F.count("*").alias("rows"), broken.alias("broken"))
-        observed.write.partitionBy(*layout.partition_by).parquet(path)
+        with tuning.preferred(rows.sparkSession, _PRUNABLE_TIMES):
+            observed.write.partitionBy(*layout.partition_by).parquet(path)
         if seen.get["broken"]:
             raise ConstraintError(f"{seen.get['broken']} rows break the constraints of {layout.name}")
         return seen.get["rows"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.hashing import transaction_hash
 from cardsieve.operators.joins import unseen_in_batch
 from cardsieve.operators.messages import check_storable, check_usable, payload_if_rejected
-from cardsieve.operators.records import as_rejects, first_copies, raw_values, source_columns
+from cardsieve.operators.records import as_rejects, raw_values, source_columns, with_raw_id
 from cardsieve.plans.accounting import RunCounts
 from cardsieve.schemas import MESSAGE_KEY, RECORD_FIELDS, SOURCE_KEY
 from cardsieve.sources.tables import Table, Written
@@ -49,16 +49,21 @@ class Ingestion:
     def store(self, checked: DataFrame, label: str) -> Written:
         """Store one cached batch of `check` rows, and return what that added to the raw table."""
         record_batch_rejects(checked, self.rejects, label)
-        new = unseen_in_batch(checked.where(F.col("reason").isNull()), self.raw.read(), RECORD_FIELDS, "time")
-        appended = self.raw.append(first_copies(new, ["published_at", *SOURCE_KEY]), label)
+        storable = checked.where(F.col("reason").isNull())
+        new = unseen_in_batch(storable, self.raw.read(), RECORD_FIELDS, ["published_at", *SOURCE_KEY], "time")
+        appended = self.raw.append(with_raw_id(new), label)
         self.counts += RunCounts.of("ingest", checked, appended.count).logged()
         return appended
 
 
+def first_deliveries(batch: DataFrame, table: Table) -> DataFrame:
+    """One row for each message of a cached batch that has left no row in `table` yet."""
+    return unseen_in_batch(batch, table.read(), SOURCE_KEY, SOURCE_KEY, clustered_by="source_position")
+
+
 def record_batch_rejects(checked: DataFrame, rejects: Table, label: str) -> None:
     """Record the messages of a batch that have a `reason`, unless an earlier delivery was recorded."""
-    refused = as_rejects(checked, SOURCE_KEY, "payload")
-    rejects.append(unseen_in_batch(refused, rejects.read(), SOURCE_KEY, "source_position").distinct(), label)
+    rejects.append(first_deliveries(as_rejects(checked, SOURCE_KEY, "payload"), rejects), label)
 
 
 def account_for_messages(messages: DataFrame, raw: DataFrame, rejects: DataFrame) -> DataFrame:

@@ -8,12 +8,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.runtime import tuning
 from cardsieve.runtime.scratch import cached
 
 BatchHandler = Callable[[DataFrame, str], object]
 
 _ANY_PARTITIONS = 2**31 - 1
 
+# A stream that remembers every key it has seen needs its state on disk, not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -44,7 +53,8 @@ def run_stream(rows: DataFrame, store: BatchHandler, schedule: Schedule) -> None
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", schedule.checkpoint)
-    query = writer.foreachBatch(handle).trigger(**trigger).start()
+    with tuning.preferred(rows.sparkSession, _STATE_ON_DISK):
+        query = writer.foreachBatch(handle).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

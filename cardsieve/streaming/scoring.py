@@ -9,7 +9,6 @@ from cardsieve import schemas
 from cardsieve.functions.hashing import transaction_hash
 from cardsieve.functions.instants import utc_date
 from cardsieve.models.base import ModelVersion
-from cardsieve.operators.dedup import first_per_key
 from cardsieve.operators.features import row_features
 from cardsieve.operators.histories import LATE, continue_histories
 from cardsieve.operators.joins import unseen_in_batch
@@ -18,11 +17,11 @@ from cardsieve.operators.projection import with_serial_ids
 from cardsieve.operators.records import ARRIVAL_ORDER, as_processed, check_raw, source_columns
 from cardsieve.plans.scoring import log_predictions
 from cardsieve.runtime.scratch import cached
-from cardsieve.schemas import MESSAGE_KEY, SOURCE_KEY
+from cardsieve.schemas import MESSAGE_KEY
 from cardsieve.settings import FeatureSettings
 from cardsieve.sources.tables import Table, Written
 from cardsieve.sources.warehouse import Warehouse
-from cardsieve.streaming.ingestion import Ingestion, record_batch_rejects
+from cardsieve.streaming.ingestion import Ingestion, first_deliveries, record_batch_rejects
 from cardsieve.streaming.runner import Schedule, run_stream
 
 
@@ -43,8 +42,8 @@ def stream_message_scores(messages: DataFrame, model: ModelVersion, log: Table,
 
     def store(batch: DataFrame, label: str) -> None:
         record_batch_rejects(batch, rejects, label)
-        new = unseen_in_batch(batch.where(F.col("reason").isNull()), log.read(), SOURCE_KEY, "source_position")
-        log_predictions(model.score(first_per_key(new, SOURCE_KEY, SOURCE_KEY)), model, log, label)
+        new = first_deliveries(batch.where(F.col("reason").isNull()), log)
+        log_predictions(model.score(new), model, log, label)
 
     run_stream(checked, store, schedule)
 
@@ -82,5 +81,5 @@ def stream_through_all_layers(
 
 def _process_batch(raw: DataFrame, processed: Table, label: str) -> Written:
     with cached(as_processed(check_raw(raw))) as cleaned:
-        new = unseen_in_batch(cleaned, processed.read(), ["transaction_hash", "time"], "time")
+        new = unseen_in_batch(cleaned, processed.read(), ["transaction_hash", "time"], ARRIVAL_ORDER, "time")
         return processed.append(with_serial_ids(new, processed.next_id(), ARRIVAL_ORDER), label)

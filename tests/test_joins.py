@@ -45,10 +45,10 @@ def test_broadcasting_depends_on_bytes_not_rows(spark):
 
 @pytest.mark.parametrize("settings", [{}, AS_IF_HUGE])
 def test_a_batch_is_reduced_to_its_unseen_keys(spark, table, settings):
-    batch = frame(spark, "key bigint", [(-1,), (5,), (5,), (2_999,), (3_000,)])
+    batch = frame(spark, "key bigint", [(-1,), (5,), (5,), (2_999,), (3_000,), (3_000,)])
     with configured(spark, settings):
-        assert tuples(unseen_in_batch(batch, table, ["key"], "key")) == [(-1,), (3_000,)]
-        assert unseen_in_batch(batch.limit(0), table, ["key"], "key").isEmpty()
+        assert tuples(unseen_in_batch(batch, table, ["key"], ["key"], "key")) == [(-1,), (3_000,)]
+        assert unseen_in_batch(batch.limit(0), table, ["key"], ["key"], "key").isEmpty()
 
 
 def test_merging_keeps_some_columns_replaces_others_by_null_and_omits_what_is_unchanged(spark):
