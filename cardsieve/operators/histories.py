@@ -12,7 +12,7 @@ from cardsieve.operators.dedup import top_per_key
 from cardsieve.operators.features import history_order, no_history, with_history
 from cardsieve.operators.joins import lookup_join
 from cardsieve.operators.ordered import Measure, look_back, slice_groups
-from cardsieve.runtime.scratch import cached
+from cardsieve.runtime.scratch import materialized
 from cardsieve.schemas import HISTORY_FEATURES
 
 OK = "ok"
@@ -46,7 +46,7 @@ def continue_histories(batch: DataFrame, histories: DataFrame, window: int) -> I
     slicing = slice_groups(arrivals, ["user_id"], order)
     compared = look_back(entries, slicing, totals={"_latest": Measure(F.max, "created_at")})
 
-    with cached(compared.withColumn("status", _arrival_status())) as judged:
+    with materialized(compared.withColumn("status", _arrival_status())) as judged:
         counts = ~F.col("_arrived") | (F.col("status") == OK)
         history = judged.where(counts)
         featured = with_history(history, slicing, window, (F.col("transactions"), F.col("frauds"))).where("_arrived")

@@ -95,6 +95,9 @@ def logged_inputs(logs: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def input_mismatches(logs: DataFrame, transactions: DataFrame, features: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
     """The logged inputs that differ from the stored transaction's, a missing value on one side included."""
+    # Models log few of the columns, and a first pass to learn which keeps the others out of the shuffle.
+    sent = logs.select(F.explode(F.array_intersect(text_array(features), F.json_object_keys("features")))).distinct()
+    features = sorted(name for (name,) in sent.collect()) or features
     stored = by_hash(transactions.withColumn("stored", array_of(features, "double")), "stored")
     entries = logs.select(F.col("id").alias("log_id"), "transaction_hash", "model_name", "features")
     matched = salted_join(entries.dropna(subset=["transaction_hash", "features"]), stored, ["transaction_hash"])

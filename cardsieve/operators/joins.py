@@ -39,7 +39,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a table that is usually small: by broadcast if it measures so, else with salting.
 
-    `table` is read twice, so it should be stored, cached or cheap.
+    `table` is read twice, so it should be stored or cheap.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
@@ -69,7 +69,7 @@ def unseen(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
 def unseen_in_batch(
     batch: DataFrame, stored: DataFrame, on: Sequence[str], order: Sequence[str], clustered_by: str
 ) -> DataFrame:
-    """The first row in `order` of each key of a cached micro-batch that a far larger table does not hold.
+    """The first row in `order` of each key of a stored micro-batch that a far larger table does not hold.
 
     The table is scanned but, unless the batch is too large to broadcast, not shuffled. `clustered_by` is a
     numeric key column that roughly follows load order, so that Parquet statistics let the scan skip whatever

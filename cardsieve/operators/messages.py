@@ -87,7 +87,7 @@ def check_storable(messages: DataFrame) -> DataFrame:
 
 
 def payload_if_rejected() -> Column:
-    """The payload where it is still needed, which keeps a cached batch small."""
+    """The payload where it is still needed, which keeps a batch small."""
     return F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
 
 

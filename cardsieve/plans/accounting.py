@@ -27,7 +27,7 @@ class RunCounts:
 
     @classmethod
     def of(cls, job: str, checked: DataFrame, written: int) -> RunCounts:
-        """The counts for stored or cached rows whose `reason` is null unless they were rejected."""
+        """The counts for stored rows whose `reason` is null unless they were rejected."""
         reasons = _count_reasons(checked)
         read = sum(reasons.values())
         reasons.pop(None, None)

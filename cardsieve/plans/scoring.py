@@ -47,7 +47,9 @@ def backfill(
     transactions: DataFrame, model: ModelVersion, log: Table, requests: Table | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Score and log the transactions for which no version of the model has a prediction in the log."""
-    return score_table(materialize(never_scored(transactions, log.read(), model.name)), model, log, requests, now)
+    model.require_inputs(transactions)
+    needed = transactions.select("id", "transaction_hash", *model.model.inputs)
+    return score_table(materialize(never_scored(needed, log.read(), model.name)), model, log, requests, now)
 
 
 def score_with_object(

@@ -31,28 +31,35 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new, empty folder under the shared root, kept until the application ends."""
-    folder = FreshFolder(Folder(spark, shared_root(spark)), "cardsieve")
+    folder = _fresh_folder(spark)
     folder.remove_on_exit()
     return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage.
+    """Compute `rows` once and cut their lineage. The copy is kept until the application ends.
 
     They are written as Parquet rather than checkpointed, so later passes read only the columns they need
     and a count comes from the file footers.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark).child("rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _copy_into(scratch_folder(rows.sparkSession), rows)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the duration of a block. Lost parts are recomputed from lineage."""
-    rows.persist()
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but only for the duration of a block, so that an endless stream leaves nothing behind."""
+    folder = _fresh_folder(rows.sparkSession)
     try:
-        yield rows
+        yield _copy_into(folder, rows)
     finally:
-        rows.unpersist()
+        folder.remove()
+
+
+def _fresh_folder(spark: SparkSession) -> FreshFolder:
+    return FreshFolder(Folder(spark, shared_root(spark)), "cardsieve")
+
+
+def _copy_into(folder: Folder, rows: DataFrame) -> DataFrame:
+    path = folder.child("rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

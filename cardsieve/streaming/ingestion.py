@@ -47,7 +47,7 @@ class Ingestion:
         )
 
     def store(self, checked: DataFrame, label: str) -> Written:
-        """Store one cached batch of `check` rows, and return what that added to the raw table."""
+        """Store one batch of `check` rows, and return what that added to the raw table."""
         record_batch_rejects(checked, self.rejects, label)
         storable = checked.where(F.col("reason").isNull())
         new = unseen_in_batch(storable, self.raw.read(), RECORD_FIELDS, ["published_at", *SOURCE_KEY], "time")
@@ -57,7 +57,7 @@ class Ingestion:
 
 
 def first_deliveries(batch: DataFrame, table: Table) -> DataFrame:
-    """One row for each message of a cached batch that has left no row in `table` yet."""
+    """One row for each message of a batch that has left no row in `table` yet."""
     return unseen_in_batch(batch, table.read(), SOURCE_KEY, SOURCE_KEY, clustered_by="source_position")
 
 

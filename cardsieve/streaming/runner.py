@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.runtime import tuning
-from cardsieve.runtime.scratch import cached
+from cardsieve.runtime.scratch import materialized
 
 BatchHandler = Callable[[DataFrame, str], object]
 
-_ANY_PARTITIONS = 2**31 - 1
-
 # A stream that remembers every key it has seen needs its state on disk, not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,7 +34,7 @@ class Schedule:
 
 
 def run_stream(rows: DataFrame, store: BatchHandler, schedule: Schedule) -> None:
-    """Pass each non-empty batch of new or changed rows to `store`, cached and with a label.
+    """Pass each non-empty batch of new or changed rows to `store`, computed once and with a label.
 
     Spark records progress only after `store` returns, and repeats the batch under the same label if it did
     not get that far. Table writes that use the label therefore happen once.
@@ -45,10 +43,9 @@ def run_stream(rows: DataFrame, store: BatchHandler, schedule: Schedule) -> None
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start again with a new checkpoint, but so does the query's id.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # Spark 4.1 fails to cache a batch that claims a sort order. This coalesce only drops the claim.
-        with cached(batch.coalesce(_ANY_PARTITIONS)) as kept:
-            # Counting also makes every partition commit its state, even if all writes are done already.
-            if kept.count():
+        # A cache would not do: it is missed where a batch is joined with itself, and lost with its executor.
+        with materialized(batch) as kept:
+            if not kept.isEmpty():
                 store(kept, f"{query_id}-{batch_id}")
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}

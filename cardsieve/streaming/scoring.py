@@ -16,7 +16,7 @@ from cardsieve.operators.messages import check_usable, payload_if_rejected
 from cardsieve.operators.projection import with_serial_ids
 from cardsieve.operators.records import ARRIVAL_ORDER, as_processed, check_raw, source_columns
 from cardsieve.plans.scoring import log_predictions
-from cardsieve.runtime.scratch import cached
+from cardsieve.runtime.scratch import materialized
 from cardsieve.schemas import MESSAGE_KEY
 from cardsieve.settings import FeatureSettings
 from cardsieve.sources.tables import Table, Written
@@ -70,7 +70,7 @@ def stream_through_all_layers(
         arrived = _process_batch(ingestion.store(batch, label).rows, processed, label).rows
         with (
             continue_histories(arrived, histories.read(before=label), settings.window) as (continued, extended),
-            cached(continued.withColumns(row_features(F.col("created_at"), settings))) as featured,
+            materialized(continued.withColumns(row_features(F.col("created_at"), settings))) as featured,
         ):
             features.append(featured.where(F.col("status") != LATE).withColumn("event_date", utc_date("created_at")), label)
             log_predictions(model.score(featured), model, log, label)
@@ -80,6 +80,6 @@ def stream_through_all_layers(
 
 
 def _process_batch(raw: DataFrame, processed: Table, label: str) -> Written:
-    with cached(as_processed(check_raw(raw))) as cleaned:
+    with materialized(as_processed(check_raw(raw))) as cleaned:
         new = unseen_in_batch(cleaned, processed.read(), ["transaction_hash", "time"], ARRIVAL_ORDER, "time")
         return processed.append(with_serial_ids(new, processed.next_id(), ARRIVAL_ORDER), label)
