@@ -41,11 +41,12 @@ def quote_bare_nan(text: Column) -> Column:
     return F.when(text.contains("NaN"), F.regexp_replace(text, _NEXT_BARE_NAN, '$1"NaN"')).otherwise(text)
 
 
-def json_object_of(names: Sequence[str]) -> Column:
-    """The named columns as one JSON object. Null values keep their key."""
+def json_object_of(names: Sequence[str], keys: Sequence[str] | None = None) -> Column:
+    """The named columns as one JSON object, under their own names or under `keys`. Null values keep their key."""
     if not names:
         return F.lit("{}")
-    return F.to_json(F.expr(f"struct({', '.join(map(quoted, names))})"), {"ignoreNullFields": "false"})
+    members = ", ".join(f"{quoted(name)} AS {quoted(key)}" for name, key in zip(names, keys or names, strict=True))
+    return F.to_json(F.expr(f"struct({members})"), {"ignoreNullFields": "false", "timeZone": "UTC"})
 
 
 def json_string(text: Column) -> Column:

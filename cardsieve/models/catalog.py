@@ -42,7 +42,9 @@ def load_model(
     return ModelVersion(name, entry.version, _from_artifact(artifact))
 
 
-def load_previous(registry: DataFrame, artifacts: DataFrame, current: ModelVersion, kind: str | None = None) -> ModelVersion:
+def load_previous(
+    registry: DataFrame, artifacts: DataFrame, current: ModelVersion, kind: str | None = None
+) -> ModelVersion:
     """The version just before `current`."""
     return load_model(registry.where(F.col("version") < current.version), artifacts, current.name, kind=kind)
 
@@ -52,7 +54,10 @@ def load_linear_models(registry: DataFrame, artifacts: DataFrame, columns: Seque
     computable = F.size(F.array_except(F.col("terms.feature"), text_array(columns))) == 0
     linear = artifacts.where(F.col("kind").isin(*LINEAR_KINDS) & computable).drop("nodes")
     latest = latest_versions(registry).select("model_name", "version", "model_path")
-    return [ModelVersion(row.model_name, row.version, _from_artifact(row)) for row in latest.join(linear, "model_path").collect()]
+    return [
+        ModelVersion(row.model_name, row.version, _from_artifact(row))
+        for row in latest.join(linear, "model_path").collect()
+    ]
 
 
 def as_artifact(spark: SparkSession, model: LinearModel, model_path: str) -> DataFrame:

@@ -24,6 +24,14 @@ from cardsieve.schemas import MODEL_INPUTS
 DEFAULT_PENALTY = 0.005
 
 _MAX_ITERATIONS = 500
+_WEEKLY_MODEL = pa.schema(
+    {
+        "week_start": pa.date32(),
+        "training_rows": pa.int64(),
+        "intercept": pa.float64(),
+        "weights": pa.list_(pa.float64()),
+    }
+)
 
 
 class NotTrainable(ValueError):
@@ -73,7 +81,9 @@ def standardised_terms(model: LinearModel, rows: DataFrame) -> DataFrame:
 def walk_forward(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """Score each week with a model fitted on all weeks before it, provided that those hold both labels."""
     dated = rows.where(F.col("created_at").isNotNull()).withColumn("week_start", week_start(utc_date("created_at")))
-    per_week = dated.groupBy("week_start").agg(F.count("*").alias("n_rows"), F.count_if(F.col("is_fraud") == 1).alias("frauds"))
+    per_week = dated.groupBy("week_start").agg(
+        F.count("*").alias("n_rows"), F.count_if(F.col("is_fraud") == 1).alias("frauds")
+    )
     weeks = sorted(per_week.collect())
     earlier_rows = accumulate((week.n_rows for week in weeks), initial=0)
     earlier_frauds = accumulate((week.frauds for week in weeks), initial=0)
@@ -83,11 +93,11 @@ def walk_forward(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, penalty:
         if 0 < frauds < count:
             past = rows.where(F.col("created_at") < instant(datetime.combine(week.week_start, time.min)))
             model = fit_logistic(past, inputs, penalty).model
-            fits.append((week.week_start, count, model.intercept, list(model.weights.values())))
+            fit = (week.week_start, count, model.intercept, list(model.weights.values()))
+            fits.append(dict(zip(_WEEKLY_MODEL.names, fit)))
 
     # With the models as rows, one scan scores all weeks.
-    schema = pa.schema({"week_start": pa.date32(), "training_rows": pa.int64(), "intercept": pa.float64(), "weights": pa.list_(pa.float64())})
-    models = rows.sparkSession.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, fit)) for fit in fits], schema))
+    models = rows.sparkSession.createDataFrame(pa.Table.from_pylist(fits, _WEEKLY_MODEL))
     points = dated.select("id", "week_start", "is_fraud", zero_filled(inputs).alias("point"))
     terms = F.zip_with("weights", "point", lambda weight, value: weight * value)
     margin = F.aggregate(terms, F.col("intercept"), lambda so_far, term: so_far + term)

@@ -3,7 +3,7 @@
 Spark ML's estimator starts from a random sample that depends on the partitioning, may return fewer clusters
 than asked for, and cannot be given a start. This one starts from equal groups along the column of greatest
 variance, so the segments are repeatable and never worse than that simple cut. Each step is one scan in which
-a task emits one row per cluster.
+an Arrow batch shrinks to one row per cluster.
 """
 
 from __future__ import annotations
@@ -128,8 +128,8 @@ def _assign(rows: DataFrame, columns: Sequence[str], centers: np.ndarray, previo
                 )
             yield pa.RecordBatch.from_pylist(partials)
 
-    partial = rows.select(F.col("id").cast("bigint"), doubles_struct(columns).alias("point")).mapInArrow(reduce_batches, _PARTIAL)
-    merged = partial.groupBy("cluster").agg(
+    points = rows.select(F.col("id").cast("bigint"), doubles_struct(columns).alias("point"))
+    merged = points.mapInArrow(reduce_batches, _PARTIAL).groupBy("cluster").agg(
         F.sum("size").alias("size"),
         F.min("first_id").alias("first_id"),
         F.expr(_each_entry("sum", "total", len(columns))).alias("total"),
@@ -142,7 +142,9 @@ def _assign(rows: DataFrame, columns: Sequence[str], centers: np.ndarray, previo
 def _means_of_ranked_groups(rows: DataFrame, columns: Sequence[str], groups: int) -> np.ndarray:
     """The means of `groups` groups of near-equal size, cut by rank in the column of greatest variance."""
     point = zero_filled(columns).alias("point")
-    total, variances = rows.select(point).agg(F.count("*"), F.expr(_each_entry("var_pop", "point", len(columns)))).first()
+    total, variances = (
+        rows.select(point).agg(F.count("*"), F.expr(_each_entry("var_pop", "point", len(columns)))).first()
+    )
     if total < groups:
         return np.empty((0, len(columns)))
 
@@ -154,5 +156,7 @@ def _means_of_ranked_groups(rows: DataFrame, columns: Sequence[str], groups: int
     group = F.lit(0)
     for first in ranked.where(F.col("rank").isin(first_ranks)).collect():
         group += ((widest > first.value) | ((widest == first.value) & (F.col("id") >= first.id))).cast("int")
-    means = rows.select(group.alias("group"), point).groupBy("group").agg(F.expr(_each_entry("avg", "point", len(columns))))
+    means = (
+        rows.select(group.alias("group"), point).groupBy("group").agg(F.expr(_each_entry("avg", "point", len(columns))))
+    )
     return np.array([mean for _, mean in sorted(means.collect())])

@@ -21,6 +21,7 @@ from cardsieve.operators.ordered import Measure, look_back, slice_groups
 from cardsieve.runtime.scratch import materialize
 
 # Amounts are added to and later taken from a running total, which only decimals do without residue.
+# This type keeps twelve decimal places, and totals below 1e26.
 _EXACT_AMOUNT = "decimal(38,12)"
 _ON_TIMELINE = "user_id IS NOT NULL AND created_at IS NOT NULL"
 

@@ -62,7 +62,9 @@ def convert_numbers(rows: DataFrame, columns: Sequence[str] = RECORD_FIELDS) ->
 def count_missing(rows: DataFrame, columns: Sequence[str]) -> Column:
     """How many of a row's `columns` are null or NaN."""
     kinds = dict(rows.dtypes)
-    values = (f"nanvl({quoted(name)}, NULL)" if kinds[name] in ("double", "float") else quoted(name) for name in columns)
+    values = (
+        f"nanvl({quoted(name)}, NULL)" if kinds[name] in ("double", "float") else quoted(name) for name in columns
+    )
     return F.expr(" + ".join(["0", *(f"int({value} IS NULL)" for value in values)]))
 
 

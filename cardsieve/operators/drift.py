@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from cardsieve.functions.columns import quoted, text_array
+from cardsieve.functions.columns import quoted
 from cardsieve.functions.numbers import finite_or_null
 from cardsieve.operators.joins import lookup_join
+from cardsieve.operators.projection import name_rows
 from cardsieve.operators.quantiles import condense, estimated_quantiles, exact_quantiles
 from cardsieve.runtime.scratch import materialize
 from cardsieve.settings import DriftSettings
@@ -31,6 +32,8 @@ EMPTY_SHARE = 1e-8
 
 def long_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and `feature`, with its `value` as a double, or null if that is not finite."""
+    if not features:
+        return rows.selectExpr(*keep, "'' AS feature", "0D AS value").where("false")
     doubles = rows.selectExpr(*keep, *(f"try_cast({quoted(name)} AS double) AS {quoted(name)}" for name in features))
     values = doubles.unpivot(list(keep), None, "feature", "value")
     return values.withColumn("value", finite_or_null(F.col("value")))
@@ -84,7 +87,11 @@ def with_scores(counted: DataFrame, settings: DriftSettings = DriftSettings()) -
 
 
 def compare_with_baseline(
-    profile: DataFrame, values: DataFrame, on: Sequence[str], by: Sequence[str] = (), settings: DriftSettings = DriftSettings()
+    profile: DataFrame,
+    values: DataFrame,
+    on: Sequence[str],
+    by: Sequence[str] = (),
+    settings: DriftSettings = DriftSettings(),
 ) -> DataFrame:
     """Score each group (`on`, `by`) of current values against the profile row that matches it in `on`."""
     return with_scores(_count_current(profile, values, on, by, settings).join(profile, list(on), "left"), settings)
@@ -104,12 +111,9 @@ def feature_drift(
         features = [field.name for field in current.schema if isinstance(field.dataType, (NumericType, BooleanType))]
     on_both_sides = set(baseline.columns) & set(current.columns)
     shared = [name for name in dict.fromkeys(features) if name in on_both_sides]
-    names = current.sparkSession.range(1, numPartitions=1).select(F.explode(text_array(shared)).alias("feature"))
-    before, after = (
-        long_values(side, shared) if shared else names.withColumn("value", F.lit(0.0)) for side in (baseline, current)
-    )
-    profile = profile_baseline(before, ["feature"], settings)
-    counts = _count_current(profile, after, ["feature"], [], settings)
+    names = name_rows(current.sparkSession, shared, "feature").drop("position")
+    profile = profile_baseline(long_values(baseline, shared), ["feature"], settings)
+    counts = _count_current(profile, long_values(current, shared), ["feature"], [], settings)
     return with_scores(names.join(profile, "feature", "left").join(counts, "feature", "left"), settings)
 
 
@@ -138,7 +142,9 @@ def explain_bins(scores: DataFrame, keys: Sequence[str] = ("feature",)) -> DataF
     )
 
 
-def _count_current(profile: DataFrame, values: DataFrame, on: Sequence[str], by: Sequence[str], settings: DriftSettings) -> DataFrame:
+def _count_current(
+    profile: DataFrame, values: DataFrame, on: Sequence[str], by: Sequence[str], settings: DriftSettings
+) -> DataFrame:
     return count_bins(lookup_join(values, profile.select(*on, "edges"), on, "left"), [*on, *by], settings.bins)
 
 

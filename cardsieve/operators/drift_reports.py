@@ -28,7 +28,10 @@ def daily_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def daily_verdicts(
-    baseline: DataFrame, rows: DataFrame, features: Sequence[str] = MODEL_INPUTS, settings: DriftSettings = DriftSettings()
+    baseline: DataFrame,
+    rows: DataFrame,
+    features: Sequence[str] = MODEL_INPUTS,
+    settings: DriftSettings = DriftSettings(),
 ) -> DataFrame:
     """Judge each load day of `rows` against one baseline, to show when drift began."""
     profile = profile_baseline(long_values(baseline, features), ["feature"], settings)
@@ -41,7 +44,9 @@ def daily_verdicts(
     )
 
 
-def weekly_drift(rows: DataFrame, features: Sequence[str] = MODEL_INPUTS, settings: DriftSettings = DriftSettings()) -> DataFrame:
+def weekly_drift(
+    rows: DataFrame, features: Sequence[str] = MODEL_INPUTS, settings: DriftSettings = DriftSettings()
+) -> DataFrame:
     """Score each feature and week against the week before, for weeks whose predecessor has rows."""
     keys = ["week_start", "feature"]
     dated = rows.where(F.col("created_at").isNotNull()).withColumn("week_start", week_start(utc_date("created_at")))
@@ -64,7 +69,10 @@ def score_drift(logs: DataFrame, cutoff: datetime, settings: DriftSettings = Dri
 
 
 def logged_input_drift(
-    baseline: DataFrame, logs: DataFrame, features: Sequence[str] = MODEL_INPUTS, settings: DriftSettings = DriftSettings()
+    baseline: DataFrame,
+    logs: DataFrame,
+    features: Sequence[str] = MODEL_INPUTS,
+    settings: DriftSettings = DriftSettings(),
 ) -> DataFrame:
     """Compare the inputs that each model version really received with the baseline's columns."""
     profile = profile_baseline(long_values(baseline, features), ["feature"], settings)

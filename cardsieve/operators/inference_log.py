@@ -25,7 +25,11 @@ _TOLERANCE = 1e-6
 def as_log_entries(scored: DataFrame, inputs: Sequence[str], first_id: int) -> DataFrame:
     """Scored rows as log entries with ids of their own. The scored row's id becomes `transaction_id`."""
     entries = scored.withColumns(
-        {"probability": F.to_json("probability"), "features": json_object_of(inputs), "created_at": F.col("predicted_at")}
+        {
+            "probability": F.to_json("probability"),
+            "features": json_object_of(inputs),
+            "created_at": F.col("predicted_at"),
+        }
     )
     return with_serial_ids(entries.withColumnRenamed("id", "transaction_id"), first_id)
 

@@ -119,15 +119,16 @@ def _salt_hot_keys(
     salts = F.coalesce("_salts", F.lit(1))
     # A retried task must deal its rows the same way, whatever order they reach it in.
     deal = F.xxhash64(F.spark_partition_id(), *map(quoted, spread.columns))
-    is_hot = _key_hash(on) == F.col("_key_hash")
+    is_hot = _key_hash(spread, on) == F.col("_key_hash")
     spread = spread.join(hot, is_hot, "left").withColumn(salt, F.pmod(deal, salts).cast("int"))
     copied = copied.join(hot, is_hot, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.drop(*hot.columns), copied.drop(*hot.columns), [salt]
 
 
-def _key_hash(on: Sequence[str]) -> Column:
+def _key_hash(typed_like: DataFrame, on: Sequence[str]) -> Column:
     """Stands for a key of any width, null included. A collision only salts a key that did not need it."""
-    return F.expr(f"xxhash64({', '.join(map(quoted, on))})")
+    kinds = dict(typed_like.dtypes)
+    return F.expr(f"xxhash64({', '.join(f'try_cast({quoted(name)} AS {kinds[name]})' for name in on)})")
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
@@ -141,7 +142,8 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     limit = tuning.hot_group_rows(spark, total)
     if total <= limit:
         return None
-    sampled = rows.select(_key_hash(on).alias("_key_hash")).sample(min(1.0, _SAMPLES_PER_SALT / limit), _SAMPLE_SEED)
+    keys = rows.select(_key_hash(rows, on).alias("_key_hash"))
+    sampled = keys.sample(min(1.0, _SAMPLES_PER_SALT / limit), _SAMPLE_SEED)
     salts = F.ceil(F.count("*") / _SAMPLES_PER_SALT).cast("int").alias("_salts")
     hot = sampled.groupBy("_key_hash").agg(salts).where("_salts > 1").toArrow()
     return F.broadcast(spark.createDataFrame(hot)) if hot.num_rows else None

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +22,9 @@ _AS_NUMBERS = ", ".join([*(f"{key} double" for key in WIRE_FIELDS), "user_id big
 _AS_TEXT = ", ".join(f"{key} string" for key in (*WIRE_FIELDS, "user_id", "created_at"))
 
 
-def encode(records: DataFrame) -> DataFrame:
-    """One JSON `payload` per typed row, with the record's fields under their wire names."""
-    wire_names = dict(zip(RECORD_FIELDS, WIRE_FIELDS))
-    renamed = records.toDF(*(wire_names.get(name, name) for name in records.columns))
-    return renamed.select(json_object_of(renamed.columns).alias("payload"))
+def encode(records: DataFrame, extras: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Add the JSON `payload` of each typed row: the record's fields under their wire names, and `extras`."""
+    return records.withColumn("payload", json_object_of([*RECORD_FIELDS, *extras], keys=[*WIRE_FIELDS, *extras]))
 
 
 def decode(messages: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ A plain window sorts each group in one task, and a window without groups does so
 a sample picks cut points that divide each large group into consecutive slices. A narrow pass works out what
 every slice inherits from those before it: running totals, and the last few rows. These are added to the
 slice as carrier rows, an ordinary window runs per slice, and the carriers are dropped again. The result
-equals the plain window's wherever the cuts fall, and the full rows are still shuffled only once.
+equals the plain window's wherever the cuts fall, and the full rows are still shuffled only once. Only the
+summaries of a group's slices, one row each, ever meet in one task.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cardsieve.functions.columns import as_column, bind
+from cardsieve.functions.columns import as_column, bind, quoted
 from cardsieve.operators.dedup import top_per_key
 from cardsieve.runtime import tuning
 
@@ -67,7 +68,7 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
         return uncut
 
     place = F.struct(*(as_column(part).alias(f"p{index}") for index, part in enumerate((*keys, *order))))
-    group_hash = f"xxhash64(0{''.join(f', {key}' for key in keys)})"
+    group_hash = f"xxhash64({', '.join(['0', *map(quoted, keys)])})"
     places = rows.select(F.expr(group_hash).alias("group"), place.alias("place"))
     sampled = places.sample(min(1.0, _SAMPLES_PER_SLICE / size), _SAMPLE_SEED)
     group_cuts = F.filter(

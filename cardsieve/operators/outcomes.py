@@ -27,7 +27,11 @@ def as_events(logs: DataFrame, reports: DataFrame) -> DataFrame:
         "model_version",
     )
     verdicts = usable_reports(reports).selectExpr(
-        f"'{_VERDICT}' AS side", "report_id AS event_id", "transaction_hash", "is_fraud AS label", "reported_at AS happened_at"
+        f"'{_VERDICT}' AS side",
+        "report_id AS event_id",
+        "transaction_hash",
+        "is_fraud AS label",
+        "reported_at AS happened_at",
     )
     return predictions.unionByName(verdicts, allowMissingColumns=True)
 
@@ -43,7 +47,9 @@ def new_pairs(earlier: DataFrame, arrived: DataFrame, horizon: timedelta) -> Dat
     reach = arrived.agg(F.min(at) - span, F.max(at) + span).first()
     earlier = earlier.where(F.col("happened_at").between(*(F.timestamp_micros(F.lit(bound)) for bound in reach)))
     on = ["transaction_hash", "period"]
-    with_new_prediction = many_to_many_join(_verdicts(earlier.unionByName(arrived), span), _predictions(arrived, span), on)
+    with_new_prediction = many_to_many_join(
+        _verdicts(earlier.unionByName(arrived), span), _predictions(arrived, span), on
+    )
     with_new_verdict = many_to_many_join(_predictions(earlier, span), _verdicts(arrived, span), on)
     delay = F.col("reported_at") - F.col("predicted_at")
     return (

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.functions.columns import aliased
+from cardsieve.functions.columns import aliased, text_array
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -29,3 +29,8 @@ def with_serial_ids(rows: DataFrame, first_id: int, order: Sequence[Column | str
 def single_row(spark: SparkSession, **values: object) -> DataFrame:
     """One row of constants or constant expressions, built in the JVM without starting a Python worker."""
     return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
+def name_rows(spark: SparkSession, names: Sequence[str], column: str) -> DataFrame:
+    """One row per name with its zero-based `position`, for reports that list a column even if it has no values."""
+    return spark.range(1, numPartitions=1).select(F.posexplode(text_array(names)).alias("position", column))

@@ -26,7 +26,9 @@ def source_columns(source: Sequence[Column | str]) -> list[Column]:
     return [as_column(column).cast("bigint").alias(name) for column, name in zip(source, SOURCE_KEY, strict=True)]
 
 
-def as_rejects(checked: DataFrame, source: Sequence[Column | str], payload: Column | str, now: datetime | None = None) -> DataFrame:
+def as_rejects(
+    checked: DataFrame, source: Sequence[Column | str], payload: Column | str, now: datetime | None = None
+) -> DataFrame:
     """The rows that have a `reason`, in the shape of a rejects table."""
     return checked.where(F.col("reason").isNotNull()).select(
         *source_columns(source), "reason", as_column(payload).alias("payload"), instant(now).alias("rejected_at")

@@ -69,7 +69,9 @@ def version_usage(logs: DataFrame, registry: DataFrame) -> DataFrame:
     """
     at = F.col("predicted_at")
     within = (F.col("since").isNull() | (at >= F.col("since"))) & (F.col("until").isNull() | (at < F.col("until")))
-    dated = lookup_join(logs.select(*MODEL_KEY, "predicted_at"), _reigns(registry), ["model_name"], "left").where(within)
+    dated = (
+        lookup_join(logs.select(*MODEL_KEY, "predicted_at"), _reigns(registry), ["model_name"], "left").where(within)
+    )
     usage = dated.groupBy(*MODEL_KEY, "expected_version").agg(
         F.count("*").alias("predictions"), F.min(at).alias("first_at"), F.max(at).alias("last_at")
     )

@@ -17,6 +17,15 @@ LATENCY_BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.
 
 LATENCY_PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
+# The names under which dashboards know the service's metrics.
+_TOTAL_METRICS = {
+    "requests_total": "fraud_inference_requests_total",
+    "errors_total": "fraud_inference_errors_total",
+    "latency_count": "fraud_inference_latency_seconds_count",
+    "latency_sum": "fraud_inference_latency_seconds_sum",
+}
+_BUCKET_METRIC = "fraud_inference_latency_seconds_bucket"
+
 
 def latency() -> Column:
     return finite_or_null(F.col("latency_seconds")).alias("latency")
@@ -52,6 +61,27 @@ def latency_histogram(requests: DataFrame, bounds: Sequence[float] = LATENCY_BOU
     return models.select("model_name", F.inline("buckets"), "latency_sum")
 
 
+def metric_samples(requests: DataFrame) -> DataFrame:
+    """Each model's counters and latency histogram as Prometheus samples, each with its `line` of text.
+
+    Written to a file, the lines let a textfile collector feed dashboards without a server in the job.
+    """
+    models = request_totals(requests).groupBy("model_name").agg(*(F.sum(name).alias(name) for name in _TOTAL_METRICS))
+    named = models.select(
+        "model_name", *(F.col(name).cast("double").alias(metric) for name, metric in _TOTAL_METRICS.items())
+    )
+    buckets = latency_histogram(requests).select(
+        "model_name",
+        F.lit(_BUCKET_METRIC).alias("metric"),
+        F.coalesce(F.col("upper_bound").cast("string"), F.lit("+Inf")).alias("le"),
+        F.col("cumulative_count").cast("double").alias("value"),
+    )
+    samples = buckets.unionByName(named.unpivot("model_name", None, "metric", "value"), allowMissingColumns=True)
+    escaped = F.replace(F.regexp_replace("model_name", r'["\\]', r"\\$0"), F.lit("\n"), F.lit(r"\n"))
+    labels = F.concat_ws(",", F.format_string('model="%s"', escaped), F.concat(F.lit('le="'), "le", F.lit('"')))
+    return samples.withColumn("line", F.format_string("%s{%s} %s", "metric", labels, F.col("value").cast("string")))
+
+
 def latency_percentiles(requests: DataFrame) -> DataFrame:
     """Estimated median and tail latency per model and day."""
     timed = _once(requests, "model_name", utc_date("requested_at").alias("day")).dropna(subset="latency")

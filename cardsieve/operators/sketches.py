@@ -51,7 +51,9 @@ def heavy_users(rows: DataFrame, share: float = 0.005) -> DataFrame:
         .groupBy(F.col("candidate").alias("user_id"))
         .agg(F.count("*").alias("transactions_estimate"))
     )
-    totalled = counts.agg(F.collect_list(F.struct("*")).alias("users"), F.sum("transactions_estimate").alias("total_rows"))
+    totalled = counts.agg(
+        F.collect_list(F.struct("*")).alias("users"), F.sum("transactions_estimate").alias("total_rows")
+    )
     return totalled.select(F.inline("users"), "total_rows").where(
         F.col("user_id").isNotNull() & (F.col("transactions_estimate") / F.col("total_rows") >= share)
     )

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.columns import aliased, array_of, as_column, quoted, text_array
+from cardsieve.functions.columns import aliased, array_of, as_column, quoted
 from cardsieve.functions.instants import utc_date
 from cardsieve.operators.cleaning import count_missing, with_numbers
 from cardsieve.operators.features import amount_features, calendar_features
+from cardsieve.operators.projection import name_rows
 from cardsieve.schemas import RECORD_FIELDS
 from cardsieve.settings import FeatureSettings
 
@@ -59,11 +60,9 @@ def describe_days(rows: DataFrame) -> DataFrame:
 def profile_columns(rows: DataFrame, columns: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """Per column: how many cells are null, unreadable or numbers, and the numbers' range and spread."""
     is_null = F.expr(f"array({', '.join(f'{quoted(name)} IS NULL' for name in columns)})")
-    cells = (
-        with_numbers(rows, columns)
-        .select(is_null.alias("is_null"), F.posexplode(array_of(columns, "double", "numbers")).alias("at", "value"))
-        .withColumn("is_null", F.get("is_null", "at"))
-    )
+    values = F.posexplode(array_of(columns, "double", "numbers")).alias("position", "value")
+    cells = with_numbers(rows, columns).select(is_null.alias("is_null"), values)
+    cells = cells.withColumn("is_null", F.get("is_null", "position"))
     value = F.col("value")
     counts = {
         "nulls": F.count_if("is_null"),
@@ -72,10 +71,15 @@ def profile_columns(rows: DataFrame, columns: Sequence[str] = RECORD_FIELDS) ->
         "negatives": F.count_if(value < 0),
         "distinct_numbers": F.count_distinct(value),
     }
-    spread = {"min_value": F.min(value), "max_value": F.max(value), "mean_value": F.avg(value), "std_value": F.stddev_samp(value)}
-    profiles = cells.groupBy("at").agg(*aliased({**counts, **spread}))
-    names = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(text_array(columns)).alias("at", "column_name"))
-    return names.join(profiles, "at", "left").drop("at").fillna(0, list(counts))
+    spread = {
+        "min_value": F.min(value),
+        "max_value": F.max(value),
+        "mean_value": F.avg(value),
+        "std_value": F.stddev_samp(value),
+    }
+    profiles = cells.groupBy("position").agg(*aliased({**counts, **spread}))
+    names = name_rows(rows.sparkSession, columns, "column_name")
+    return names.join(profiles, "position", "left").drop("position").fillna(0, list(counts))
 
 
 def fraud_by_segment(rows: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
@@ -90,7 +94,9 @@ def fraud_by_segment(rows: DataFrame, settings: FeatureSettings = FeatureSetting
     }
     # The cube multiplies its input by eight, so it runs on the few hundred finest segments, not on the rows.
     finest = rows.groupBy(
-        category.alias("amount_category"), calendar["is_weekend"].alias("weekend"), calendar["transaction_hour"].alias("hour")
+        category.alias("amount_category"),
+        calendar["is_weekend"].alias("weekend"),
+        calendar["transaction_hour"].alias("hour"),
     ).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
     undated = F.col("hour").isNull()
     named = finest.withColumns(

@@ -31,7 +31,9 @@ class FeatureLoad(NamedTuple):
     stored: Written
 
 
-def store_rows(processed: DataFrame, settings: FeatureSettings = FeatureSettings(), now: datetime | None = None) -> DataFrame:
+def store_rows(
+    processed: DataFrame, settings: FeatureSettings = FeatureSettings(), now: datetime | None = None
+) -> DataFrame:
     """Every processed row with its features, in the shape of the store."""
     return engineer_features(processed, settings, now).withColumn("event_date", utc_date("created_at"))
 
@@ -54,7 +56,8 @@ def load_features(
         histories = materialize(_histories_of(due, _stored_columns(processed, store)))
         rows = store_rows(histories, settings, now).join(due, "id", "left_semi")
     stored = store.append(rows)
-    return FeatureLoad(RunCounts("features", statistics["total_transactions"], stored.count).logged(), statistics, stored)
+    counts = RunCounts("features", statistics["total_transactions"], stored.count)
+    return FeatureLoad(counts.logged(), statistics, stored)
 
 
 def repair_late_rows(
@@ -65,7 +68,9 @@ def repair_late_rows(
     Afterwards the store equals one built from all of `processed`, whose hashes must be unique.
     """
     place = F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(history_order())))
-    missing = materialize(unseen(_with_owner(processed), store.read(), ["id"]).select("id", "owner", place.alias("gap")))
+    missing = materialize(
+        unseen(_with_owner(processed), store.read(), ["id"]).select("id", "owner", place.alias("gap"))
+    )
     first_gaps = materialize(missing.groupBy("owner").agg(F.min("gap").alias("first_gap")))
     affected = materialize(lookup_join(_with_owner(_stored_columns(processed, store)), first_gaps, ["owner"]))
     rebuilt = store_rows(affected, settings, now).where(place >= F.col("first_gap"))
@@ -76,13 +81,20 @@ def repair_late_rows(
     return store.upsert(rebuilt)
 
 
-def repair_labels(reports: DataFrame, store: Table, settings: FeatureSettings = FeatureSettings(), now: datetime | None = None) -> Written:
-    """Give stored rows their latest reported verdict, and correct the fraud rates that counted the old label."""
+def repair_labels(
+    reports: DataFrame, store: Table, settings: FeatureSettings = FeatureSettings(), now: datetime | None = None
+) -> Written:
+    """Give stored rows their latest reported verdict, and correct the fraud rates that counted the old label.
+
+    `settings` must be those that the store was built with. One built without users needs `pool_unknown_users`.
+    """
     stored = store.read()
     verdicts = latest_verdicts(reports).select("transaction_hash", F.col("is_fraud").alias("verdict"))
     hashed = _with_owner(stored).select("transaction_hash", "id", "owner", "is_fraud").dropna(subset="transaction_hash")
     overturned = materialize(
-        salted_join(hashed, verdicts, ["transaction_hash"]).where("verdict != is_fraud").select("id", "owner", "verdict")
+        salted_join(hashed, verdicts, ["transaction_hash"])
+        .where("verdict != is_fraud")
+        .select("id", "owner", "verdict")
     )
     affected = materialize(_histories_of(overturned, stored).join(overturned.drop("owner"), "id", "left"))
 
@@ -96,10 +108,14 @@ def repair_labels(reports: DataFrame, store: Table, settings: FeatureSettings =
     has_history = F.col("user_id").isNotNull() | F.lit(settings.pool_unknown_users)
     corrected = recounted.where(F.col("verdict").isNotNull() | (has_history & (F.col("change") != 0)))
     rate = F.when(has_history, F.try_divide("frauds", "labelled"))
-    return store.upsert(corrected.withColumns({"is_fraud": label, "historical_fraud_rate": rate, "processing_ts": instant(now)}))
+    return store.upsert(
+        corrected.withColumns({"is_fraud": label, "historical_fraud_rate": rate, "processing_ts": instant(now)})
+    )
 
 
-def publish_user_snapshot(processed: DataFrame, snapshot: Table, settings: FeatureSettings = FeatureSettings()) -> Written:
+def publish_user_snapshot(
+    processed: DataFrame, snapshot: Table, settings: FeatureSettings = FeatureSettings()
+) -> Written:
     """Replace the table of per-user features. The streaming feature job can continue from it."""
     return snapshot.replace(summarize_users(processed, settings.window))
 

@@ -29,7 +29,9 @@ class LandedLoad(NamedTuple):
 
     def outcomes(self) -> DataFrame:
         """Per `row_id`: `inserted` with the stored amount, `duplicate`, `already_present` or `rejected`."""
-        stored = self.inserted.rows.selectExpr(*RECORD_FIELDS, "source_position AS stored_row", "amount AS stored_amount")
+        stored = self.inserted.rows.selectExpr(
+            *RECORD_FIELDS, "source_position AS stored_row", "amount AS stored_amount"
+        )
         landed = self.checked.selectExpr(*RECORD_FIELDS, "source_position AS row_id", "reason")
         is_inserted = F.col("stored_row") == F.col("row_id")
         status = (
@@ -50,7 +52,9 @@ def split_landed(landed: DataFrame, valid: Table, invalid: Table, label: str | N
     return RunCounts("validate", kept + refused, kept, {"invalid": refused}).logged()
 
 
-def append_landed(landed: DataFrame, raw: Table, rejects: Table, batch_id: int = 0, now: datetime | None = None) -> LandedLoad:
+def append_landed(
+    landed: DataFrame, raw: Table, rejects: Table, batch_id: int = 0, now: datetime | None = None
+) -> LandedLoad:
     """Append the rows that meet the raw table's constraints and that it lacks, all together or not at all.
 
     A row without a readable `created_at` gets the time of the run. `batch_id` tells this batch's rows from

@@ -22,7 +22,9 @@ from cardsieve.sources.tables import Table
 VERSION_FORMAT = "%Y%m%d%H%M%S"
 
 
-def apply_registrations(registrations: DataFrame, registry: Table, rejects: Table, now: datetime | None = None) -> RunCounts:
+def apply_registrations(
+    registrations: DataFrame, registry: Table, rejects: Table, now: datetime | None = None
+) -> RunCounts:
     """Upsert registrations by model name and version, and record those that lack a version or path."""
     checked = check_registrations(registrations)
     refused = as_rejects(checked, [F.lit(0), "registration_id"], json_object_of(registrations.columns), now)

@@ -27,7 +27,11 @@ def log_predictions(scored: DataFrame, model: ModelVersion, log: Table, label: s
 
 
 def score_table(
-    rows: DataFrame, model: ModelVersion, log: Table | None = None, requests: Table | None = None, now: datetime | None = None
+    rows: DataFrame,
+    model: ModelVersion,
+    log: Table | None = None,
+    requests: Table | None = None,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Score all rows with one model version, as one call that is recorded in `requests`, failed or not.
 

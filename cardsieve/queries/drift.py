@@ -58,7 +58,8 @@ def engineered_feature_drift(spark: SparkSession, data_dir: str, cutoff: datetim
     """The drift of the numeric features that the feature store serves."""
     numeric = [name for name in schemas.ENGINEERED_FEATURES if name != "amount_category"]
     featured = materialize(engineer_features(load(spark, data_dir, schemas.PROCESSED)).select("created_at", *numeric))
-    return feature_drift(*split_at(featured, cutoff), numeric).select(*_SIZES, bin_count().alias("bins"), "psi", "drifted")
+    scores = feature_drift(*split_at(featured, cutoff), numeric)
+    return scores.select(*_SIZES, bin_count().alias("bins"), "psi", "drifted")
 
 
 def score_drift(spark: SparkSession, data_dir: str, cutoff: datetime = BASELINE_END) -> DataFrame:
@@ -76,7 +77,8 @@ def approx_quantile_edges(spark: SparkSession, data_dir: str, cutoff: datetime =
     """The baseline's deciles per model input, estimated in one pass to within 0.05% of their rank."""
     baseline, _ = _periods(spark, data_dir, cutoff)
     deciles = estimated_quantiles(long_values(baseline, MODEL_INPUTS), ["feature"], 10)
-    return deciles.select("*", F.posexplode("quantiles").alias("decile", "edge")).select("feature", "decile", "n_values", "edge")
+    edges = deciles.select("*", F.posexplode("quantiles").alias("decile", "edge"))
+    return edges.select("feature", "decile", "n_values", "edge")
 
 
 def approx_feature_drift(spark: SparkSession, data_dir: str, cutoff: datetime = BASELINE_END) -> DataFrame:

@@ -17,7 +17,8 @@ def _scores(baseline: str, current: str) -> str:
     """The tables `shares` and `scores`, from rows of (`subject`, `value`) and (`subject`, `part`, `value`)."""
     return f"""baseline (subject, value) AS ({baseline}), current (subject, part, value) AS ({current}),
     quantiles AS (
-        SELECT subject, count(value) AS n_baseline, unnest(quantile_cont(value, {[step / 10 for step in range(11)]})) AS edge
+        SELECT subject, count(value) AS n_baseline,
+            unnest(quantile_cont(value, {[step / 10 for step in range(11)]})) AS edge
         FROM baseline GROUP BY subject
     ), edges AS (
         SELECT * FROM quantiles QUALIFY coalesce(edge - lag(edge) OVER (PARTITION BY subject ORDER BY edge), 1) > 1e-9
@@ -29,7 +30,8 @@ def _scores(baseline: str, current: str) -> str:
         SELECT subject, part, count(*) AS n_rows, count(value) AS n_current FROM current GROUP BY ALL
     ), counts AS (
         SELECT *,
-            (SELECT count(*) FROM baseline v WHERE v.subject = bins.subject AND value >= low_edge - 1e-9 AND value < ceiling)
+            (SELECT count(*) FROM baseline v WHERE v.subject = bins.subject AND value >= low_edge - 1e-9
+                AND value < ceiling)
                 AS baseline_count,
             (SELECT count(*) FROM current v WHERE v.subject = bins.subject AND v.part = parts.part
                 AND value >= low_edge - 1e-9 AND value < ceiling) AS current_count
@@ -39,31 +41,37 @@ def _scores(baseline: str, current: str) -> str:
     ), scores AS (
         SELECT subject, part, parts.n_rows, parts.n_current, count(bin_no)::INT AS bins,
             (SELECT count(value) FROM baseline WHERE baseline.subject = parts.subject) AS n_baseline,
-            coalesce(sum((current_share - baseline_share) * ln(current_share / baseline_share)) FILTER (parts.n_current > 0), 0)
+            coalesce(sum((current_share - baseline_share) * ln(current_share / baseline_share))
+                FILTER (parts.n_current > 0), 0)
                 AS psi,
             psi >= 0.1 AS drifted
-        FROM parts LEFT JOIN shares USING (subject, part) GROUP BY parts.subject, parts.part, parts.n_rows, parts.n_current
+        FROM parts LEFT JOIN shares USING (subject, part) GROUP BY parts.subject, parts.part, parts.n_rows,
+        parts.n_current
     )"""
 
 
 _BASELINE = f"SELECT feature, value FROM cells WHERE created_at < {CUTOFF}"
+_BY_DAY = f"SELECT feature, {day('created_at')}, value FROM cells"
 _SINCE_CUTOFF = _scores(_BASELINE, f"SELECT feature, 0, CASE WHEN created_at >= {CUTOFF} THEN value END FROM cells")
 
 DETECT_FEATURE_DRIFT = f"""
 WITH {_cells(RECORD_FIELDS)}, {_SINCE_CUTOFF}
-SELECT subject AS feature, n_baseline, n_current, psi, 0 - psi AS psi_negated, drifted, bool_or(drifted) OVER () AS has_drift
+SELECT subject AS feature, n_baseline, n_current, psi, 0 - psi AS psi_negated, drifted,
+    bool_or(drifted) OVER () AS has_drift
 FROM scores
 """
 
 DRIFT_BIN_SHARES = f"""
 WITH {_cells()}, {_SINCE_CUTOFF}
-SELECT subject AS feature, bin_no::INT AS bin_no, low_edge, high_edge, baseline_count, current_count, baseline_share, current_share
+SELECT subject AS feature, bin_no::INT AS bin_no, low_edge, high_edge, baseline_count, current_count, baseline_share,
+    current_share
 FROM shares
 """
 
 DAILY_DRIFT_VERDICT = f"""
-WITH {_cells()}, {_scores(_BASELINE, f"SELECT feature, {day('created_at')}, value FROM cells")}
-SELECT part AS day, n_rows, max(psi) AS max_psi, (count(*) FILTER (drifted))::INT AS drifted_features, bool_or(drifted) AS has_drift
+WITH {_cells()}, {_scores(_BASELINE, _BY_DAY)}
+SELECT part AS day, n_rows, max(psi) AS max_psi, (count(*) FILTER (drifted))::INT AS drifted_features,
+    bool_or(drifted) AS has_drift
 FROM scores GROUP BY ALL
 """
 
@@ -80,12 +88,14 @@ FROM scores SEMI JOIN baseline USING (subject)
 """
 
 ENGINEERED_FEATURE_DRIFT = f"""
-WITH {FEATURED}, {_cells([name for name in ENGINEERED_FEATURES if name != "amount_category"], "featured")}, {_SINCE_CUTOFF}
+WITH {FEATURED}, {_cells([name for name in ENGINEERED_FEATURES if name != "amount_category"], "featured")},
+    {_SINCE_CUTOFF}
 SELECT subject AS feature, n_baseline, n_current, bins, psi, drifted FROM scores
 """
 
 SCORE_DRIFT = f"""
-WITH cells AS (SELECT predicted_at AS created_at, model_name AS feature, {finite("score")} AS value FROM inference_logs),
+WITH cells AS (SELECT predicted_at AS created_at, model_name AS feature,
+    {finite("score")} AS value FROM inference_logs),
     {_SINCE_CUTOFF}
 SELECT subject AS model_name, n_baseline, n_current, psi, drifted FROM scores
 """
@@ -102,6 +112,6 @@ SELECT part[1] AS model_name, part[2] AS model_version, subject AS feature, n_cu
 """
 
 STREAM_DRIFT_MONITOR = f"""
-WITH {_cells()}, {_scores(_BASELINE, f"SELECT feature, {day('created_at')}, value FROM cells WHERE created_at >= {CUTOFF}")}
+WITH {_cells()}, {_scores(_BASELINE, f"{_BY_DAY} WHERE created_at >= {CUTOFF}")}
 SELECT part AS day, subject AS feature, n_current, psi, drifted FROM scores
 """

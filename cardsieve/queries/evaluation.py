@@ -11,7 +11,9 @@ from cardsieve.sources.warehouse import load
 
 
 def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.labelled_scores(load(spark, data_dir, schemas.INFERENCE_LOGS), load(spark, data_dir, schemas.PROCESSED))
+    return evaluation.labelled_scores(
+        load(spark, data_dir, schemas.INFERENCE_LOGS), load(spark, data_dir, schemas.PROCESSED)
+    )
 
 
 def confusion_by_version(spark: SparkSession, data_dir: str) -> DataFrame:

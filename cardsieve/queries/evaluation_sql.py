@@ -21,18 +21,22 @@ WITH {_labelled("prediction IN (0, 1)")}
 SELECT model_name, model_version,
     count(*) FILTER (prediction = 1 AND is_fraud = 1) AS tp, count(*) FILTER (prediction = 1 AND is_fraud = 0) AS fp,
     count(*) FILTER (prediction = 0 AND is_fraud = 1) AS fn, count(*) FILTER (prediction = 0 AND is_fraud = 0) AS tn,
-    tp / nullif(tp + fp, 0) AS "precision", tp / nullif(tp + fn, 0) AS recall, 2 * tp / nullif(2 * tp + fp + fn, 0) AS f1,
+    tp / nullif(tp + fp, 0) AS "precision", tp / nullif(tp + fn, 0) AS recall,
+    2 * tp / nullif(2 * tp + fp + fn, 0) AS f1,
     sum(amount * is_fraud * prediction) AS caught_amount, sum(amount * is_fraud * (1 - prediction)) AS missed_amount
 FROM labelled GROUP BY 1, 2
 """
 
 RANKING_QUALITY_BY_VERSION = f"""
 WITH {_labelled()}, placed AS (
-    SELECT *, sum(1 - is_fraud) OVER at_most - sum(1 - is_fraud) OVER tied / 2 AS beaten, avg(is_fraud) OVER at_least AS hit_rate
+    SELECT *, sum(1 - is_fraud) OVER at_most - sum(1 - is_fraud) OVER tied / 2 AS beaten,
+        avg(is_fraud) OVER at_least AS hit_rate
     FROM labelled {_WINDOWS}
 )
-SELECT model_name, model_version, count(*) FILTER (is_fraud = 1) AS positives, count(*) FILTER (is_fraud = 0) AS negatives,
-    avg(beaten) FILTER (is_fraud = 1) / nullif(negatives, 0) AS roc_auc, avg(hit_rate) FILTER (is_fraud = 1) AS average_precision
+SELECT model_name, model_version, count(*) FILTER (is_fraud = 1) AS positives,
+    count(*) FILTER (is_fraud = 0) AS negatives,
+    avg(beaten) FILTER (is_fraud = 1) / nullif(negatives, 0) AS roc_auc,
+    avg(hit_rate) FILTER (is_fraud = 1) AS average_precision
 FROM placed GROUP BY 1, 2
 """
 
@@ -48,6 +52,7 @@ FROM labelled {_WINDOWS}
 SCORE_CALIBRATION = f"""
 WITH {_labelled()}
 SELECT model_name, model_version, len(list_filter(range(1, 10), lambda step: step / 10 <= score))::INT AS bin_no,
-    count(*) AS n_rows, avg(score) AS mean_score, avg(is_fraud) AS fraud_rate, avg((score - is_fraud) ** 2) AS brier_score
+    count(*) AS n_rows, avg(score) AS mean_score, avg(is_fraud) AS fraud_rate,
+    avg((score - is_fraud) ** 2) AS brier_score
 FROM labelled WHERE probability IS NOT NULL AND score BETWEEN 0 AND 1 GROUP BY 1, 2, 3
 """

@@ -15,7 +15,13 @@ from cardsieve.operators.activity import amount_spikes, known_fraud_rates, veloc
 from cardsieve.operators.cleaning import convert_numbers
 from cardsieve.operators.histories import mark_late
 from cardsieve.operators.ordered import slice_groups
-from cardsieve.plans.feature_store import load_features, publish_user_snapshot, repair_labels, repair_late_rows, store_rows
+from cardsieve.plans.feature_store import (
+    load_features,
+    publish_user_snapshot,
+    repair_labels,
+    repair_late_rows,
+    store_rows,
+)
 from cardsieve.queries.periods import BASELINE_END
 from cardsieve.runtime.scratch import materialize
 from cardsieve.schemas import ENGINEERED_FEATURES, HISTORY_FEATURES
@@ -38,7 +44,9 @@ def build_feature_store(spark: SparkSession, data_dir: str, settings: FeatureSet
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed row's load time, parsed from text, with hour, weekday and weekend in both week numberings."""
-    parsed = load(spark, data_dir, schemas.STAGED).select("row_id", parse_instant(F.col("created_at")).alias("parsed_at"))
+    parsed = load(spark, data_dir, schemas.STAGED).select(
+        "row_id", parse_instant(F.col("created_at")).alias("parsed_at")
+    )
     from_sunday = features.calendar_features(F.col("parsed_at"), sunday_first=True)
     return parsed.select(
         "*",
@@ -75,7 +83,9 @@ def feature_store_incremental_load(spark: SparkSession, data_dir: str, cutoff: d
     first_later_id = processed.where(F.col("created_at") >= instant(cutoff)).agg(F.min("id")).first()[0]
     arrived_by_then = processed if first_later_id is None else processed.where(F.col("id") < first_later_id)
     first, second = (
-        load_features(rows, store).stored.rows.select("id", "transaction_hash", F.lit(run).alias("load_run"), *HISTORY_FEATURES)
+        load_features(rows, store).stored.rows.select(
+            "id", "transaction_hash", F.lit(run).alias("load_run"), *HISTORY_FEATURES
+        )
         for run, rows in enumerate((arrived_by_then, processed), start=1)
     )
     return first.union(second)
@@ -88,7 +98,11 @@ def repair_features_after_late_rows(spark: SparkSession, data_dir: str) -> DataF
     store.append(store_rows(processed.where("NOT is_late")))
     repaired = repair_late_rows(processed, store).rows
     late = processed.where("is_late").selectExpr("id", "'inserted' AS action")
-    return repaired.join(late, "id", "left").fillna({"action": "rebuilt"}).select("id", "user_id", "action", *HISTORY_FEATURES)
+    return (
+        repaired.join(late, "id", "left")
+        .fillna({"action": "rebuilt"})
+        .select("id", "user_id", "action", *HISTORY_FEATURES)
+    )
 
 
 def repair_features_after_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ _IN_ORDER = "ORDER BY created_at NULLS LAST, id"
 
 BUILD_FEATURE_STORE = f"""
 WITH {FEATURED}
-SELECT id, transaction_hash, time, amount, is_fraud, created_at, {each("@", ENGINEERED_FEATURES)} FROM featured {_ONCE_PER_HASH}
+SELECT id, transaction_hash, time, amount, is_fraud, created_at,
+    {each("@", ENGINEERED_FEATURES)} FROM featured {_ONCE_PER_HASH}
 """
 
 CALENDAR_FEATURES = f"""
@@ -39,7 +40,8 @@ FROM processed_transactions WINDOW earlier AS ({_IN_ORDER} ROWS BETWEEN UNBOUNDE
 
 FEATURE_STORE_INCREMENTAL_LOAD = f"""
 WITH runs AS (
-    SELECT *, if(id >= min(id) FILTER (created_at >= {sql.CUTOFF}) OVER (), 2, 1) AS load_run FROM processed_transactions
+    SELECT *, if(id >= min(id) FILTER (created_at >= {sql.CUTOFF}) OVER (), 2, 1) AS load_run
+        FROM processed_transactions
 ), computed AS (
     SELECT *, {history_features()} FROM runs WHERE load_run = 1
     UNION ALL
@@ -74,10 +76,12 @@ WITH standing AS (
     FROM processed_transactions JOIN standing USING (transaction_hash) WHERE standing.is_fraud = 1
 ), counted AS (
     SELECT id,
-        if(user_id IS NULL OR created_at IS NULL, 0, rank() OVER (PARTITION BY user_id ORDER BY created_at NULLS LAST) - 1)
+        if(user_id IS NULL OR created_at IS NULL, 0,
+            rank() OVER (PARTITION BY user_id ORDER BY created_at NULLS LAST) - 1)
             AS prior_rows,
         (SELECT count(*) FROM frauds f WHERE f.user_id = p.user_id AND f.created_at < p.created_at
-            AND f.reported_at <= p.created_at AND (f.replaced_at IS NULL OR f.replaced_at > p.created_at)) AS known_frauds
+            AND f.reported_at <= p.created_at AND (f.replaced_at IS NULL OR f.replaced_at > p.created_at))
+                AS known_frauds
     FROM processed_transactions p
 )
 SELECT *, known_frauds / nullif(prior_rows, 0) AS known_fraud_rate FROM counted
@@ -96,20 +100,24 @@ FROM aged GROUP BY user_id
 
 USER_VELOCITY_FEATURES = """
 WITH measured AS (
-    SELECT id, count(*) OVER last_hour AS count_1h, count(*) OVER last_day AS count_24h, sum(amount) OVER last_day AS amount_24h,
+    SELECT id, count(*) OVER last_hour AS count_1h, count(*) OVER last_day AS count_24h,
+        sum(amount) OVER last_day AS amount_24h,
         (micros - max(micros) OVER ever) / 1e6 AS seconds_since_previous
-    FROM (SELECT *, epoch_us(created_at) AS micros FROM processed_transactions) WHERE user_id IS NOT NULL AND micros IS NOT NULL
+    FROM (SELECT *, epoch_us(created_at) AS micros FROM processed_transactions) WHERE user_id IS NOT NULL
+        AND micros IS NOT NULL
     WINDOW last_hour AS (PARTITION BY user_id ORDER BY micros RANGE BETWEEN 3600000000 PRECEDING AND 1 PRECEDING),
         last_day AS (PARTITION BY user_id ORDER BY micros RANGE BETWEEN 86400000000 PRECEDING AND 1 PRECEDING),
         ever AS (PARTITION BY user_id ORDER BY micros RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
-SELECT id, coalesce(count_1h, 0) AS count_1h, coalesce(count_24h, 0) AS count_24h, coalesce(amount_24h, 0) AS amount_24h,
+SELECT id, coalesce(count_1h, 0) AS count_1h, coalesce(count_24h, 0) AS count_24h,
+    coalesce(amount_24h, 0) AS amount_24h,
     seconds_since_previous
 FROM processed_transactions LEFT JOIN measured USING (id)
 """
 
 AMOUNT_SPIKE_ALERTS = f"""
-SELECT id, user_id, amount, is_fraud, avg(amount) OVER recent AS rolling_amount_mean, amount / nullif(rolling_amount_mean, 0) AS ratio
+SELECT id, user_id, amount, is_fraud, avg(amount) OVER recent AS rolling_amount_mean,
+    amount / nullif(rolling_amount_mean, 0) AS ratio
 FROM processed_transactions WHERE user_id IS NOT NULL
 WINDOW recent AS (PARTITION BY user_id {_IN_ORDER} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
 QUALIFY count(*) OVER recent = 5 AND round(amount * 100) > sum(round(amount * 100)) OVER recent

@@ -10,7 +10,7 @@ from cardsieve import schemas
 from cardsieve.operators.audits import audit_offsets
 from cardsieve.operators.dedup import first_per_key
 from cardsieve.operators.exports import FILE_REFUSED, check_headers
-from cardsieve.operators.messages import decode, sender_failure
+from cardsieve.operators.messages import decode, encode, sender_failure
 from cardsieve.plans.publishing import publish_exports, scan_exports
 from cardsieve.schemas import MESSAGE_KEY, RECORD_FIELDS
 from cardsieve.sources.replay import replay
@@ -57,11 +57,18 @@ def publish_csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
         "size(json_object_keys(payload)) AS key_count",
     )
     held_back = rejects.read().selectExpr(
-        "source_id AS file_id", "source_position AS line_no", f"if(reason = '{FILE_REFUSED}', reason, 'skipped') AS status"
+        "source_id AS file_id",
+        "source_position AS line_no",
+        f"if(reason = '{FILE_REFUSED}', reason, 'skipped') AS status",
     )
     return sent.unionByName(held_back, allowMissingColumns=True)
 
 
+def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw record as the JSON message that would carry it, for feeding a new topic or environment."""
+    return encode(load(spark, data_dir, schemas.RAW)).select("id", "payload")
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message of the topic as a typed record, with the keys that it lacks and those it has in excess."""
     messages = first_per_key(load(spark, data_dir, schemas.TOPIC_MESSAGES), MESSAGE_KEY, ["published_at"])

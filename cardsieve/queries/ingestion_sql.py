@@ -1,6 +1,16 @@
 """The results of `queries.ingestion`, stated in DuckDB SQL."""
 
-from cardsieve.queries.shared_sql import EXPORT_LINES, FIELDS, MESSAGES, WIRE_LIST, content_hash, day, integer, number, trimmed
+from cardsieve.queries.shared_sql import (
+    EXPORT_LINES,
+    FIELDS,
+    MESSAGES,
+    WIRE_LIST,
+    content_hash,
+    day,
+    integer,
+    number,
+    trimmed,
+)
 from cardsieve.schemas import STORAGE_NAMES
 
 CSV_HEADER_CHECK = f"""
@@ -8,8 +18,10 @@ WITH {EXPORT_LINES}, files AS (
     SELECT file_id, count(*) FILTER (line_no > 1 AND line <> '') AS data_lines FROM csv_lines GROUP BY file_id
 )
 SELECT file_id,
-    coalesce(array_to_string(list_filter({WIRE_LIST}, lambda name: name NOT IN coalesce(names, [])), ','), '') AS missing_columns,
-    coalesce(array_to_string(list_sort(list_distinct(list_filter(names, lambda name: name NOT IN {WIRE_LIST}))), ','), '')
+    coalesce(array_to_string(list_filter({WIRE_LIST}, lambda name: name NOT IN coalesce(names, [])), ','),
+        '') AS missing_columns,
+    coalesce(array_to_string(list_sort(list_distinct(list_filter(names, lambda name: name NOT IN {WIRE_LIST}))), ','),
+        '')
         AS unexpected_columns,
     coalesce(accepted, false) AS accepted, coalesce(readable, false) AS accepted_after_trim, data_lines
 FROM files LEFT JOIN headers USING (file_id)
@@ -54,7 +66,8 @@ WITH {MESSAGES}
 SELECT partition_id, msg_offset, body IS NOT NULL AS is_object, {FIELDS}, user_id,
     CASE WHEN is_object THEN coalesce(array_to_string(missing, ','), '') END AS missing_keys,
     CASE WHEN is_object THEN coalesce(array_to_string(list_sort(list_distinct(
-        list_filter(json_keys(body), lambda name: name NOT IN {WIRE_LIST} AND name <> 'user_id'))), ','), '') END AS extra_keys
+        list_filter(json_keys(body), lambda name: name NOT IN {WIRE_LIST} AND name <> 'user_id'))), ','),
+        '') END AS extra_keys
 FROM messages
 """
 
@@ -76,14 +89,16 @@ SELECT partition_id, msg_offset, reason IS NULL AS valid, reason FROM checked
 
 TOPIC_OFFSET_AUDIT = """
 WITH messages AS (
-    SELECT partition_id, msg_offset, epoch_us(published_at) AS published, count(*) AS copies FROM topic_messages GROUP BY ALL
+    SELECT partition_id, msg_offset, epoch_us(published_at) AS published, count(*) AS copies FROM topic_messages
+        GROUP BY ALL
 ), compared AS (
     SELECT *, lag(msg_offset) OVER by_offset AS previous, (max(published) OVER by_offset - published) / 1e6 AS lateness
     FROM messages WINDOW by_offset AS (PARTITION BY partition_id ORDER BY msg_offset)
 )
 SELECT partition_id, sum(copies)::BIGINT AS deliveries, count(*) AS messages, sum(copies - 1)::BIGINT AS redeliveries,
     min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
-    max(msg_offset) - min(msg_offset) + 1 - count(*) AS missing_offsets, count(*) FILTER (msg_offset > previous + 1) AS gaps,
+    max(msg_offset) - min(msg_offset) + 1 - count(*) AS missing_offsets,
+    count(*) FILTER (msg_offset > previous + 1) AS gaps,
     count(*) FILTER (lateness > 0) AS late_messages, max(lateness) AS max_lateness_seconds
 FROM compared GROUP BY partition_id
 """
@@ -92,20 +107,23 @@ INGEST_TOPIC_TO_RAW = f"WITH {MESSAGES} SELECT * FROM first_copies ANTI JOIN raw
 
 INGEST_RESUME_AFTER_STOP = f"""
 WITH {MESSAGES}
-SELECT partition_id, count(*) AS messages, count(*) FILTER (storable) AS accepted, count(*) FILTER (NOT storable) AS rejected,
+SELECT partition_id, count(*) AS messages, count(*) FILTER (storable) AS accepted,
+    count(*) FILTER (NOT storable) AS rejected,
     max(msg_offset) + 1 AS next_offset, (SELECT count(*) FROM first_copies) AS table_rows
 FROM judged GROUP BY partition_id
 """
 
 STREAM_DEDUP_RECORDS = f"""
 WITH {MESSAGES}
-SELECT DISTINCT {content_hash()} AS transaction_hash, time, amount, is_fraud::SMALLINT AS is_fraud FROM judged WHERE usable
+SELECT DISTINCT {content_hash()} AS transaction_hash, time, amount, is_fraud::SMALLINT AS is_fraud FROM judged
+    WHERE usable
 """
 
 STREAM_REJECT_RATES = f"""
 WITH {MESSAGES}
 SELECT {day("published_at")} AS day, partition_id, count(*) AS messages, count(*) FILTER (body IS NULL) AS malformed,
-    count(*) FILTER (len(missing) > 0) AS incomplete, count(*) FILTER (NOT usable) - malformed - incomplete AS bad_values,
+    count(*) FILTER (len(missing) > 0) AS incomplete,
+    count(*) FILTER (NOT usable) - malformed - incomplete AS bad_values,
     count(*) FILTER (NOT usable) / count(*) AS reject_rate
 FROM judged GROUP BY 1, 2
 """

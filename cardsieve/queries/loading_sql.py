@@ -1,6 +1,7 @@
 """The results of `queries.loading`, stated in DuckDB SQL."""
 
 from cardsieve.queries import shared_sql as sql
+from cardsieve.queries.ingestion_sql import PUBLISH_CSV_TO_TOPIC
 from cardsieve.queries.shared_sql import FIELDS, MEASURE_FIELDS, each, number
 from cardsieve.schemas import NUMERIC_FIELDS, RECORD_FIELDS, STORAGE_NAMES
 
@@ -18,12 +19,14 @@ WITH {sql.LANDED}, candidates AS (
         WHEN row_id > min(row_id) OVER (PARTITION BY {FIELDS}) THEN 'duplicate' ELSE 'inserted' END AS status
     FROM candidates own
 )
-SELECT row_id, coalesce(status, 'rejected') AS status, CASE WHEN status = 'inserted' THEN decided.amount END AS stored_amount
+SELECT row_id, coalesce(status, 'rejected') AS status,
+    CASE WHEN status = 'inserted' THEN decided.amount END AS stored_amount
 FROM staged_transactions LEFT JOIN decided USING (row_id)
 """
 
 _IF_INSERTED = each(
-    "CASE WHEN status = 'inserted' THEN @ END AS @", ("transaction_hash", "time", "amount", "is_fraud", "user_id", "created_at")
+    "CASE WHEN status = 'inserted' THEN @ END AS @",
+    ("transaction_hash", "time", "amount", "is_fraud", "user_id", "created_at"),
 )
 
 PROCESS_RAW_STRICT = f"""
@@ -56,15 +59,19 @@ def _cell(name: str) -> str:
     return f"cells[list_position(names, '{name}')]"
 
 
-CSV_TO_FEATURE_STORE = f"""
-WITH {sql.EXPORT_LINES}, typed AS (
+_STORABLE_LINES = f"""{sql.EXPORT_LINES}, typed AS (
     SELECT file_id, line_no, {", ".join(f"{number(_cell(key))} AS {name}" for key, name in STORAGE_NAMES.items())},
         {sql.cents(_cell("Amount"))} AS cents, {sql.integer(_cell("user_id"))} AS user_id,
         coalesce({sql.parsed_instant(_cell("created_at"))}, TIMESTAMPTZ '2024-02-05 00:00:00+00') AS created_at
     FROM data_lines WHERE accepted AND NOT malformed
-), arrived AS (
+), storable AS (
     SELECT * FROM typed
     WHERE list_count([{FIELDS}]) = 31 AND time >= 0 AND amount >= 0 AND is_fraud IN (0, 1) AND cents IS NOT NULL
+)"""
+
+CSV_TO_FEATURE_STORE = f"""
+WITH {_STORABLE_LINES}, arrived AS (
+    SELECT * FROM storable
     QUALIFY row_number() OVER (PARTITION BY time, {MEASURE_FIELDS}, cents, is_fraud ORDER BY file_id, line_no) = 1
 )
 SELECT file_id, line_no, {sql.content_hash()} AS transaction_hash, time, amount, is_fraud, user_id, created_at,
@@ -72,12 +79,27 @@ SELECT file_id, line_no, {sql.content_hash()} AS transaction_hash, time, amount,
 FROM (SELECT * REPLACE (cents::DOUBLE AS amount, is_fraud::SMALLINT AS is_fraud) FROM arrived)
 """
 
-DATABASE_EXPORT_AND_SCAN = f"SELECT *, hour({sql.utc('created_at')})::SMALLINT AS transaction_hour FROM processed_transactions"
+CHAIN_STAGE_COUNTS = f"""
+WITH {_STORABLE_LINES}, totals AS (
+    SELECT count(*) AS lines, count(*) FILTER (status = 'sent') AS sent, (SELECT count(*) FROM storable) AS fit,
+        (SELECT count(DISTINCT (time, {MEASURE_FIELDS}, cents, is_fraud)) FROM storable) AS records
+    FROM ({PUBLISH_CSV_TO_TOPIC})
+)
+SELECT unnest(['publish', 'ingest', 'process', 'features']) AS stage,
+    unnest([lines, sent, records, records]) AS rows_read, unnest([sent, records, records, records]) AS rows_written,
+    unnest([0, fit - records, 0, 0]) AS rows_skipped, unnest([lines - sent, sent - fit, 0, 0]) AS rows_rejected
+FROM totals
+"""
+
+DATABASE_EXPORT_AND_SCAN = (
+    f"SELECT *, hour({sql.utc('created_at')})::SMALLINT AS transaction_hour FROM processed_transactions"
+)
 
 LAYER_RECONCILIATION = f"""
 WITH placed AS (
     SELECT *, CASE WHEN {_HAS_NAN} OR time < 0 THEN 'invalid'
-        WHEN EXISTS (FROM processed_transactions other WHERE {_SAME_RECORD}) THEN 'processed' ELSE 'pending' END AS state
+        WHEN EXISTS (FROM processed_transactions other WHERE {_SAME_RECORD}) THEN 'processed'
+            ELSE 'pending' END AS state
     FROM raw_transactions own
 )
 SELECT {sql.day("created_at")} AS day, count(*) AS raw_rows,

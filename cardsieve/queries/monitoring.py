@@ -24,6 +24,11 @@ def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.latency_histogram(load(spark, data_dir, schemas.INFERENCE_REQUESTS))
 
 
+def service_metric_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's request and error counters and latency histogram as lines in the Prometheus text format."""
+    return requests.metric_samples(load(spark, data_dir, schemas.INFERENCE_REQUESTS))
+
+
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median, 95th and 99th percentile latency per model and day."""
     return requests.latency_percentiles(load(spark, data_dir, schemas.INFERENCE_REQUESTS))
@@ -55,4 +60,6 @@ def logged_input_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_review_queue(spark: SparkSession, data_dir: str, name: str = MAIN_MODEL, size: int = 20) -> DataFrame:
     """Each day's twenty transactions with the main model's highest scores, for manual review."""
-    return review_queue(load(spark, data_dir, schemas.INFERENCE_LOGS), load(spark, data_dir, schemas.PROCESSED), name, size)
+    return review_queue(
+        load(spark, data_dir, schemas.INFERENCE_LOGS), load(spark, data_dir, schemas.PROCESSED), name, size
+    )

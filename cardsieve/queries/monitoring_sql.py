@@ -20,7 +20,8 @@ WITH {_REQUESTS}, bucketed AS (
         unnest([0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1, 2.5, 5, 7.5, 10, NULL])::DOUBLE AS upper_bound
     FROM requests
 )
-SELECT model_name, bucket_no, upper_bound, count(latency) FILTER (upper_bound IS NULL OR latency <= upper_bound) AS cumulative_count,
+SELECT model_name, bucket_no, upper_bound,
+    count(latency) FILTER (upper_bound IS NULL OR latency <= upper_bound) AS cumulative_count,
     coalesce(sum(latency), 0) AS latency_sum
 FROM bucketed GROUP BY ALL
 """
@@ -28,7 +29,8 @@ FROM bucketed GROUP BY ALL
 STREAM_INFERENCE_HEALTH = f"""
 WITH {_REQUESTS}
 SELECT model_name, to_timestamp(floor(epoch(requested_at) / 3600) * 3600) AS hour_start, count(*) AS requests,
-    count(*) FILTER (failed) AS errors, avg(failed::INT) AS error_rate, avg(latency) AS mean_latency, max(latency) AS max_latency
+    count(*) FILTER (failed) AS errors, avg(failed::INT) AS error_rate, avg(latency) AS mean_latency,
+    max(latency) AS max_latency
 FROM requests GROUP BY 1, 2
 """
 
@@ -49,8 +51,10 @@ WITH entries AS (
 SELECT model_name, model_version, count(*) AS entries, count(*) - count(transaction_hash) AS null_hash,
     count(transaction_hash) FILTER (known IS NOT TRUE) AS unknown_hash,
     count(transaction_hash) - count(DISTINCT transaction_hash) AS repeated,
-    count(*) FILTER (prediction IN (0, 1) IS NOT TRUE) AS bad_prediction, count(*) FILTER (isfinite(score) IS NOT TRUE) AS bad_score,
-    count(probability) FILTER ((list_min(shares) >= 0 AND list_max(shares) <= 1 AND abs(list_sum(shares) - 1) <= 1e-6) IS NOT TRUE)
+    count(*) FILTER (prediction IN (0, 1) IS NOT TRUE) AS bad_prediction,
+    count(*) FILTER (isfinite(score) IS NOT TRUE) AS bad_score,
+    count(probability) FILTER ((list_min(shares) >= 0 AND list_max(shares) <= 1
+        AND abs(list_sum(shares) - 1) <= 1e-6) IS NOT TRUE)
         AS bad_probability,
     count(*) FILTER ((len(json_keys(features)) > 0) IS NOT TRUE) AS no_features
 FROM entries GROUP BY 1, 2
@@ -63,7 +67,8 @@ WITH {BY_HASH}, cells AS (
     FROM inference_logs l JOIN by_hash USING (transaction_hash)
 )
 SELECT log_id, feature, transaction_hash, model_name,
-    CASE WHEN json_type(features, feature) IN {_NUMBER_TYPES} THEN {finite("try_cast(features ->> feature AS DOUBLE)")} END
+    CASE WHEN json_type(features, feature) IN {_NUMBER_TYPES}
+        THEN {finite("try_cast(features ->> feature AS DOUBLE)")} END
         AS logged_value,
     stored_value
 FROM cells WHERE list_contains(json_keys(features), feature)

@@ -7,8 +7,10 @@ _NUMBERS_PRESENT = f"list_count([{each('@', NUMERIC_FIELDS)}])"
 
 VALIDATION_SPLIT = f"""
 WITH {LANDED}, flagged AS (
-    SELECT row_id, row_id > min(row_id) OVER (PARTITION BY cells) AS is_duplicate, {_NUMBERS_PRESENT} < 30 AS not_numeric,
-        is_fraud IN (0, 1) IS NOT TRUE AS bad_label, (time < 0) IS TRUE AS negative_time, (amount < 0) IS TRUE AS negative_amount
+    SELECT row_id, row_id > min(row_id) OVER (PARTITION BY cells) AS is_duplicate,
+        {_NUMBERS_PRESENT} < 30 AS not_numeric,
+        is_fraud IN (0, 1) IS NOT TRUE AS bad_label, (time < 0) IS TRUE AS negative_time,
+        (amount < 0) IS TRUE AS negative_amount
     FROM landed
 )
 SELECT *, NOT (is_duplicate OR not_numeric OR bad_label OR negative_time OR negative_amount) AS valid FROM flagged
@@ -38,7 +40,8 @@ WITH {LANDED}, checked AS (
 SELECT row_id, target, unnest(broken) AS violation FROM checked
 UNION ALL
 SELECT row_id, target, 'unique_record' FROM checked WHERE len(broken) = 0
-QUALIFY row_id > min(row_id) OVER (PARTITION BY target, time, {MEASURE_FIELDS}, if(target = 'raw', cents::DOUBLE, amount), is_fraud)
+QUALIFY row_id > min(row_id)
+    OVER (PARTITION BY target, time, {MEASURE_FIELDS}, if(target = 'raw', cents::DOUBLE, amount), is_fraud)
 """
 
 CLEAN_TABLE = f"""
@@ -54,4 +57,6 @@ SELECT row_id, {each("coalesce(@, 0) AS @", NUMERIC_FIELDS)}, is_fraud::SMALLINT
 FROM landed WHERE landed.is_fraud IN (0, 1)
 """
 
-TRANSACTION_HASHES = f"WITH {LANDED} SELECT row_id, {content_hash()} AS transaction_hash, {FINGERPRINT} AS fingerprint FROM landed"
+TRANSACTION_HASHES = (
+    f"WITH {LANDED} SELECT row_id, {content_hash()} AS transaction_hash, {FINGERPRINT} AS fingerprint FROM landed"
+)

@@ -19,7 +19,9 @@ def register_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_registrations(registrations, registry, warehouse.table(schemas.REGISTRATION_REJECTS))
 
     key = list(registry.layout.key)
-    named = check_registrations(registrations).where("reason IS NULL").select(*key, F.lit(True).alias("named")).distinct()
+    named = (
+        check_registrations(registrations).where("reason IS NULL").select(*key, F.lit(True).alias("named")).distinct()
+    )
     outcome = F.when(F.col("id") >= first_new_id, "inserted").when(F.col("named"), "updated").otherwise("unchanged")
     return registry.read().join(named, key, "left").withColumn("outcome", outcome).drop("id", "named")
 

@@ -15,13 +15,15 @@ SELECT * EXCLUDE (id), 'unchanged' FROM model_registry ANTI JOIN last_requests U
 """
 
 LATEST_MODEL_VERSIONS = """
-SELECT model_name, version, model_path, metadata, deployed, created_at, count(*) OVER (PARTITION BY model_name) AS versions
+SELECT model_name, version, model_path, metadata, deployed, created_at,
+    count(*) OVER (PARTITION BY model_name) AS versions
 FROM model_registry QUALIFY version = max(version) OVER (PARTITION BY model_name)
 """
 
 MODEL_VERSION_HISTORY = """
 SELECT model_name, version, (row_number() OVER ascending)::INT AS version_no,
-    CASE WHEN metadata IS NOT NULL THEN count(metadata) OVER ascending END::INT AS listing_no, model_path, metadata, created_at
+    CASE WHEN metadata IS NOT NULL THEN count(metadata) OVER ascending END::INT AS listing_no, model_path, metadata,
+    created_at
 FROM model_registry WINDOW ascending AS (PARTITION BY model_name ORDER BY version)
 """
 
@@ -34,7 +36,8 @@ WITH judged AS (
     FROM inference_logs l
 )
 SELECT model_name, model_version, expected_version,
-    CASE WHEN NOT registered THEN 'unregistered' WHEN model_version = expected_version THEN 'latest' ELSE 'not_latest' END
+    CASE WHEN NOT registered THEN 'unregistered' WHEN model_version = expected_version THEN 'latest'
+        ELSE 'not_latest' END
         AS status,
     count(*) AS predictions, min(predicted_at) AS first_at, max(predicted_at) AS last_at
 FROM judged GROUP BY ALL

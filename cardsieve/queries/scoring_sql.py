@@ -34,17 +34,21 @@ _HISTORY = "model_name = 'history_scorer' AND age = 1"
 
 SCORE_AND_LOG = f"""
 WITH {_MODELS}
-SELECT id, transaction_hash, model_name, model_version, prediction, score, 1 - score AS probability_0, score AS probability_1,
+SELECT id, transaction_hash, model_name, model_version, prediction, score, 1 - score AS probability_0,
+    score AS probability_1,
     len(terms)::INT AS feature_count
 FROM {_scored("processed_transactions", _MAIN)}
 """
 
-_PLAIN = f"age = 1 AND kind <> 'forest' AND list_has_all({list(NUMERIC_FIELDS)}, list_transform(terms, lambda t: t.feature))"
+_PLAIN = (
+    f"age = 1 AND kind <> 'forest' AND list_has_all({list(NUMERIC_FIELDS)}, list_transform(terms, lambda t: t.feature))"
+)
 
 SCORE_BY_MODEL_KIND = f"""
 WITH {_MODELS}
 SELECT model_name, id, model_version, if(kind = 'one_class', 0, s.prediction)::SMALLINT AS prediction,
-    CASE kind WHEN 'logistic' THEN s.score WHEN 'one_class' THEN 1 WHEN 'margin' THEN margin ELSE s.prediction END AS score,
+    CASE kind WHEN 'logistic' THEN s.score WHEN 'one_class' THEN 1 WHEN 'margin' THEN margin
+        ELSE s.prediction END AS score,
     CASE kind WHEN 'logistic' THEN 1 - s.score WHEN 'one_class' THEN 1 END AS probability_0,
     CASE kind WHEN 'logistic' THEN s.score END AS probability_1
 FROM {_scored("processed_transactions", _PLAIN)} s
@@ -56,7 +60,8 @@ WITH RECURSIVE {_MODELS}, forest AS (
 ), walks AS (
     SELECT id, tree, node FROM processed_transactions JOIN forest ON node = 0
     UNION ALL
-    SELECT id, tree, if(coalesce(nullif({_value_of("feature", NUMERIC_FIELDS)}, 'nan'::DOUBLE), 0) <= threshold, low, high)
+    SELECT id, tree, if(coalesce(nullif({_value_of("feature", NUMERIC_FIELDS)}, 'nan'::DOUBLE), 0) <= threshold, low,
+        high)
     FROM walks JOIN forest USING (tree, node) JOIN processed_transactions USING (id) WHERE feature IS NOT NULL
 )
 SELECT id, transaction_hash, model_version, avg(leaf) AS score, (score > 0.5)::SMALLINT AS prediction

@@ -70,18 +70,24 @@ def parsed_instant(text: str) -> str:
 
 def content_hash(fields: Iterable[str] = NUMERIC_FIELDS) -> str:
     spellings = "list_transform(range(1, 17), lambda digits: printf('%.' || digits || 'e', x))"
-    scientific = rf"regexp_replace(list_filter({spellings}, lambda s: try_cast(s AS DOUBLE) = x)[1], 'e\+?(-?)0*', 'E\1')"
+    scientific = (
+        rf"regexp_replace(list_filter({spellings}, lambda s: try_cast(s AS DOUBLE) = x)[1], 'e\+?(-?)0*', 'E\1')"
+    )
     text = f"""CASE WHEN x IS NULL THEN ''
         WHEN isinf(x) THEN replace(x::VARCHAR, 'inf', 'Infinity')
         WHEN x = 0 OR abs(x) >= 0.001 AND abs(x) < 1e7 THEN x::VARCHAR
         ELSE {scientific} END"""
     label = "CASE is_fraud WHEN 0 THEN '0' WHEN 1 THEN '1' ELSE '' END"
-    return f"md5(array_to_string(list_transform([{each('@::DOUBLE', fields)}], lambda x: {text}), ',') || ',' || {label})"
+    return (
+        f"md5(array_to_string(list_transform([{each('@::DOUBLE', fields)}], lambda x: {text}), ',') || ',' || {label})"
+    )
 
 
 FINGERPRINT = content_hash(("time", *MEASURES, "time", "amount", "amount"))
 
-AMOUNT_CATEGORY = "CASE WHEN amount < 10 THEN 'Low' WHEN amount < 100 THEN 'Medium' WHEN amount >= 100 THEN 'High' ELSE 'Unknown' END"
+AMOUNT_CATEGORY = (
+    "CASE WHEN amount < 10 THEN 'Low' WHEN amount < 100 THEN 'Medium' WHEN amount >= 100 THEN 'High' ELSE 'Unknown' END"
+)
 
 
 def history_features(order: str = "created_at NULLS LAST, id", applies: str = "user_id IS NOT NULL") -> str:
@@ -150,7 +156,8 @@ MESSAGES = f"""bodies AS MATERIALIZED (
         list_filter({WIRE_LIST}, lambda name: NOT list_contains(json_keys(body), name)) AS missing
     FROM bodies
 ), judged AS (
-    SELECT *, coalesce(list_count([{FIELDS}]) = 31 AND time >= 0 AND amount >= 0 AND is_fraud IN (0, 1), false) AS usable,
+    SELECT *, coalesce(list_count([{FIELDS}]) = 31 AND time >= 0 AND amount >= 0 AND is_fraud IN (0, 1),
+        false) AS usable,
         usable AND cents IS NOT NULL AS storable
     FROM messages
 ), first_copies AS (

@@ -5,7 +5,9 @@ from cardsieve.schemas import MODEL_INPUTS, NUMERIC_FIELDS, RECORD_FIELDS
 
 _FRAUD = """count(*) AS total_transactions, count(*) FILTER (is_fraud = 1) AS total_fraud,
     coalesce(100 * total_fraud / nullif(total_transactions, 0), 0) AS fraud_percentage"""
-_AMOUNTS = "avg(amount) AS avg_amount, min(amount) AS min_amount, max(amount) AS max_amount, stddev_samp(amount) AS std_amount"
+_AMOUNTS = (
+    "avg(amount) AS avg_amount, min(amount) AS min_amount, max(amount) AS max_amount, stddev_samp(amount) AS std_amount"
+)
 
 DESCRIPTIVE_STATISTICS = f"""
 WITH {LANDED}
@@ -16,7 +18,8 @@ FROM landed
 
 COLUMN_PROFILE = f"WITH {LANDED} " + " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, count(*) - count(cells[{place}]) AS nulls,
-        count(cells[{place}]) - count({name}) AS unreadable, count({name}) AS numbers, count(*) FILTER ({name} < 0) AS negatives,
+        count(cells[{place}]) - count({name}) AS unreadable, count({name}) AS numbers,
+        count(*) FILTER ({name} < 0) AS negatives,
         count(DISTINCT {name}) AS distinct_numbers, min({name}) AS min_value, max({name}) AS max_value,
         avg({name}) AS mean_value, stddev_samp({name}) AS std_value FROM landed"""
     for place, name in enumerate(RECORD_FIELDS, start=1)
@@ -32,11 +35,14 @@ FROM processed_transactions GROUP BY 1
 
 FRAUD_RATE_BY_SEGMENT = f"""
 WITH segmented AS (
-    SELECT amount, is_fraud, {AMOUNT_CATEGORY} AS category, coalesce(strftime({utc("created_at")}, '%H'), 'unknown') AS clock,
-        CASE WHEN created_at IS NULL THEN 'unknown' WHEN isodow({utc("created_at")}) > 5 THEN 'weekend' ELSE 'weekday' END AS kind
+    SELECT amount, is_fraud, {AMOUNT_CATEGORY} AS category,
+        coalesce(strftime({utc("created_at")}, '%H'), 'unknown') AS clock,
+        CASE WHEN created_at IS NULL THEN 'unknown' WHEN isodow({utc("created_at")}) > 5 THEN 'weekend'
+            ELSE 'weekday' END AS kind
     FROM processed_transactions
 )
-SELECT coalesce(category, 'all') AS amount_category, coalesce(kind, 'all') AS day_type, coalesce(clock, 'all') AS hour_of_day,
+SELECT coalesce(category, 'all') AS amount_category, coalesce(kind, 'all') AS day_type,
+    coalesce(clock, 'all') AS hour_of_day,
     {_FRAUD}, avg(amount) AS avg_amount, sum(amount * is_fraud) AS fraud_amount
 FROM segmented GROUP BY CUBE (category, kind, clock) HAVING count(*) > 0
 """
@@ -53,7 +59,8 @@ WITH cells AS (
         CASE WHEN shared THEN a.value END AS x, CASE WHEN shared THEN b.value END AS y
     FROM cells a JOIN cells b ON a.id = b.id AND a.place < b.place
 )
-SELECT feature_a, feature_b, count(x) AS n_rows, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+SELECT feature_a, feature_b, count(x) AS n_rows, CASE WHEN min(x) < max(x) AND min(y) < max(y)
+    THEN corr(x, y) END AS correlation
 FROM pairs GROUP BY ALL
 """
 

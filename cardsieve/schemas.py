@@ -138,7 +138,9 @@ PROCESSED_WITH_LINEAGE = Layout(
     checks=PROCESSED.checks,
 )
 
-UNIQUE_RECORDS = Layout("unique_records", {"transaction_hash": "string", "time": "double", "amount": "double", "is_fraud": "smallint"})
+UNIQUE_RECORDS = Layout(
+    "unique_records", {"transaction_hash": "string", "time": "double", "amount": "double", "is_fraud": "smallint"}
+)
 
 # Features
 

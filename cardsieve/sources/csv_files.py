@@ -15,9 +15,10 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     Large files are read in blocks by many tasks; a block's lines are numbered on from the line counts of the
     blocks before it. A file keeps its `file_id` until it is changed. No record may span two lines.
     """
+    file_id = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
     in_blocks = materialize(
         spark.read.text(path).select(
-            F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file_id"),
+            file_id.alias("file_id"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line"),

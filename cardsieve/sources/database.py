@@ -68,7 +68,9 @@ class Database:
         low, high = self._reader(bounds).load().selectExpr("string(lowest)", "string(highest)").first()
         reader = self._reader(table)
         if low is not None:
-            reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections)
+            reader = reader.options(
+                partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections
+            )
         return _restore_non_finite(reader.load())
 
     def write(self, rows: DataFrame, table: str, key: str, mode: str = "append", split_by: str | None = None) -> int:
@@ -157,6 +159,8 @@ def _restore_non_finite(rows: DataFrame) -> DataFrame:
     if _NON_FINITE not in rows.columns:
         return rows
     doubles = _doubles(rows)
-    parsed = rows.withColumn(_NON_FINITE, F.from_json(_NON_FINITE, ", ".join(f"{sql} double" for sql in doubles.values())))
+    parsed = rows.withColumn(
+        _NON_FINITE, F.from_json(_NON_FINITE, ", ".join(f"{sql} double" for sql in doubles.values()))
+    )
     restored = {name: F.expr(f"coalesce({sql}, {_NON_FINITE}.{sql})") for name, sql in doubles.items()}
     return parsed.withColumns(restored).drop(_NON_FINITE)

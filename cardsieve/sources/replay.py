@@ -33,7 +33,9 @@ def replay(rows: DataFrame, order: Sequence[str], min_batches: int = 3) -> DataF
     numbered.repartitionByRange(batches * files_per_batch, *order, "_serial").drop("_serial").write.parquet(folder.path)
 
     # A file stream takes files by modification time, whereas tasks finish in any order.
-    parts = sorted((name for name in folder.names() if name.startswith("part-")), key=lambda name: int(name.split("-")[1]))
+    parts = sorted(
+        (name for name in folder.names() if name.startswith("part-")), key=lambda name: int(name.split("-")[1])
+    )
     for second, name in enumerate(parts, start=int(time.time()) - len(parts)):
         folder.set_modified(name, second * 1_000)
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder.path)

@@ -66,8 +66,11 @@ class Warehouse:
         """A table's plain Parquet base and its appended loads, past and future, as a stream."""
         loads = self.table(layout).stream(files_per_batch)
         path = self._plain_base(layout)
-        # A file stream takes a folder or a glob, so the base, which may be a single file, is given as a glob.
-        return stream_files(self.spark, f"{path[:-1]}[{path[-1]}]", layout, files_per_batch).union(loads) if path else loads
+        if path is None:
+            return loads
+        # A file stream takes a folder or a glob, and the base may be a single file.
+        as_glob = f"{path[:-1]}[{path[-1]}]"
+        return stream_files(self.spark, as_glob, layout, files_per_batch).union(loads)
 
     def checkpoint(self, stream: str) -> str:
         return self.root.child(f"checkpoints/{stream}")

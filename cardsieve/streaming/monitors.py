@@ -87,7 +87,9 @@ def stream_daily_drift(
     run_stream(count_bins(values, ["day", "feature"], settings.bins), store, schedule)
 
 
-def _accumulate(totals: Table, merges: Mapping[str, Callable[[str], Column]], derived: Mapping[str, Column]) -> BatchHandler:
+def _accumulate(
+    totals: Table, merges: Mapping[str, Callable[[str], Column]], derived: Mapping[str, Column]
+) -> BatchHandler:
     """A handler that merges a batch's columns into the stored totals of the keys that the batch touches."""
     key = list(totals.layout.key)
 

@@ -25,7 +25,9 @@ from cardsieve.streaming.ingestion import Ingestion, first_deliveries, record_ba
 from cardsieve.streaming.runner import Schedule, run_stream
 
 
-def stream_message_scores(messages: DataFrame, model: ModelVersion, log: Table, rejects: Table, schedule: Schedule) -> None:
+def stream_message_scores(
+    messages: DataFrame, model: ModelVersion, log: Table, rejects: Table, schedule: Schedule
+) -> None:
     """Log one prediction per usable message, and record the others. A redelivery is not scored again."""
     checked = (
         check_usable(messages)
@@ -59,11 +61,12 @@ def stream_through_all_layers(
 
     Every step works on what the step before added, so a batch costs the same however long the histories are.
     A transaction that is older than its user's history is scored without history and kept out of the feature
-    store, where the repair of late rows then finds the gap.
+    store, where the repair of late rows then finds the gap. A new user snapshot adds it to the history.
     """
     ingestion = Ingestion(warehouse.table(schemas.RAW), warehouse.table(schemas.MESSAGE_REJECTS))
     processed, features, histories, log = map(
-        warehouse.table, (schemas.PROCESSED_WITH_LINEAGE, schemas.FEATURE_STORE, schemas.USER_HISTORIES, schemas.INFERENCE_LOGS)
+        warehouse.table,
+        (schemas.PROCESSED_WITH_LINEAGE, schemas.FEATURE_STORE, schemas.USER_HISTORIES, schemas.INFERENCE_LOGS),
     )
 
     def store(batch: DataFrame, label: str) -> None:
@@ -72,7 +75,8 @@ def stream_through_all_layers(
             continue_histories(arrived, histories.read(before=label), settings.window) as (continued, extended),
             materialized(continued.withColumns(row_features(F.col("created_at"), settings))) as featured,
         ):
-            features.append(featured.where(F.col("status") != LATE).withColumn("event_date", utc_date("created_at")), label)
+            in_time = featured.where(F.col("status") != LATE)
+            features.append(in_time.withColumn("event_date", utc_date("created_at")), label)
             log_predictions(model.score(featured), model, log, label)
             histories.upsert(extended, label)
 

@@ -12,9 +12,60 @@ from cardsieve import schemas
 from cardsieve.schemas import MEASURES, RECORD_FIELDS, WIRE_FIELDS
 from tests.support import at, csv_line, payload, write_table
 
-_ODD_CELLS = ("", " ", "NaN", "abc", "1d", "0x1p3", "Infinity", "1e999", "٣", "-1", "-0.001", "2", "0.9", "1.0", "+1", "007", ".5", "5.", "1.005", "2e23", "9999999999.995", " 0\t", "1E-5")
-_ODD_VALUES = ("null", "NaN", '"NaN"', '"abc"', '"1"', '"1.005"', "1.005", "[1]", '{"Time": 1}', "true", "-1", "2", "0.9", "1.0", "1e10", "2e23", None)
-_TIMES = (None, "", "soon", "2024-01-06", " 2024-01-07T23:30:00-02:00\t", "2024-01-05 10:00:00.25", "2024-02-30 10:00:00", "2024-01-05T24:00:00")
+_ODD_CELLS = (
+    "",
+    " ",
+    "NaN",
+    "abc",
+    "1d",
+    "0x1p3",
+    "Infinity",
+    "1e999",
+    "٣",
+    "-1",
+    "-0.001",
+    "2",
+    "0.9",
+    "1.0",
+    "+1",
+    "007",
+    ".5",
+    "5.",
+    "1.005",
+    "2e23",
+    "9999999999.995",
+    " 0\t",
+    "1E-5",
+)
+_ODD_VALUES = (
+    "null",
+    "NaN",
+    '"NaN"',
+    '"abc"',
+    '"1"',
+    '"1.005"',
+    "1.005",
+    "[1]",
+    '{"Time": 1}',
+    "true",
+    "-1",
+    "2",
+    "0.9",
+    "1.0",
+    "1e10",
+    "2e23",
+    None,
+)
+_TIMES = (
+    None,
+    "",
+    "soon",
+    "2024-01-06",
+    " 2024-01-07T23:30:00-02:00\t",
+    "2024-01-05 10:00:00.25",
+    "2024-02-30 10:00:00",
+    "2024-01-05T24:00:00",
+)
 
 
 def write_awkward_tables(folder: Path) -> None:
@@ -59,7 +110,9 @@ def _raw(dice: random.Random) -> list[dict]:
         values = {"time": float(serial - 3), **dict.fromkeys(MEASURES, 0.5), "amount": Decimal(20), "is_fraud": 0}
         twists = [{}, {"is_fraud": 1}, {"v3": math.nan}, {"v3": 0.0}, {"v4": math.inf}, {"v5": 2e23}, {"v6": 9e-4}]
         for index, twist in enumerate(dice.sample(twists, 4)):
-            rows.append({"id": f"raw-{serial}-{index}", **values, **twist, "created_at": _moment(dice), "user_id": _user(dice)})
+            rows.append(
+                {"id": f"raw-{serial}-{index}", **values, **twist, "created_at": _moment(dice), "user_id": _user(dice)}
+            )
     return rows
 
 
@@ -81,7 +134,15 @@ def _processed(dice: random.Random, raw: list[dict]) -> list[dict]:
         if serial < 30:
             values = {name: float(raw[serial + 20][name]) for name in schemas.NUMERIC_FIELDS} | {"is_fraud": 0}
             moment = None
-        rows.append({"id": serial * 3 - 50, **values, "transaction_hash": _hash(dice), "created_at": moment, "user_id": _user(dice)})
+        rows.append(
+            {
+                "id": serial * 3 - 50,
+                **values,
+                "transaction_hash": _hash(dice),
+                "created_at": moment,
+                "user_id": _user(dice),
+            }
+        )
     return rows
 
 
@@ -92,7 +153,9 @@ def _staged(dice: random.Random, raw: list[dict]) -> list[dict]:
         if row_id % 3 == 1:
             cells[dice.choice(["time", "v9", "amount", "amount", "is_fraud"])] = dice.choice([None, *_ODD_CELLS])
         memo = dice.choice([None, "", " a  b　", "a  b"])
-        rows.append({"row_id": row_id, **cells, "user_id": _user(dice), "created_at": dice.choice(_TIMES), "memo": memo})
+        rows.append(
+            {"row_id": row_id, **cells, "user_id": _user(dice), "created_at": dice.choice(_TIMES), "memo": memo}
+        )
     return rows
 
 
@@ -111,8 +174,14 @@ def _csv_lines(dice: random.Random) -> list[tuple]:
         lines += [(file_id, 1, header)] if header else []
         for line_no in range(2, 250 if file_id == 0 else 30):
             odd = {dice.choice(["Time", "V9", "Amount", "Class"]): dice.choice([*_ODD_CELLS, '"3"', '"1,5"'])}
-            extras = [dice.choice(["7", "7", "+8", "7.0", ""]), dice.choice(_TIMES) or "", dice.choice(['"a,""b"""', "é\\", 'a"b', "x,y"])]
-            line = ",".join([csv_line(dice.randrange(90), **dice.choice([odd, {}])), *extras[: dice.choice([0, 2, 2, 3])]])
+            extras = [
+                dice.choice(["7", "7", "+8", "7.0", ""]),
+                dice.choice(_TIMES) or "",
+                dice.choice(['"a,""b"""', "é\\", 'a"b', "x,y"]),
+            ]
+            line = ",".join(
+                [csv_line(dice.randrange(90), **dice.choice([odd, {}])), *extras[: dice.choice([0, 2, 2, 3])]]
+            )
             lines.append((file_id, line_no, dice.choice([line] * 20 + ["", "1,2"])))
     return lines
 
@@ -121,15 +190,21 @@ def _messages(dice: random.Random) -> list[tuple]:
     messages = []
     for offset in range(300):
         odd = {dice.choice(["Time", "V9", "Amount", "Class"]): dice.choice(_ODD_VALUES)}
-        extras = {"user_id": dice.choice(["7", "7", "8", '"7"', "7.0", None]), "memo": dice.choice([None, '"NaN \\" NaN"'])}
+        extras = {
+            "user_id": dice.choice(["7", "7", "8", '"7"', "7.0", None]), "memo": dice.choice([None, '"NaN \\" NaN"'])
+        }
         text = payload(dice.randrange(150), **dice.choice([odd, {}]), **extras)
-        text = dice.choice([text] * 30 + [None, "", "null", f"[{text}]", text[:-9], f"{text} x", text.replace(",", ",\n")])
+        text = dice.choice(
+            [text] * 30 + [None, "", "null", f"[{text}]", text[:-9], f"{text} x", text.replace(",", ",\n")]
+        )
         messages.append((dice.choice([0, 0, 1]), offset, at(hours=offset + dice.choice([0, 0, -30])), text))
     return _with_copies(dice, messages)
 
 
 def _reports(dice: random.Random) -> list[tuple]:
-    return _with_copies(dice, [(serial, _hash(dice), dice.choice([0, 1, 1, 2, None]), _moment(dice)) for serial in range(300)])
+    return _with_copies(
+        dice, [(serial, _hash(dice), dice.choice([0, 1, 1, 2, None]), _moment(dice)) for serial in range(300)]
+    )
 
 
 def _logs(dice: random.Random) -> list[dict]:
@@ -140,10 +215,21 @@ def _logs(dice: random.Random) -> list[dict]:
             "model_name": dice.choice(["fraud_detector"] * 6 + ["Fraud_Detector", "unknown"]),
             "model_version": dice.choice(["v9", "v9", "v9", "v10", "v0"]),
             "prediction": dice.choice([0, 0, 1, 1, 2, None]),
-            "score": dice.choice([None, math.nan, math.inf, 0.3, 1.0, -2.0, *(round(dice.random(), 3) for _ in range(9))]),
-            "probability": dice.choice([None, "[0.25, 0.75]", "[1]", "[]", "[0.5, 0.6]", '["0.5", 0.5]', "[1, null]", "{}"]),
+            "score": dice.choice(
+                [None, math.nan, math.inf, 0.3, 1.0, -2.0, *(round(dice.random(), 3) for _ in range(9))]
+            ),
+            "probability": dice.choice(
+                [None, "[0.25, 0.75]", "[1]", "[]", "[0.5, 0.6]", '["0.5", 0.5]', "[1, null]", "{}"]
+            ),
             "features": dice.choice(
-                [None, "{}", "[1]", json.dumps({"v1": None, "v3": 1, "v7": "0.5", "V8": 1, "v9": [1], "amount": dice.choice([0, 10.0, 99.5])})]
+                [
+                    None,
+                    "{}",
+                    "[1]",
+                    json.dumps(
+                        {"v1": None, "v3": 1, "v7": "0.5", "V8": 1, "v9": [1], "amount": dice.choice([0, 10.0, 99.5])}
+                    ),
+                ]
             ),
             "predicted_at": _moment(dice),
             "created_at": at(days=40),
@@ -155,17 +241,41 @@ def _logs(dice: random.Random) -> list[dict]:
 def _requests(dice: random.Random) -> list[tuple]:
     def request(serial: int) -> tuple:
         name = dice.choice(["a", "a", "A", "untimed"])
-        latency = dice.choice([None, math.nan, math.inf] + ([] if name == "untimed" else [0.005, 10.0, 11.0, dice.random()]))
-        return serial, name, dice.choice(["1", None]), _moment(dice), dice.choice([None, 0, 5]), latency, dice.random() < 0.3
+        latency = dice.choice(
+            [None, math.nan, math.inf] + ([] if name == "untimed" else [0.005, 10.0, 11.0, dice.random()])
+        )
+        return (
+            serial,
+            name,
+            dice.choice(["1", None]),
+            _moment(dice),
+            dice.choice([None, 0, 5]),
+            latency,
+            dice.random() < 0.3,
+        )
 
     return _with_copies(dice, [request(serial) for serial in range(200)])
 
 
 def _registry() -> list[tuple]:
-    versions = [("fraud_detector", "v10", 3), ("fraud_detector", "v9", 21), ("fraud_detector", "v1", 25), ("Fraud_Detector", "v9", 21)]
+    versions = [
+        ("fraud_detector", "v10", 3),
+        ("fraud_detector", "v9", 21),
+        ("fraud_detector", "v1", 25),
+        ("Fraud_Detector", "v9", 21),
+    ]
     versions += [(name, "1", 0) for name in ("forest_scorer", "history_scorer", "ranker", "flagger", "clear")]
     return [
-        (serial, name, version, f"{name}/{version}", "{}" if serial % 2 else None, version == "v10", at(days=day), at(days=day))
+        (
+            serial,
+            name,
+            version,
+            f"{name}/{version}",
+            "{}" if serial % 2 else None,
+            version == "v10",
+            at(days=day),
+            at(days=day),
+        )
         for serial, (name, version, day) in enumerate(versions)
     ]
 
@@ -193,7 +303,9 @@ def _artifacts() -> list[tuple]:
 
 def _registrations(dice: random.Random) -> list[tuple]:
     def registration(serial: int) -> tuple:
-        name, version = dice.choice(["fraud_detector", "fraud_detector ", "é"]), dice.choice(["v9", "v9", "v10", "v11", None])
+        name, version = (
+            dice.choice(["fraud_detector", "fraud_detector ", "é"]), dice.choice(["v9", "v9", "v10", "v11", None])
+        )
         path, metadata = dice.choice([f"path/{serial}"] * 5 + [None]), dice.choice([None, f'{{"n": {serial}}}'])
         return serial, name, version, path, metadata, dice.choice([True, False, None]), at(days=dice.randrange(3))
 

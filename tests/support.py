@@ -70,7 +70,10 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     exact_first = sorted(range(table.num_columns), key=lambda index: pa.types.is_floating(table.schema[index].type))
 
     def place(row: tuple) -> list[tuple]:
-        return [(2,) if row[index] is None else (1,) if row[index] != row[index] else (0, row[index]) for index in exact_first]
+        return [
+            (2,) if row[index] is None else (1,) if row[index] != row[index] else (0, row[index])
+            for index in exact_first
+        ]
 
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=place)
 

@@ -52,7 +52,9 @@ def test_quantiles_of_large_groups_are_exact_although_few_values_are_kept(spark)
 @pytest.mark.parametrize("exact", [True, False])
 def test_scores_of_large_groups_agree_with_numpy(spark, exact):
     baseline, current = sample(1), sample(2, shift=0.3)
-    scores = feature_drift(spark.createDataFrame(baseline), spark.createDataFrame(current), settings=DriftSettings(exact=exact))
+    scores = feature_drift(
+        spark.createDataFrame(baseline), spark.createDataFrame(current), settings=DriftSettings(exact=exact)
+    )
     for name, psi in tuples(scores, "feature", "psi"):
         expected = psi_by_numpy(baseline[name].to_numpy(), current[name].to_numpy())
         assert abs(psi - expected) <= (1e-9 if exact else 0.01 + 0.05 * expected), name
@@ -67,14 +69,23 @@ def test_worked_examples_with_two_bins(spark):
         "nothing": ([math.nan, math.inf], 0.0),
     }
     baseline = pa.table({name: np.arange(1.0, 11.0) for name in currents})
-    current = pa.table({name: pa.array([*values, *[None] * (10 - len(values))], pa.float64()) for name, (values, _) in currents.items()})
-    scores = feature_drift(spark.createDataFrame(baseline), spark.createDataFrame(current), settings=DriftSettings(2, threshold=0.4))
+    current = pa.table(
+        {
+            name: pa.array([*values, *[None] * (10 - len(values))], pa.float64())
+            for name, (values, _) in currents.items()
+        }
+    )
+    scores = feature_drift(
+        spark.createDataFrame(baseline), spark.createDataFrame(current), settings=DriftSettings(2, threshold=0.4)
+    )
     for name, psi, drifted, has_drift in tuples(with_verdict(scores), "feature", "psi", "drifted", "has_drift"):
         assert (psi, drifted, has_drift) == (pytest.approx(currents[name][1], abs=1e-6), psi >= 0.4, True)
 
 
 def test_only_numeric_columns_on_both_sides_are_scored(spark):
-    baseline = frame(spark, "`odd.name` int, value boolean, note string, gone int", [(1, True, "a", 1), (2, False, "b", 2)])
+    baseline = frame(
+        spark, "`odd.name` int, value boolean, note string, gone int", [(1, True, "a", 1), (2, False, "b", 2)]
+    )
     current = baseline.withColumnRenamed("gone", "new")
     assert tuples(feature_drift(baseline, current), "feature", "psi") == [("odd.name", 0.0), ("value", 0.0)]
     assert feature_drift(baseline, current, ["gone", "new"]).isEmpty()
@@ -83,4 +94,6 @@ def test_only_numeric_columns_on_both_sides_are_scored(spark):
 @pytest.mark.parametrize("empty_side", [0, 1])
 def test_an_empty_side_scores_zero(spark, empty_side):
     sides = [spark.range(0 if side == empty_side else 9) for side in (0, 1)]
-    assert tuples(feature_drift(*sides, settings=DriftSettings(bins=1)), "feature", "psi", "drifted") == [("id", 0.0, False)]
+    assert tuples(
+        feature_drift(*sides, settings=DriftSettings(bins=1)), "feature", "psi", "drifted"
+    ) == [("id", 0.0, False)]

@@ -61,10 +61,20 @@ def test_latency_percentiles(spark, data_dir):
 def test_distinct_users(spark, data_dir):
     rows = pd.read_parquet(data_dir / "processed_transactions.parquet").dropna(subset="created_at")
     days = rows.created_at.dt.date
-    starts = {"day": days, "week": (rows.created_at - pd.to_timedelta(rows.created_at.dt.weekday, "D")).dt.date, "all": days.map(lambda _: days.iloc[0])}
-    periods = {(grain, days.min() if grain == "all" else start): part for grain, by in starts.items() for start, part in rows.groupby(by)}
+    starts = {
+        "day": days,
+        "week": (rows.created_at - pd.to_timedelta(rows.created_at.dt.weekday, "D")).dt.date,
+        "all": days.map(lambda _: days.iloc[0]),
+    }
+    periods = {
+        (grain, days.min() if grain == "all" else start): part
+        for grain, by in starts.items()
+        for start, part in rows.groupby(by)
+    }
     found = tuples(statistics.approx_distinct_users(spark, str(data_dir)))
-    assert {(grain, start): count for grain, start, count, *_ in found} == {key: len(part) for key, part in periods.items()}
+    assert {(grain, start): count for grain, start, count, *_ in found} == {
+        key: len(part) for key, part in periods.items()
+    }
     for grain, start, _, users, fraud_users in found:
         part = periods[grain, start]
         assert users == pytest.approx(part.user_id.nunique(), rel=0.05, abs=2)

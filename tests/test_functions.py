@@ -29,7 +29,9 @@ few_large_examples = settings(max_examples=8, deadline=None, database=None, dera
 
 
 def evaluate(spark, kind, values, function):
-    return frame(spark, f"x {kind}", [(value,) for value in values]).select(function(F.col("x"))).toArrow()[0].to_pylist()
+    return (
+        frame(spark, f"x {kind}", [(value,) for value in values]).select(function(F.col("x"))).toArrow()[0].to_pylist()
+    )
 
 
 def assert_cases(spark, kind, function, cases):
@@ -41,7 +43,9 @@ def assert_cases(spark, kind, function, cases):
 @example(["1d", "0x1p3", "NaN", "Infinity", "1e999", "1e-999", "　+.5e1 ", "5.", "1\r\n", "1,5", "\x011"])
 def test_numbers_are_finite_ascii_decimals(spark, texts):
     def expected(text):
-        if re.fullmatch(r"[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?", text.strip()) and math.isfinite(float(text)):
+        if re.fullmatch(
+            r"[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?", text.strip()
+        ) and math.isfinite(float(text)):
             return float(text)
         return None
 
@@ -79,7 +83,9 @@ def test_hashes_use_the_shortest_text_of_a_double(spark, values):
 
     rows = frame(spark, "x double, is_fraud int", [(value, 1) for value in values])
     hashes = rows.select(transaction_hash(fields=["x"])).toArrow()[0].to_pylist()
-    wrong = [value for value, got in zip(values, hashes) if got != hashlib.md5(f"{shortest(value)},1".encode()).hexdigest()]
+    wrong = [
+        value for value, got in zip(values, hashes) if got != hashlib.md5(f"{shortest(value)},1".encode()).hexdigest()
+    ]
     assert not wrong
 
 
@@ -144,6 +150,8 @@ def test_the_calendar_is_utc_also_before_the_epoch(spark):
 
 
 def test_amount_features_at_their_boundaries(spark):
-    categories = {-5.0: "Low", 9.99: "Low", 10.0: "Medium", 99.99: "Medium", 100.0: "High", None: "Unknown", math.nan: "Unknown"}
+    categories = {
+        -5.0: "Low", 9.99: "Low", 10.0: "Medium", 99.99: "Medium", 100.0: "High", None: "Unknown", math.nan: "Unknown"
+    }
     assert_cases(spark, "double", lambda amount: amount_category(amount, 10, 100), categories)
     assert_cases(spark, "double", amount_log1p, {0.0: 0.0, -1.0: None, -2.0: None, None: None, math.nan: None})

@@ -27,25 +27,49 @@ def totals(counts):
 
 
 def raw_rows(spark, *changes):
-    rows = (record(**{"id": f"raw-{index}", "amount": Decimal(20), "created_at": at(hours=-index), **change}) for index, change in enumerate(changes))
+    rows = (
+        record(**{"id": f"raw-{index}", "amount": Decimal(20), "created_at": at(hours=-index), **change})
+        for index, change in enumerate(changes)
+    )
     return frame(spark, schemas.RAW, rows)
 
 
 def history(spark, user_id=7):
     """Seven transactions with amounts 10 to 70, of which the second and fifth are fraud."""
     rows = [
-        record(n, id=n, amount=10.0 * n, is_fraud=int(n in (2, 5)), created_at=at(hours=n), user_id=user_id, transaction_hash=f"h{n}" if n < 7 else None)
+        record(
+            n,
+            id=n,
+            amount=10.0 * n,
+            is_fraud=int(n in (2, 5)),
+            created_at=at(hours=n),
+            user_id=user_id,
+            transaction_hash=f"h{n}" if n < 7 else None,
+        )
         for n in range(1, 8)
     ]
     return frame(spark, schemas.PROCESSED, rows)
 
 
-EXPECTED_HISTORY = [(1, None, 0, None), (2, 10, 1, 0), (3, 15, 2, 1 / 2), (4, 20, 3, 1 / 3), (5, 25, 4, 1 / 4), (6, 30, 5, 2 / 5), (7, 40, 5, 2 / 6)]
+EXPECTED_HISTORY = [
+    (1, None, 0, None),
+    (2, 10, 1, 0),
+    (3, 15, 2, 1 / 2),
+    (4, 20, 3, 1 / 3),
+    (5, 25, 4, 1 / 4),
+    (6, 30, 5, 2 / 5),
+    (7, 40, 5, 2 / 6),
+]
 
 
 def test_appending_a_landed_batch(spark, warehouse):
     raw, rejects = warehouse.table(schemas.RAW), warehouse.table(schemas.LANDED_REJECTS)
-    rows = [landed_row(1, created_at="2024-01-02"), landed_row(2, serial=1, amount="20.004"), landed_row(3, is_fraud="yes"), landed_row(4)]
+    rows = [
+        landed_row(1, created_at="2024-01-02"),
+        landed_row(2, serial=1, amount="20.004"),
+        landed_row(3, is_fraud="yes"),
+        landed_row(4),
+    ]
     landed = frame(spark, schemas.STAGED, rows)
     assert totals(append_landed(landed, raw, rejects, now=NOW).counts) == (4, 2, 1, 1)
     assert totals(append_landed(landed, raw, rejects).counts) == (4, 0, 3, 1)
@@ -90,7 +114,9 @@ def test_rows_without_user_or_time_column_have_no_history(spark):
 
 def test_feature_settings_take_effect(spark):
     featured = engineer_features(history(spark), FeatureSettings(amount_low=25, amount_high=70, window=2), NOW)
-    assert tuples(featured, "id", "amount_category", "rolling_amount_mean", "processing_ts")[-1] == (7, "High", 55.0, NOW)
+    assert tuples(
+        featured, "id", "amount_category", "rolling_amount_mean", "processing_ts"
+    )[-1] == (7, "High", 55.0, NOW)
 
 
 @pytest.mark.parametrize("dropped", [(), ("user_id",)])
@@ -124,7 +150,9 @@ def test_a_store_repaired_for_verdicts_equals_a_fresh_one(spark, warehouse):
 
 def test_an_older_report_never_displaces_a_merged_one(spark, warehouse):
     labels, rows = warehouse.table(schemas.LABELS), history(spark).where("id = 1")
-    newer, older = (frame(spark, schemas.LABEL_REPORTS, [report]) for report in [(1, "h1", 1, at(days=5)), (2, "h1", 0, at(days=4))])
+    newer, older = (
+        frame(spark, schemas.LABEL_REPORTS, [report]) for report in [(1, "h1", 1, at(days=5)), (2, "h1", 0, at(days=4))]
+    )
     assert [merge_verdicts(rows, reports, labels).count for reports in (newer, newer, older)] == [1, 0, 0]
     assert tuples(labels.read()) == [("h1", 1, 0, 1, at(hours=1), at(days=5))]
 
@@ -132,7 +160,11 @@ def test_an_older_report_never_displaces_a_merged_one(spark, warehouse):
 def test_registrations_keep_ids_and_creation_times(spark, warehouse):
     registry, rejects = warehouse.table(schemas.MODEL_REGISTRY), warehouse.table(schemas.REGISTRATION_REJECTS)
     registry.append(frame(spark, schemas.MODEL_REGISTRY, [(40, "m", "1", "old", "{}", True, at(), at())]))
-    pending = [(1, "m", "1", "new", None, None, NOW), (2, "m", "2", "p", "{}", True, NOW), *[(3, "m", None, "p", None, None, NOW)] * 2]
+    pending = [
+        (1, "m", "1", "new", None, None, NOW),
+        (2, "m", "2", "p", "{}", True, NOW),
+        *[(3, "m", None, "p", None, None, NOW)] * 2,
+    ]
     registrations = frame(spark, schemas.MODEL_REGISTRATIONS, pending)
     assert totals(apply_registrations(registrations, registry, rejects)) == (4, 2, 1, 1)
     assert apply_registrations(registrations, registry, rejects).written == 0

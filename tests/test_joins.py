@@ -5,7 +5,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cardsieve.operators.joins import fits_broadcast, lookup_join, many_to_many_join, merge_changes, salted_join, unseen_in_batch
+from cardsieve.operators.joins import (
+    fits_broadcast,
+    lookup_join,
+    many_to_many_join,
+    merge_changes,
+    salted_join,
+    unseen_in_batch,
+)
 from cardsieve.runtime import tuning
 from tests.support import AS_IF_HUGE, assert_same_rows, configured, frame, tuples
 
@@ -17,7 +24,7 @@ def skewed(spark):
 
 @pytest.fixture
 def table(spark):
-    return spark.range(3_000).selectExpr("id AS key", "-id AS detail")
+    return spark.range(3_000).selectExpr("int(id) AS key", "-id AS detail")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -27,7 +34,11 @@ def test_salted_join_equals_the_plain_one(skewed, table, as_if_huge, how):
 
 def test_hot_and_null_keys_are_spread_over_tasks(spark, skewed, table, as_if_huge):
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
-        per_task = salted_join(skewed, table, ["key"], "left").groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("detail"))
+        per_task = (
+            salted_join(skewed, table, ["key"], "left")
+            .groupBy(F.spark_partition_id())
+            .agg(F.count("*").alias("n"), F.max("detail"))
+        )
         assert max(row.n for row in per_task.collect()) < 6_000 / 4
 
 
@@ -55,4 +66,6 @@ def test_merging_keeps_some_columns_replaces_others_by_null_and_omits_what_is_un
     schema = "key int, born int, note string"
     stored = frame(spark, schema, [(1, None, "old"), (2, 20, "same")])
     changes = frame(spark, schema, [(1, 99, None), (2, 99, "same"), (3, 99, "new")])
-    assert tuples(merge_changes(stored, changes, ["key"], kept=["born"])) == [(1, None, None, False), (3, 99, "new", True)]
+    assert tuples(merge_changes(stored, changes, ["key"], kept=["born"])) == [
+        (1, None, None, False), (3, 99, "new", True)
+    ]

@@ -56,7 +56,12 @@ def test_the_logistic_fit_reaches_the_optimum_of_newtons_method(spark, either_di
         slope = design.T @ (chance - rows.is_fraud) / len(rows) + penalty @ weights
         weights -= np.linalg.solve((design.T * (chance * (1 - chance))) @ design / len(rows) + penalty, slope)
 
-    fitted = learning.fit_logistic_model(spark, str(either_dir)).toPandas().set_index("term").loc[[*MODEL_INPUTS, "intercept"]]
+    fitted = (
+        learning.fit_logistic_model(spark, str(either_dir))
+        .toPandas()
+        .set_index("term")
+        .loc[[*MODEL_INPUTS, "intercept"]]
+    )
     np.testing.assert_allclose(fitted.weight, weights, atol=1e-4)
     np.testing.assert_allclose(fitted[["center", "spread"]].T, [[*centers, np.nan], [*spreads, np.nan]], atol=1e-9)
 
@@ -81,7 +86,9 @@ def test_every_backtested_week_beats_the_best_single_column(spark, data_root):
     assert len(weeks) == 4
     for monday, scored in weeks:
         start = pd.Timestamp(monday, tz="UTC")
-        training, week = rows[rows.created_at < start], rows[rows.created_at.between(start, start + pd.Timedelta(days=7), "left")]
+        training, week = (
+            rows[rows.created_at < start], rows[rows.created_at.between(start, start + pd.Timedelta(days=7), "left")]
+        )
         assert (list(scored.index), set(scored.training_rows)) == (list(week.index), {len(training)})
         assert auc(scored.score, week.is_fraud) >= best_single_column_auc(training, week)
 
@@ -116,7 +123,9 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, data_root):
     normal = rows.loc[(rows.is_fraud == 0) & (rows.created_at < BASELINE_END), list(MEASURES)].dropna()
     offsets = (rows[list(MEASURES)] - normal.mean()).to_numpy()
     expected = ((offsets @ np.linalg.inv(normal.cov())) * offsets).sum(axis=1)
-    np.testing.assert_allclose(by_id(learning.anomaly_scores(spark, str(data_root / "sf0.01"))).distance, expected, rtol=1e-9)
+    np.testing.assert_allclose(
+        by_id(learning.anomaly_scores(spark, str(data_root / "sf0.01"))).distance, expected, rtol=1e-9
+    )
 
 
 def test_distances_ignore_units_and_need_an_inverse(spark):
@@ -147,7 +156,12 @@ def test_segments_are_settled_and_beat_a_cut_along_one_column(spark, either_dir)
 
 @pytest.mark.parametrize(
     ("values", "sizes"),
-    [([], []), ([3.0, 0.1], [1, 1]), ([0.1] * 30 + [None, 0.0], [30, 2]), ([0.1] * 90 + [1.0, 1.0, 20.0, 300.0, 4000.0, 4001.0], [90, 2, 2, 1, 1])],
+    [
+        ([], []),
+        ([3.0, 0.1], [1, 1]),
+        ([0.1] * 30 + [None, 0.0], [30, 2]),
+        ([0.1] * 90 + [1.0, 1.0, 20.0, 300.0, 4000.0, 4001.0], [90, 2, 2, 1, 1]),
+    ],
 )
 def test_there_are_as_many_segments_as_distinct_points_allow(spark, values, sizes):
     rows = frame(spark, "id bigint, v1 double", enumerate(values))
@@ -159,14 +173,29 @@ def test_there_are_as_many_segments_as_distinct_points_allow(spark, values, size
 
 @pytest.mark.parametrize(
     ("shift", "current_input", "reported", "decision"),
-    [(0, "v2", True, "no_drift"), (9, "v2", False, "too_few_labels"), (9, "v1", True, "kept_current"), (9, "v2", True, "registered_candidate")],
+    [
+        (0, "v2", True, "no_drift"),
+        (9, "v2", False, "too_few_labels"),
+        (9, "v1", True, "kept_current"),
+        (9, "v2", True, "registered_candidate"),
+    ],
 )
-def test_a_candidate_is_registered_only_after_drift_and_if_better(spark, warehouse, shift, current_input, reported, decision):
+def test_a_candidate_is_registered_only_after_drift_and_if_better(
+    spark, warehouse, shift, current_input, reported, decision
+):
     """Fraud is a high v1, but only the reports say so."""
     noise = (f"pmod(hash(id, {index}), 1000) / 1000D AS {name}" for index, name in enumerate(MODEL_INPUTS))
-    rows = spark.range(3_000).selectExpr("id", "string(id) AS transaction_hash", "0S AS is_fraud", "timestamp_seconds(1704067200 + id) AS created_at", *noise)
+    rows = spark.range(3_000).selectExpr(
+        "id",
+        "string(id) AS transaction_hash",
+        "0S AS is_fraud",
+        "timestamp_seconds(1704067200 + id) AS created_at",
+        *noise,
+    )
     rows = rows.withColumn("v3", F.expr(f"v3 + if(id >= 1500, {shift}, 0)"))
-    reports = rows.where(f"v1 > 0.9 AND {reported}").selectExpr("id AS report_id", "transaction_hash", "1S AS is_fraud", "created_at AS reported_at")
+    reports = rows.where(f"v1 > 0.9 AND {reported}").selectExpr(
+        "id AS report_id", "transaction_hash", "1S AS is_fraud", "created_at AS reported_at"
+    )
     registry, artifacts = warehouse.table(schemas.MODEL_REGISTRY), warehouse.table(schemas.MODEL_ARTIFACTS)
     save_model(LinearModel("logistic", 0.0, {current_input: 1.0}), "m", registry, artifacts, version="1")
 

@@ -33,7 +33,9 @@ def sliced(rows, slicing, depth):
 def plain(rows, keys, depth):
     ordered = Window.partitionBy(*keys).orderBy(*ORDER)
     earlier, recent = ordered.rowsBetween(Window.unboundedPreceding, -1), ordered.rowsBetween(-depth, -1)
-    measures = {"total": (F.sum, earlier), "peak": (F.max, earlier), "mean": (F.avg, recent), "count": (F.count, recent)}
+    measures = {
+        "total": (F.sum, earlier), "peak": (F.max, earlier), "mean": (F.avg, recent), "count": (F.count, recent)
+    }
     return rows.withColumns({name: aggregate("amount").over(window) for name, (aggregate, window) in measures.items()})
 
 

@@ -41,30 +41,57 @@ def test_the_senders_check_is_milder_than_the_raw_tables(spark):
 
 def test_only_one_strict_json_object_is_a_message(spark):
     good = payload()
-    broken = [f"{good}{good}", f"{good},{good}", f"{good}]", good.replace('"', "'"), good[:-1] + ",}", payload(V1="Infinity"), payload(V1="01"), "7", " "]
+    broken = [
+        f"{good}{good}",
+        f"{good},{good}",
+        f"{good}]",
+        good.replace('"', "'"),
+        good[:-1] + ",}",
+        payload(V1="Infinity"),
+        payload(V1="01"),
+        "7",
+        " ",
+    ]
     assert decoded(spark, [f" {good}\n", "{}", *broken], "is_object") == [(True,)] * 2 + [(False,)] * len(broken)
 
 
 def test_the_last_of_a_repeated_key_wins(spark):
-    payloads = [payload(user_id="1")[:-1] + ', "Amount": 3, "user_id": 2}', payload(user_id="1")[:-1] + ', "Amount": "x", "user_id": "y"}']
+    payloads = [
+        payload(user_id="1")[:-1] + ', "Amount": 3, "user_id": 2}',
+        payload(user_id="1")[:-1] + ', "Amount": "x", "user_id": "y"}',
+    ]
     assert decoded(spark, payloads, "numbers.amount", "user_id", "extra_keys") == [(3.0, 2, []), (None, None, [])]
 
 
 def test_amounts_are_rounded_as_written(spark):
-    amounts = {"1.005": "1.01", "1.00499999999999999999": "1.00", '"1.00499999999999999999"': "1.00", '" 1.005"': "1.01", "1e-99999999": "0"}
-    assert decoded(spark, [payload(Amount=text) for text in amounts], "cents") == [(Decimal(cents),) for cents in amounts.values()]
+    amounts = {
+        "1.005": "1.01",
+        "1.00499999999999999999": "1.00",
+        '"1.00499999999999999999"': "1.00",
+        '" 1.005"': "1.01",
+        "1e-99999999": "0",
+    }
+    assert decoded(spark, [payload(Amount=text) for text in amounts], "cents") == [
+        (Decimal(cents),) for cents in amounts.values()
+    ]
 
 
 def test_encoded_records_decode_to_themselves(spark):
     rows = [record(1, v1=None, user_id=2**62), record(2, v2=1 / 3, v3=1e-300, is_fraud=1)]
     records = frame(spark, schemas.PROCESSED, rows).select(*RECORD_FIELDS, "user_id")
-    messages = decode(encode(records))
-    assert_same_rows(messages.select("numbers.*", "user_id"), records.withColumn("is_fraud", F.col("is_fraud").cast("double")))
+    messages = decode(encode(records).select("payload"))
+    assert_same_rows(
+        messages.select("numbers.*", "user_id"), records.withColumn("is_fraud", F.col("is_fraud").cast("double"))
+    )
     assert tuples(messages, "missing_keys") == [([],), ([],)]
 
 
 def test_a_split_delivers_every_row_unchanged_on_one_side(spark):
-    rows = frame(spark, schemas.STAGED, [landed_row(1, amount=" 5\t"), landed_row(2), landed_row(3, serial=2), landed_row(4, v9=None)])
+    rows = frame(
+        spark,
+        schemas.STAGED,
+        [landed_row(1, amount=" 5\t"), landed_row(2), landed_row(3, serial=2), landed_row(4, v9=None)],
+    )
     valid, invalid = split_flagged(flag_rows(rows))
     assert tuples(invalid, "row_id", "is_duplicate", "not_numeric") == [(3, True, False), (4, False, True)]
     assert_same_rows(valid.union(invalid.select(rows.columns)), rows)
@@ -73,7 +100,9 @@ def test_a_split_delivers_every_row_unchanged_on_one_side(spark):
 def test_the_summary_names_missing_and_unexpected_columns(spark):
     rows = frame(spark, schemas.STAGED, [landed_row(1)]).drop("v10", "v2", "memo").withColumn("Zone", F.lit("a"))
     summary = summarize_validation(rows).first()
-    assert (summary.missing_columns, summary.unexpected_columns, summary.type_errors) == ("v10,v2", "Zone,created_at,row_id,user_id", 1)
+    assert (summary.missing_columns, summary.unexpected_columns, summary.type_errors) == (
+        "v10,v2", "Zone,created_at,row_id,user_id", 1
+    )
 
 
 def test_cleaning_trims_names_and_is_idempotent(spark):
@@ -91,4 +120,6 @@ def test_names_that_collide_once_trimmed_are_an_error(spark):
 def test_lenient_cleaning_takes_wire_names_and_absent_columns(spark):
     rows = frame(spark, "` Amount` double, V1 string, note string", [(math.nan, "x", None), (2.0, "3", " a")])
     cleaned = cleaning.clean_leniently(rows)
-    assert (cleaned.columns, tuples(cleaned)) == (["amount", "v1", "note", "filled_cells"], [(0.0, 0.0, "", 2), (2.0, 3.0, " a", 0)])
+    assert (cleaned.columns, tuples(cleaned)) == (
+        ["amount", "v1", "note", "filled_cells"], [(0.0, 0.0, "", 2), (2.0, 3.0, " a", 0)]
+    )

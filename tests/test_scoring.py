@@ -31,7 +31,11 @@ MODEL = ModelVersion("m", "1", LinearModel("logistic", -1.0, {"v1": 1.0}))
 
 @pytest.fixture
 def rows(spark):
-    return frame(spark, "id bigint, transaction_hash string, v1 double, is_fraud int", [(1, "a", -1.5, 0), (2, None, 3.0, 1), (3, "c", 0.0, 0)])
+    return frame(
+        spark,
+        "id bigint, transaction_hash string, v1 double, is_fraud int",
+        [(1, "a", -1.5, 0), (2, None, 3.0, 1), (3, "c", 0.0, 0)],
+    )
 
 
 @pytest.fixture
@@ -50,7 +54,9 @@ def test_the_log_never_merges_and_can_be_switched_off(rows, log, requests):
     assert tuples(log.read(), "transaction_id", "predicted_at") == [(serial, at()) for serial in (1, 1, 2, 2, 3, 3)]
     assert len(set(tuples(log.read(), "id"))) == 6
     assert json.loads(tuples(log.read(), "transaction_id", "features")[0][1]) == {"v1": -1.5}
-    assert tuples(requests.read().where("latency_seconds > 0"), "request_id", "n_rows", "failed") == [(n, 3, False) for n in (1, 2, 3)]
+    assert tuples(requests.read().where("latency_seconds > 0"), "request_id", "n_rows", "failed") == [
+        (n, 3, False) for n in (1, 2, 3)
+    ]
 
 
 def test_a_missing_input_fails_the_call_and_is_recorded(rows, log, requests):
@@ -61,7 +67,9 @@ def test_a_missing_input_fails_the_call_and_is_recorded(rows, log, requests):
 
 
 def test_a_backfill_adds_only_what_is_still_missing(rows, log):
-    assert [tuples(backfill(part, MODEL, log), "transaction_hash") for part in (rows.where("id = 1"), rows, rows)] == [[("a",)], [("c",)], []]
+    assert [tuples(backfill(part, MODEL, log), "transaction_hash") for part in (rows.where("id = 1"), rows, rows)] == [
+        [("a",)], [("c",)], []
+    ]
 
 
 @pytest.mark.parametrize(
@@ -103,7 +111,9 @@ def test_a_pickled_object_is_loaded_and_applied(spark, rows, tmp_path):
 
 @pytest.mark.parametrize("estimator", [LogisticRegression, LinearSVC])
 def test_spark_ml_pipelines_are_scored_by_probability_or_margin(rows, estimator):
-    fitted = Pipeline(stages=[VectorAssembler(inputCols=["v1"], outputCol="features"), estimator(labelCol="is_fraud", maxIter=5)]).fit(rows)
+    fitted = Pipeline(
+        stages=[VectorAssembler(inputCols=["v1"], outputCol="features"), estimator(labelCol="is_fraud", maxIter=5)]
+    ).fit(rows)
     scored = SparkMlModel(fitted, ["v1"]).predict(rows)
     assert scored.columns == [*rows.columns, "prediction", "score", "probability"]
     assert [row.id for row in scored.orderBy("score").collect()] == [1, 3, 2]
@@ -112,13 +122,20 @@ def test_spark_ml_pipelines_are_scored_by_probability_or_margin(rows, estimator)
 
 def test_trees_may_be_very_deep_or_a_single_leaf(spark):
     def node(number, **parts):
-        return Row(**{"tree": 0, "node": number, **dict.fromkeys(("feature", "threshold", "low", "high", "leaf")), **parts})
+        return Row(
+            **{"tree": 0, "node": number, **dict.fromkeys(("feature", "threshold", "low", "high", "leaf")), **parts}
+        )
 
     depth = 3_000
-    splits = [node(2 * step, feature="v1", threshold=float(step), low=2 * step + 1, high=2 * step + 2) for step in range(depth)]
+    splits = [
+        node(2 * step, feature="v1", threshold=float(step), low=2 * step + 1, high=2 * step + 2)
+        for step in range(depth)
+    ]
     leaves = [node(2 * step + 1, leaf=step / depth) for step in range(depth)] + [node(2 * depth, leaf=1.0)]
     values = frame(spark, "id int, v1 double", enumerate([None, math.nan, 1_500.0, math.inf]))
-    assert tuples(ForestModel(leaves + splits).predict(values), "id", "score", "prediction") == [(0, 0, 0), (1, 0, 0), (2, 0.5, 0), (3, 1, 1)]
+    assert tuples(ForestModel(leaves + splits).predict(values), "id", "score", "prediction") == [
+        (0, 0, 0), (1, 0, 0), (2, 0.5, 0), (3, 1, 1)
+    ]
     assert set(tuples(ForestModel([node(0, leaf=0.75)]).predict(values), "score")) == {(0.75,)}
 
 

@@ -118,7 +118,9 @@ def test_a_replay_delivers_all_rows_in_order_over_several_batches(spark, tmp_pat
 
 def test_kafka_records_carry_the_payload_as_utf8(spark):
     sent = to_kafka_records(frame(spark, "payload string", [('{"memo": "é"}',)]))
-    received = sent.selectExpr("value", "3 AS partition", "9L AS offset", "TIMESTAMP '2024-01-01 00:00:00Z' AS timestamp")
+    received = sent.selectExpr(
+        "value", "3 AS partition", "9L AS offset", "TIMESTAMP '2024-01-01 00:00:00Z' AS timestamp"
+    )
     assert tuples(from_kafka_records(received)) == [(3, 9, at(), '{"memo": "é"}')]
     topic = KafkaTopic(spark, "broker.invalid:9092", messages_per_batch=500)
     assert topic.writer_options()["kafka.acks"] == "all"
@@ -134,7 +136,12 @@ def database(spark):
 
 
 def test_values_survive_the_database(spark, database):
-    values = [(1, 1 / 3, "é", at(microseconds=1)), (2, math.nan, None, None), (2**62, -math.inf, "", at()), (-5, None, "a", at())]
+    values = [
+        (1, 1 / 3, "é", at(microseconds=1)),
+        (2, math.nan, None, None),
+        (2**62, -math.inf, "", at()),
+        (-5, None, "a", at()),
+    ]
     rows = frame(spark, "id bigint, x double, note string, created_at timestamp", values)
     assert database.write(rows.limit(0), "copied", "id") == 0
     assert not database.has_table("copied")
