@@ -72,7 +72,7 @@ def known_fraud_rates(rows: DataFrame, reports: DataFrame) -> DataFrame:
     )
     arrivals = earlier.select("user_id", "id", "at", F.lit(1).alias("prior_rows"))
     sums = {name: Measure(F.sum, name) for name in ("prior_rows", "known_frauds")}
-    read = _read_timelines(rows, arrivals.unionByName(verdicts, allowMissingColumns=True), sums)
+    read = _read_timelines(rows, arrivals.unionByName(materialize(verdicts), allowMissingColumns=True), sums)
     rate = F.try_divide("known_frauds", "prior_rows")
     return read.select("id", *sums).fillna(0, list(sums)).withColumn("known_fraud_rate", rate)
 

@@ -13,7 +13,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._location = self._hadoop.fs.Path
         self._files = self._location(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> str:
@@ -32,8 +33,10 @@ class Folder:
         """The names of the entries directly inside, sorted."""
         if not self.exists():
             return []
-        entries = self._files.listStatus(self._location(self.path))
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = self._hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._location(self.path)))
+        # Joined in the JVM, a listing of any length takes one call instead of three per entry.
+        listing = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def set_modified(self, name: str, millis: int) -> None:
         """Set an entry's modification time, failing where the file system ignores the request."""

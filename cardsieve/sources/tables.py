@@ -100,17 +100,17 @@ class Table:
         return latest.drop("load").unionByName(unseen(rows, changes, self.layout.key))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The loads of a table that is only ever appended to, past and future, as a stream."""
-        self.folder.create()
-        return stream_files(self.spark, self.folder.path, self.layout, files_per_batch)
+        """The appended rows, past and future, as a stream. A snapshot does not deliver them again."""
+        return stream_files(self.spark, self.folder.child(f"load=*-{_APPEND}-*"), self.layout, files_per_batch)
 
     def next_id(self, column: str = "id") -> int:
         """A number above every stored id."""
         if self.is_empty():
             return 1
         # The last load normally holds the greatest id, and as a filter that lets the scan skip all others.
-        hint = self._scan(self._loads()[-1:]).agg(F.max(column)).first()[0] or 0
-        return (self.read().where(F.col(column) > hint).agg(F.max(column)).first()[0] or hint) + 1
+        last = self._loads()[-1:]
+        hint = _greatest(self._scan(last), column, 0) if last else 0
+        return _greatest(self.read(), column, hint) + 1
 
     def append(self, rows: DataFrame, label: str | None = None) -> Written:
         """Add rows. Columns are matched by name: surplus ones are ignored, and absent ones are null."""
@@ -205,3 +205,7 @@ def stream_files(spark: SparkSession, path: str, layout: Layout, files_per_batch
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
+
+
+def _greatest(rows: DataFrame, column: str, at_least: int) -> int:
+    return rows.where(F.col(column) > at_least).agg(F.max(column)).first()[0] or at_least

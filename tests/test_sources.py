@@ -49,6 +49,20 @@ def test_many_upserts_are_folded_into_a_snapshot(spark, warehouse, monkeypatch):
     assert all("snapshot" in path for path in table.read().inputFiles())
 
 
+def test_a_stream_follows_appends_but_not_a_compaction(spark, warehouse):
+    table, seen = warehouse.table(NOTES), []
+
+    def catch_up():
+        run_stream(table.stream(), lambda batch, _: seen.append(tuples(batch)), Schedule(warehouse.checkpoint("notes")))
+
+    catch_up()
+    for serial in (1, 2):
+        table.append(frame(spark, NOTES, [(serial, "a")]))
+        table.compact()
+        catch_up()
+    assert seen == [[(1, "a")], [(2, "a")]]
+
+
 def test_a_label_is_written_once_and_empty_input_not_at_all(spark, warehouse):
     table = warehouse.table(NOTES)
     assert table.append(frame(spark, NOTES, [])).count == 0
