@@ -19,7 +19,7 @@ from cardsieve.functions.columns import quoted
 from cardsieve.functions.numbers import finite_or_null
 from cardsieve.operators.joins import lookup_join
 from cardsieve.operators.projection import name_rows
-from cardsieve.operators.quantiles import condense, estimated_quantiles, exact_quantiles
+from cardsieve.operators.quantiles import condense, estimate_quantiles, even_shares, exact_quantiles
 from cardsieve.runtime.scratch import materialize
 from cardsieve.settings import DriftSettings
 
@@ -47,7 +47,7 @@ def profile_baseline(values: DataFrame, keys: Sequence[str], settings: DriftSett
         quantiles = exact_quantiles(weighted, keys, settings.bins)
     else:
         weighted = values.withColumn("weight", F.lit(1))
-        quantiles = estimated_quantiles(values, keys, settings.bins)
+        quantiles = estimate_quantiles(values, keys, even_shares(settings.bins))
     edges = materialize(quantiles.select(*keys, _distinct_edges(F.col("quantiles")).alias("edges")))
     binned = lookup_join(weighted.select(*keys, "value", "weight"), edges, keys)
     counts = count_bins(binned, keys, settings.bins, weight="weight")

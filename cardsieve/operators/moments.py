@@ -13,17 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.columns import quoted, text_array
+from cardsieve.functions.columns import doubles_struct, text_array
 
 _PARTIAL = "a long, b long, n double, " + ", ".join(
     f"{name} double" for name in ("mean_a", "mean_b", "m2_a", "m2_b", "comoment", "min_a", "max_a", "min_b", "max_b")
 )
 
 
-def as_doubles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(*(f"CAST({quoted(name)} AS double) AS {quoted(name)}" for name in columns))
-
-
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     """Arrow columns of doubles as one matrix, with NaN for null."""
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
@@ -35,7 +31,7 @@ def pair_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     It holds `n_rows`, the means, the sums of squared deviations `m2_a` and `m2_b`, the sum of multiplied
     deviations `comoment`, and `both_vary`. Pairs without any such row are absent.
     """
-    partials = as_doubles(rows, columns).mapInArrow(_task_moments, _PARTIAL)
+    partials = rows.select(doubles_struct(columns).alias("values")).mapInArrow(_task_moments, _PARTIAL)
     pair = Window.partitionBy("a", "b")
     n = F.col("n")
     overall = {f"all_{side}": F.sum(n * F.col(f"mean_{side}")).over(pair) / F.sum(n).over(pair) for side in "ab"}
@@ -79,7 +75,7 @@ def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     count = total = squares = products = 0.0
     least, greatest = np.inf, -np.inf
     for batch in batches:
-        values = as_matrix(batch.columns)
+        values = as_matrix(batch.column(0).flatten())
         present = np.isfinite(values)
         if shift is None:
             # Sums of squares are accurate only around a typical value.

@@ -1,4 +1,4 @@
-"""Evenly spaced quantiles of the column `value` per group, estimated or exact.
+"""Quantiles of the column `value` per group, estimated or exact.
 
 Spark's exact `percentile` keeps all of a group's distinct values in the memory of one task. Here a sketch
 first brackets every wanted quantile. A second pass keeps the values inside the brackets and only counts the
@@ -17,21 +17,47 @@ from cardsieve.operators.ordered import Measure, look_back, slice_groups
 from cardsieve.runtime import tuning
 from cardsieve.runtime.scratch import materialize
 
-# The sketch misplaces a quantile by at most 1 / SKETCH_ACCURACY of its group.
-SKETCH_ACCURACY = 2_000
+# A KLL sketch of this size takes about 200 kB and misplaces a quantile by about 0.01% of its group.
+_SKETCH_SIZE = 8_192
+_SKETCHES_PER_MERGE = 1_024
 
-# A bracket covers the sketch's error and two more ranks, provided that the group is not too small for that.
-_MARGIN = 3 / SKETCH_ACCURACY
-_SMALLEST_BRACKETED_GROUP = 2 * SKETCH_ACCURACY
+# A bracket reaches ten times as far. Should a quantile escape it all the same, the job fails rather than errs.
+_MARGIN = 0.001
 
 # By default a task sorts its whole input once it holds 128 sketches, which five weeks of features exceed.
 _MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512"}
 
 
-def estimated_quantiles(values: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
-    """Per group, `n_values` and the `quantiles` at 0, 1/parts, ..., 1. The first and last are exact."""
-    quantiles = _with_extremes(_sketch([part / parts for part in range(1, parts)]))
-    return _present(values, keys).groupBy(*keys).agg(F.count("*").alias("n_values"), quantiles.alias("quantiles"))
+def estimate_quantiles(values: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """Per group, `n_values` and its estimated `quantiles` at `shares`. Those at 0 and 1 are exact.
+
+    The tasks' sketches are merged in two levels, so no task receives more than a bounded number. With
+    `percentile_approx`, one task would merge them all, in a time that grows with the square of their number.
+    """
+    bundle = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
+    bundles = _present(values, keys).withColumn("bundle", bundle).groupBy(*keys, "bundle").agg(
+        F.count("*").alias("n_values"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
+        F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"),
+    )
+    groups = bundles.groupBy(*keys).agg(
+        F.sum("n_values").alias("n_values"),
+        F.min("least").alias("least"),
+        F.max("greatest").alias("greatest"),
+        F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"),
+    )
+    wanted = F.lit([float(share) for share in shares])
+
+    def exact_at_ends(share: Column, estimate: Column) -> Column:
+        return F.when(share == 0, F.col("least")).when(share == 1, F.col("greatest")).otherwise(estimate)
+
+    quantiles = F.zip_with(wanted, F.kll_sketch_get_quantile_double("sketch", wanted), exact_at_ends)
+    return groups.select(*keys, "n_values", quantiles.alias("quantiles"))
+
+
+def even_shares(parts: int) -> list[float]:
+    return [part / parts for part in range(parts + 1)]
 
 
 def condense(values: DataFrame, keys: Sequence[str], parts: int, reach: float = 0.0) -> DataFrame:
@@ -40,21 +66,22 @@ def condense(values: DataFrame, keys: Sequence[str], parts: int, reach: float =
     Values near a quantile, or within `reach` of those, stay as they are (`is_exact`). Each stretch between
     is represented by its least value. `weight` counts the values behind a row and `n_values` its group's.
     """
-    centers = [part / parts for part in range(1, parts)]
-    bounds = _sketch([min(max(center + side * _MARGIN, 0.0), 1.0) for side in (-1, 1) for center in centers])
+    inner = even_shares(parts)[1:-1]
+    lows = [0, *(max(share - _MARGIN, 0) for share in inner), 1]
+    highs = [0, *(min(share + _MARGIN, 1) for share in inner), 1]
 
     def ends(start: int, shift: float) -> Column:
-        return F.transform(_with_extremes(F.slice(bounds, start, len(centers))), lambda end: end + shift)
+        return F.transform(F.slice("quantiles", start + 1, parts + 1), lambda end: end + shift)
 
-    brackets = _present(values, keys).groupBy(*keys).agg(
-        F.count("*").alias("n_values"), ends(1, -reach).alias("lows"), ends(parts, reach).alias("highs")
+    brackets = estimate_quantiles(values, keys, [*lows, *highs]).select(
+        *keys, "n_values", ends(0, -reach).alias("lows"), ends(len(lows), reach).alias("highs")
     )
     with tuning.preferred(values.sparkSession, _MANY_SKETCHES):
         brackets = materialize(brackets)
 
     # A stretch ends with a bracket and takes in the values between that and the bracket before.
     stretch = " ".join(f"WHEN value <= get(highs, {part}) THEN {part}" for part in range(parts + 1))
-    is_exact = F.expr(f"n_values < {_SMALLEST_BRACKETED_GROUP} OR value >= get(lows, stretch)")
+    is_exact = F.expr(f"n_values < {_SKETCH_SIZE} OR value >= get(lows, stretch)")
     condensed = (
         lookup_join(_present(values, keys), brackets, keys)
         .withColumn("stretch", F.expr(f"CASE {stretch} END"))
@@ -93,13 +120,3 @@ def exact_quantiles(condensed: DataFrame, keys: Sequence[str], parts: int) -> Da
 
 def _present(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return values.select(*keys, "value").where(F.col("value").isNotNull())
-
-
-def _with_extremes(inner: Column) -> Column:
-    return F.concat(F.array(F.min("value")), inner, F.array(F.max("value")))
-
-
-def _sketch(probabilities: list[float]) -> Column:
-    if not probabilities:
-        return F.array().cast("array<double>")
-    return F.percentile_approx("value", probabilities, SKETCH_ACCURACY)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.instants import utc_date
 from cardsieve.functions.numbers import finite_or_null
-from cardsieve.operators.quantiles import SKETCH_ACCURACY
+from cardsieve.operators.quantiles import estimate_quantiles
 from cardsieve.schemas import MODEL_KEY
 
 # Upper bounds in seconds of the usual latency histogram buckets.
@@ -84,12 +84,10 @@ def metric_samples(requests: DataFrame) -> DataFrame:
 
 def latency_percentiles(requests: DataFrame) -> DataFrame:
     """Estimated median and tail latency per model and day."""
-    timed = _once(requests, "model_name", utc_date("requested_at").alias("day")).dropna(subset="latency")
-    estimates = F.percentile_approx("latency", list(LATENCY_PERCENTILES.values()), SKETCH_ACCURACY)
-    return timed.groupBy("model_name", "day").agg(
-        F.count("*").alias("n_values"),
-        *(estimates[index].alias(name) for index, name in enumerate(LATENCY_PERCENTILES)),
-    )
+    calls = _once(requests, "model_name", utc_date("requested_at").alias("day")).withColumnRenamed("latency", "value")
+    estimates = estimate_quantiles(calls, ["model_name", "day"], list(LATENCY_PERCENTILES.values()))
+    named = {name: F.col("quantiles")[index] for index, name in enumerate(LATENCY_PERCENTILES)}
+    return estimates.withColumns(named).drop("quantiles")
 
 
 def _once(requests: DataFrame, *columns: Column | str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.instants import utc_date, week_start
+from cardsieve.runtime import tuning
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
@@ -44,7 +45,8 @@ def heavy_users(rows: DataFrame, share: float = 0.005) -> DataFrame:
     """
     users = rows.select("user_id").dropna()
     # The summary holds at most 1 / support users, and misses none whose share exceeds the support.
-    summary = users.stat.freqItems(["user_id"], support=share / 2)
+    # One task merges the summaries, so their number is kept from growing with the input.
+    summary = users.coalesce(tuning.shuffle_tasks(rows.sparkSession)).stat.freqItems(["user_id"], support=share / 2)
     candidates = summary.select(F.explode("user_id_freqItems").alias("candidate"))
     counts = (
         users.join(F.broadcast(candidates), F.col("user_id") == F.col("candidate"), "left")

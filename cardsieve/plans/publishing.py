@@ -12,12 +12,20 @@ from cardsieve.functions.instants import instant
 from cardsieve.operators.exports import IS_DATA_LINE, check_headers, lines_as_messages, typed_lines
 from cardsieve.operators.records import as_rejects
 from cardsieve.plans.accounting import RunCounts, record_rejects
+from cardsieve.sources.csv_files import read_export_lines
 from cardsieve.sources.tables import Table
 from cardsieve.sources.topic import Topic
 
 logger = logging.getLogger(__name__)
 
 
+def open_exports(path: str, files: Table) -> DataFrame:
+    """The lines of the CSV files at `path`. `files` records their ids, so that any row can be traced to its file."""
+    lines = read_export_lines(files.spark, path)
+    files.append_unseen(lines.where("line_no = 1"), ["file_id"])
+    return lines
+
+
 def scan_exports(lines: DataFrame, refused_files: Table) -> DataFrame:
     """The typed records of all readable exports. The header check of each other file goes to `refused_files`."""
     refused = refused_files.replace(check_headers(lines).where(~F.col("accepted_after_trim")))

@@ -12,7 +12,7 @@ from cardsieve.operators import drift_reports
 from cardsieve.operators.drift import bin_count, explain_bins, feature_drift, long_values, with_verdict
 from cardsieve.operators.drift_reports import split_at
 from cardsieve.operators.features import engineer_features
-from cardsieve.operators.quantiles import estimated_quantiles
+from cardsieve.operators.quantiles import estimate_quantiles, even_shares
 from cardsieve.queries.periods import BASELINE_END
 from cardsieve.runtime.scratch import materialize
 from cardsieve.schemas import MODEL_INPUTS
@@ -74,9 +74,9 @@ def logged_input_drift(spark: SparkSession, data_dir: str, cutoff: datetime = BA
 
 
 def approx_quantile_edges(spark: SparkSession, data_dir: str, cutoff: datetime = BASELINE_END) -> DataFrame:
-    """The baseline's deciles per model input, estimated in one pass to within 0.05% of their rank."""
+    """The baseline's deciles per model input, estimated in one pass to well within 0.1% of their rank."""
     baseline, _ = _periods(spark, data_dir, cutoff)
-    deciles = estimated_quantiles(long_values(baseline, MODEL_INPUTS), ["feature"], 10)
+    deciles = estimate_quantiles(long_values(baseline, MODEL_INPUTS), ["feature"], even_shares(10))
     edges = deciles.select("*", F.posexplode("quantiles").alias("decile", "edge"))
     return edges.select("feature", "decile", "n_values", "edge")
 

@@ -22,10 +22,10 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     running = SparkSession.getActiveSession()
     if running is not None:
         return running
-    chosen = list((overrides or {}).items())
-    # The submitted settings are only visible once the JVM is up.
-    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
-    conf = SparkConf().setAll(chosen)
+    chosen = dict(overrides or {})
+    # The submitted settings are only visible once the JVM is up, so it is started, or joined, first.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list({**DEFAULTS, **chosen}.items())))
+    conf = SparkConf().setAll(list(chosen.items()))
     for name, value in DEFAULTS.items():
         conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -40,10 +40,14 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Over how many tasks a shuffle should be able to spread."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
+
+
 def even_share(spark: SparkSession, total_rows: int) -> int:
     """The size of a slice when `total_rows` are spread evenly over the tasks of a shuffle."""
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
-    share = math.ceil(total_rows / (tasks * _SLICES_PER_TASK))
+    share = math.ceil(total_rows / (shuffle_tasks(spark) * _SLICES_PER_TASK))
     return max(1, min(share, setting(spark, MAX_SLICE_ROWS)))
 
 

@@ -69,6 +69,8 @@ ENGINEERED_FEATURES = tuple(_FEATURES)
 
 CSV_LINES = Layout("csv_lines", {"file_id": "bigint", "line_no": "bigint", "line": "string"})
 
+EXPORT_FILES = Layout("export_files", {"file_id": "bigint", "file": "string"})
+
 REFUSED_EXPORTS = Layout(
     "refused_exports",
     {"file_id": "bigint", "missing_columns": "string", "unexpected_columns": "string", "data_lines": "bigint"},

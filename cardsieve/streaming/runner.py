@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.runtime import tuning
-from cardsieve.runtime.scratch import materialized
+from cardsieve.runtime.scratch import materialized, runs_locally
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -50,7 +50,7 @@ def run_stream(rows: DataFrame, store: BatchHandler, schedule: Schedule) -> None
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", schedule.checkpoint)
-    with tuning.preferred(rows.sparkSession, _STATE_ON_DISK):
+    with tuning.preferred(rows.sparkSession, _state_settings(rows.sparkSession)):
         query = writer.foreachBatch(handle).trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -68,3 +68,9 @@ def first_seen(rows: DataFrame) -> DataFrame:
     stamped = rows.withColumn("_batch", F.current_timestamp())
     seen = stamped.groupBy(*rows.columns).agg(F.min("_batch").alias("_first"), F.max("_batch").alias("_last"))
     return seen.where("_first = _last").drop("_first", "_last")
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State partitions are never merged at run time, and the default of 200 is far too many for one machine."""
+    partitions = {"spark.sql.shuffle.partitions": str(tuning.task_slots(spark))} if runs_locally(spark) else {}
+    return {**_STATE_ON_DISK, **partitions}

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cardsieve.operators import quantiles
 from cardsieve.operators.drift import feature_drift, long_values, with_verdict
 from cardsieve.operators.quantiles import condense, exact_quantiles
 from cardsieve.settings import DriftSettings
@@ -39,7 +40,8 @@ def psi_by_numpy(baseline, current):
     return float(np.sum((after - before) * np.log(after / before)))
 
 
-def test_quantiles_of_large_groups_are_exact_although_few_values_are_kept(spark):
+def test_quantiles_of_large_groups_are_exact_although_few_values_are_kept(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "_SKETCHES_PER_MERGE", 3)
     table = sample(1)
     values = long_values(spark.createDataFrame(table).repartition(7), table.column_names)
     condensed = condense(values, ["feature"], 10)
