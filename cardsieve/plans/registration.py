@@ -63,15 +63,16 @@ def save_model(
         raise FileExistsError(f"{name} already has a version {version}")
 
     artifacts.append(as_artifact(spark, model, model_path))
-    registration = single_row(
+    entry = single_row(
         spark,
-        registration_id=0,
+        id=registry.next_id(),
         model_name=name,
         version=version,
         model_path=model_path,
         metadata=json.dumps(dict(metadata or {}), default=str),
         deployed=False,
-        registered_at=instant(now),
+        created_at=instant(now),
+        updated_at=instant(now),
     )
-    registry.upsert(registry_updates(registered, registration, registry.next_id()))
+    registry.upsert(entry)
     return version

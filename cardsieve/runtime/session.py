@@ -14,6 +14,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a call site for each of the hundreds of expressions in a wide plan slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch generates more classes than the default cache of 100 holds, so each would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -27,7 +27,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.log.level": "FATAL",
             # The tests run thousands of tiny jobs, for which large buffers and recompiling are the main cost.
             "spark.buffer.pageSize": "1m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
         }
