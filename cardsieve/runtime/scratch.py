@@ -36,13 +36,13 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once and cut their lineage. The copy is kept until the application ends.
 
     They are written as Parquet rather than checkpointed, so later passes read only the columns they need
     and a count comes from the file footers.
     """
-    return _copy_into(scratch_folder(rows.sparkSession), rows)
+    return _copy_into(scratch_folder(rows.sparkSession), rows, compression)
 
 
 @contextmanager
@@ -59,7 +59,7 @@ def _fresh_folder(spark: SparkSession) -> FreshFolder:
     return FreshFolder(Folder(spark, shared_root(spark)), "cardsieve")
 
 
-def _copy_into(folder: Folder, rows: DataFrame) -> DataFrame:
+def _copy_into(folder: Folder, rows: DataFrame, compression: str | None = None) -> DataFrame:
     path = folder.child("rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
