@@ -44,7 +44,8 @@ def loss_and_slopes(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarra
     scores meaningful without the transitions, which speeds up both training and `best_paths`.
     """
     truth = np.eye(len(transitions), dtype=scores.dtype)[tags].mT
-    shifted = np.maximum(scores - scores.max(axis=1, keepdims=True), -40)
+    # Smaller weights would matter no more, and their products would be subnormal numbers, which are slow.
+    shifted = np.maximum(scores - scores.max(axis=1, keepdims=True), -20)
     weights, steps = np.exp(shifted), np.exp(transitions)
 
     # Forward and backward sums over all paths, rescaled at every step so that they cannot overflow.

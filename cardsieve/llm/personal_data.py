@@ -28,6 +28,9 @@ SPANS = "array<struct<kind: string, start: long, end: long>>"
 _EXAMPLE_LENGTH = 64
 _EXAMPLES_PER_BATCH = 48
 _DIGIT = re.compile(r"[0-9]")
+_WORD = re.compile(r"[A-Za-z0-9]+")
+# The forms of counts, versions, prices, times and dates, which training shows as counter-examples.
+_ORDINARY_NUMBERS = ("0", "00", "0000", "0.0", "0.00.0", "000.00", "0,000,000,000", "00:00", "0000-00-00", "00.00.0000")
 
 Example = tuple[str, np.ndarray]
 
@@ -120,7 +123,8 @@ def _named(spans: Sequence[Span]) -> list[tuple[str, int, int]]:
 
 def _numbered(spans: Sequence[dict | None], length: int) -> list[Span]:
     whole = [(span["kind"], span["start"], span["end"]) for span in spans if span and None not in span.values()]
-    return [(KINDS.index(kind), start, end) for kind, start, end in whole if kind in KINDS and 0 <= start < end <= length]
+    known = [(KINDS.index(kind), start, end) for kind, start, end in whole if kind in KINDS]
+    return [(kind, start, end) for kind, start, end in known if 0 <= start < end <= length]
 
 
 def _additions(text: str, tagged: list[Span], matched: list[Span]) -> list[Span]:
@@ -150,13 +154,19 @@ def _batches(texts: list[tuple[str, list[Span]]]) -> Iterator[tuple[np.ndarray,
 
     def example() -> Example:
         choice = draw.random()
-        if digits and choice < 0.2:
+        if digits and choice < 0.1:
             return _excerpt(*draw.choice(digits))
         row = draw.choice(tagged)
         place = draw.randrange(len(row[0]))
-        if choice < 0.4:
+        if choice < 0.25:
             return _excerpt(row, place)
+        if choice < 0.4:
+            return _planted(_excerpt(row, place), None, draw.choice(_ORDINARY_NUMBERS), draw)
         kind, value = draw.choice(values)
+        if kind == EMAIL and draw.random() < 0.7:
+            # With other words in its parts, an address is known by its form and not by a familiar host.
+            words = _WORD.findall(row[0][place : place + 4 * _EXAMPLE_LENGTH]) or [value]
+            value = _WORD.sub(lambda _: draw.choice(words), value)
         return _planted(_excerpt(row, place), kind, respell(kind, value, draw) if choice < 0.8 else value, draw)
 
     while values:
@@ -178,11 +188,11 @@ def _excerpt(row: Example, centre: int) -> Example:
     return text[inside].ljust(_EXAMPLE_LENGTH), padded
 
 
-def _planted(excerpt: Example, kind: int, value: str, draw: random.Random) -> Example:
+def _planted(excerpt: Example, kind: int | None, value: str, draw: random.Random) -> Example:
     """Put a value into an excerpt at a random place, set off as it might be in a sentence."""
     text, tags = excerpt
     at = draw.randrange(max(_EXAMPLE_LENGTH - len(value), 1))
     before, after = draw.choice([" ", " ", "\n", ": ", " <"]), draw.choice([" ", " ", "\n", ", ", ". ", "> "])
     inserted = before + value + after
-    own = tags_of([(kind, len(before), len(before) + len(value))], len(inserted))
+    own = tags_of([] if kind is None else [(kind, len(before), len(before) + len(value))], len(inserted))
     return _excerpt((text[:at] + inserted + text[at:], np.concatenate([tags[:at], own, tags[at:]])), 0)

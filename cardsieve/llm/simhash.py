@@ -110,7 +110,7 @@ def hamming_links(points: DataFrame, max_distance: int, segment_bits: int, block
 
     def in_cells(some: DataFrame) -> DataFrame:
         gridded = some.select("fingerprint", counts).select("*", F.explode(F.lit(masks)).alias("mask"))
-        return gridded.select("fingerprint", F.xxhash64("mask", F.col("counts").bitwiseAND(F.col("mask"))).alias("cell"))
+        return gridded.selectExpr("fingerprint", "xxhash64(mask, counts & mask) AS cell")
 
     # The sample only decides how finely a cell is cut. Every pair in the cell meets however it is cut.
     stride = max(1, block_points // _SAMPLES_PER_BLOCK)

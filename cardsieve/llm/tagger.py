@@ -105,12 +105,15 @@ class Tagger:
 
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Tagger]:
         """The CRF loss of some tagged sequences, and its slope along every parameter."""
-        loss, to_scores, to_transitions = crf.loss_and_slopes(self.emissions(symbols), self.transitions, tags)
         history = [[part.copy() for part in step] for step in self._steps(symbols)]
         inputs, gates, cells, hiddens = map(np.array, zip(*history))
+        outputs = self.output @ hiddens
+        scores = outputs[:, 0] + outputs[::-1, 1] + self.output_bias
+        loss, to_scores, to_transitions = crf.loss_and_slopes(scores, self.transitions, tags)
+
         size = hiddens.shape[2]
         admit, keep, show, candidate = np.split(gates, 4, axis=2)
-        floors = np.repeat([0, 0, 0, -1], size)[:, None]
+        floors = np.repeat([0, 0, 0, -1], size)[:, None].astype(gates.dtype)
         moves_cell = np.concatenate([candidate, np.concatenate([0 * cells[:1], cells[:-1]]), cells, admit], axis=2)
         moves_cell *= (gates > floors) & (gates < 1)
         unclipped = np.abs(cells) < 1

@@ -1,7 +1,7 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 A term is a lower-cased word or the first bytes of one, which stand in for its stem. The machine's pairwise part
-can learn that two terms are harmful only together, such as a slur's harmless homonym and the name of a group.
+can learn that two terms are harmful only together, such as a word for vermin and the name of a group.
 
 A term's value in a text has two parts. One shrinks with the text's length, so that thousands of ordinary words
 cannot add up to a verdict. The other is the labels' evidence against that term and does not shrink, so that one
@@ -24,7 +24,7 @@ from cardsieve.llm.sampling import bounded_sample, gather_texts
 from cardsieve.llm.texts import TextBlock, byte_table
 
 _IN_WORD = byte_table(lambda byte: byte >= 0x80 or bytes([byte]).isalnum())
-_STEM_BYTES = (5, 7)
+_STEM_BYTES = (4, 6, 8)
 _BATCH_ROWS = 128
 # A likelihood-ratio statistic that an unrelated term exceeds about once in a thousand times.
 _CHANCE_STATISTIC = 10.8
