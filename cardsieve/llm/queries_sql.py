@@ -30,7 +30,9 @@ passages AS (
            unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS passage
     FROM docs, (SELECT DISTINCT size FROM items)
 ),
-hits AS (SELECT row_no, item, unnest(range(place, place + size)) AS word FROM passages JOIN windows USING (size, passage))
+hits AS (
+    SELECT row_no, item, unnest(range(place, place + size)) AS word FROM passages JOIN windows USING (size, passage)
+)
 SELECT doc_id,
        n_words,
        count(DISTINCT word) AS n_hit,

@@ -14,7 +14,8 @@ QUESTION = "what is the airspeed of a swallow that carries nothing at all"
 
 def write_inputs(folder, rows: list[tuple]) -> str:
     pq.write_table(arrow_table(COLUMNS, rows), folder / "documents.parquet")
-    pq.write_table(arrow_table("item_id long, text string", [(1, QUESTION), (None, None)]), folder / "benchmark.parquet")
+    items = arrow_table("item_id long, text string", [(1, QUESTION), (None, None)])
+    pq.write_table(items, folder / "benchmark.parquet")
     return str(folder)
 
 
