@@ -15,6 +15,14 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NEXT_BARE_NAN = rf'\G((?:{_STRING}|[^"N]++)*+)NaN(?!\s*+:)'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
+_IN_NUMBER = "[-+.0-9eE]"
+# Spark's parser refuses a number of more than 1,000 characters.
+_LONG_NUMBER = 900
+_NEXT_LONG_NUMBER = (
+    rf'\G((?:{_STRING}|[^-+.0-9eE"]++|(?!{_IN_NUMBER}{{{_LONG_NUMBER}}}){_IN_NUMBER}++)*+)'
+    rf"({_JSON_NUMBER})(?!{_IN_NUMBER}|\s*+:)"
+)
 _SHORT_JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]{0,99})(?:\.[0-9]++)?\z"
 _BLANK_CELL = rf"\A{SPACE}*+(?:NaN)?{SPACE}*+\z"
 
@@ -23,7 +31,7 @@ def parse_object(text: Column, fields: str) -> Column:
     """A struct of `fields` if the text is exactly one JSON object whose values fit their types, else null.
 
     `from_json` stops after the first value and ignores what follows. Parsing the text as the only element
-    of an enclosing list exposes such leftovers.
+    of an enclosing list exposes such leftovers, provided that the text does not close that list itself.
     """
     enclosed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
     schema = f"items array<struct<{fields}>>, closed boolean, corrupt string"
@@ -31,14 +39,20 @@ def parse_object(text: Column, fields: str) -> Column:
 
     def only_item(outer: Column) -> Column:
         intact = outer["closed"] & outer["corrupt"].isNull() & (F.size(outer["items"]) == 1)
-        return F.when(intact, F.get(outer["items"], 0))
+        return F.when(intact & ~_closes_more_than_it_opens(text), F.get(outer["items"], 0))
 
     return bind(parsed, only_item)
 
 
-def quote_bare_nan(text: Column) -> Column:
-    """Put quotes around each `NaN` value, which senders write although JSON does not allow it."""
-    return F.when(text.contains("NaN"), F.regexp_replace(text, _NEXT_BARE_NAN, '$1"NaN"')).otherwise(text)
+def quote_odd_numbers(text: Column) -> Column:
+    """Put quotes around the values that the parser would refuse: a bare `NaN`, and very long numbers."""
+
+    def quote_long(rest: Column) -> Column:
+        is_long = F.octet_length(rest) > _LONG_NUMBER
+        return F.when(is_long, F.regexp_replace(rest, _NEXT_LONG_NUMBER, '$1"$2"')).otherwise(rest)
+
+    without_nan = F.when(text.contains("NaN"), F.regexp_replace(text, _NEXT_BARE_NAN, '$1"NaN"')).otherwise(text)
+    return bind(without_nan, quote_long)
 
 
 def json_object_of(names: Sequence[str], keys: Sequence[str] | None = None) -> Column:
@@ -73,3 +87,13 @@ def _json_spelling(number: Column) -> Column:
     """Respell `+007`, `.5` and `5.`, which JSON forbids, without passing through a double."""
     unpadded = F.regexp_replace(number, r"\A\+?(-?)(?:0+(?=[0-9]))?", "$1")
     return F.regexp_replace(F.regexp_replace(unpadded, r"(?<![0-9])\.", "0."), r"\.(?![0-9])", ".0")
+
+
+def _closes_more_than_it_opens(text: Column) -> Column:
+    """Whether, outside strings, the depth of brackets ever falls below zero. Without a `]` no list can end."""
+    brackets = F.split(F.regexp_replace(text, rf'{_STRING}|(?s:".*)|[^"\[\]{{}}]++', ""), "")
+
+    def step(depth: Column, bracket: Column) -> Column:
+        return F.when(depth < 0, depth).when(bracket.isin("[", "{"), depth + 1).otherwise(depth - 1)
+
+    return text.contains("]") & (F.aggregate(brackets, F.lit(0), step) < 0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.columns import array_of, first_failure, text_array, unpacked
 from cardsieve.functions.instants import parse_instant
-from cardsieve.functions.json_text import json_object_of, parse_object, quote_bare_nan
+from cardsieve.functions.json_text import json_object_of, parse_object, quote_odd_numbers
 from cardsieve.functions.numbers import CENTS, finite_or_null, to_numbers, without_infinity
 from cardsieve.operators.projection import with_computed
 from cardsieve.operators.validation import record_failure, value_rules
@@ -17,6 +17,10 @@ from cardsieve.schemas import RECORD_FIELDS, WIRE_FIELDS
 
 MALFORMED = "malformed"
 MISSING_FIELDS = "missing_fields"
+# Every reason that `check_storable` can give.
+REASONS = (
+    MALFORMED, MISSING_FIELDS, "not_numeric", "bad_label", "negative_time", "negative_amount", "amount_precision"
+)
 
 _AS_NUMBERS = ", ".join([*(f"{key} double" for key in WIRE_FIELDS), "user_id bigint", "created_at string"])
 _AS_TEXT = ", ".join(f"{key} string" for key in (*WIRE_FIELDS, "user_id", "created_at"))
@@ -41,7 +45,7 @@ def decode(messages: DataFrame) -> DataFrame:
 
     # Most messages hold bare numbers, which parse several times faster. Only the rest are read as text.
     parsed = with_computed(messages, _plain=parse_object(payload, _AS_NUMBERS))
-    parsed = with_computed(parsed, _loose=F.when(plain.isNull(), parse_object(quote_bare_nan(payload), _AS_TEXT)))
+    parsed = with_computed(parsed, _loose=F.when(plain.isNull(), parse_object(quote_odd_numbers(payload), _AS_TEXT)))
     from_plain = F.transform(array_of(WIRE_FIELDS, "double", "_plain"), without_infinity)
     from_loose = to_numbers(array_of(WIRE_FIELDS, "string", "_loose"), keep_nan=True)
     parsed = with_computed(
@@ -53,7 +57,7 @@ def decode(messages: DataFrame) -> DataFrame:
     parsed = with_computed(parsed.drop("_plain", "_loose"), _finite=F.transform("values", finite_or_null))
 
     is_object = F.col("values").isNotNull()
-    keys = F.json_object_keys(quote_bare_nan(payload))
+    keys = F.json_object_keys(quote_odd_numbers(payload))
     complete = F.size(F.array_compact("values")) == len(WIRE_FIELDS)
     missing = F.when(complete, text_array([])).otherwise(F.array_except(text_array(WIRE_FIELDS), keys))
     extra = F.sort_array(F.array_except(keys, text_array([*WIRE_FIELDS, "user_id"])))
@@ -97,12 +101,12 @@ def _shape_rules() -> list[tuple[str, Column]]:
 
 def _bare_user_id(payload: Column, as_text: Column) -> Column:
     """Reading as text hides quotes, while reading as an integer skips a later repeat of another type."""
-    integer = F.from_json(payload, "user_id bigint")["user_id"]
+    integer = F.from_json(quote_odd_numbers(payload), "user_id bigint")["user_id"]
     return F.when(integer.cast("string") == as_text, as_text.try_cast("bigint"))
 
 
 def _cents(payload: Column, amount: Column) -> Column:
     """The double decides, except close to a half cent, where the written digits are read again."""
     close_call = F.abs(F.pmod(amount * 100, 1) - 0.5) < 0.01
-    as_written = F.from_json(payload, f"Amount {CENTS}")["Amount"]
+    as_written = F.from_json(quote_odd_numbers(payload), f"Amount {CENTS}")["Amount"]
     return F.coalesce(F.when(close_call, as_written), amount.try_cast(CENTS))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
+import random
 from decimal import Decimal
 
 import pytest
@@ -10,8 +12,8 @@ from pyspark.sql import functions as F
 
 from cardsieve import schemas
 from cardsieve.operators import cleaning
-from cardsieve.operators.messages import check_storable, decode, encode, sender_failure
-from cardsieve.operators.validation import flag_rows, split_flagged, summarize_validation
+from cardsieve.operators.messages import REASONS, check_storable, decode, encode, sender_failure
+from cardsieve.operators.validation import flag_rows, split_flagged, summarize_validation, value_rules
 from cardsieve.schemas import RECORD_FIELDS
 from tests.support import assert_same_rows, frame, landed_row, payload, record, tuples
 
@@ -37,6 +39,7 @@ def test_the_senders_check_is_milder_than_the_raw_tables(spark):
         payload(Class='"1.0"'): (None, None),
     }
     assert decoded(spark, cases, sender_failure(), "reason") == list(cases.values())
+    assert {*value_rules(), *(reason for _, reason in cases.values() if reason)} <= set(REASONS)
 
 
 def test_only_one_strict_json_object_is_a_message(spark):
@@ -45,6 +48,9 @@ def test_only_one_strict_json_object_is_a_message(spark):
         f"{good}{good}",
         f"{good},{good}",
         f"{good}]",
+        f'{good}],"x":[1',
+        f'{good}],"closed":true}} junk',
+        f'1],"items":[{good}',
         good.replace('"', "'"),
         good[:-1] + ",}",
         payload(V1="Infinity"),
@@ -55,6 +61,34 @@ def test_only_one_strict_json_object_is_a_message(spark):
     assert decoded(spark, [f" {good}\n", "{}", *broken], "is_object") == [(True,)] * 2 + [(False,)] * len(broken)
 
 
+def test_mutated_payloads_are_objects_exactly_if_python_reads_them_so(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    dice, texts = random.Random(3), []
+    pieces = [*'{}[],:"\\ 1', "NaN", '"x":', '],"x":[', '],"closed":true}', '"items":[', "{}", ""]
+    for _ in range(5_000):
+        text = dice.choice(['{"Time":1,"a":[1,{"b":"]}\\""}],"V1":NaN}', '{"Amount":2}', '{"m":"[[","k":[[]]}'])
+        for _ in range(dice.randint(1, 3)):
+            at = dice.choice([0, len(text), dice.randrange(len(text))])
+            text = text[:at] + dice.choice(pieces) + text[at + dice.randrange(2) :]
+        texts.append(text)
+    found = decode(frame(spark, "payload string", [(text,) for text in texts]))
+    assert [text for text, verdict in tuples(found, "payload", "is_object") if verdict != is_object(text)] == []
+    assert sum(map(is_object, texts)) > 100
+
+
+def test_a_number_may_have_any_length(spark):
+    long = "1.004" + "9" * 1_200
+    payloads = [payload(Amount=long, user_id="7"), payload(more=f"[-{long}e1, true]"), payload(V1=f"0{long}")]
+    assert decoded(spark, payloads, "reason", "cents", "user_id", "extra_keys") == [
+        (None, Decimal("1.00"), 7, []), (None, Decimal(20), None, ["more"]), ("malformed", None, None, None)
+    ]
+
+
 def test_the_last_of_a_repeated_key_wins(spark):
     payloads = [
         payload(user_id="1")[:-1] + ', "Amount": 3, "user_id": 2}',
