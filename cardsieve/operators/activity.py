@@ -12,7 +12,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.columns import aliased
 from cardsieve.functions.instants import MICROS_PER_HOUR, MICROS_PER_SECOND
 from cardsieve.operators.features import history_order
 from cardsieve.operators.joins import many_to_many_join
@@ -20,38 +19,38 @@ from cardsieve.operators.labels import verdict_changes
 from cardsieve.operators.ordered import Measure, look_back, slice_groups
 from cardsieve.runtime.scratch import materialize
 
-# Amounts are added to and later taken from a running total, which only decimals do without residue.
-# This type keeps twelve decimal places, and totals below 1e26.
-_EXACT_AMOUNT = "decimal(38,12)"
+_MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 _ON_TIMELINE = "user_id IS NOT NULL AND created_at IS NOT NULL"
 
 
 def velocity_features(rows: DataFrame) -> DataFrame:
     """Per `id`: the user's transactions in the hour and the day before it, and the time since the last one.
 
-    Rows that share an instant never count for each other.
+    Rows that share an instant never count for each other. The last 24 hours are the current calendar day so
+    far, plus the day before read backwards from its end. No amount is ever taken out of a sum, so even a huge
+    one leaves no trace once it is a day old.
     """
-    at, amount = F.unix_micros("created_at"), F.col("amount").cast(_EXACT_AMOUNT)
-
-    def change(hours: int, count_1h: int, count_24h: int, amount_24h: Column) -> Column:
-        return F.struct(
-            (at + (hours * MICROS_PER_HOUR + 1)).alias("at"),
-            F.lit(count_1h).alias("count_1h"),
-            F.lit(count_24h).alias("count_24h"),
-            amount_24h.cast(_EXACT_AMOUNT).alias("amount_24h"),
-        )
-
-    lifetime = F.array(change(0, 1, 1, amount), change(1, -1, 0, F.lit(None)), change(24, 0, -1, -amount))
-    changes = rows.where(_ON_TIMELINE).select("user_id", "id", at.alias("previous_at"), F.inline(lifetime))
+    at = F.unix_micros("created_at")
+    today = at - F.pmod(at, F.lit(_MICROS_PER_DAY))
+
+    def on(timeline: str, day: Column | int, moment: Column, **values: object) -> Column:
+        columns = {"timeline": timeline, "day": day, "at": moment, **values}
+        return F.struct(*(F.lit(value).alias(name) for name, value in columns.items()))
+
+    in_day = {"count_1h": 0, "previous_at": None, "count_24h": 1, "amount_24h": F.col("amount").cast("double")}
+    lifetime = F.array(
+        on("whole", 0, at + 1, count_1h=1, previous_at=at, count_24h=0, amount_24h=0.0),
+        on("whole", 0, at + (MICROS_PER_HOUR + 1), count_1h=-1, previous_at=at, count_24h=0, amount_24h=0.0),
+        on("today", today, at + 1, **in_day),
+        on("before", today + _MICROS_PER_DAY, -(at + _MICROS_PER_DAY), **in_day),
+    )
+    changes = rows.where(_ON_TIMELINE).select("user_id", "id", F.inline(lifetime))
+    moments = F.array(on("whole", 0, at), on("today", today, at), on("before", today, -at))
     sums = {name: Measure(F.sum, name) for name in ("count_1h", "count_24h", "amount_24h")}
-    read = _read_timelines(rows, changes, {**sums, "previous_at": Measure(F.max, "previous_at")})
-    return read.select(
-        "id",
-        "count_1h",
-        "count_24h",
-        F.col("amount_24h").cast("double"),
-        ((F.col("at") - F.col("previous_at")) / MICROS_PER_SECOND).alias("seconds_since_previous"),
-    ).fillna(0, list(sums))
+    totals = {**sums, "previous_at": Measure(F.max, "previous_at")}
+    read = _read_timelines(rows.select("user_id", "id", F.inline(moments)), changes, totals)
+    waited = F.max((F.col("at") - F.col("previous_at")) / MICROS_PER_SECOND).alias("seconds_since_previous")
+    return read.groupBy("id").agg(*(F.sum(name).alias(name) for name in sums), waited).fillna(0, list(sums))
 
 
 def known_fraud_rates(rows: DataFrame, reports: DataFrame) -> DataFrame:
@@ -72,7 +71,8 @@ def known_fraud_rates(rows: DataFrame, reports: DataFrame) -> DataFrame:
     )
     arrivals = earlier.select("user_id", "id", "at", F.lit(1).alias("prior_rows"))
     sums = {name: Measure(F.sum, name) for name in ("prior_rows", "known_frauds")}
-    read = _read_timelines(rows, arrivals.unionByName(materialize(verdicts), allowMissingColumns=True), sums)
+    readings = rows.select("user_id", "id", F.unix_micros("created_at").alias("at"))
+    read = _read_timelines(readings, arrivals.unionByName(materialize(verdicts), allowMissingColumns=True), sums)
     rate = F.try_divide("known_frauds", "prior_rows")
     return read.select("id", *sums).fillna(0, list(sums)).withColumn("known_fraud_rate", rate)
 
@@ -96,13 +96,13 @@ def amount_spikes(rows: DataFrame, window: int = 5, factor: float = 5) -> DataFr
     return spikes.select("id", "user_id", "amount", "is_fraud", "rolling_amount_mean", ratio)
 
 
-def _read_timelines(rows: DataFrame, changes: DataFrame, totals: Mapping[str, Measure]) -> DataFrame:
-    """Per row, the `totals` of its user's changes up to and including its load time, in microseconds `at`.
+def _read_timelines(readings: DataFrame, changes: DataFrame, totals: Mapping[str, Measure]) -> DataFrame:
+    """Per reading, the `totals` of the changes up to and including its moment `at`.
 
-    A row without user or time finds no changes before it.
+    A reading's columns other than `id` and `at` name its timeline. One without user or time finds no changes.
     """
-    reading = {"at": F.unix_micros("created_at"), "is_reading": F.lit(True)}
-    readings = rows.select("user_id", "id", *aliased(reading))
-    timeline = changes.withColumn("is_reading", F.lit(False)).unionByName(readings, allowMissingColumns=True)
-    slicing = slice_groups(timeline, ["user_id"], ["at", "is_reading", "id"])
+    keys = [name for name in readings.columns if name not in ("id", "at")]
+    marked = readings.withColumn("is_reading", F.lit(True))
+    timeline = changes.withColumn("is_reading", F.lit(False)).unionByName(marked, allowMissingColumns=True)
+    slicing = slice_groups(timeline, keys, ["at", "is_reading", "id"])
     return look_back(timeline, slicing, totals=totals).where("is_reading")
