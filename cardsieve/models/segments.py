@@ -3,7 +3,8 @@
 Spark ML's estimator starts from a random sample that depends on the partitioning, may return fewer clusters
 than asked for, and cannot be given a start. This one starts from equal groups along the column of greatest
 variance, so the segments are repeatable and never worse than that simple cut. Each step is one scan in which
-an Arrow batch shrinks to one row per cluster.
+an Arrow batch shrinks to one row per cluster. Plain steps creep along in the same direction for a long time, so
+each scan also tries centres further ahead in that direction and keeps whichever fit best.
 """
 
 from __future__ import annotations
@@ -22,8 +23,14 @@ from cardsieve.functions.numbers import finite_or_zero, zero_filled
 from cardsieve.operators.moments import as_matrix
 from cardsieve.operators.ordered import Measure, look_back, slice_groups
 
-_MAX_STEPS = 200
-_PARTIAL = "cluster long, size long, first_id long, total array<double>, moved long, gap double, outlier array<double>"
+# How far beyond the latest means to look, in multiples of their last move.
+_LEADS = (0.0, 0.9, 2.0)
+# Sums differ this much, relative to a mean's largest entry, with the order in which they are added up.
+_ROUNDING = 1e-12
+_PARTIAL = (
+    "trial long, cluster long, size long, first_id long, total array<double>, cost double, "
+    "gap double, outlier array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -41,26 +48,25 @@ class Segments:
     numbers: np.ndarray
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str], clusters: int = 5, settled: float = 0.98) -> Segments:
-        """Improve the clusters until the share `settled` of the points are nearest to their own cluster's mean."""
-        previous = centers = _means_of_ranked_groups(rows, columns, clusters)
-        before: list[Row] = []
-        for _ in range(_MAX_STEPS):
-            found = _assign(rows, columns, centers, previous) if len(centers) else []
-            if before and sum(row.moved for row in found) <= (1 - settled) * sum(row.size for row in found):
-                return cls._of(columns, previous, before)
+    def fit(cls, rows: DataFrame, columns: Sequence[str], clusters: int = 5) -> Segments:
+        """Improve the clusters until their means stop moving, so that each point is nearest to its own."""
+        previous = means = _means_of_ranked_groups(rows, columns, clusters)
+        while True:
+            trials = [means + lead * (means - previous) for lead in _LEADS]
+            outcomes = _assign(rows, columns, trials)
+            if len(outcomes[0]) == clusters and _stand_still(means, _means(outcomes[0], columns)):
+                return cls._of(columns, means, outcomes[0])
+            found = min(outcomes, key=lambda outcome: (-len(outcome), sum(row.cost for row in outcome)))
             if len(found) == clusters:
-                previous, centers, before = centers, _means(found, columns), found
+                previous, means = means, _means(found, columns)
                 continue
             points = rows.select(zero_filled(columns)).distinct().take(clusters + 1)
             if len(points) <= clusters:
                 anchors = np.array(sorted(point[0] for point in points)).reshape(-1, len(columns))
-                return cls._of(columns, anchors, _assign(rows, columns, anchors, anchors) if points else [])
+                return cls._of(columns, anchors, _assign(rows, columns, [anchors])[0])
             # A cluster came out empty, so the point that fits worst starts a new one.
             worst = max(row.worst for row in found)
-            previous = centers = np.vstack([_means(found, columns), worst.outlier])
-            before = []
-        raise RuntimeError(f"the clusters did not settle within {_MAX_STEPS} steps")
+            previous = means = np.vstack([_means(found, columns), worst.outlier])
 
     @classmethod
     def _of(cls, columns: Sequence[str], anchors: np.ndarray, found: Sequence[Row]) -> Segments:
@@ -102,41 +108,49 @@ def _each_entry(aggregate: str, array: str, length: int) -> str:
     return f"array({', '.join(f'{aggregate}({array}[{index}])' for index in range(length))})"
 
 
-def _assign(rows: DataFrame, columns: Sequence[str], centers: np.ndarray, previous: np.ndarray) -> list[Row]:
-    """Describe each non-empty cluster around `centers`, and count its points that `previous` put elsewhere."""
+def _stand_still(before: np.ndarray, after: np.ndarray) -> bool:
+    return not (np.abs(after - before) > _ROUNDING * np.abs(before).max(axis=1, keepdims=True)).any()
+
+
+def _describe_clusters(ids: np.ndarray, points: np.ndarray, centers: np.ndarray) -> Iterator[dict]:
+    distances = _distances(points, centers)
+    own = distances.argmin(axis=1)
+    for cluster in np.unique(own):
+        members = np.flatnonzero(own == cluster)
+        worst = members[distances[members, cluster].argmax()]
+        yield {
+            "cluster": cluster,
+            "size": members.size,
+            "first_id": ids[members].min(),
+            "total": points[members].sum(axis=0),
+            "cost": distances[members, cluster].sum(),
+            "gap": distances[worst, cluster],
+            "outlier": points[worst],
+        }
+
+
+def _assign(rows: DataFrame, columns: Sequence[str], trials: Sequence[np.ndarray]) -> list[list[Row]]:
+    """For each set of centres in `trials`, a description of each non-empty cluster around them."""
+    if not len(trials[0]):
+        return [[] for _ in trials]
 
     def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, points = batch.column(0).to_numpy(), _as_points(as_matrix(batch.column(1).flatten()))
-            distances = _distances(points, centers)
-            own = distances.argmin(axis=1)
-            moved = own != _distances(points, previous).argmin(axis=1)
-            partials = []
-            for cluster in np.unique(own):
-                members = np.flatnonzero(own == cluster)
-                worst = members[distances[members, cluster].argmax()]
-                partials.append(
-                    {
-                        "cluster": cluster,
-                        "size": members.size,
-                        "first_id": ids[members].min(),
-                        "total": points[members].sum(axis=0),
-                        "moved": moved[members].sum(),
-                        "gap": distances[worst, cluster],
-                        "outlier": points[worst],
-                    }
-                )
-            yield pa.RecordBatch.from_pylist(partials)
+            for trial, centers in enumerate(trials):
+                partials = _describe_clusters(ids, points, centers)
+                yield pa.RecordBatch.from_pylist([{"trial": trial, **partial} for partial in partials])
 
     points = rows.select(F.col("id").cast("bigint"), doubles_struct(columns).alias("point"))
-    merged = points.mapInArrow(reduce_batches, _PARTIAL).groupBy("cluster").agg(
+    merged = points.mapInArrow(reduce_batches, _PARTIAL).groupBy("trial", "cluster").agg(
         F.sum("size").alias("size"),
         F.min("first_id").alias("first_id"),
         F.expr(_each_entry("sum", "total", len(columns))).alias("total"),
-        F.sum("moved").alias("moved"),
+        F.sum("cost").alias("cost"),
         F.max(F.struct("gap", "outlier")).alias("worst"),
     )
-    return sorted(merged.collect())
+    found = sorted(merged.collect())
+    return [[row for row in found if row.trial == trial] for trial in range(len(trials))]
 
 
 def _means_of_ranked_groups(rows: DataFrame, columns: Sequence[str], groups: int) -> np.ndarray:

@@ -148,7 +148,7 @@ def test_segments_are_settled_and_beat_a_cut_along_one_column(spark, either_dir)
     own = found.cluster_no.to_numpy()
     gaps = ((points.to_numpy()[:, None] - points.groupby(own).mean().to_numpy()) ** 2).sum(axis=2)
     np.testing.assert_allclose(found.squared_distance, gaps[np.arange(len(own)), own], rtol=1e-9)
-    assert (gaps.argmin(axis=1) == own).mean() >= 0.98
+    assert (gaps.argmin(axis=1) == own).all()
     assert list(np.bincount(own)) == sorted(np.bincount(own), reverse=True) and len(set(own)) == 5
     cut = (points[points.var().idxmax()].rank(method="first") - 1) * 5 // len(points)
     assert found.squared_distance.sum() <= ((points - points.groupby(cut).transform("mean")) ** 2).sum().sum()
@@ -202,3 +202,11 @@ def test_a_candidate_is_registered_only_after_drift_and_if_better(
     review = review_model(rows, reports, registry, artifacts, at(seconds=1_500), name="m")
     assert review.decision == decision
     assert look_up(registry.read(), "m").version == (review.registered_version or "1")
+
+
+def test_retraining_on_the_sample_tables_decides_by_average_precision(spark, data_root):
+    [review] = learning.retrain_on_drift(spark, str(data_root / "sf0.01")).collect()
+    assert review.drifted_features > 0 and review.training_rows > review.held_out_rows > 0
+    is_better = review.candidate_average_precision > review.current_average_precision
+    assert review.decision == ("registered_candidate" if is_better else "kept_current")
+    assert (review.registered_version is not None) == is_better
