@@ -15,20 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
+from cardsieve.functions.bins import EMPTY_SHARE, TOLERANCE, bin_number
 from cardsieve.functions.columns import quoted
 from cardsieve.functions.numbers import finite_or_null
-from cardsieve.operators.joins import lookup_join
+from cardsieve.operators.drift_estimates import estimate_bins
+from cardsieve.operators.group_tables import attach, keep
 from cardsieve.operators.projection import name_rows
-from cardsieve.operators.quantiles import condense, estimate_quantiles, even_shares, exact_quantiles
-from cardsieve.runtime.scratch import materialize
+from cardsieve.operators.quantiles import settle_quantiles
 from cardsieve.settings import DriftSettings
 
-# Numbers this close are equal, so that rounding in an interpolated edge cannot move tied values.
-TOLERANCE = 1e-9
-
-# The share of an empty bin, which keeps the logarithm finite.
-EMPTY_SHARE = 1e-8
-
 
 def long_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and `feature`, with its `value` as a double, or null if that is not finite."""
@@ -40,37 +35,19 @@ def long_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str] =
 
 
 def profile_baseline(values: DataFrame, keys: Sequence[str], settings: DriftSettings = DriftSettings()) -> DataFrame:
-    """Per group with any values: its distinct bin `edges`, `n_baseline`, and `baseline_counts` per bin."""
-    if settings.exact:
-        # The condensed values fall into the same bins as the original ones, which saves a pass over those.
-        weighted = condense(values, keys, settings.bins, reach=2 * TOLERANCE)
-        quantiles = exact_quantiles(weighted, keys, settings.bins)
-    else:
-        weighted = values.withColumn("weight", F.lit(1))
-        quantiles = estimate_quantiles(values, keys, even_shares(settings.bins))
-    edges = materialize(quantiles.select(*keys, _distinct_edges(F.col("quantiles")).alias("edges")))
-    binned = lookup_join(weighted.select(*keys, "value", "weight"), edges, keys)
-    counts = count_bins(binned, keys, settings.bins, weight="weight")
-    renamed = counts.selectExpr(*keys, "n_current AS n_baseline", "current_counts AS baseline_counts")
-    return materialize(edges.join(renamed, list(keys)))
-
-
-def count_bins(values: DataFrame, by: Sequence[str], bins: int, weight: str = "1") -> DataFrame:
+    """Per group with any values: its distinct, exact bin `edges`, `n_baseline`, and `baseline_counts` per bin."""
+    weighted, edges = _cut_baseline(values, keys, settings.bins)
+    binned = attach(weighted, edges, keys).withColumn("bin_no", bin_number(settings.bins))
+    return keep(binned.groupBy(*keys, "edges").agg(*_histogram("baseline", "weight", settings.bins)), keys)
+
+
+def count_bins(values: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     """Per group of values that carry their `edges`: `n_rows`, `n_current` values, and `current_counts` per bin.
 
     The array always has `bins` entries; those beyond the last edge are 0. This also works on a stream.
     """
-    tolerance = f"{TOLERANCE!r}D"
-    below_edge = " ".join(f"WHEN value < get(edges, {index}) - {tolerance} THEN {index}" for index in range(bins))
-    in_last_bin = f"WHEN value <= get(edges, size(edges) - 1) + {tolerance} THEN size(edges) - 1"
-    binned = values.withColumn("bin_no", F.expr(f"CASE {below_edge} {in_last_bin} END"))
-    # Doubles count exactly up to 2^53, and adding them needs no overflow check for each value and bin.
-    counts = ", ".join(f"bigint(sum(if(bin_no = {number}, {weight}, 0D)))" for number in range(1, bins + 1))
-    return binned.groupBy(*by).agg(
-        F.expr(f"bigint(sum(double({weight})))").alias("n_rows"),
-        F.expr(f"bigint(sum(if(value IS NULL, 0D, {weight})))").alias("n_current"),
-        F.expr(f"array({counts})").alias("current_counts"),
-    )
+    binned = values.withColumn("bin_no", bin_number(bins))
+    return binned.groupBy(*by).agg(F.count("*").alias("n_rows"), *_histogram("current", "1", bins))
 
 
 def with_scores(counted: DataFrame, settings: DriftSettings = DriftSettings()) -> DataFrame:
@@ -94,7 +71,8 @@ def compare_with_baseline(
     settings: DriftSettings = DriftSettings(),
 ) -> DataFrame:
     """Score each group (`on`, `by`) of current values against the profile row that matches it in `on`."""
-    return with_scores(_count_current(profile, values, on, by, settings).join(profile, list(on), "left"), settings)
+    counts = count_bins(attach(values, profile.select(*on, "edges"), on, "left"), [*on, *by], settings.bins)
+    return with_scores(counts.join(profile, list(on), "left"), settings)
 
 
 def feature_drift(
@@ -111,10 +89,13 @@ def feature_drift(
         features = [field.name for field in current.schema if isinstance(field.dataType, (NumericType, BooleanType))]
     on_both_sides = set(baseline.columns) & set(current.columns)
     shared = [name for name in dict.fromkeys(features) if name in on_both_sides]
-    names = name_rows(current.sparkSession, shared, "feature").drop("position")
-    profile = profile_baseline(long_values(baseline, shared), ["feature"], settings)
-    counts = _count_current(profile, long_values(current, shared), ["feature"], [], settings)
-    return with_scores(names.join(profile, "feature", "left").join(counts, "feature", "left"), settings)
+    if settings.exact:
+        return with_scores(_count_both_sides(baseline, current, shared, settings.bins), settings)
+    estimated = estimate_bins(long_values(baseline, shared), long_values(current, shared), settings.bins)
+    counts = current.sparkSession.createDataFrame(estimated)
+    if doubtful := [name for name in shared if name not in estimated["feature"].to_pylist()]:
+        counts = counts.unionByName(_count_both_sides(baseline, current, doubtful, settings.bins))
+    return with_scores(counts, settings)
 
 
 def with_verdict(scores: DataFrame) -> DataFrame:
@@ -142,10 +123,36 @@ def explain_bins(scores: DataFrame, keys: Sequence[str] = ("feature",)) -> DataF
     )
 
 
-def _count_current(
-    profile: DataFrame, values: DataFrame, on: Sequence[str], by: Sequence[str], settings: DriftSettings
-) -> DataFrame:
-    return count_bins(lookup_join(values, profile.select(*on, "edges"), on, "left"), [*on, *by], settings.bins)
+def _cut_baseline(values: DataFrame, keys: Sequence[str], bins: int) -> tuple[DataFrame, DataFrame]:
+    """Each group's `edges`, preceded by a few weighted values that fill its bins just as all its values would."""
+    weighted, quantiles = settle_quantiles(values, keys, bins, reach=2 * TOLERANCE)
+    edges = quantiles.select(*keys, _distinct_edges(F.col("quantiles")).alias("edges"))
+    return weighted.select(*keys, "value", "weight"), edges
+
+
+def _count_both_sides(baseline: DataFrame, current: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
+    """One aggregation over the baseline's weighted values, the current ones, and a blank row per feature."""
+    weighted, edges = _cut_baseline(long_values(baseline, features), ["feature"], bins)
+    values = long_values(current, features).withColumn("is_current", F.lit(1))
+    for more in (weighted, name_rows(current.sparkSession, features, "feature")):
+        values = values.unionByName(more, allowMissingColumns=True)
+    binned = attach(values, edges, ["feature"], "left").withColumn("bin_no", bin_number(bins))
+    # As single numbers the edges keep the aggregation's state of fixed width, which an array would not.
+    each_edge = F.array_compact(F.array(*(F.max(F.get("edges", index)) for index in range(bins + 1))))
+    return binned.groupBy("feature").agg(
+        each_edge.alias("edges"), *_histogram("baseline", "weight", bins), *_histogram("current", "is_current", bins)
+    )
+
+
+def _histogram(side: str, weight: str, bins: int) -> list[Column]:
+    """Aggregates for the total `weight` of one side's values, and for that in each `bin_no`."""
+
+    def total(condition: str) -> str:
+        # Doubles count exactly up to 2^53, and adding them needs no overflow check for each value and bin.
+        return f"bigint(sum(if({condition}, coalesce({weight}, 0), 0D)))"
+
+    counts = ", ".join(total(f"bin_no = {number}") for number in range(1, bins + 1))
+    return [F.expr(f"{total('value IS NOT NULL')} AS n_{side}"), F.expr(f"array({counts}) AS {side}_counts")]
 
 
 def _distinct_edges(quantiles: Column) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.joins import lookup_join
+from cardsieve.operators.group_tables import attach, keep
 from cardsieve.operators.ordered import Measure, look_back, slice_groups
 from cardsieve.runtime import tuning
 from cardsieve.runtime.scratch import materialize
@@ -21,8 +21,9 @@ from cardsieve.runtime.scratch import materialize
 _SKETCH_SIZE = 8_192
 _SKETCHES_PER_MERGE = 1_024
 
-# A bracket reaches ten times as far. Should a quantile escape it all the same, the job fails rather than errs.
+# A bracket reaches ten times as far. Should a quantile escape it all the same, it is widened by this factor.
 _MARGIN = 0.001
+_WIDENING = 8
 
 # By default a task sorts its whole input once it holds 128 sketches, which five weeks of features exceed.
 _MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512"}
@@ -60,15 +61,31 @@ def even_shares(parts: int) -> list[float]:
     return [part / parts for part in range(parts + 1)]
 
 
-def condense(values: DataFrame, keys: Sequence[str], parts: int, reach: float = 0.0) -> DataFrame:
+def settle_quantiles(
+    values: DataFrame, keys: Sequence[str], parts: int, reach: float = 0.0
+) -> tuple[DataFrame, DataFrame]:
+    """The results of `condense` and `exact_quantiles`, with brackets widened until they hold every quantile."""
+    margin = _MARGIN
+    while True:
+        condensed = condense(values, keys, parts, reach, margin)
+        quantiles = keep(exact_quantiles(condensed, keys, parts), keys)
+        if quantiles.where(F.exists("quantiles", F.isnull)).isEmpty():
+            return condensed, quantiles
+        margin *= _WIDENING
+
+
+def condense(
+    values: DataFrame, keys: Sequence[str], parts: int, reach: float = 0.0, margin: float = _MARGIN
+) -> DataFrame:
     """Shrink each group to weighted values that have the same quantiles at 0, 1/parts, ..., 1.
 
-    Values near a quantile, or within `reach` of those, stay as they are (`is_exact`). Each stretch between
-    is represented by its least value. `weight` counts the values behind a row and `n_values` its group's.
+    Values whose rank is within about `margin` of a quantile's, or that lie within `reach` of those, stay as they
+    are (`is_exact`). Each stretch between is represented by its least value. `weight` counts the values behind
+    a row and `n_values` its group's.
     """
     inner = even_shares(parts)[1:-1]
-    lows = [0, *(max(share - _MARGIN, 0) for share in inner), 1]
-    highs = [0, *(min(share + _MARGIN, 1) for share in inner), 1]
+    lows = [0, *(max(share - margin, 0) for share in inner), 1]
+    highs = [0, *(min(share + margin, 1) for share in inner), 1]
 
     def ends(start: int, shift: float) -> Column:
         return F.transform(F.slice("quantiles", start + 1, parts + 1), lambda end: end + shift)
@@ -77,13 +94,13 @@ def condense(values: DataFrame, keys: Sequence[str], parts: int, reach: float =
         *keys, "n_values", ends(0, -reach).alias("lows"), ends(len(lows), reach).alias("highs")
     )
     with tuning.preferred(values.sparkSession, _MANY_SKETCHES):
-        brackets = materialize(brackets)
+        brackets = keep(brackets, keys)
 
     # A stretch ends with a bracket and takes in the values between that and the bracket before.
     stretch = " ".join(f"WHEN value <= get(highs, {part}) THEN {part}" for part in range(parts + 1))
     is_exact = F.expr(f"n_values < {_SKETCH_SIZE} OR value >= get(lows, stretch)")
     condensed = (
-        lookup_join(_present(values, keys), brackets, keys)
+        attach(_present(values, keys), brackets, keys)
         .withColumn("stretch", F.expr(f"CASE {stretch} END"))
         .groupBy(*keys, "n_values", "stretch", F.when(is_exact, F.col("value")).alias("kept"))
         .agg(F.min("value").alias("value"), F.count("*").alias("weight"))
@@ -95,24 +112,24 @@ def condense(values: DataFrame, keys: Sequence[str], parts: int, reach: float =
 def exact_quantiles(condensed: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
     """Per group of a `condense` result, `n_values` and the `quantiles` at 0, 1/parts, ..., 1.
 
-    Quantile p is interpolated linearly at the zero-based position p * (n_values - 1).
+    Quantile p is interpolated linearly at the zero-based position p * (n_values - 1). It is null if it lies
+    outside its bracket.
     """
     slicing = slice_groups(condensed, keys, ["value"])
     ranked = look_back(condensed, slicing, totals={"below": Measure(F.sum, "weight")}).fillna({"below": 0})
     position = "part * (n_values - 1)"
     rank_below, rank_above = f"{position} DIV {parts}", f"({position} + {parts - 1}) DIV {parts}"
     touched = f"filter(sequence(0, {parts}), part -> {rank_above} >= below AND {rank_below} < below + weight)"
-    checked = F.when(F.col("is_exact"), F.col("value")).otherwise(F.raise_error("a quantile missed its bracket"))
     neighbours = ranked.select(*keys, "n_values", "value", "is_exact", F.explode(F.expr(touched)).alias("part"))
 
     fraction = F.expr(f"{position} % {parts} / {parts}")
-    low, high = F.min(checked), F.max(checked)
+    low, high = F.min("value"), F.max("value")
     quantile = F.when(fraction == 0, low).otherwise(low + fraction * (high - low))
     in_order = F.sort_array(F.collect_list(F.struct("part", "quantile")))
     return (
         neighbours.repartition(*keys)
         .groupBy(*keys, "n_values", "part")
-        .agg(quantile.alias("quantile"))
+        .agg(F.when(F.bool_and("is_exact"), quantile).alias("quantile"))
         .groupBy(*keys, "n_values")
         .agg(in_order["quantile"].alias("quantiles"))
     )

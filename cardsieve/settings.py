@@ -43,7 +43,8 @@ class DriftSettings:
     Attributes:
         bins: How many quantile bins the baseline is cut into, before equal edges are merged.
         threshold: The population stability index from which a feature counts as drifted.
-        exact: Use exact quantiles as edges. Otherwise they come from a sketch, which shuffles less.
+        exact: Use exact quantiles as edges. Otherwise a comparison of two periods takes them from a sketch,
+            which shuffles less, wherever that provably moves the index by at most 0.01 plus 5%.
     """
 
     bins: int = 10

@@ -10,7 +10,8 @@ import pytest
 
 from cardsieve.operators import quantiles
 from cardsieve.operators.drift import feature_drift, long_values, with_verdict
-from cardsieve.operators.quantiles import condense, exact_quantiles
+from cardsieve.operators.drift_estimates import estimate_bins
+from cardsieve.operators.quantiles import condense, exact_quantiles, settle_quantiles
 from cardsieve.settings import DriftSettings
 from tests.support import frame, tuples
 
@@ -62,6 +63,33 @@ def test_scores_of_large_groups_agree_with_numpy(spark, exact):
         assert abs(psi - expected) <= (1e-9 if exact else 0.01 + 0.05 * expected), name
 
 
+def test_a_missed_bracket_is_widened(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "_SKETCH_SIZE", 64)
+    table = sample(1).select(["smooth"])
+    values = long_values(spark.createDataFrame(table), ["smooth"])
+    assert None in exact_quantiles(condense(values, ["feature"], 10), ["feature"], 10).first().quantiles
+    _, settled = settle_quantiles(values, ["feature"], 10)
+    assert settled.first().quantiles == pytest.approx(np.quantile(table["smooth"], np.arange(11) / 10))
+
+
+@pytest.mark.parametrize("size", [1_000, 20_000])
+def test_estimates_keep_their_bound_at_ties_and_gaps(spark, size):
+    rank, noise = np.arange(size), np.random.default_rng(0).random(size)
+    halves, tenth = np.where(rank < size / 2, 10.0, 100.0), np.where(rank < size / 10, 10.0, 100.0)
+    baseline = pa.table({"tied": halves, "gapped": halves + noise, "crowded": noise})
+    current = pa.table({"tied": tenth, "gapped": 10 + 91 * noise, "crowded": np.median(noise) + (noise - 0.5) / 1e4})
+    scores = feature_drift(*map(spark.createDataFrame, (baseline, current)), settings=DriftSettings(exact=False))
+    expected = {name: psi_by_numpy(baseline[name], current[name]) for name in baseline.column_names}
+    for name, psi in tuples(scores, "feature", "psi"):
+        assert abs(psi - expected[name]) <= 0.01 + 0.05 * expected.pop(name), name
+    assert not expected
+
+
+def test_smooth_features_need_no_exact_edges(spark):
+    sides = (long_values(spark.createDataFrame(sample(seed)), ["smooth", "tailed", "steps"]) for seed in (1, 2))
+    assert sorted(estimate_bins(*sides, 10)["feature"].to_pylist()) == ["smooth", "tailed"]
+
+
 def test_worked_examples_with_two_bins(spark):
     currents = {
         "same": (list(range(1, 11)), 0.0),
