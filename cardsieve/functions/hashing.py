@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardsieve.functions.columns import array_of, bind
+from cardsieve.functions.columns import array_of, bind, quoted
 from cardsieve.schemas import NUMERIC_FIELDS
 
 # The numbers that the wider fingerprint covers, in order. Time and amount appear twice.
@@ -38,6 +38,17 @@ def text_digest(names: Sequence[str]) -> Column:
     return F.unhex(F.sha2(F.to_json(array_of(names, "string")), 256))
 
 
+def value_digest(names: Sequence[str], within: str | None = None) -> Column:
+    """A 128-bit hash of some numbers, as a struct of two longs: 16 bytes to shuffle or remember in their place.
+
+    Numbers that compare as equal hash alike whatever their types, and null counts as NaN. The values are
+    columns, or fields of the struct `within`.
+    """
+    prefix = f"{quoted(within)}." if within else ""
+    values = ", ".join(f"coalesce(double({prefix}{quoted(name)}), double('NaN'))" for name in names)
+    return F.expr(f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)")
+
+
 def _shorten_numbers(joined: Column) -> Column:
     """Drop the surplus digits that Java before version 19 prints for some doubles.
 

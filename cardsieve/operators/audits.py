@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.hashing import value_digest
 from cardsieve.functions.instants import seconds_between, utc_date
 from cardsieve.operators.ordered import Measure, look_back, slice_groups
 from cardsieve.operators.records import check_raw
@@ -45,9 +46,9 @@ def reconcile_layers(raw: DataFrame, processed: DataFrame) -> DataFrame:
 
     Rows are matched by value, so the check does not depend on the hashes that it is meant to vouch for.
     """
-    checked = check_raw(raw).select("numbers.*", "reason", "created_at", F.col("amount").alias("cents"))
-    arrived = processed.selectExpr(*(f"CAST({name} AS double)" for name in RECORD_FIELDS)).distinct()
-    matched = checked.join(arrived.withColumn("arrived", F.lit(True)), list(RECORD_FIELDS), "left")
+    digest = value_digest(RECORD_FIELDS).alias("digest")
+    checked = check_raw(raw).select(digest, "reason", "created_at", F.col("amount").alias("cents"))
+    matched = checked.join(processed.select(digest).distinct().withColumn("arrived", F.lit(True)), "digest", "left")
     valid = F.col("reason").isNull()
     pending = valid & F.col("arrived").isNull()
     return matched.groupBy(utc_date("created_at").alias("day")).agg(
@@ -84,7 +85,9 @@ def label_conflicts(raw: DataFrame) -> DataFrame:
     def row_with(label: int) -> Column:
         return F.min(F.when(F.col("is_fraud") == label, F.struct("id", "created_at", "user_id")))
 
-    records = raw.groupBy(*NUMERIC_FIELDS).agg(row_with(1).alias("fraud"), row_with(0).alias("legit"))
+    records = raw.groupBy(value_digest(NUMERIC_FIELDS), "amount").agg(
+        row_with(1).alias("fraud"), row_with(0).alias("legit")
+    )
     fraud, legit = F.col("fraud"), F.col("legit")
     first_label = F.when(fraud.created_at < legit.created_at, 1).when(legit.created_at < fraud.created_at, 0)
     return records.where(fraud.isNotNull() & legit.isNotNull()).select(

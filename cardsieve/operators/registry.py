@@ -6,13 +6,14 @@ default for new models, sort as expected. `deployed` is recorded but plays no pa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.columns import first_failure
 from cardsieve.operators.joins import lookup_join, merge_changes
 from cardsieve.operators.ordered import Measure, look_back, slice_groups
 from cardsieve.operators.projection import with_serial_ids
+from cardsieve.runtime.scratch import materialize
 from cardsieve.schemas import MODEL_KEY, MODEL_REGISTRY
 
 
@@ -68,10 +69,15 @@ def version_usage(logs: DataFrame, registry: DataFrame) -> DataFrame:
     `status` is `unregistered`, `latest` or `not_latest`.
     """
     at = F.col("predicted_at")
-    within = (F.col("since").isNull() | (at >= F.col("since"))) & (F.col("until").isNull() | (at < F.col("until")))
-    dated = (
-        lookup_join(logs.select(*MODEL_KEY, "predicted_at"), _reigns(registry), ["model_name"], "left").where(within)
-    )
+    timelines = materialize(_timelines(registry))
+    longest = timelines.agg(F.max(F.size("takeovers"))).first()[0] or 0
+    dated = lookup_join(logs.select(*MODEL_KEY, "predicted_at"), timelines, ["model_name"], "left")
+    # A binary search for the number of takeovers up to the prediction, one projection per step.
+    dated, passed = dated.withColumn("passed", F.lit(0)), F.col("passed")
+    for stride in (2**power for power in reversed(range(longest.bit_length()))):
+        reached = F.get("takeovers", passed + (stride - 1))["since"] <= at
+        dated = dated.withColumn("passed", F.when(reached, passed + stride).otherwise(passed))
+    dated = dated.withColumn("expected_version", F.get("takeovers", passed - 1)["version"])
     usage = dated.groupBy(*MODEL_KEY, "expected_version").agg(
         F.count("*").alias("predictions"), F.min(at).alias("first_at"), F.max(at).alias("last_at")
     )
@@ -86,14 +92,10 @@ def version_usage(logs: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def _reigns(registry: DataFrame) -> DataFrame:
-    """Cut each model's whole timeline into the periods [`since`, `until`) with one latest version each.
-
-    Null stands for no limit. The first period, before anything was registered, has no version.
-    """
+def _timelines(registry: DataFrame) -> DataFrame:
+    """Per model, its `takeovers` in order: each `version` that was the greatest so far, and `since` when."""
     releases = registry.groupBy("model_name", F.col("created_at").alias("since")).agg(F.max("version").alias("version"))
-    timeline = releases.unionByName(registry.select("model_name").distinct(), allowMissingColumns=True)
-    in_time = Window.partitionBy("model_name").orderBy("since")
-    greatest = timeline.withColumn("expected_version", F.max("version").over(in_time))
-    takeovers = greatest.where(F.col("version").eqNullSafe(F.col("expected_version")))
-    return takeovers.select("model_name", "since", F.lead("since").over(in_time).alias("until"), "expected_version")
+    slicing = slice_groups(releases, ["model_name"], ["since"])
+    compared = look_back(releases, slicing, totals={"greatest": Measure(F.max, "version")})
+    takeovers = F.sort_array(F.collect_list(F.struct("since", "version"))).alias("takeovers")
+    return compared.where("greatest IS NULL OR version > greatest").groupBy("model_name").agg(takeovers)
