@@ -9,7 +9,8 @@ SPACE = r"\p{IsWhite_Space}"
 
 # Quantifiers are possessive throughout, so that matching stays linear and flat on very long texts.
 _PADDING = rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z"
-_CSV_CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED = '(?:[^"]++|"")*+'
+_CSV_CELL = f'(?:"{_QUOTED}"|[^",]*+)'
 
 
 def trim_space(text: Column) -> Column:
@@ -22,9 +23,22 @@ def split_csv_line(line: Column) -> Column:
 
     `from_csv` needs one schema for all rows, whereas every export brings its own header.
     """
-    well_formed = line.rlike(rf"\A{_CSV_CELL}(?:,{_CSV_CELL})*+\z")
     cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_CSV_CELL}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, F.transform(cells, _unquote))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_csv_record(line), F.transform(cells, _unquote))
+
+
+def is_csv_record(text: Column) -> Column:
+    return text.rlike(rf"\A{_CSV_CELL}(?:,{_CSV_CELL})*+\z")
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line reads as the start of a record whose last cell goes on in the next line."""
+    return line.rlike(rf'\A(?:{_CSV_CELL},)*+"{_QUOTED}\z')
+
+
+def starts_inside_quotes(line: Column) -> Column:
+    """Whether a line reads as the rest of a quoted cell and of its record."""
+    return line.rlike(rf'\A{_QUOTED}"(?:,{_CSV_CELL})*+\z')
 
 
 def _unquote(cell: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Finding a model's version in the registry and loading it from the table of artifacts."""
+"""Finding a model's version in the registry and loading it from the table of artifacts or from shared storage."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from cardsieve.functions.columns import text_array
 from cardsieve.models.base import Model, ModelVersion
 from cardsieve.models.forest import FOREST, ForestModel
 from cardsieve.models.linear import LINEAR_KINDS, LinearModel
+from cardsieve.models.supplied import load_supplied
 from cardsieve.operators.registry import latest_versions
 from cardsieve.schemas import MODEL_ARTIFACTS
 
@@ -36,6 +37,8 @@ def load_model(
 ) -> ModelVersion:
     """A pinned or the greatest version of a model, which must be of the given `kind` if one is named."""
     entry = look_up(registry, name, version)
+    if kind is None and (supplied := load_supplied(registry.sparkSession, entry.model_path, entry.metadata)):
+        return ModelVersion(name, entry.version, supplied)
     artifact = artifacts.where(F.col("model_path") == entry.model_path).first()
     if artifact is None or kind not in (None, artifact.kind):
         raise ModelNotFound(f"{name} {entry.version} has no {kind or 'stored'} artifact at {entry.model_path}")

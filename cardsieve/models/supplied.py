@@ -1,22 +1,29 @@
-"""Adapters for models that users bring themselves: Python objects and Spark ML models."""
+"""Adapters for models that users bring themselves: Python objects and Spark ML models.
+
+Such a model lies on shared storage at its registry row's `model_path`. The row's JSON metadata names its
+`format` and its `inputs`, which is all that a job needs to load it.
+"""
 
 from __future__ import annotations
 
+import json
 import pickle
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, ClassVar
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Transformer
+from pyspark import cloudpickle
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.columns import as_column
 from cardsieve.models.base import outputs
+from cardsieve.runtime.folders import Folder
 
 _CALL_FIELDS = ("started", "n_rows", "latency_seconds", "error")
 _ANSWER = (
@@ -33,15 +40,22 @@ class ObjectModel:
     leaves the JVM.
     """
 
+    FORMAT: ClassVar[str] = "python_object"
+
     estimator: Any
     inputs: Sequence[str]
 
     @classmethod
-    def from_pickle(cls, spark: SparkSession, path: str, inputs: Sequence[str]) -> ObjectModel:
+    def load(cls, spark: SparkSession, path: str, inputs: Sequence[str]) -> ObjectModel:
         """Load a pickled estimator. Unpickling runs code, so the file must come from a trusted source."""
         content = spark.read.format("binaryFile").load(path).first()["content"]
         return cls(pickle.loads(content), inputs)
 
+    def save(self, folder: Folder) -> str:
+        """Write the estimator into a folder, and return the path to `load` it from."""
+        folder.write("model.pickle", cloudpickle.dumps(self.estimator))
+        return folder.child("model.pickle")
+
     def predict(self, rows: DataFrame) -> DataFrame:
         return self._apply(rows, keep_errors=False).drop("_answer")
 
@@ -69,9 +83,21 @@ class ObjectModel:
 class SparkMlModel:
     """A fitted Spark ML pipeline that reads the `inputs` and writes the usual output columns."""
 
+    FORMAT: ClassVar[str] = "spark_ml"
+
     transformer: Transformer
     inputs: Sequence[str]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, inputs: Sequence[str]) -> SparkMlModel:
+        return cls(PipelineModel.load(path), inputs)
+
+    def save(self, folder: Folder) -> str:
+        """Write all stages into a folder, and return the path to `load` them from."""
+        is_pipeline = isinstance(self.transformer, PipelineModel)
+        (self.transformer if is_pipeline else PipelineModel([self.transformer])).save(folder.child("pipeline"))
+        return folder.child("pipeline")
+
     def predict(self, rows: DataFrame) -> DataFrame:
         answered = self.transformer.transform(rows.select(*map(as_column, self.inputs), F.struct("*").alias("_row")))
         offered = {"prediction": F.col("prediction")}
@@ -83,6 +109,19 @@ class SparkMlModel:
         return answered.withColumns(results).select("_row.*", *results)
 
 
+def load_supplied(spark: SparkSession, path: str, metadata: str | None) -> ObjectModel | SparkMlModel | None:
+    """The model at `path`, or None if `metadata` describes no supplied model or nothing is there."""
+    try:
+        described = json.loads(metadata or "null")
+    except ValueError:
+        return None
+    formats = {adapter.FORMAT: adapter for adapter in (ObjectModel, SparkMlModel)}
+    match described:
+        case {"format": str(name), "inputs": list(inputs)} if name in formats and Folder(spark, path).exists():
+            return formats[name].load(spark, path, inputs)
+    return None
+
+
 def _offered(estimator: Any) -> dict[str, str]:
     """The methods to call, by the output that each gives."""
     if hasattr(estimator, "predict_proba"):

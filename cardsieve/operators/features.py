@@ -21,6 +21,11 @@ def history_order() -> list[Column]:
     return [undated_last("created_at"), F.col("id")]
 
 
+def store_identity() -> Column:
+    """What the feature store holds once: a hash or, for a row without one, an id."""
+    return F.coalesce(F.concat(F.lit("#"), "transaction_hash"), F.col("id").cast("string")).alias("identity")
+
+
 def calendar_features(moment: Column, *, sunday_first: bool = False) -> dict[str, Column]:
     """Hour, day of the week and weekend flag of an instant in UTC.
 
@@ -54,18 +59,25 @@ def row_features(moment: Column, settings: FeatureSettings, now: datetime | None
 
 
 def with_history(
-    rows: DataFrame, slicing: Slicing, window: int | None, labels: tuple[Column, Column] | None
+    rows: DataFrame,
+    slicing: Slicing,
+    window: int | None,
+    labels: tuple[Column, Column] | None,
+    *,
+    list_amounts: bool = False,
 ) -> DataFrame:
     """Add the rolling features if there is a `window`, and the fraud rate if there are `labels`.
 
     `labels` say how many labels, and how many frauds, a row stands for. Their totals are added as
-    `earlier_rows` and `earlier_frauds`.
+    `earlier_rows` and `earlier_frauds`. With `list_amounts`, the window's amounts are added as `earlier_amounts`.
     """
     amount = F.col("amount").cast("double")
     recent, totals, derived = {}, {}, {}
     if window:
         recent = {"rolling_amount_mean": Measure(F.avg, amount), "rolling_tx_count": Measure(F.count, amount)}
         derived["rolling_tx_count"] = F.col("rolling_tx_count").cast("int")
+    if list_amounts:
+        recent["earlier_amounts"] = Measure(F.collect_list, amount)
     if labels:
         totals = {name: Measure(F.sum, count) for name, count in zip(("earlier_rows", "earlier_frauds"), labels)}
         derived.update({name: F.coalesce(name, F.lit(0)) for name in totals})

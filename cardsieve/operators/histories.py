@@ -2,72 +2,154 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import logging
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.dedup import top_per_key
+from cardsieve.functions.instants import undated_last
+from cardsieve.operators.dedup import first_per_key, top_per_key
 from cardsieve.operators.features import history_order, no_history, with_history
-from cardsieve.operators.joins import lookup_join
+from cardsieve.operators.joins import lookup_join, unseen
 from cardsieve.operators.ordered import Measure, look_back, slice_groups
 from cardsieve.runtime.scratch import materialized
 from cardsieve.schemas import HISTORY_FEATURES
+from cardsieve.settings import FeatureSettings
+
+logger = logging.getLogger(__name__)
 
 OK = "ok"
 LATE = "late"
 
 
-def summarize_users(rows: DataFrame, window: int) -> DataFrame:
-    """One row per known user: totals, the last `window` amounts, and the features of their next transaction."""
-    known = rows.where(F.col("user_id").isNotNull())
-    return _summarize(known.withColumns(_own_weights()), history_order(), window)
+def shared_if_userless(settings: FeatureSettings, rows: DataFrame) -> FeatureSettings:
+    """Give all rows one history, and say so, if none names a user. Of a stream only the columns can be known."""
+    if "user_id" in rows.columns and (rows.isStreaming or rows.isEmpty() or rows.where("user_id IS NOT NULL").head()):
+        return settings
+    logger.warning("the transactions name no user, so all of them share one history")
+    return replace(settings, pool_unknown_users=True)
+
+
+def has_history(settings: FeatureSettings) -> Column:
+    return F.col("user_id").isNotNull() | F.lit(settings.pool_unknown_users)
+
+
+def with_owner(rows: DataFrame) -> DataFrame:
+    """Add `owner`, a join key that is equal, and never null, for rows that may share a history."""
+    user = F.col("user_id") if "user_id" in rows.columns else F.lit(None)
+    return rows.withColumn("owner", F.coalesce(user.cast("string"), F.lit("")))
+
+
+def history_place(moment: str = "created_at", row_id: str = "id") -> Column:
+    """A row's place in `history_order`, as one value."""
+    return F.struct(undated_last(moment).alias("at"), F.col(row_id).alias("id"))
+
+
+def summarize_users(rows: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """One row per history: totals, the last amounts, and the features of its next transaction."""
+    return _summarize(rows.where(has_history(settings)).withColumns(_own_weights()), history_order(), settings.window)
 
 
 def mark_late(rows: DataFrame) -> DataFrame:
     """Add `is_late`: whether a row of the same user arrived before this one but carries a later time."""
     slicing = slice_groups(rows, ["user_id"], ["id"])
     compared = look_back(rows, slicing, totals={"_latest": Measure(F.max, "created_at")})
-    return compared.withColumn("is_late", _arrival_status() == LATE).drop("_latest")
+    return compared.withColumn("is_late", _arrival_status(FeatureSettings()) == LATE).drop("_latest")
 
 
 @contextmanager
-def continue_histories(batch: DataFrame, histories: DataFrame, window: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+def continue_histories(
+    batch: DataFrame, histories: DataFrame, settings: FeatureSettings
+) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Fold a batch, whose ids follow all earlier ones, into the stored `summarize_users` rows.
 
     Yields the batch with `status` and history features, and the new summaries of the users it extends.
     Only rows with status `ok` have or enter a history; the others are `no_user`, `no_time` or `late`.
     """
-    touched = lookup_join(histories, batch.select("user_id").distinct(), ["user_id"], "left_semi")
-    arrivals = batch.withColumns({**_own_weights(), "_arrived": F.lit(True), "_place": F.col("id")})
+    touched = lookup_join(with_owner(histories), with_owner(batch).select("owner").distinct(), ["owner"], "left_semi")
+    arrivals = _as_arrivals(batch, F.col("id"))
     entries = arrivals.unionByName(_as_entries(touched), allowMissingColumns=True)
     order = [F.col("_arrived"), F.col("_place")]
     slicing = slice_groups(arrivals, ["user_id"], order)
     compared = look_back(entries, slicing, totals={"_latest": Measure(F.max, "created_at")})
 
-    with materialized(compared.withColumn("status", _arrival_status())) as judged:
+    with materialized(compared.withColumn("status", _arrival_status(settings))) as judged:
         counts = ~F.col("_arrived") | (F.col("status") == OK)
         history = judged.where(counts)
-        featured = with_history(history, slicing, window, (F.col("transactions"), F.col("frauds"))).where("_arrived")
+        featured = with_history(history, slicing, settings.window, _weights()).where("_arrived")
         set_aside = judged.where(~counts).withColumns(no_history())
         columns = [*batch.columns, "status", *HISTORY_FEATURES]
-        yield featured.select(columns).union(set_aside.select(columns)), _summarize(history, order, window)
+        yield featured.select(columns).union(set_aside.select(columns)), _summarize(history, order, settings.window)
 
 
-def _arrival_status() -> Column:
+@contextmanager
+def insert_into_histories(
+    batch: DataFrame, histories: DataFrame, read_entries: Callable[[Column], DataFrame], settings: FeatureSettings
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Give each row of a batch its true place in its history, however late it is.
+
+    Yields the entries that this makes or changes, and the new summaries of their histories. An entry is a row
+    with its history features, `is_new`, and the state just before it: `earlier_rows`, `earlier_frauds` and
+    `earlier_amounts`. A history resumes from its summary or, after a late row, from the first entry that the
+    row overtakes. So only entries later than the batch are read, and inserting a row twice changes nothing.
+
+    Args:
+        read_entries: Gives the stored entries that meet a condition on `created_at`.
+    """
+    joining = batch.where(has_history(settings))
+    gaps = with_owner(joining).groupBy("owner").agg(
+        F.min(history_place()).alias("gap"), F.min(F.unix_micros("created_at")).alias("since")
+    )
+    with ExitStack() as stack:
+
+        def stored(rows: DataFrame) -> DataFrame:
+            return stack.enter_context(materialized(rows))
+
+        starts = stored(lookup_join(with_owner(histories), gaps, ["owner"]))
+        rows = joining.withColumn("is_new", F.lit(True))
+        is_late = F.col("gap") <= history_place("last_created_at", "last_id")
+        late_histories, since = starts.where(is_late).agg(F.count("*"), F.min("since")).first()
+        if late_histories:
+            moment = F.col("created_at")
+            recent = read_entries(moment.isNull() | (moment >= F.timestamp_micros(F.lit(since).cast("bigint"))))
+            matched = lookup_join(with_owner(recent), starts.where(is_late).select("owner", "gap"), ["owner"])
+            overtaken = stored(matched.where(history_place() >= F.col("gap")))
+            starts = starts.where(~is_late).unionByName(_rewound(starts, overtaken), allowMissingColumns=True)
+            rows = rows.union(unseen(overtaken, batch, ["id"]).select(*batch.columns, F.lit(False)))
+
+        arrivals = _as_arrivals(rows, undated_last("created_at"))
+        entries = stored(arrivals.unionByName(_as_entries(starts), allowMissingColumns=True))
+        order = [F.col("_arrived"), F.col("_place"), F.col("id")]
+        slicing = slice_groups(entries, ["user_id"], order)
+        featured = with_history(entries, slicing, settings.window, _weights(), list_amounts=True).where("_arrived")
+        alone = batch.where(~has_history(settings)).withColumns({"is_new": F.lit(True), **no_history()})
+        yield stored(featured.unionByName(alone, allowMissingColumns=True)), _summarize(entries, order, settings.window)
+
+
+def _arrival_status(settings: FeatureSettings) -> Column:
     return (
-        F.when(F.col("user_id").isNull(), "no_user")
+        F.when(~has_history(settings), "no_user")
         .when(F.col("created_at").isNull(), "no_time")
         .when(F.col("created_at") < F.col("_latest"), LATE)
         .otherwise(OK)
     )
 
 
+def _weights() -> tuple[Column, Column]:
+    return F.col("transactions"), F.col("frauds")
+
+
 def _own_weights() -> dict[str, Column]:
     return {"transactions": F.lit(1).cast("bigint"), "frauds": F.col("is_fraud").cast("bigint")}
 
 
+def _as_arrivals(rows: DataFrame, place: Column) -> DataFrame:
+    return rows.withColumns({**_own_weights(), "_arrived": F.lit(True), "_place": place})
+
+
 def _as_entries(histories: DataFrame) -> DataFrame:
     """A summary as stand-in rows: one per recent amount, the first of which carries the totals."""
     first = F.col("_place") == 0
@@ -82,6 +164,14 @@ def _as_entries(histories: DataFrame) -> DataFrame:
     )
 
 
+def _rewound(histories: DataFrame, overtaken: DataFrame) -> DataFrame:
+    """The summaries with the totals and amounts that they had before their first overtaken entry."""
+    before = first_per_key(overtaken, ["owner"], history_order()).selectExpr(
+        "owner", "earlier_rows AS transactions", "earlier_frauds AS frauds", "earlier_amounts AS recent_amounts"
+    )
+    return histories.select("owner", "user_id", "last_id", "last_seen_at").join(before, "owner")
+
+
 def _summarize(entries: DataFrame, order: Sequence[Column], window: int) -> DataFrame:
     totals = entries.groupBy("user_id").agg(
         F.sum("transactions").alias("transactions"),
@@ -91,8 +181,10 @@ def _summarize(entries: DataFrame, order: Sequence[Column], window: int) -> Data
     last_rows = top_per_key(entries, ["user_id"], [part.desc() for part in order], window, "age")
     recent = last_rows.groupBy("user_id").agg(
         F.min_by("id", "age").alias("last_id"),
+        F.min_by("created_at", "age").alias("last_created_at"),
         F.sort_array(F.collect_list(F.struct("age", "amount")), asc=False)["amount"].alias("recent_amounts"),
         F.avg("amount").alias("rolling_amount_mean"),
         F.count("amount").cast("int").alias("rolling_tx_count"),
     )
-    return totals.join(recent, "user_id").withColumn("historical_fraud_rate", F.try_divide("frauds", "transactions"))
+    both = with_owner(totals).join(with_owner(recent).drop("user_id"), "owner").drop("owner")
+    return both.withColumn("historical_fraud_rate", F.try_divide("frauds", "transactions"))

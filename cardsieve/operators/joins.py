@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from cardsieve.functions.columns import quoted
-from cardsieve.operators.dedup import first_per_key
 from cardsieve.runtime import tuning
 
 _SAMPLES_PER_SALT = 32
@@ -66,25 +65,6 @@ def unseen(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     return rows.join(stored.select(*on), list(on), "left_anti")
 
 
-def unseen_in_batch(
-    batch: DataFrame, stored: DataFrame, on: Sequence[str], order: Sequence[str], clustered_by: str
-) -> DataFrame:
-    """The first row in `order` of each key of a stored micro-batch that a far larger table does not hold.
-
-    The table is scanned but, unless the batch is too large to broadcast, not shuffled. `clustered_by` is a
-    numeric key column that roughly follows load order, so that Parquet statistics let the scan skip whatever
-    lies outside the batch's range in it.
-    """
-    keys, firsts = batch.selectExpr(*on), first_per_key(batch, on, order)
-    size, low, high = keys.agg(total_bytes(keys), F.min(clustered_by), F.max(clustered_by)).first()
-    nearby = stored.where(F.col(clustered_by).between(low, high)).selectExpr(*on)
-    if size > tuning.setting(batch.sparkSession, tuning.BROADCAST_BYTES):
-        return unseen(firsts, nearby, on)
-    # Stored keys are unique, so those that match are no more than the batch's own.
-    present = nearby.join(F.broadcast(keys), list(on), "left_semi")
-    return firsts.join(F.broadcast(present), list(on), "left_anti")
-
-
 def merge_changes(stored: DataFrame, changes: DataFrame, key: Sequence[str], kept: Sequence[str]) -> DataFrame:
     """The rows to upsert so that `stored` reflects `changes`, which hold one row per key.
 

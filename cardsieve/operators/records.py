@@ -9,10 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.columns import as_column, first_failure
-from cardsieve.functions.hashing import transaction_hash
 from cardsieve.functions.instants import instant
 from cardsieve.operators.cleaning import with_numbers
-from cardsieve.operators.dedup import first_per_key
 from cardsieve.operators.projection import with_computed
 from cardsieve.operators.validation import value_rules
 from cardsieve.schemas import MEASURES, SOURCE_KEY
@@ -50,16 +48,3 @@ def check_raw(raw: DataFrame) -> DataFrame:
     rules = value_rules()
     reason = first_failure([("not_a_number", rules.pop("not_numeric")), *rules.items()])
     return with_computed(with_numbers(raw), reason=reason)
-
-
-def as_processed(checked: DataFrame) -> DataFrame:
-    """The valid rows of a `check_raw` result, cleaned, hashed and once per hash, but still without `id`."""
-    cleaned = checked.where(F.col("reason").isNull()).select(
-        "numbers.*",
-        transaction_hash("numbers").alias("transaction_hash"),
-        F.col("id").alias("raw_id"),
-        "created_at",
-        "user_id",
-        *SOURCE_KEY,
-    )
-    return first_per_key(cleaned, ["transaction_hash"], ARRIVAL_ORDER)

@@ -9,6 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from cardsieve import schemas
+from cardsieve.operators.exports import check_headers
+from cardsieve.operators.histories import shared_if_userless
 from cardsieve.plans.accounting import RunCounts
 from cardsieve.plans.feature_store import load_features
 from cardsieve.plans.processing import process_strictly
@@ -31,6 +33,7 @@ class Chain:
     Attributes:
         read_lines: Gives the export lines. It is only called if the first stage runs.
         now: The load time of records that state none.
+        share_if_userless: Give all records one history if none of them names a user.
     """
 
     read_lines: Callable[[], DataFrame]
@@ -38,6 +41,7 @@ class Chain:
     warehouse: Warehouse
     settings: FeatureSettings = FeatureSettings()
     now: datetime | None = None
+    share_if_userless: bool = True
 
     def run(self, stages: Sequence[str] = STAGES) -> list[RunCounts]:
         if unknown := set(stages) - set(STAGES):
@@ -46,11 +50,14 @@ class Chain:
         return [step() for stage, step in steps if stage in stages]
 
     def publish(self) -> RunCounts:
-        return publish_exports(self.read_lines(), self.topic, self.warehouse.table(schemas.EXPORT_REJECTS), self.now)
+        rejects, refused_files = map(self.warehouse.table, (schemas.EXPORT_REJECTS, schemas.REFUSED_EXPORTS))
+        lines = self.read_lines()
+        refused_files.append_unseen(check_headers(lines).where("NOT accepted"), ["file_id"])
+        return publish_exports(lines, self.topic, rejects, self.now)
 
     def ingest(self) -> RunCounts:
         raw, rejects = map(self.warehouse.table, (schemas.RAW, schemas.MESSAGE_REJECTS))
-        ingestion = Ingestion(raw, rejects, use_stated_time=True)
+        ingestion = Ingestion(raw, rejects, use_stated_time=True, order=schemas.SOURCE_KEY)
         return ingestion.run(self.topic.subscribe(), Schedule(self.warehouse.checkpoint("ingest")))
 
     def process(self) -> RunCounts:
@@ -59,4 +66,5 @@ class Chain:
 
     def features(self) -> RunCounts:
         processed, store = map(self.warehouse.table, (schemas.PROCESSED_WITH_LINEAGE, schemas.FEATURE_STORE))
-        return load_features(processed.read(), store, self.settings, self.now).counts
+        settings = shared_if_userless(self.settings, processed.read()) if self.share_if_userless else self.settings
+        return load_features(processed.read(), store, settings, self.now).counts

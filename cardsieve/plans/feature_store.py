@@ -6,17 +6,16 @@ import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.instants import instant, utc_date
-from cardsieve.operators.dedup import first_per_key
-from cardsieve.operators.features import engineer_features, history_order
-from cardsieve.operators.histories import summarize_users
+from cardsieve.operators.features import engineer_features, history_order, store_identity
+from cardsieve.operators.histories import has_history, history_place, summarize_users, with_owner
 from cardsieve.operators.joins import lookup_join, salted_join, unseen
 from cardsieve.operators.labels import latest_verdicts
 from cardsieve.operators.ordered import Measure, look_back, slice_groups
-from cardsieve.operators.statistics import describe
+from cardsieve.operators.statistics import fraud_and_amount_measures, missing_cells
 from cardsieve.plans.accounting import RunCounts
 from cardsieve.runtime.scratch import materialize
 from cardsieve.settings import FeatureSettings
@@ -46,16 +45,29 @@ def load_features(
     A hash is stored once, for its lowest id, and rows without a hash are told apart by id. Histories always
     span all of `processed`, but only those of users with new rows are computed.
     """
-    statistics = describe(processed, identity=[_identity()]).first().asDict()
+    # One aggregation over the keys of both tables finds the copies, and the rows that are due.
+    user = F.col("user_id") if "user_id" in processed.columns else F.lit(None).cast("bigint")
+    keys = processed.select(store_identity(), "id", user.alias("user_id"))
+    grouped = keys.unionByName(store.read().select(store_identity()), allowMissingColumns=True).groupBy("identity").agg(
+        F.when(F.count("*") == F.count("id"), F.min("id")).alias("id"),
+        F.min_by("user_id", "id").alias("user_id"),
+        F.greatest(F.count("id") - 1, F.lit(0)).alias("copies"),
+    )
+    findings, is_first_load = grouped.where("id IS NOT NULL OR copies > 0").drop("identity"), store.is_empty()
+    findings = findings if is_first_load else materialize(findings)
+    due_rows, copies = findings.agg(F.count("id"), F.sum("copies")).first()
+
+    measured = processed.agg(*fraud_and_amount_measures(processed), missing_cells(processed)).first()
+    statistics = {**measured.asDict(), "duplicate_count": copies or 0}
     logger.info("input statistics: %s", statistics)
-    if store.is_empty() and not statistics["duplicate_count"]:
-        rows = store_rows(processed, settings, now)
+    if not due_rows:
+        stored = Written(store, [], 0)
+    elif is_first_load and not copies:
+        stored = store.append(store_rows(processed, settings, now))
     else:
-        firsts = first_per_key(_with_owner(processed).select("id", "owner", _identity()), ["identity"], ["id"])
-        due = materialize(unseen(firsts, store.read().select(_identity()), ["identity"]).drop("identity"))
+        due = with_owner(materialize(findings) if is_first_load else findings).where("id IS NOT NULL")
         histories = materialize(_histories_of(due, _stored_columns(processed, store)))
-        rows = store_rows(histories, settings, now).join(due, "id", "left_semi")
-    stored = store.append(rows)
+        stored = store.append(store_rows(histories, settings, now).join(due, "id", "left_semi"))
     counts = RunCounts("features", statistics["total_transactions"], stored.count)
     return FeatureLoad(counts.logged(), statistics, stored)
 
@@ -67,12 +79,12 @@ def repair_late_rows(
 
     Afterwards the store equals one built from all of `processed`, whose hashes must be unique.
     """
-    place = F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(history_order())))
+    place = history_place()
     missing = materialize(
-        unseen(_with_owner(processed), store.read(), ["id"]).select("id", "owner", place.alias("gap"))
+        unseen(with_owner(processed), store.read(), ["id"]).select("id", "owner", place.alias("gap"))
     )
     first_gaps = materialize(missing.groupBy("owner").agg(F.min("gap").alias("first_gap")))
-    affected = materialize(lookup_join(_with_owner(_stored_columns(processed, store)), first_gaps, ["owner"]))
+    affected = materialize(lookup_join(with_owner(_stored_columns(processed, store)), first_gaps, ["owner"]))
     rebuilt = store_rows(affected, settings, now).where(place >= F.col("first_gap"))
     if "user_id" in processed.columns and not settings.pool_unknown_users:
         # Rows without a user have no history, so a gap among them affects no stored row.
@@ -90,7 +102,7 @@ def repair_labels(
     """
     stored = store.read()
     verdicts = latest_verdicts(reports).select("transaction_hash", F.col("is_fraud").alias("verdict"))
-    hashed = _with_owner(stored).select("transaction_hash", "id", "owner", "is_fraud").dropna(subset="transaction_hash")
+    hashed = with_owner(stored).select("transaction_hash", "id", "owner", "is_fraud").dropna(subset="transaction_hash")
     overturned = materialize(
         salted_join(hashed, verdicts, ["transaction_hash"])
         .where("verdict != is_fraud")
@@ -105,9 +117,8 @@ def repair_labels(
         slice_groups(affected, ["user_id"], history_order()),
         totals={name: Measure(F.sum, value) for name, value in totals.items()},
     )
-    has_history = F.col("user_id").isNotNull() | F.lit(settings.pool_unknown_users)
-    corrected = recounted.where(F.col("verdict").isNotNull() | (has_history & (F.col("change") != 0)))
-    rate = F.when(has_history, F.try_divide("frauds", "labelled"))
+    corrected = recounted.where(F.col("verdict").isNotNull() | (has_history(settings) & (F.col("change") != 0)))
+    rate = F.when(has_history(settings), F.try_divide("frauds", "labelled"))
     return store.upsert(
         corrected.withColumns({"is_fraud": label, "historical_fraud_rate": rate, "processing_ts": instant(now)})
     )
@@ -117,17 +128,7 @@ def publish_user_snapshot(
     processed: DataFrame, snapshot: Table, settings: FeatureSettings = FeatureSettings()
 ) -> Written:
     """Replace the table of per-user features. The streaming feature job can continue from it."""
-    return snapshot.replace(summarize_users(processed, settings.window))
-
-
-def _identity() -> Column:
-    return F.coalesce(F.concat(F.lit("#"), "transaction_hash"), F.col("id").cast("string")).alias("identity")
-
-
-def _with_owner(rows: DataFrame) -> DataFrame:
-    """Add `owner`, a join key that is equal, and never null, for rows that may share a history."""
-    user = F.col("user_id") if "user_id" in rows.columns else F.lit(None)
-    return rows.withColumn("owner", F.coalesce(user.cast("string"), F.lit("")))
+    return snapshot.replace(summarize_users(processed, settings))
 
 
 def _stored_columns(rows: DataFrame, store: Table) -> DataFrame:
@@ -138,4 +139,4 @@ def _histories_of(chosen: DataFrame, rows: DataFrame) -> DataFrame:
     """All rows of the owners of the `chosen` rows."""
     if "user_id" not in rows.columns:
         return rows
-    return lookup_join(_with_owner(rows), chosen.select("owner").distinct(), ["owner"], "left_semi").drop("owner")
+    return lookup_join(with_owner(rows), chosen.select("owner").distinct(), ["owner"], "left_semi").drop("owner")

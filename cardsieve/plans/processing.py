@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.hashing import fingerprint
+from cardsieve.functions.hashing import fingerprint, transaction_hash
 from cardsieve.functions.instants import instant
 from cardsieve.operators.cleaning import clean_leniently
 from cardsieve.operators.dedup import first_per_key
 from cardsieve.operators.features import engineer_features, history_order
 from cardsieve.operators.joins import unseen
-from cardsieve.operators.projection import with_serial_ids
-from cardsieve.operators.records import ARRIVAL_ORDER, as_processed, check_raw
-from cardsieve.plans.accounting import RunCounts, record_rejects
+from cardsieve.operators.projection import with_computed, with_serial_ids
+from cardsieve.operators.records import ARRIVAL_ORDER, check_raw
+from cardsieve.plans.accounting import RunCounts
 from cardsieve.runtime.scratch import materialize
 from cardsieve.schemas import RECORD_FIELDS
 from cardsieve.settings import FeatureSettings
@@ -30,13 +31,16 @@ def process_strictly(raw: DataFrame, processed: Table, rejects: Table, now: date
     New ids lie above all stored ones and ascend in arrival order, which also leaves the files sorted by time.
     The counts' `reasons` are the run's validation summary.
     """
-    checked = check_raw(raw)
-    invalid = checked.where(F.col("reason").isNotNull()).drop("numbers").withColumn("rejected_at", instant(now))
-    reasons = record_rejects(invalid, rejects, ["id"])
-    stored_hashes = processed.read().where(F.col("transaction_hash").isNotNull())
-    new = unseen(as_processed(checked), stored_hashes, ["transaction_hash"])
+    # One scan leaves only what there is to do. An invalid row gets a key of its own that is no stored hash.
+    valid = F.col("reason").isNull()
+    key = F.when(valid, transaction_hash("numbers")).otherwise(F.concat(F.lit("invalid "), "id"))
+    keyed = with_computed(check_raw(raw), transaction_hash=key).drop("numbers")
+    due = materialize(unseen(keyed, processed.read().dropna(subset="transaction_hash"), ["transaction_hash"]))
+
+    rejects.append_unseen(due.where(~valid).withColumn("rejected_at", instant(now)).hint("rebalance"), ["id"])
+    new = first_per_key(due.where(valid).withColumnRenamed("id", "raw_id"), ["transaction_hash"], ARRIVAL_ORDER)
     inserted = processed.append(with_serial_ids(new, processed.next_id(), ARRIVAL_ORDER))
-    return RunCounts("process", raw.count(), inserted.count, reasons).logged()
+    return replace(RunCounts.of("process", due, inserted.count), read=raw.count()).logged()
 
 
 def process_leniently(

@@ -9,23 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.instants import instant
-from cardsieve.operators.exports import IS_DATA_LINE, check_headers, lines_as_messages, typed_lines
+from cardsieve.operators.exports import check_headers, lines_as_messages, typed_lines
 from cardsieve.operators.records import as_rejects
-from cardsieve.plans.accounting import RunCounts, record_rejects
-from cardsieve.sources.csv_files import read_export_lines
+from cardsieve.plans.accounting import RunCounts
+from cardsieve.runtime.scratch import materialize
+from cardsieve.schemas import SOURCE_KEY
 from cardsieve.sources.tables import Table
 from cardsieve.sources.topic import Topic
 
 logger = logging.getLogger(__name__)
 
 
-def open_exports(path: str, files: Table) -> DataFrame:
-    """The lines of the CSV files at `path`. `files` records their ids, so that any row can be traced to its file."""
-    lines = read_export_lines(files.spark, path)
-    files.append_unseen(lines.where("line_no = 1"), ["file_id"])
-    return lines
-
-
 def scan_exports(lines: DataFrame, refused_files: Table) -> DataFrame:
     """The typed records of all readable exports. The header check of each other file goes to `refused_files`."""
     refused = refused_files.replace(check_headers(lines).where(~F.col("accepted_after_trim")))
@@ -39,13 +33,13 @@ def publish_exports(lines: DataFrame, topic: Topic, rejects: Table, now: datetim
 
     A folder topic keeps a line's file and number as the message's partition and offset.
     """
-    checked = lines_as_messages(lines)
-    reasons = record_rejects(as_rejects(checked, ["file_id", "line_no"], "line", now), rejects)
+    line_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line"))
+    checked = materialize(lines_as_messages(lines).withColumn("line", line_if_rejected))
+    rejects.append_unseen(as_rejects(checked, ["file_id", "line_no"], "line", now).hint("rebalance"), SOURCE_KEY)
     messages = checked.where(F.col("reason").isNull()).select(
         F.col("file_id").alias("partition_id"),
         F.col("line_no").alias("msg_offset"),
         instant(now).alias("published_at"),
         "payload",
     )
-    sent = topic.publish(messages)
-    return RunCounts("publish", lines.where(IS_DATA_LINE).count(), sent, reasons).logged()
+    return RunCounts.of("publish", checked, topic.publish(messages)).logged()

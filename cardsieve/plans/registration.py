@@ -13,10 +13,12 @@ from cardsieve.functions.instants import instant
 from cardsieve.functions.json_text import json_object_of
 from cardsieve.models.catalog import as_artifact
 from cardsieve.models.linear import LinearModel
+from cardsieve.models.supplied import ObjectModel, SparkMlModel
 from cardsieve.operators.projection import single_row
 from cardsieve.operators.records import as_rejects
 from cardsieve.operators.registry import check_registrations, registry_updates
 from cardsieve.plans.accounting import RunCounts, record_rejects
+from cardsieve.runtime.folders import Folder, FreshFolder
 from cardsieve.sources.tables import Table
 
 VERSION_FORMAT = "%Y%m%d%H%M%S"
@@ -42,7 +44,7 @@ def next_version(registry: DataFrame, name: str, now: datetime | None = None) ->
 
 
 def save_model(
-    model: LinearModel,
+    model: LinearModel | ObjectModel | SparkMlModel,
     name: str,
     registry: Table,
     artifacts: Table,
@@ -53,7 +55,8 @@ def save_model(
 ) -> str:
     """Store a model under a new version, register it as not deployed, and return that version.
 
-    The artifact is written first, so the registry never points at nothing. No version is ever overwritten.
+    A linear model becomes a row of `artifacts`, and any other is saved in a new folder beside that table. The
+    model is written first, so the registry never points at nothing. No version is ever overwritten.
     """
     spark, registered = registry.spark, registry.read()
     version = version or next_version(registered, name, now)
@@ -62,7 +65,11 @@ def save_model(
     if not (same_version.isEmpty() and artifacts.read().where(F.col("model_path") == model_path).isEmpty()):
         raise FileExistsError(f"{name} already has a version {version}")
 
-    artifacts.append(as_artifact(spark, model, model_path))
+    if isinstance(model, LinearModel):
+        artifacts.append(as_artifact(spark, model, model_path))
+    else:
+        model_path = model.save(FreshFolder(Folder(spark, f"{artifacts.folder.path}_files"), "model"))
+        metadata = {**(metadata or {}), "format": model.FORMAT, "inputs": list(model.inputs)}
     entry = single_row(
         spark,
         id=registry.next_id(),

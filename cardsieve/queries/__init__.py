@@ -1,7 +1,7 @@
 """Every job and report as a function of `(spark, data_dir)` that returns a DataFrame.
 
 `data_dir` holds the input tables as `<name>.parquet`, or is a warehouse, and is never written to. A job that
-writes does so in a temporary warehouse and returns what it reads back from there. A stream replays its input
+writes does so in a temporary warehouse and returns what it reads back from there. A stream reads its input
 table in batches.
 
 Each module has a companion, `<module>_sql`, that states the same results as plain DuckDB SQL for the tests.

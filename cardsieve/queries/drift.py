@@ -17,7 +17,7 @@ from cardsieve.queries.periods import BASELINE_END
 from cardsieve.runtime.scratch import materialize
 from cardsieve.schemas import MODEL_INPUTS
 from cardsieve.settings import DriftSettings
-from cardsieve.sources.replay import replay
+from cardsieve.sources.replay import stream_table
 from cardsieve.sources.warehouse import Warehouse, load
 from cardsieve.streaming.monitors import store_baseline, stream_daily_drift
 from cardsieve.streaming.runner import Schedule
@@ -82,7 +82,7 @@ def approx_quantile_edges(spark: SparkSession, data_dir: str, cutoff: datetime =
 
 
 def approx_feature_drift(spark: SparkSession, data_dir: str, cutoff: datetime = BASELINE_END) -> DataFrame:
-    """Each model input's drift over estimated bin edges, which shuffles none of the values."""
+    """Each model input's drift to within 0.01 plus 5%, over estimated bin edges wherever those prove enough."""
     scores = feature_drift(*_periods(spark, data_dir, cutoff), MODEL_INPUTS, DriftSettings(exact=False))
     return scores.select(*_SIZES, F.col("psi").alias("psi_estimate"), "drifted")
 
@@ -91,8 +91,7 @@ def stream_drift_monitor(spark: SparkSession, data_dir: str, cutoff: datetime =
     """Store the baseline, then stream the later transactions into drift scores per day and model input."""
     warehouse = Warehouse.temporary(spark)
     baseline, scores = warehouse.table(schemas.DRIFT_BASELINE), warehouse.table(schemas.DAILY_DRIFT)
-    earlier, later = _periods(spark, data_dir, cutoff)
-    store_baseline(earlier, baseline)
-    arriving = replay(later.select("id", "created_at", *MODEL_INPUTS), ["id"])
+    store_baseline(_periods(spark, data_dir, cutoff)[0], baseline)
+    _, arriving = split_at(stream_table(spark, data_dir, schemas.PROCESSED, "id"), cutoff)
     stream_daily_drift(arriving, baseline.read(), scores, Schedule(warehouse.checkpoint("drift")))
     return scores.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from cardsieve.operators.activity import amount_spikes, known_fraud_rates, veloc
 from cardsieve.operators.cleaning import convert_numbers
 from cardsieve.operators.histories import mark_late
 from cardsieve.operators.ordered import slice_groups
+from cardsieve.operators.store_audit import audit_store, summarize_audit
 from cardsieve.plans.feature_store import (
     load_features,
     publish_user_snapshot,
@@ -26,11 +28,13 @@ from cardsieve.queries.periods import BASELINE_END
 from cardsieve.runtime.scratch import materialize
 from cardsieve.schemas import ENGINEERED_FEATURES, HISTORY_FEATURES
 from cardsieve.settings import FeatureSettings
-from cardsieve.sources.replay import replay
+from cardsieve.sources.replay import replay_in_order, stream_table
 from cardsieve.sources.warehouse import Warehouse, load
-from cardsieve.streaming.features import HISTORY_INPUTS, stream_history_features
+from cardsieve.streaming.features import HISTORY_INPUTS, stream_feature_store, stream_history_features
 from cardsieve.streaming.runner import Schedule
 
+logger = logging.getLogger(__name__)
+
 _STORED_INPUTS = ("id", "transaction_hash", "time", "amount", "is_fraud", "created_at")
 
 
@@ -120,6 +124,14 @@ def repair_features_after_labels(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def feature_store_audit(spark: SparkSession, data_dir: str, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
+    """The ids for which the second site's feature store is not what its transactions give."""
+    tables = (load(spark, data_dir, layout) for layout in (schemas.BRANCH_TRANSACTIONS, schemas.BRANCH_FEATURES))
+    findings = materialize(audit_store(*tables, settings))
+    logger.info("feature store audit: %s", summarize_audit(findings))
+    return findings
+
+
 def point_in_time_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's user fraud rate from only the verdicts that had been reported when it was loaded."""
     return known_fraud_rates(load(spark, data_dir, schemas.PROCESSED), load(spark, data_dir, schemas.LABEL_REPORTS))
@@ -147,10 +159,19 @@ def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     featured = warehouse.table(schemas.ARRIVAL_FEATURES)
     stream_history_features(
-        replay(load(spark, data_dir, schemas.PROCESSED).select(*HISTORY_INPUTS), ["id"]),
+        replay_in_order(load(spark, data_dir, schemas.PROCESSED).select(*HISTORY_INPUTS), ["id"]),
         featured,
         warehouse.table(schemas.LATE_ARRIVALS),
         warehouse.table(schemas.USER_HISTORIES),
         Schedule(warehouse.checkpoint("user-features")),
     )
     return featured.read().select("id", "user_id", "status", *HISTORY_FEATURES)
+
+
+def stream_shared_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the processed table, read as a feed without users, into a store whose rows share one history."""
+    warehouse = Warehouse.temporary(spark)
+    transactions = stream_table(spark, data_dir, schemas.PROCESSED, "id").drop("user_id")
+    stream_feature_store(transactions, warehouse, Schedule(warehouse.checkpoint("feature-store")))
+    store = warehouse.table(schemas.FEATURE_STORE)
+    return store.read().select("id", "transaction_hash", "created_at", *HISTORY_FEATURES)

@@ -2,7 +2,7 @@
 
 from cardsieve.queries import shared_sql as sql
 from cardsieve.queries.shared_sql import FEATURED, each, history_features, utc
-from cardsieve.schemas import ENGINEERED_FEATURES, HISTORY_FEATURES
+from cardsieve.schemas import ENGINEERED_FEATURES, HISTORY_FEATURES, SERVED_FEATURES
 
 _HISTORY = each("@", HISTORY_FEATURES)
 _ONCE_PER_HASH = "QUALIFY transaction_hash IS NULL OR id = min(id) OVER (PARTITION BY transaction_hash)"
@@ -131,3 +131,34 @@ WITH judged AS (
 )
 SELECT id, user_id, status, {history_features("id", "status = 'ok'")} FROM judged
 """
+
+STREAM_SHARED_HISTORY = f"""
+SELECT id, transaction_hash, created_at, {history_features()}
+FROM (SELECT * REPLACE (0 AS user_id) FROM processed_transactions) {_ONCE_PER_HASH}
+"""
+
+
+def _name_if_different(name: str) -> str:
+    close = f"abs(s.{name} - e.{name}) <= 1e-9 * greatest(1, e.{name})"
+    same = close if SERVED_FEATURES[name] == "double" else f"s.{name} = e.{name}"
+    return f"if({same} OR s.{name} IS NULL AND e.{name} IS NULL, NULL, '{name}')"
+
+
+_DIFFERING = ", ".join(map(_name_if_different, sorted(SERVED_FEATURES.keys() - {"processing_ts"})))
+
+FEATURE_STORE_AUDIT = f"""
+WITH expected AS (SELECT *, {sql.row_features()}, {history_features()} FROM branch_transactions {_ONCE_PER_HASH}),
+stored AS (SELECT DISTINCT ON (id) *, count(*) OVER (PARTITION BY id) AS copies FROM branch_features),
+compared AS (
+    SELECT id, coalesce(copies, 0) AS stored_copies, user_id,
+        concat_ws(',', {_DIFFERING}) AS names,
+        CASE WHEN s.id IS NULL THEN 'missing' WHEN e.id IS NULL THEN 'orphan' WHEN names <> '' THEN 'differs'
+            WHEN copies > 1 THEN 'repeated' END AS status,
+        e.rolling_amount_mean AS expected_mean, e.rolling_tx_count AS expected_count,
+        e.historical_fraud_rate AS expected_rate
+    FROM expected e FULL JOIN stored s USING (id)
+)
+SELECT id, status, stored_copies, if(status = 'differs', names, '') AS differing_columns, user_id,
+    expected_mean, expected_count, expected_rate
+FROM compared WHERE status IS NOT NULL
+"""

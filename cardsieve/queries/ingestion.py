@@ -13,7 +13,7 @@ from cardsieve.operators.exports import FILE_REFUSED, check_headers
 from cardsieve.operators.messages import decode, encode, sender_failure
 from cardsieve.plans.publishing import publish_exports, scan_exports
 from cardsieve.schemas import MESSAGE_KEY, RECORD_FIELDS
-from cardsieve.sources.replay import replay
+from cardsieve.sources.replay import stream_table
 from cardsieve.sources.topic import FolderTopic
 from cardsieve.sources.warehouse import Warehouse, load
 from cardsieve.streaming.ingestion import Ingestion, account_for_messages, stream_distinct_records
@@ -25,8 +25,8 @@ class PlannedStop(Exception):
     """Ends a stream on purpose, to rehearse its recovery."""
 
 
-def _replayed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(load(spark, data_dir, schemas.TOPIC_MESSAGES), schemas.PUBLISHING_ORDER)
+def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, schemas.TOPIC_MESSAGES, "msg_offset")
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def ingest_topic_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark, base_dir=data_dir)
     raw = warehouse.table(schemas.RAW)
     ingestion = Ingestion(raw, warehouse.table(schemas.MESSAGE_REJECTS))
-    ingestion.run(_replayed_topic(spark, data_dir), Schedule(warehouse.checkpoint("ingest")))
+    ingestion.run(_topic(spark, data_dir), Schedule(warehouse.checkpoint("ingest")))
     return raw.without_base().read().selectExpr(
         *RECORD_FIELDS, "source_id AS partition_id", "source_position AS msg_offset", "created_at", "user_id"
     )
@@ -104,7 +104,7 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the worst stop, between storing a batch and recording that, and account for every message."""
     warehouse = Warehouse.temporary(spark)
     raw, rejects = warehouse.table(schemas.RAW), warehouse.table(schemas.MESSAGE_REJECTS)
-    messages, schedule = _replayed_topic(spark, data_dir), Schedule(warehouse.checkpoint("ingest"))
+    messages, schedule = _topic(spark, data_dir), Schedule(warehouse.checkpoint("ingest"))
     interrupted, stored_batches = Ingestion(raw, rejects), []
 
     def store_then_stop(batch: DataFrame, label: str) -> None:
@@ -113,7 +113,7 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
             raise PlannedStop
 
     try:
-        run_stream(interrupted.check(messages), store_then_stop, schedule)
+        run_stream(interrupted.arrivals(messages), store_then_stop, schedule)
     except StreamingQueryException as error:
         if PlannedStop.__name__ not in str(error):
             raise
@@ -125,7 +125,7 @@ def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a table that holds each usable record exactly once."""
     warehouse = Warehouse.temporary(spark)
     records = warehouse.table(schemas.UNIQUE_RECORDS)
-    stream_distinct_records(_replayed_topic(spark, data_dir), records, Schedule(warehouse.checkpoint("distinct")))
+    stream_distinct_records(_topic(spark, data_dir), records, Schedule(warehouse.checkpoint("distinct")))
     return records.read()
 
 
@@ -133,5 +133,5 @@ def stream_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into counts of malformed, incomplete and implausible messages per day and partition."""
     warehouse = Warehouse.temporary(spark)
     counts = warehouse.table(schemas.REJECT_COUNTS)
-    stream_reject_counts(_replayed_topic(spark, data_dir), counts, Schedule(warehouse.checkpoint("reject-rates")))
+    stream_reject_counts(_topic(spark, data_dir), counts, Schedule(warehouse.checkpoint("reject-rates")))
     return counts.read()

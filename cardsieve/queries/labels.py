@@ -8,7 +8,7 @@ from cardsieve import schemas
 from cardsieve.operators import audits
 from cardsieve.operators.labels import with_outcome
 from cardsieve.plans.labelling import merge_verdicts
-from cardsieve.sources.replay import replay
+from cardsieve.sources.replay import stream_table
 from cardsieve.sources.warehouse import Warehouse, load
 from cardsieve.streaming.labels import stream_outcomes, stream_verdicts
 from cardsieve.streaming.runner import Schedule
@@ -30,7 +30,7 @@ def stream_latest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the reports into a table with each transaction's latest verdict."""
     warehouse = Warehouse.temporary(spark)
     verdicts = warehouse.table(schemas.VERDICTS)
-    reports = replay(load(spark, data_dir, schemas.LABEL_REPORTS), ["report_id"])
+    reports = stream_table(spark, data_dir, schemas.LABEL_REPORTS, "report_id")
     stream_verdicts(reports, verdicts, Schedule(warehouse.checkpoint("verdicts")))
     return verdicts.read()
 
@@ -39,10 +39,9 @@ def stream_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream predictions and reports into pairs of a prediction and each verdict that follows within a week."""
     warehouse = Warehouse.temporary(spark)
     outcomes = warehouse.table(schemas.PREDICTION_OUTCOMES)
-    logs = load(spark, data_dir, schemas.INFERENCE_LOGS)
     stream_outcomes(
-        replay(logs.select("id", "transaction_hash", *schemas.MODEL_KEY, "prediction", "predicted_at"), ["id"]),
-        replay(load(spark, data_dir, schemas.LABEL_REPORTS), ["report_id"]),
+        stream_table(spark, data_dir, schemas.INFERENCE_LOGS, "id"),
+        stream_table(spark, data_dir, schemas.LABEL_REPORTS, "report_id"),
         outcomes,
         warehouse.table(schemas.OUTCOME_EVENTS),
         Schedule(warehouse.checkpoint("outcomes")),

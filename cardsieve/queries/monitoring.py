@@ -8,7 +8,7 @@ from cardsieve import schemas
 from cardsieve.operators import requests
 from cardsieve.operators.inference_log import audit_log, input_mismatches, latest_predictions, review_queue
 from cardsieve.settings import MAIN_MODEL
-from cardsieve.sources.replay import replay
+from cardsieve.sources.replay import stream_table
 from cardsieve.sources.warehouse import Warehouse, load
 from cardsieve.streaming.monitors import stream_service_health
 from cardsieve.streaming.runner import Schedule
@@ -38,7 +38,7 @@ def stream_inference_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the scoring calls into request, error and latency figures per model and hour."""
     warehouse = Warehouse.temporary(spark)
     health = warehouse.table(schemas.INFERENCE_HEALTH)
-    calls = replay(load(spark, data_dir, schemas.INFERENCE_REQUESTS), ["request_id"])
+    calls = stream_table(spark, data_dir, schemas.INFERENCE_REQUESTS, "request_id")
     stream_service_health(calls, health, Schedule(warehouse.checkpoint("health")))
     return health.read().drop("latency_count", "latency_sum")
 

@@ -9,15 +9,17 @@ from cardsieve import schemas
 from cardsieve.models.base import ModelVersion
 from cardsieve.models.catalog import load_linear_models, load_model, load_previous
 from cardsieve.models.comparison import compare_versions, score_with_each
+from cardsieve.models.explanation import explain_flags
 from cardsieve.models.forest import FOREST
 from cardsieve.models.linear import LOGISTIC
 from cardsieve.models.naive_bayes import NaiveBayes
 from cardsieve.models.supplied import ObjectModel
+from cardsieve.operators.dedup import first_per_key
 from cardsieve.operators.features import engineer_features
 from cardsieve.plans.scoring import backfill, score_table, score_with_object
 from cardsieve.schemas import MODEL_INPUTS, MODEL_KEY
 from cardsieve.settings import FOREST_MODEL, HISTORY_MODEL, MAIN_MODEL
-from cardsieve.sources.replay import replay
+from cardsieve.sources.replay import stream_table
 from cardsieve.sources.warehouse import Warehouse, load
 from cardsieve.streaming.runner import Schedule
 from cardsieve.streaming.scoring import stream_message_scores, stream_through_all_layers
@@ -98,12 +100,20 @@ def compare_model_versions(spark: SparkSession, data_dir: str, name: str = MAIN_
     return compare_versions(load(spark, data_dir, schemas.PROCESSED), load_previous(*catalog, new, LOGISTIC), new)
 
 
+def explain_flagged_transactions(spark: SparkSession, data_dir: str, name: str = MAIN_MODEL) -> DataFrame:
+    """For each transaction that the main model flags, the three inputs that raised its score the most."""
+    model = load_model(*_catalog(spark, data_dir), name, kind=LOGISTIC)
+    return explain_flags(load(spark, data_dir, schemas.PROCESSED), model).select(
+        "id", "reason_no", "transaction_hash", "model_version", "score", "feature", "value", "contribution"
+    )
+
+
 def stream_score_messages(spark: SparkSession, data_dir: str, name: str = MAIN_MODEL) -> DataFrame:
     """Stream the topic through the main model, and return the log with one prediction per usable message."""
     warehouse = Warehouse.temporary(spark)
     log = warehouse.table(schemas.INFERENCE_LOGS)
     stream_message_scores(
-        replay(load(spark, data_dir, schemas.TOPIC_MESSAGES), schemas.PUBLISHING_ORDER),
+        stream_table(spark, data_dir, schemas.TOPIC_MESSAGES, "msg_offset"),
         load_model(*_catalog(spark, data_dir), name, kind=LOGISTIC),
         log,
         warehouse.table(schemas.SCORING_REJECTS),
@@ -113,12 +123,13 @@ def stream_score_messages(spark: SparkSession, data_dir: str, name: str = MAIN_M
 
 
 def stream_topic_to_scores(spark: SparkSession, data_dir: str, name: str = HISTORY_MODEL) -> DataFrame:
-    """Stream the topic through the raw, processed and feature tables to the history model, and return its log."""
+    """Stream the topic through all tables to the history model, and return each transaction's latest score."""
     warehouse = Warehouse.temporary(spark)
     stream_through_all_layers(
-        replay(load(spark, data_dir, schemas.TOPIC_MESSAGES), schemas.PUBLISHING_ORDER),
+        stream_table(spark, data_dir, schemas.TOPIC_MESSAGES, "msg_offset"),
         load_model(*_catalog(spark, data_dir), name, kind=LOGISTIC),
         warehouse,
         Schedule(warehouse.checkpoint("all-layers")),
     )
-    return warehouse.table(schemas.INFERENCE_LOGS).read().selectExpr("transaction_hash", *_MESSAGE, *_VERDICT)
+    latest = first_per_key(warehouse.table(schemas.INFERENCE_LOGS).read(), ["transaction_id"], [F.desc("id")])
+    return latest.selectExpr("transaction_hash", *_MESSAGE, *_VERDICT)

@@ -95,8 +95,18 @@ SELECT partition_id, msg_offset, model_version, score, prediction FROM {_scored(
 
 STREAM_TOPIC_TO_SCORES = f"""
 WITH {_MODELS}, {sql.MESSAGES}, featured AS (
-    SELECT *, {sql.row_features()}, {sql.history_features("created_at, partition_id, msg_offset")} FROM first_copies
+    SELECT *, {sql.row_features()}, {sql.history_features("created_at, msg_offset, partition_id")} FROM first_copies
 )
 SELECT {sql.content_hash()} AS transaction_hash, partition_id, msg_offset, model_version, score, prediction
 FROM {_scored("featured", _HISTORY, _WITH_FEATURES)}
 """
+
+EXPLAIN_FLAGGED_TRANSACTIONS = f"""
+WITH {_MODELS}, inputs AS (
+    SELECT *, term.feature, coalesce({finite(_value_of("term.feature", NUMERIC_FIELDS))}, 0) AS value
+    FROM (SELECT *, unnest(terms) AS term FROM {_scored("processed_transactions", _MAIN)})
+), weighed AS (SELECT *, term.weight * (value - avg(value) OVER (PARTITION BY feature)) AS contribution FROM inputs)
+SELECT id, (row_number() OVER (PARTITION BY id ORDER BY contribution DESC, feature))::INT AS reason_no,
+    transaction_hash, model_version, score, feature, value, contribution
+FROM weighed WHERE margin > 0 AND contribution > 0 QUALIFY reason_no <= 3
+"""

@@ -165,5 +165,5 @@ MESSAGES = f"""bodies AS MATERIALIZED (
         partition_id, msg_offset, published_at AS created_at, user_id
     FROM judged WHERE storable
     QUALIFY row_number() OVER (
-        PARTITION BY time, {MEASURE_FIELDS}, cents, is_fraud ORDER BY published_at, partition_id, msg_offset) = 1
+        PARTITION BY time, {MEASURE_FIELDS}, cents, is_fraud ORDER BY msg_offset, partition_id) = 1
 )"""

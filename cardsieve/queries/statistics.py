@@ -9,7 +9,7 @@ from cardsieve.operators.cleaning import convert_numbers
 from cardsieve.operators.moments import correlations
 from cardsieve.operators.sketches import distinct_users, heavy_users
 from cardsieve.operators.statistics import describe, describe_days, fraud_by_segment, profile_columns
-from cardsieve.sources.replay import replay
+from cardsieve.sources.replay import stream_table
 from cardsieve.sources.warehouse import Warehouse, load
 from cardsieve.streaming.monitors import stream_window_statistics
 from cardsieve.streaming.runner import Schedule
@@ -54,6 +54,6 @@ def stream_running_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the processed table into fraud and amount statistics over 24 hours, every six hours."""
     warehouse = Warehouse.temporary(spark)
     statistics = warehouse.table(schemas.WINDOW_STATISTICS)
-    transactions = load(spark, data_dir, schemas.PROCESSED).select("id", "created_at", "amount", "is_fraud")
-    stream_window_statistics(replay(transactions, ["id"]), statistics, Schedule(warehouse.checkpoint("statistics")))
+    transactions = stream_table(spark, data_dir, schemas.PROCESSED, "id")
+    stream_window_statistics(transactions, statistics, Schedule(warehouse.checkpoint("statistics")))
     return statistics.read()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,11 @@ class Folder:
         listing = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
+    def write(self, name: str, content: bytes) -> None:
+        """Write a small file, which must not exist yet."""
+        with closing(self._files.create(self._location(self.child(name)), False)) as stream:
+            stream.write(content)
+
     def set_modified(self, name: str, millis: int) -> None:
         """Set an entry's modification time, failing where the file system ignores the request."""
         entry = self._location(self.child(name))

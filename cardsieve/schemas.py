@@ -15,11 +15,12 @@ WIRE_FIELDS = ("Time", *(name.upper() for name in MEASURES), "Amount", "Class")
 STORAGE_NAMES = dict(zip(WIRE_FIELDS, RECORD_FIELDS))
 
 MESSAGE_KEY = ("partition_id", "msg_offset")
-PUBLISHING_ORDER = ("published_at", *MESSAGE_KEY)
 MODEL_KEY = ("model_name", "model_version")
 
 # Where a record came from: topic partition and offset, export file and line, or landed batch and row.
 SOURCE_KEY = ("source_id", "source_position")
+# The order in which a consumer that advances through all partitions together meets the messages.
+OFFSET_ORDER = ("source_position", "source_id")
 
 VALIDATION_FLAGS = ("is_duplicate", "not_numeric", "bad_label", "negative_time", "negative_amount")
 
@@ -69,7 +70,7 @@ ENGINEERED_FEATURES = tuple(_FEATURES)
 
 CSV_LINES = Layout("csv_lines", {"file_id": "bigint", "line_no": "bigint", "line": "string"})
 
-EXPORT_FILES = Layout("export_files", {"file_id": "bigint", "file": "string"})
+EXPORT_FILES = Layout("export_files", {"file_id": "bigint", "file": "string", "checksum": "bigint"})
 
 REFUSED_EXPORTS = Layout(
     "refused_exports",
@@ -177,6 +178,7 @@ FILLED_FEATURES = Layout(
     required=("transaction_hash", "processing_ts"),
 )
 
+# The history that rows without a user may share has a null `user_id`.
 USER_HISTORIES = Layout(
     "user_histories",
     {
@@ -184,14 +186,51 @@ USER_HISTORIES = Layout(
         "transactions": "bigint",
         "frauds": "bigint",
         "last_id": "bigint",
+        "last_created_at": "timestamp",
         "last_seen_at": "timestamp",
         "recent_amounts": "array<double>",
         **_HISTORY,
     },
     key=("user_id",),
-    required=("user_id",),
 )
 
+# What a stream needs to keep the feature store current: where each history stands, and each transaction with
+# the state of its history just before it.
+LIVE_HISTORIES = Layout("live_histories", USER_HISTORIES.columns, key=USER_HISTORIES.key)
+
+HISTORY_ENTRIES = Layout(
+    "history_entries",
+    {
+        **PROCESSED_WITH_LINEAGE.columns,
+        "earlier_rows": "bigint",
+        "earlier_frauds": "bigint",
+        "earlier_amounts": "array<double>",
+    },
+    key=("created_at", "id"),
+)
+
+REPEATED_HASHES = Layout(
+    "repeated_hashes", {"transaction_hash": "string", "lowest_id": "bigint"}, key=("transaction_hash",)
+)
+
+# A second site's tables.
+BRANCH_TRANSACTIONS = Layout(
+    "branch_transactions", {name: kind for name, kind in PROCESSED.columns.items() if name not in MEASURES}
+)
+
+# The columns of the feature table that other systems read from a database.
+SERVED_FEATURES = {
+    "transaction_hash": "string",
+    "time": "double",
+    "amount": "double",
+    **_FEATURES,
+    "is_fraud": "smallint",
+    "created_at": "timestamp",
+    "processing_ts": "timestamp",
+}
+
+BRANCH_FEATURES = Layout("branch_features", {"id": "bigint", **SERVED_FEATURES})
+
 ARRIVAL_FEATURES = Layout(
     "arrival_features",
     {"id": "bigint", "amount": "double", **_CONTEXT, "status": "string", **_HISTORY},

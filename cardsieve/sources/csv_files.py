@@ -1,32 +1,93 @@
-"""Reading CSV export files as numbered lines."""
+"""Reading CSV export files as numbered records, with many tasks even for one large file."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.operators.joins import lookup_join
+from cardsieve.functions.text import ends_inside_quotes, is_csv_record, starts_inside_quotes
+from cardsieve.operators.joins import lookup_join, unseen
+from cardsieve.operators.ordered import Measure, look_back, slice_groups
+from cardsieve.operators.projection import with_serial_ids
 from cardsieve.runtime.scratch import materialize
+from cardsieve.sources.tables import Table
 
+# Two quotes further apart than this are taken as stray ones, and their lines are rejected one by one.
+MAX_LINES_PER_RECORD = 1_000_000
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, folder or glob as `file_id`, `line_no`, `line` and `file`. The path must exist.
+_VERSION = ["file", "checksum"]
 
-    Large files are read in blocks by many tasks; a block's lines are numbered on from the line counts of the
-    blocks before it. A file keeps its `file_id` until it is changed. No record may span two lines.
+
+def read_export_lines(path: str, files: Table) -> DataFrame:
+    """The records of a file, folder or glob as `file_id`, `line_no` and `line`. The path must exist.
+
+    `files` records each file's id, so that any row can be traced. New files are numbered in the order of their
+    paths, after all known ones, and a file keeps its id until its content changes. Its times play no part.
+
+    Files are read in blocks, and a block's lines are numbered on from the counts of the blocks before it. A
+    record with line breaks inside quotes has the number of its first line.
     """
-    file_id = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
     in_blocks = materialize(
-        spark.read.text(path).select(
-            file_id.alias("file_id"),
+        files.spark.read.text(path, recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("file"),
         )
     )
-    blocks = in_blocks.groupBy("file_id", "block").agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
-    shifts = blocks.select("file_id", "block", (last_line_no - F.col("last")).alias("shift"))
-    numbered = lookup_join(in_blocks, materialize(shifts), ["file_id", "block"])
-    return numbered.select("file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line", "file")
+    blocks = materialize(
+        in_blocks.groupBy("file", "block").agg(
+            F.count("*").alias("lines"),
+            F.max("serial").alias("last"),
+            F.sum(F.hash("line")).alias("content"),
+            F.count_if(_has_odd_quotes()).alias("odd_lines"),
+        )
+    )
+    versions = blocks.groupBy("file").agg(F.xxhash64(F.sum("lines"), F.sum("content")).alias("checksum"))
+    unescaped = F.try_url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    new = with_serial_ids(unseen(versions, files.read(), _VERSION), files.next_id("file_id"), [unescaped])
+    files.append(new.withColumnRenamed("id", "file_id"))
+
+    last_line_no = F.sum("lines").over(Window.partitionBy("file").orderBy("block"))
+    shifts = blocks.join(versions.join(files.read(), _VERSION), "file").select(
+        "file", "block", "file_id", (last_line_no - F.col("last")).alias("shift")
+    )
+    numbered = lookup_join(in_blocks, materialize(shifts), ["file", "block"])
+    lines = numbered.select("file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
+    return lines if blocks.where("odd_lines > 0").isEmpty() else _join_continued(lines)
+
+
+def _has_odd_quotes() -> Column:
+    return F.col("line").contains('"') & (F.regexp_count("line", F.lit('"')) % 2 == 1)
+
+
+def _join_continued(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record that spans several, by line feeds. Only those lines are shuffled."""
+    spans = _quoted_spans(lines).where(F.col("line_no") - F.col("first") < MAX_LINES_PER_RECORD)
+    members = spans.select("file_id", "first", F.explode(F.sequence("first", "line_no")).alias("line_no"))
+    marked = lookup_join(lines, materialize(members), ["file_id", "line_no"], "left")
+
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    grouped = marked.where("first IS NOT NULL").groupBy("file_id", "first").agg(parts.alias("parts"))
+    whole = F.array_join("parts.line", "\n")
+    as_one = F.array(F.struct(F.col("first").alias("line_no"), whole.alias("line")))
+    joined = grouped.select("file_id", F.inline(F.when(is_csv_record(whole), as_one).otherwise(F.col("parts"))))
+    return marked.where("first IS NULL").drop("first").unionByName(materialize(joined))
+
+
+def _quoted_spans(lines: DataFrame) -> DataFrame:
+    """The lines that close a quoted cell, each with the `first` line of its record.
+
+    Only a line with an odd number of quotes can open or close one. Most can do just one of the two, or neither
+    if they are broken, which settles the state after them. One that could do both flips the state.
+    """
+    line, rank = F.col("line"), F.col("rank")
+    kinds = {"opens": ends_inside_quotes(line), "closes": starts_inside_quotes(line)}
+    odd = materialize(lines.where(_has_odd_quotes()).withColumns(kinds).drop("line"))
+    slicing = slice_groups(odd, ["file_id"], ["line_no"])
+    ranked = look_back(odd, slicing, totals={"rank": Measure(F.sum, F.lit(1)), "first": Measure(F.max, "line_no")})
+
+    settles = F.when(~(F.col("opens") & F.col("closes")), F.struct(rank, F.col("opens")))
+    traced = look_back(ranked.fillna({"rank": 0}), slicing, totals={"settled": Measure(F.max, settles)})
+    flips = F.coalesce(rank - F.col("settled.rank") - 1 + F.col("settled.opens").cast("int"), rank)
+    return traced.where(F.col("closes") & (flips % 2 == 1))

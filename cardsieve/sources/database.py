@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
@@ -12,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.functions.columns import quoted
+from cardsieve.functions.columns import all_failures, as_column, quoted, text_array
 from cardsieve.operators.joins import unseen
 from cardsieve.runtime.scratch import materialize, runs_locally
 
@@ -63,7 +62,7 @@ class Database:
 
     def read(self, table: str, split_by: str) -> DataFrame:
         """A whole table, read in ranges of the numeric or time column `split_by`. Its nulls are included."""
-        column = self._identifier(split_by)
+        column = self._identifier(self._columns(table)[split_by.lower()])
         bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}) bounds"
         low, high = self._reader(bounds).load().selectExpr("string(lowest)", "string(highest)").first()
         reader = self._reader(table)
@@ -76,24 +75,27 @@ class Database:
     def write(self, rows: DataFrame, table: str, key: str, mode: str = "append", split_by: str | None = None) -> int:
         """Write the rows whose unique `key` the table lacks, and return their number. Empty input does nothing.
 
-        `mode` is a Spark save mode, which says what happens to an existing table. A new table gets a unique
-        index on `key`. A task that is retried after its commit then fails instead of doubling its rows, and
-        the write resumes with those still missing. `split_by` is as for `read`, and defaults to `key`.
+        `mode` is a Spark save mode, which says what happens to an existing table; appending never alters it. A
+        new table gets a unique constraint on `key`. A task that is retried after its commit then fails instead
+        of doubling its rows, and the write resumes with those still missing. A null key never conflicts, so
+        such rows are always written. `split_by` is as for `read`, and defaults to `key`.
         """
         existed = self.has_table(table)
         if rows.isEmpty() or (existed and mode == "ignore"):
             return 0
-        if self.url.startswith("jdbc:derby:"):
+        is_new = not existed or mode == "overwrite"
+        if self._is_derby and (is_new or _NON_FINITE in self._columns(table)):
             rows = _set_aside_non_finite(rows)
         self._prepare(rows, table, key, mode)
-        is_new = not existed or mode == "overwrite"
         if is_new:
-            self._add_unique_index(table, key)
+            self._execute(f"ALTER TABLE {table} ADD UNIQUE ({self._identifier(key)})")
+        keyed, unkeyed = (rows.where(F.col(key).isNull() == is_null) for is_null in (False, True))
 
         def missing() -> DataFrame:
-            return materialize(unseen(rows, self.read(table, split_by or key), [key]))
+            # Stored first, the keys are compared by Spark alone, exactly and whatever their type in the database.
+            return materialize(unseen(keyed, materialize(self.read(table, split_by or key).select(key)), [key]))
 
-        pending = rows if is_new else missing()
+        pending = keyed if is_new else missing()
         count = pending.count()
         for attempts_left in reversed(range(_WRITE_ATTEMPTS)):
             try:
@@ -105,7 +107,17 @@ class Database:
                     raise
                 logger.warning("writing to %s was interrupted; resuming with the rows still missing", table)
                 pending = missing()
-        return count
+        if without_key := unkeyed.count():
+            self._save(unkeyed.coalesce(self.connections), table, "append")
+        return count + without_key
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def _columns(self, table: str) -> dict[str, str]:
+        """A table's column names as the database spells them, by their lower case."""
+        return {name.lower(): name for name in self._reader(table).load().columns}
 
     def _options(self, table: str) -> dict[str, str]:
         sizes = {"batchsize": _ROWS_PER_TRANSFER, "fetchsize": _ROWS_PER_TRANSFER}
@@ -115,7 +127,8 @@ class Database:
         return self.spark.read.format("jdbc").options(**self._options(table))
 
     def _save(self, rows: DataFrame, table: str, mode: str) -> None:
-        rows.write.format("jdbc").options(**self._options(table)).mode(mode).save()
+        for part in _without_null_texts(rows) if self._is_derby else [rows]:
+            part.write.format("jdbc").options(**self._options(table)).mode(mode).save()
 
     def _prepare(self, rows: DataFrame, table: str, key: str, mode: str) -> None:
         """Apply the save mode without writing a row. A text key gets a length, or it could not be indexed."""
@@ -125,10 +138,6 @@ class Database:
     def _identifier(self, name: str) -> str:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(name)
 
-    def _add_unique_index(self, table: str, key: str) -> None:
-        index = re.sub(r"\W+", "_", f"unique_{table}_{key}")
-        self._execute(f"CREATE UNIQUE INDEX {index} ON {table} ({self._identifier(key)})")
-
     def _execute(self, statement: str) -> None:
         with closing(self._connect()) as connection:
             connection.createStatement().execute(statement)
@@ -141,6 +150,17 @@ class Database:
         return java.sql.DriverManager.getConnection(self.url, properties)
 
 
+def _without_null_texts(rows: DataFrame) -> list[DataFrame]:
+    """The rows by which of their texts are null, without those columns.
+
+    Spark sends a null text to Derby as a CLOB, which a VARCHAR column refuses.
+    """
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    absent = all_failures({name: as_column(name).isNull() for name in texts}).cast("array<string>")
+    patterns = rows.select(absent).distinct().collect()
+    return [rows.where(absent == text_array(names)).drop(*names) for (names,) in patterns]
+
+
 def _doubles(rows: DataFrame) -> dict[str, str]:
     return {name: quoted(name) for name, kind in rows.dtypes if kind == "double"}
 

@@ -5,22 +5,47 @@ from __future__ import annotations
 import math
 import time
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.runtime import tuning
 from cardsieve.runtime.folders import Folder
 from cardsieve.runtime.scratch import scratch_folder
+from cardsieve.schemas import Layout
+from cardsieve.sources.tables import stream_files
+from cardsieve.sources.warehouse import Warehouse
 
 _MIN_ROWS_PER_FILE = 2_000
 _MAX_ROWS_PER_FILE = 1_000_000
 
 
-def replay(rows: DataFrame, order: Sequence[str], min_batches: int = 3) -> DataFrame:
-    """The rows as a stream that delivers them in ascending `order`, in at least `min_batches` batches.
+def stream_table(spark: SparkSession, data_dir: str, layout: Layout, position: str, min_batches: int = 3) -> DataFrame:
+    """A table of a data folder as a stream of several batches, read in place and without a shuffle.
 
-    A batch holds at most one file of bounded size per core, so a larger table takes more batches.
+    A batch takes whole files, oldest first and at most one per core. Only a table with too few files for that
+    is copied, cut into ranges of the integer column `position`, such as the offset.
+    """
+    source = Warehouse(spark, data_dir, base_dir=data_dir)
+    rows = source.read(layout)
+    files = len(rows.inputFiles())
+    if files >= min_batches:
+        return source.stream(layout, min(files // min_batches, tuning.task_slots(spark)))
+
+    cuts = rows.approxQuantile(position, [part / min_batches for part in range(1, min_batches)], 0.01)
+    folder, place = scratch_folder(spark), F.coalesce(position, F.lit(0))
+    for part, (low, high) in enumerate(pairwise([-math.inf, *cuts, math.inf])):
+        rows.where((place > low) & (place <= high)).write.parquet(folder.child(f"batch-{part}"))
+    files_per_batch = sum(name.startswith("part-") for name in Folder(spark, folder.child("batch-0")).names())
+    return stream_files(spark, folder.path, layout, files_per_batch)
+
+
+def replay_in_order(rows: DataFrame, order: Sequence[str], min_batches: int = 3) -> DataFrame:
+    """The rows as a stream that delivers them in ascending `order`, for a job whose result depends on that.
+
+    This sorts and copies them, and needs a file system that can set modification times. A batch holds at most
+    one file of bounded size per core, so a larger table takes more than `min_batches`.
     """
     spark = rows.sparkSession
     total = rows.count()

@@ -16,7 +16,7 @@ from functools import cached_property
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.operators.dedup import first_per_key
@@ -25,11 +25,13 @@ from cardsieve.runtime import tuning
 from cardsieve.runtime.folders import Folder, FreshFolder
 from cardsieve.schemas import Layout
 
-_APPEND, _UPSERT, _SNAPSHOT = "append", "upsert", "snapshot"
-_LOAD_FOLDER = re.compile(rf"load=(\d+)-({_APPEND}|{_UPSERT}|{_SNAPSHOT})-([\w-]+)")
+_APPEND, _UPSERT, _MERGED, _SNAPSHOT = "append", "upsert", "merged", "snapshot"
+_LOAD_FOLDER = re.compile(rf"load=(\d+)-({_APPEND}|{_UPSERT}|{_MERGED}|{_SNAPSHOT})-([\w-]+)")
 
-# Readers merge the upserts since the last snapshot, so a new snapshot is taken after this many.
-_UPSERTS_PER_SNAPSHOT = 32
+# Readers merge the upserts since the last snapshot, so after this many they are folded into one load. The whole
+# table is rewritten only once they amount to this share of its other rows.
+_UPSERTS_PER_FOLD = 32
+_SHARE_WORTH_A_SNAPSHOT = 0.25
 
 # Unlike Spark's default encoding, this one has the statistics that let a scan skip by time.
 _PRUNABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -39,6 +41,13 @@ class ConstraintError(ValueError):
     """A write was refused because some of its rows break the table's constraints."""
 
 
+class Base(NamedTuple):
+    """Existing rows that a table starts with, in its layout, and a glob for the files that hold them."""
+
+    rows: DataFrame
+    files: str
+
+
 class _Load(NamedTuple):
     number: int
     kind: str
@@ -66,13 +75,15 @@ class Written:
 
 
 class Table:
-    """A table at `path`, which starts empty or with the rows of `base`, which have the same layout."""
+    """A table at `path`, which starts empty or with the rows of `base`."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, base: DataFrame | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, base: Base | None = None) -> None:
         self.spark = spark
         self.layout = layout
         self.base = base
         self.folder = Folder(spark, path)
+        # By column, the last load that `next_id` has looked at and the greatest value up to it.
+        self._greatest_seen: dict[str, tuple[int, int]] = {}
 
     def is_empty(self) -> bool:
         """Whether the table has neither a base nor any load."""
@@ -82,35 +93,40 @@ class Table:
         """The same table, but for the rows that it started with."""
         return Table(self.spark, self.folder.path, self.layout)
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the load labelled `before`. Later writes do not show."""
-        loads = list(takewhile(lambda load: load.label != before, self._loads()))
-        snapshots = [index for index, load in enumerate(loads) if load.kind == _SNAPSHOT]
-        live = loads[snapshots[-1] :] if snapshots else loads
-        if self.base is not None and not live:
-            return self.base
-        rows = self._scan([load for load in live if load.kind != _UPSERT]).drop("load")
-        if self.base is not None and not snapshots:
-            rows = self.base.unionByName(rows)
-        upserts = [load for load in live if load.kind == _UPSERT]
-        if not upserts:
-            return rows
-        changes = self._scan(upserts)
-        latest = first_per_key(changes, self.layout.key, [F.desc("load")]) if len(upserts) > 1 else changes
-        return latest.drop("load").unionByName(unseen(rows, changes, self.layout.key))
+    def read(self, before: str | None = None, where: Column | str = "true") -> DataFrame:
+        """The table as it is now, or as it was before the load labelled `before`. Later writes do not show.
+
+        `where` is a condition on the key. Unlike a later filter, it lets the merging of upserts skip files too.
+        """
+        return self._rows(*self._live(before), where)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The appended rows, past and future, as a stream. A snapshot does not deliver them again."""
         return stream_files(self.spark, self.folder.child(f"load=*-{_APPEND}-*"), self.layout, files_per_batch)
 
+    def stream_everything(self) -> DataFrame:
+        """Every row that the table has ever held, at least once. All past ones come in the first batch."""
+        loads = stream_files(self.spark, self.files, self.layout)
+        return loads.union(stream_files(self.spark, self.base.files, self.layout)) if self.base else loads
+
+    @property
+    def files(self) -> str:
+        """A glob for all loads."""
+        return self.folder.child("load=*")
+
     def next_id(self, column: str = "id") -> int:
-        """A number above every stored id."""
-        if self.is_empty():
-            return 1
-        # The last load normally holds the greatest id, and as a filter that lets the scan skip all others.
-        last = self._loads()[-1:]
-        hint = _greatest(self._scan(last), column, 0) if last else 0
-        return _greatest(self.read(), column, hint) + 1
+        """A number above every stored id. Asked again, this object reads only the loads written since."""
+        loads = self._loads()
+        if column in self._greatest_seen:
+            number, greatest = self._greatest_seen[column]
+            if newer := [load for load in loads if load.number > number]:
+                greatest = _greatest(self._scan(newer), column, greatest)
+        else:
+            # The last load normally holds the greatest id, and as a filter that lets the scan skip all others.
+            hint = _greatest(self._scan(loads[-1:]), column, 0) if loads else 0
+            greatest = 0 if self.is_empty() else _greatest(self.read(), column, hint)
+        self._greatest_seen[column] = loads[-1].number if loads else 0, greatest
+        return greatest + 1
 
     def append(self, rows: DataFrame, label: str | None = None) -> Written:
         """Add rows. Columns are matched by name: surplus ones are ignored, and absent ones are null."""
@@ -125,9 +141,12 @@ class Table:
         if not self.layout.key:
             raise ValueError(f"{self.layout.name} has no key to upsert by")
         written = self._write(rows, _UPSERT, label)
-        since_snapshot = takewhile(lambda load: load.kind != _SNAPSHOT, reversed(self._loads()))
-        if sum(load.kind == _UPSERT for load in since_snapshot) >= _UPSERTS_PER_SNAPSHOT:
-            self.compact()
+        settled, changes = self._live()
+        if len(changes) >= _UPSERTS_PER_FOLD:
+            if self._scan(changes).count() >= _SHARE_WORTH_A_SNAPSHOT * self._rows(settled, []).count():
+                self.compact()
+            else:
+                self._write(self._latest(changes), _MERGED, None)
         return written
 
     def replace(self, rows: DataFrame, label: str | None = None) -> Written:
@@ -147,6 +166,28 @@ class Table:
                 raise ValueError(f"{self.folder.child(name)} is no load; give existing data as the table's base")
         return loads
 
+    def _live(self, before: str | None = None) -> tuple[list[_Load], list[_Load]]:
+        """The loads that still count: those that add rows, and those that change them."""
+        live = _from_last(_SNAPSHOT, list(takewhile(lambda load: load.label != before, self._loads())))
+        changes = _from_last(_MERGED, [load for load in live if load.kind in (_UPSERT, _MERGED)])
+        return [load for load in live if load.kind in (_APPEND, _SNAPSHOT)], changes
+
+    def _rows(self, settled: Sequence[_Load], changes: Sequence[_Load], where: Column | str = "true") -> DataFrame:
+        if self.base and not any(load.kind == _SNAPSHOT for load in settled):
+            rows = self.base.rows.unionByName(self._scan(settled).drop("load")) if settled else self.base.rows
+        else:
+            rows = self._scan(settled).drop("load")
+        if not changes:
+            return rows.where(where)
+        same_key = F.expr(" AND ".join(f"stored.{name} <=> changed.{name}" for name in self.layout.key))
+        changed = self._scan(changes).where(where).alias("changed")
+        unchanged = rows.where(where).alias("stored").join(changed, same_key, "left_anti")
+        return self._latest(changes, where).unionByName(unchanged)
+
+    def _latest(self, changes: Sequence[_Load], where: Column | str = "true") -> DataFrame:
+        rows = self._scan(changes).where(where)
+        return (first_per_key(rows, self.layout.key, [F.desc("load")]) if len(changes) > 1 else rows).drop("load")
+
     def _scan(self, loads: Sequence[_Load]) -> DataFrame:
         """The rows of some loads, followed by the column `load`, which sorts in the order of writing."""
         if not loads:
@@ -207,5 +248,10 @@ def stream_files(spark: SparkSession, path: str, layout: Layout, files_per_batch
     return reader.parquet(path)
 
 
+def _from_last(kind: str, loads: list[_Load]) -> list[_Load]:
+    """The loads from the last one of a kind on, or all of them if there is none."""
+    return loads[max((index for index, load in enumerate(loads) if load.kind == kind), default=0) :]
+
+
 def _greatest(rows: DataFrame, column: str, at_least: int) -> int:
     return rows.where(F.col(column) > at_least).agg(F.max(column)).first()[0] or at_least

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.runtime.folders import Folder
 from cardsieve.runtime.scratch import scratch_folder
 from cardsieve.schemas import Layout
-from cardsieve.sources.tables import Table, stream_files
+from cardsieve.sources.tables import Base, Table, stream_files
 
 
 def load(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
@@ -68,9 +68,7 @@ class Warehouse:
         path = self._plain_base(layout)
         if path is None:
             return loads
-        # A file stream takes a folder or a glob, and the base may be a single file.
-        as_glob = f"{path[:-1]}[{path[-1]}]"
-        return stream_files(self.spark, as_glob, layout, files_per_batch).union(loads)
+        return stream_files(self.spark, _as_glob(path), layout, files_per_batch).union(loads)
 
     def checkpoint(self, stream: str) -> str:
         return self.root.child(f"checkpoints/{stream}")
@@ -79,9 +77,15 @@ class Warehouse:
         name = f"{layout.name}.parquet"
         return self.base_dir.child(name) if self.base_dir and self.base_dir.has(name) else None
 
-    def _base(self, layout: Layout) -> DataFrame | None:
+    def _base(self, layout: Layout) -> Base | None:
         if path := self._plain_base(layout):
-            return self.spark.read.schema(layout.ddl).parquet(path).selectExpr(*layout.columns)
+            return Base(self.spark.read.schema(layout.ddl).parquet(path).selectExpr(*layout.columns), _as_glob(path))
         if self.base_dir and self.base_dir.path != self.root.path and self.base_dir.has(layout.name):
-            return Table(self.spark, self.base_dir.child(layout.name), layout).read()
+            other = Table(self.spark, self.base_dir.child(layout.name), layout)
+            return Base(other.read(), other.files)
         return None
+
+
+def _as_glob(path: str) -> str:
+    """A file stream takes a folder or a glob, and the path may be a single file."""
+    return f"{path[:-1]}[{path[-1]}]"

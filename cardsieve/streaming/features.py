@@ -6,12 +6,20 @@ batch is still spread over many tasks and the history can be inspected, or seede
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.histories import LATE, continue_histories
+from cardsieve import schemas
+from cardsieve.functions.instants import utc_date
+from cardsieve.operators.features import row_features
+from cardsieve.operators.histories import LATE, continue_histories, insert_into_histories, shared_if_userless
+from cardsieve.operators.joins import lookup_join
 from cardsieve.settings import FeatureSettings
 from cardsieve.sources.tables import Table
+from cardsieve.sources.warehouse import Warehouse
 from cardsieve.streaming.runner import Schedule, run_stream
 
 HISTORY_INPUTS = ("id", "user_id", "created_at", "amount", "is_fraud")
@@ -29,11 +37,75 @@ def stream_history_features(
 
     A row that is older than its user's history is also written to `late_rows`, and enters no history.
     """
+    settings = shared_if_userless(settings, transactions)
 
     def store(batch: DataFrame, label: str) -> None:
-        with continue_histories(batch, histories.read(before=label), settings.window) as (featured, extended):
+        with continue_histories(batch, histories.read(before=label), settings) as (featured, extended):
             appended = features.append(featured, label)
             late_rows.append(appended.rows.where(F.col("status") == LATE), label)
             histories.upsert(extended, label)
 
-    run_stream(transactions.select(*HISTORY_INPUTS), store, schedule)
+    run_stream(_with_user_column(transactions).select(*HISTORY_INPUTS), store, schedule)
+
+
+class LiveHistories:
+    """The tables from which a stream derives exactly the features that a batch build would."""
+
+    def __init__(self, warehouse: Warehouse, settings: FeatureSettings) -> None:
+        self.entries = warehouse.table(schemas.HISTORY_ENTRIES)
+        self.summaries = warehouse.table(schemas.LIVE_HISTORIES)
+        self.settings = settings
+
+    def first_unseen_id(self) -> int:
+        """An id from which on inserting a table's rows again is sure to make up for all that were missed."""
+        return self.summaries.next_id("last_id") if not self.summaries.is_empty() else -(2**63)
+
+    @contextmanager
+    def insert(self, transactions: DataFrame, label: str | None) -> Iterator[DataFrame]:
+        """Yield the store rows that some transactions add (`is_new`) or change, and then remember them.
+
+        The summaries are written last, so a batch that is repeated after any crash yields the same rows.
+        """
+        with insert_into_histories(
+            transactions, self.summaries.read(), lambda recent: self.entries.read(where=recent), self.settings
+        ) as (entries, summaries):
+            features = row_features(F.col("created_at"), self.settings)
+            yield entries.withColumns({**features, "event_date": utc_date("created_at")})
+            self.entries.upsert(entries, label)
+            self.summaries.upsert(summaries, label)
+
+
+def stream_feature_store(
+    transactions: DataFrame, warehouse: Warehouse, schedule: Schedule, settings: FeatureSettings = FeatureSettings()
+) -> None:
+    """Keep the feature store equal to a batch build of all transactions so far, in whatever order they come.
+
+    The table `live_histories` always has the history features that the next transaction would get.
+    """
+    histories = LiveHistories(warehouse, shared_if_userless(settings, transactions))
+    features, repeated = warehouse.table(schemas.FEATURE_STORE), warehouse.table(schemas.REPEATED_HASHES)
+    rows = _with_user_column(transactions).select(*HISTORY_INPUTS, "transaction_hash", "time")
+
+    # Hashes should be unique. The stream's state notices any that is not, without a search of the store.
+    per_hash = rows.dropna(subset="transaction_hash").groupBy("transaction_hash")
+    repeats = per_hash.agg(F.min("id").alias("lowest_id"), F.count("*").alias("copies")).where("copies > 1")
+
+    def once_per_hash(featured: DataFrame) -> DataFrame:
+        if repeated.is_empty():
+            return featured
+        marked = lookup_join(featured, repeated.read(), ["transaction_hash"], "left")
+        return marked.where("lowest_id IS NULL OR id = lowest_id")
+
+    def store(batch: DataFrame, label: str) -> None:
+        if repeated.upsert(batch.where("id IS NULL"), label).count:
+            # A lower id may have turned up after a higher one was stored.
+            if (remaining := once_per_hash(features.read())).count() < features.read().count():
+                features.replace(remaining)
+        with histories.insert(batch.where("id IS NOT NULL").select(rows.columns), label) as featured:
+            features.upsert(once_per_hash(featured), label)
+
+    run_stream(rows.unionByName(repeats, allowMissingColumns=True), store, schedule)
+
+
+def _with_user_column(rows: DataFrame) -> DataFrame:
+    return rows if "user_id" in rows.columns else rows.withColumn("user_id", F.lit(None).cast("bigint"))

@@ -2,68 +2,83 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.hashing import transaction_hash
-from cardsieve.operators.joins import unseen_in_batch
-from cardsieve.operators.messages import check_storable, check_usable, payload_if_rejected
+from cardsieve.functions.hashing import transaction_hash, value_digest
+from cardsieve.operators.messages import REASONS, check_storable, check_usable, payload_if_rejected
 from cardsieve.operators.records import as_rejects, raw_values, source_columns, with_raw_id
 from cardsieve.plans.accounting import RunCounts
-from cardsieve.schemas import MESSAGE_KEY, RECORD_FIELDS, SOURCE_KEY
+from cardsieve.schemas import MESSAGE_KEY, OFFSET_ORDER, RECORD_FIELDS, SOURCE_KEY
 from cardsieve.sources.tables import Table, Written
-from cardsieve.streaming.runner import Schedule, first_seen, run_stream
+from cardsieve.streaming.runner import Schedule, first_arrivals, first_seen, run_stream
 
 
 class Ingestion:
     """Appends each record that the raw table lacks, and records each message that it cannot take.
 
-    A record's load time is when its message was published. With `use_stated_time`, a readable `created_at`
-    in the payload takes precedence.
+    Args:
+        use_stated_time: Prefer a readable `created_at` in the payload to the time of publishing.
+        order: Which copy of a record within one batch is stored. Across batches it is the earliest.
+        also_stored: Further tables whose records are not to be appended.
     """
 
-    def __init__(self, raw: Table, rejects: Table, *, use_stated_time: bool = False) -> None:
+    def __init__(
+        self,
+        raw: Table,
+        rejects: Table,
+        *,
+        use_stated_time: bool = False,
+        order: Sequence[str] = OFFSET_ORDER,
+        also_stored: Sequence[Table] = (),
+    ) -> None:
         self.raw = raw
         self.rejects = rejects
         self.use_stated_time = use_stated_time
-        self.counts = RunCounts("ingest")
+        self.order = order
+        self.also_stored = also_stored
+        self._written = 0
 
     def run(self, messages: DataFrame, schedule: Schedule) -> RunCounts:
-        """Consume a stream of messages, and return the counts of all batches that this object has stored."""
-        run_stream(self.check(messages), self.store, schedule)
-        return self.counts
-
-    def check(self, messages: DataFrame) -> DataFrame:
-        """Each message as a raw row, or with the `reason` why it cannot be one and its payload."""
+        """Consume a stream of messages, and return the counts of this run."""
+        self._written = 0
+        seen = run_stream(self.arrivals(messages), self.store, schedule)
+        reasons = {reason: seen[reason] for reason in REASONS if seen[reason]}
+        return RunCounts("ingest", seen["deliveries"], self._written, reasons).logged()
+
+    def arrivals(self, messages: DataFrame) -> DataFrame:
+        """Each new record as a raw row, and each new unfit message with its `reason` and payload."""
         load_time = F.coalesce("stated_at", "published_at") if self.use_stated_time else F.col("published_at")
-        return check_storable(messages).select(
+        checked = check_storable(messages).select(
             *raw_values(),
             *source_columns(MESSAGE_KEY),
             "user_id",
-            "published_at",
             load_time.alias("created_at"),
             "reason",
             payload_if_rejected(),
         )
-
-    def store(self, checked: DataFrame, label: str) -> Written:
-        """Store one batch of `check` rows, and return what that added to the raw table."""
-        record_batch_rejects(checked, self.rejects, label)
-        storable = checked.where(F.col("reason").isNull())
-        new = unseen_in_batch(storable, self.raw.read(), RECORD_FIELDS, ["published_at", *SOURCE_KEY], "time")
-        appended = self.raw.append(with_raw_id(new), label)
-        self.counts += RunCounts.of("ingest", checked, appended.count).logged()
+        faults = (F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS)
+        counted = checked.observe("checked", F.count("*").alias("deliveries"), *faults)
+
+        record = value_digest(RECORD_FIELDS)
+        stored = [table.stream_everything().select(record) for table in (self.raw, *self.also_stored)]
+        stored.append(self.rejects.stream_everything().select(message_key()))
+        key = F.when(F.col("reason").isNull(), record).otherwise(message_key())
+        return first_arrivals(counted, key, self.order, stored)
+
+    def store(self, arrivals: DataFrame, label: str) -> Written:
+        """Store one batch of `arrivals`, and return what that added to the raw table."""
+        self.rejects.append(as_rejects(arrivals, SOURCE_KEY, "payload"), label)
+        appended = self.raw.append(with_raw_id(arrivals.where(F.col("reason").isNull())), label)
+        self._written += appended.count
         return appended
 
 
-def first_deliveries(batch: DataFrame, table: Table) -> DataFrame:
-    """One row for each message of a batch that has left no row in `table` yet."""
-    return unseen_in_batch(batch, table.read(), SOURCE_KEY, SOURCE_KEY, clustered_by="source_position")
-
-
-def record_batch_rejects(checked: DataFrame, rejects: Table, label: str) -> None:
-    """Record the messages of a batch that have a `reason`, unless an earlier delivery was recorded."""
-    rejects.append(first_deliveries(as_rejects(checked, SOURCE_KEY, "payload"), rejects), label)
+def message_key() -> Column:
+    """A message's partition and offset, in the shape of a `value_digest`."""
+    return F.struct(*(F.col(name).alias(half) for name, half in zip(SOURCE_KEY, ("high", "low"))))
 
 
 def account_for_messages(messages: DataFrame, raw: DataFrame, rejects: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.runtime import tuning
@@ -13,6 +14,8 @@ from cardsieve.runtime.scratch import materialized, runs_locally
 
 BatchHandler = Callable[[DataFrame, str], object]
 
+_SECONDS_PER_POLL = 5
+
 # A stream that remembers every key it has seen needs its state on disk, not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,11 +36,13 @@ class Schedule:
     interval: str | None = None
 
 
-def run_stream(rows: DataFrame, store: BatchHandler, schedule: Schedule) -> None:
+def run_stream(rows: DataFrame, store: BatchHandler, schedule: Schedule) -> Counter[str]:
     """Pass each non-empty batch of new or changed rows to `store`, computed once and with a label.
 
     Spark records progress only after `store` returns, and repeats the batch under the same label if it did
     not get that far. Table writes that use the label therefore happen once.
+
+    Returns the totals, over this run's batches, of any counts that were added to `rows` with `observe`.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -52,10 +57,19 @@ def run_stream(rows: DataFrame, store: BatchHandler, schedule: Schedule) -> None
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", schedule.checkpoint)
     with tuning.preferred(rows.sparkSession, _state_settings(rows.sparkSession)):
         query = writer.foreachBatch(handle).trigger(**trigger).start()
+    totals, counted_batch, ended = Counter(), -1, False
     try:
-        query.awaitTermination()
+        # Spark keeps the progress of only the last hundred batches, so it is read along the way.
+        while not ended:
+            ended = query.awaitTermination(_SECONDS_PER_POLL)
+            for progress in query.recentProgress:
+                if progress.numInputRows and progress.batchId > counted_batch:
+                    counted_batch = progress.batchId
+                    for counts in progress.observedMetrics.values():
+                        totals.update(counts.asDict())
     finally:
         query.stop()
+    return totals
 
 
 def first_seen(rows: DataFrame) -> DataFrame:
@@ -70,6 +84,22 @@ def first_seen(rows: DataFrame) -> DataFrame:
     return seen.where("_first = _last").drop("_first", "_last")
 
 
+def first_arrivals(rows: DataFrame, key: Column, order: Sequence[str], stored: Sequence[DataFrame]) -> DataFrame:
+    """For each key that is not stored yet, the first row in `order` of the batch in which it first comes.
+
+    The keys seen so far are the stream's state, so a batch reads no table, however late its rows are. That
+    state starts from the streams `stored`, each of which has the keys of a table as its only column. As they go
+    on to deliver what this or any other job adds, a remembered row shrinks to its key.
+    """
+    entries = rows.select(key.alias("_key"), F.current_timestamp().alias("_batch"), F.struct("*").alias("_row"))
+    for keys in stored:
+        entries = entries.unionByName(keys.toDF("_key"), allowMissingColumns=True)
+    # A stored key has no batch, and null sorts first.
+    first = F.min(F.struct("_batch", *(f"_row.{name}" for name in order), "_row"))
+    seen = entries.groupBy("_key").agg(first.alias("_first"), F.max("_batch").alias("_last"))
+    return seen.where("_first._batch = _last").select("_first._row.*")
+
+
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """State partitions are never merged at run time, and the default of 200 is far too many for one machine."""
     partitions = {"spark.sql.shuffle.partitions": str(tuning.task_slots(spark))} if runs_locally(spark) else {}

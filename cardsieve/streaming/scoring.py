@@ -1,28 +1,36 @@
-"""Scoring transactions as they come from the topic."""
+"""Scoring transactions as they come from the topic or from a table."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve import schemas
 from cardsieve.functions.hashing import transaction_hash
-from cardsieve.functions.instants import utc_date
 from cardsieve.models.base import ModelVersion
-from cardsieve.operators.features import row_features
-from cardsieve.operators.histories import LATE, continue_histories
-from cardsieve.operators.joins import unseen_in_batch
+from cardsieve.operators.histories import has_history
 from cardsieve.operators.messages import check_usable, payload_if_rejected
 from cardsieve.operators.projection import with_serial_ids
-from cardsieve.operators.records import ARRIVAL_ORDER, as_processed, check_raw, source_columns
+from cardsieve.operators.records import as_rejects, source_columns
 from cardsieve.plans.scoring import log_predictions
-from cardsieve.runtime.scratch import materialized
-from cardsieve.schemas import MESSAGE_KEY
+from cardsieve.schemas import MESSAGE_KEY, OFFSET_ORDER, SOURCE_KEY
 from cardsieve.settings import FeatureSettings
-from cardsieve.sources.tables import Table, Written
+from cardsieve.sources.tables import Table
 from cardsieve.sources.warehouse import Warehouse
-from cardsieve.streaming.ingestion import Ingestion, first_deliveries, record_batch_rejects
-from cardsieve.streaming.runner import Schedule, run_stream
+from cardsieve.streaming.features import LiveHistories
+from cardsieve.streaming.ingestion import Ingestion, message_key
+from cardsieve.streaming.runner import Schedule, first_arrivals, run_stream
+
+logger = logging.getLogger(__name__)
+
+
+def stream_transaction_scores(transactions: DataFrame, model: ModelVersion, log: Table, schedule: Schedule) -> None:
+    """Log one prediction for each row of a stream of processed transactions."""
+    model.require_inputs(transactions)
+    needed = transactions.select("id", "transaction_hash", *model.model.inputs)
+    run_stream(needed, lambda batch, label: log_predictions(model.score(batch), model, log, label), schedule)
 
 
 def stream_message_scores(
@@ -43,11 +51,11 @@ def stream_message_scores(
     model.require_inputs(checked)
 
     def store(batch: DataFrame, label: str) -> None:
-        record_batch_rejects(batch, rejects, label)
-        new = first_deliveries(batch.where(F.col("reason").isNull()), log)
-        log_predictions(model.score(new), model, log, label)
+        rejects.append(as_rejects(batch, SOURCE_KEY, "payload"), label)
+        log_predictions(model.score(batch.where(F.col("reason").isNull())), model, log, label)
 
-    run_stream(checked, store, schedule)
+    handled = [table.stream_everything().select(message_key()) for table in (log, rejects)]
+    run_stream(first_arrivals(checked, message_key(), [], handled), store, schedule)
 
 
 def stream_through_all_layers(
@@ -59,31 +67,32 @@ def stream_through_all_layers(
 ) -> None:
     """Carry each batch of messages through the raw, processed and feature tables, then score and log it.
 
-    Every step works on what the step before added, so a batch costs the same however long the histories are.
-    A transaction that is older than its user's history is scored without history and kept out of the feature
-    store, where the repair of late rows then finds the gap. A new user snapshot adds it to the history.
+    After every batch the store equals a batch build of the processed table. A late transaction is scored with
+    its true earlier history, and those that it overtakes are rebuilt and scored again, so a transaction's
+    latest log entry does not depend on the batches either. A record that is already processed is skipped.
     """
-    ingestion = Ingestion(warehouse.table(schemas.RAW), warehouse.table(schemas.MESSAGE_REJECTS))
-    processed, features, histories, log = map(
-        warehouse.table,
-        (schemas.PROCESSED_WITH_LINEAGE, schemas.FEATURE_STORE, schemas.USER_HISTORIES, schemas.INFERENCE_LOGS),
+    processed, features, log = map(
+        warehouse.table, (schemas.PROCESSED_WITH_LINEAGE, schemas.FEATURE_STORE, schemas.INFERENCE_LOGS)
     )
+    ingestion = Ingestion(*map(warehouse.table, (schemas.RAW, schemas.MESSAGE_REJECTS)), also_stored=[processed])
+    histories = LiveHistories(warehouse, settings)
+
+    # Rows that other jobs have processed belong to the histories too.
+    if not (missed := processed.read().where(F.col("id") >= histories.first_unseen_id())).isEmpty():
+        with histories.insert(missed, None) as featured:
+            features.upsert(featured)
 
     def store(batch: DataFrame, label: str) -> None:
-        arrived = _process_batch(ingestion.store(batch, label).rows, processed, label).rows
-        with (
-            continue_histories(arrived, histories.read(before=label), settings.window) as (continued, extended),
-            materialized(continued.withColumns(row_features(F.col("created_at"), settings))) as featured,
-        ):
-            in_time = featured.where(F.col("status") != LATE)
-            features.append(in_time.withColumn("event_date", utc_date("created_at")), label)
+        # Ingestion applies all rules of strict processing, and more, so none of its rows can be invalid.
+        raw = ingestion.store(batch, label).rows.withColumnRenamed("id", "raw_id")
+        numbered = with_serial_ids(raw, processed.next_id(), ["created_at", *OFFSET_ORDER])
+        arrived = processed.append(numbered.withColumn("transaction_hash", transaction_hash()), label)
+        if not arrived.count:
+            return
+        if arrived.rows.where(has_history(settings)).isEmpty():
+            logger.warning("no transaction of this batch names a user; pool unknown users to give them a history")
+        with histories.insert(arrived.rows, label) as featured:
+            features.upsert(featured, label)
             log_predictions(model.score(featured), model, log, label)
-            histories.upsert(extended, label)
-
-    run_stream(ingestion.check(messages), store, schedule)
-
 
-def _process_batch(raw: DataFrame, processed: Table, label: str) -> Written:
-    with materialized(as_processed(check_raw(raw))) as cleaned:
-        new = unseen_in_batch(cleaned, processed.read(), ["transaction_hash", "time"], ARRIVAL_ORDER, "time")
-        return processed.append(with_serial_ids(new, processed.next_id(), ARRIVAL_ORDER), label)
+    run_stream(ingestion.arrivals(messages), store, schedule)

@@ -84,6 +84,8 @@ def write_awkward_tables(folder: Path) -> None:
         (schemas.MODEL_REGISTRY, _registry()),
         (schemas.MODEL_ARTIFACTS, _artifacts()),
         (schemas.MODEL_REGISTRATIONS, _registrations(dice)),
+        (schemas.BRANCH_TRANSACTIONS, processed[50:]),
+        (schemas.BRANCH_FEATURES, _stored_features(processed[:-50])),
     ):
         write_table(folder, layout, dice.sample(rows, len(rows)))
 
@@ -310,3 +312,19 @@ def _registrations(dice: random.Random) -> list[tuple]:
         return serial, name, version, path, metadata, dice.choice([True, False, None]), at(days=dice.randrange(3))
 
     return _with_copies(dice, [registration(serial) for serial in range(60)])
+
+
+def _stored_features(transactions: list[dict]) -> list[dict]:
+    dice = random.Random(6)
+    rows = [
+        {
+            **row,
+            "transaction_hash": dice.choice([row["transaction_hash"]] * 4 + ["hot ", "HOT"]),
+            "amount_log1p": dice.choice([None, math.nan, math.log1p(row["amount"]) + dice.choice([0, 1e-11, 1e-6])]),
+            "amount_category": dice.choice(["Low", "low", "Medium ", "High"]),
+            "rolling_tx_count": dice.choice([0, 5, None]),
+            "processing_ts": _moment(dice),
+        }
+        for row in transactions
+    ]
+    return _with_copies(dice, rows)

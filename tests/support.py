@@ -14,6 +14,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -104,6 +105,11 @@ def statements() -> dict[str, str]:
     return found
 
 
+def sweep_all_but(names: Iterable[str], *always: str) -> list:
+    """Test parameters of which only those in `always` run by default."""
+    return [name if name in always else pytest.param(name, marks=pytest.mark.sweep) for name in names]
+
+
 def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

@@ -5,16 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cardsieve.operators.joins import (
-    fits_broadcast,
-    lookup_join,
-    many_to_many_join,
-    merge_changes,
-    salted_join,
-    unseen_in_batch,
-)
+from cardsieve.operators.joins import fits_broadcast, lookup_join, many_to_many_join, merge_changes, salted_join
 from cardsieve.runtime import tuning
-from tests.support import AS_IF_HUGE, assert_same_rows, configured, frame, tuples
+from tests.support import assert_same_rows, configured, frame, tuples
 
 
 @pytest.fixture
@@ -54,14 +47,6 @@ def test_broadcasting_depends_on_bytes_not_rows(spark):
         assert not fits_broadcast(spark.range(1).select(F.sequence(F.lit(1), F.lit(500))))
 
 
-@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE])
-def test_a_batch_is_reduced_to_its_unseen_keys(spark, table, settings):
-    batch = frame(spark, "key bigint", [(-1,), (5,), (5,), (2_999,), (3_000,), (3_000,)])
-    with configured(spark, settings):
-        assert tuples(unseen_in_batch(batch, table, ["key"], ["key"], "key")) == [(-1,), (3_000,)]
-        assert unseen_in_batch(batch.limit(0), table, ["key"], ["key"], "key").isEmpty()
-
-
 def test_merging_keeps_some_columns_replaces_others_by_null_and_omits_what_is_unchanged(spark):
     schema = "key int, born int, note string"
     stored = frame(spark, schema, [(1, None, "old"), (2, 20, "same")])

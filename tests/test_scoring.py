@@ -13,6 +13,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from cardsieve import schemas
 from cardsieve.models.base import ModelVersion
@@ -24,7 +25,9 @@ from cardsieve.models.naive_bayes import NaiveBayes
 from cardsieve.models.supplied import ObjectModel, SparkMlModel
 from cardsieve.plans.registration import save_model
 from cardsieve.plans.scoring import ScoringFailed, backfill, score_table, score_with_object
-from tests.support import at, configured, frame, tuples
+from cardsieve.streaming.runner import Schedule
+from cardsieve.streaming.scoring import stream_transaction_scores
+from tests.support import assert_same_rows, at, configured, frame, tuples
 
 MODEL = ModelVersion("m", "1", LinearModel("logistic", -1.0, {"v1": 1.0}))
 
@@ -105,7 +108,7 @@ def test_a_failing_object_is_recorded_and_logs_nothing(rows, log, requests):
 
 def test_a_pickled_object_is_loaded_and_applied(spark, rows, tmp_path):
     (tmp_path / "model.pkl").write_bytes(pickle.dumps(NaiveBayes.fit(rows, ["v1"])))
-    model = ObjectModel.from_pickle(spark, str(tmp_path / "model.pkl"), ["v1"])
+    model = ObjectModel.load(spark, str(tmp_path / "model.pkl"), ["v1"])
     assert tuples(model.predict(rows), "id", "prediction") == [(1, 0), (2, 1), (3, 0)]
 
 
@@ -160,3 +163,25 @@ def test_saved_versions_are_found_in_text_order_and_never_overwritten(warehouse)
         with pytest.raises(ModelNotFound):
             load_model(*catalog, *arguments)
     assert save_model(other, "m", registry, artifacts, now=at()) == look_up(registry.read(), "m").version
+
+
+@pytest.mark.parametrize("kind", ["object", "pipeline"])
+def test_a_supplied_model_is_found_by_version_and_serves_every_job(spark, rows, log, warehouse, kind):
+    if kind == "object":
+        supplied = ObjectModel(SimpleNamespace(predict=lambda x: x["v1"] > 0), ["v1"])
+    else:
+        stages = [VectorAssembler(inputCols=["v1"], outputCol="features"), LinearSVC(labelCol="is_fraud", maxIter=2)]
+        supplied = SparkMlModel(Pipeline(stages=stages).fit(rows), ["v1"])
+    registry, artifacts = warehouse.table(schemas.MODEL_REGISTRY), warehouse.table(schemas.MODEL_ARTIFACTS)
+    version = save_model(supplied, "mine", registry, artifacts)
+    model = load_model(registry.read(), artifacts.read(), "mine", version)
+
+    arriving = warehouse.table(schemas.Layout("arriving", dict(rows.dtypes)))
+    arriving.append(rows.where("id = 2"))
+    score_table(rows.where("id = 1"), model, log)
+    stream_transaction_scores(arriving.stream(), model, log, Schedule(warehouse.checkpoint("scores")))
+    backfill(rows, model, log)
+    logged = log.read().selectExpr("transaction_id AS id", "score", "prediction")
+    assert_same_rows(logged, supplied.predict(rows).select(logged.columns))
+    with pytest.raises(ModelNotFound):
+        load_model(registry.read().withColumn("model_path", F.lit(warehouse.path("lost"))), artifacts.read(), "mine")

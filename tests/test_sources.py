@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
 import math
+import os
+import random
 from pathlib import Path
 
 import pytest
@@ -11,12 +14,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
+from cardsieve.functions.text import split_csv_line
+from cardsieve.plans.exporting import export_columns
 from cardsieve.runtime import scratch
-from cardsieve.schemas import Layout
+from cardsieve.schemas import EXPORT_FILES, Layout
 from cardsieve.sources import tables
 from cardsieve.sources.csv_files import read_export_lines
 from cardsieve.sources.database import Database
-from cardsieve.sources.replay import replay
+from cardsieve.sources.replay import replay_in_order, stream_table
 from cardsieve.sources.tables import ConstraintError, Table
 from cardsieve.sources.topic import KafkaTopic, from_kafka_records, to_kafka_records
 from cardsieve.sources.warehouse import Warehouse, load
@@ -41,7 +46,7 @@ def test_later_upserts_win_over_earlier_ones_appends_and_the_base(spark, tmp_pat
 
 
 def test_many_upserts_are_folded_into_a_snapshot(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "_UPSERTS_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(tables, "_UPSERTS_PER_FOLD", 2)
     table = warehouse.table(NOTES)
     for note in "ab":
         table.upsert(frame(spark, NOTES, [(1, note)]))
@@ -49,6 +54,18 @@ def test_many_upserts_are_folded_into_a_snapshot(spark, warehouse, monkeypatch):
     assert all("snapshot" in path for path in table.read().inputFiles())
 
 
+def test_few_changes_to_a_large_table_are_folded_without_rewriting_it(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "_UPSERTS_PER_FOLD", 2)
+    table = warehouse.table(NOTES)
+    table.append(spark.range(100))
+    for change in ((1, "a"), (1, "b"), (200, "c")):
+        assert table.next_id() == 100
+        table.upsert(frame(spark, NOTES, [change]))
+    assert (table.read().count(), table.next_id()) == (101, 201)
+    assert tuples(table.read(where="id IN (1, 2, 200)")) == [(1, "b"), (2, None), (200, "c")]
+    assert {path.split("load=")[1].split("-")[1] for path in table.read().inputFiles()} == {"append", "merged"}
+
+
 def test_a_stream_follows_appends_but_not_a_compaction(spark, warehouse):
     table, seen = warehouse.table(NOTES), []
 
@@ -110,21 +127,69 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
         scratch.scratch_folder(spark)
 
 
-def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
+@pytest.fixture
+def export_files(spark):
+    return Warehouse.temporary(spark).table(EXPORT_FILES)
+
+
+def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, export_files, tmp_path):
     long, short = [f"line {number}" if number % 9 else "" for number in range(1, 3_001)], ["a,b", "1,é"]
     (tmp_path / "long.csv").write_text("\r\n".join(long), encoding="utf-8-sig")
     (tmp_path / "short.csv.gz").write_bytes(gzip.compress("\n".join(short).encode()))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        lines = read_export_lines(spark, str(tmp_path))
+        lines = read_export_lines(str(tmp_path), export_files)
     assert tuples(lines, "line_no", "line") == sorted([*enumerate(long, start=1), *enumerate(short, start=1)])
-    assert lines.select("file_id", "file").distinct().count() == 2
+    assert lines.select("file_id").distinct().count() == export_files.read().count() == 2
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        read_export_lines(spark, str(tmp_path / "absent.csv"))
+        read_export_lines(str(tmp_path / "absent.csv"), export_files)
+
+
+def test_files_are_numbered_by_path_and_keep_their_number_until_their_content_changes(export_files, tmp_path):
+    def numbered(**times):
+        for name, seconds in times.items():
+            os.utime(tmp_path / name, (seconds, seconds))
+        return tuples(read_export_lines(str(tmp_path), export_files), "file_id", "line")
+
+    for name in "bcd":
+        (tmp_path / name).write_text(name)
+    first = numbered(b=3, c=1, d=2)
+    assert [line for _, line in first] == ["b", "c", "d"]
+    assert numbered(b=1, c=9) == first
+    (tmp_path / "a").write_text("a")
+    (tmp_path / "c").write_text("C")
+    assert [line for _, line in numbered(c=9)] == ["b", "d", "a", "C"]
+
+
+def test_a_quoted_cell_may_span_lines_and_blocks(spark, as_if_huge, export_files, tmp_path):
+    dice = random.Random(1)
+    records = [["".join(dice.choices('ab\n\n,"', k=dice.randrange(5))) for _ in range(3)] for _ in range(400)]
+    with (tmp_path / "memos.csv").open("w", newline="") as file:
+        csv.writer(file).writerows(records)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = read_export_lines(str(tmp_path), export_files)
+    assert [cells for _, cells in tuples(lines.select("line_no", split_csv_line(F.col("line"))))] == records
+
+
+def test_stray_quotes_cost_only_their_own_lines(export_files, tmp_path):
+    # The broken lines are made up for the test.
+    lines = ['1,"never closed', "2,plain", '3,"two\nlines"', '4,in"side', '5,"open', '6,"whole"', 'closed"', '7,"last']
+    (tmp_path / "broken.csv").write_text("\n".join(lines))
+    assert [line for _, line in tuples(read_export_lines(str(tmp_path), export_files), "line_no", "line")] == lines
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_a_table_is_streamed_in_place_unless_it_has_too_few_files(spark, tmp_path, files):
+    spark.range(0, 90, 1, files).selectExpr("id * 7 % 90 AS id").write.parquet(f"{tmp_path}/notes.parquet")
+    stream, batches = stream_table(spark, str(tmp_path), NOTES, "id").select("id", F.input_file_name()), []
+    run_stream(stream, lambda batch, _: batches.append(tuples(batch)), Schedule(str(tmp_path / "progress")))
+    ids, paths = zip(*(row for batch in batches for row in batch))
+    assert len(batches) == 3 and (list(ids) if files == 1 else sorted(ids)) == list(range(90))
+    assert {"notes.parquet" in path for path in paths} == {files > 1}
 
 
 def test_a_replay_delivers_all_rows_in_order_over_several_batches(spark, tmp_path):
     batches = []
-    stream = replay(spark.range(30_000).orderBy(F.hash("id")), ["id"])
+    stream = replay_in_order(spark.range(30_000).orderBy(F.hash("id")), ["id"])
     run_stream(stream, lambda batch, _: batches.append(tuples(batch)), Schedule(str(tmp_path)))
     assert len(batches) == 3
     assert [row for batch in batches for row in batch] == [(number,) for number in range(30_000)]
@@ -191,3 +256,19 @@ def test_a_task_that_is_repeated_after_its_commit_doubles_no_row(spark, database
     database.write(spark.range(100), "copied", "id")
     assert failures
     assert_same_rows(database.read("copied", "id"), spark.range(100))
+
+
+def test_named_columns_are_appended_to_an_existing_table_by_any_key(spark, database):
+    database._execute("CREATE TABLE copied (x DOUBLE, code VARCHAR(9) UNIQUE, created_at TIMESTAMP, other INT)")
+    database._execute("INSERT INTO copied (code, x) VALUES ('old', 0)")
+    values = [(1, "old", 1.0), (3, "new", 3.0), (2, "new", math.nan), (4, "NEW", 4.0), *[(5, None, 5.0)] * 2]
+    rows = frame(spark, "id bigint, code string, x double, created_at timestamp, private string", values)
+
+    def export(some):
+        counts = export_columns(some, database, "copied", ["code", "x", "created_at"], key="code")
+        return counts.written, counts.skipped
+
+    assert [export(some) for some in (rows.limit(0), rows, rows.dropna(subset="code"))] == [(0, 0), (3, 3), (0, 4)]
+    stored = database.read("copied", "created_at")
+    assert stored.columns == ["X", "CODE", "CREATED_AT", "OTHER"]
+    assert tuples(stored, "CODE", "X") == [("NEW", 4.0), ("new", None), ("old", 0.0), (None, 5.0)]
