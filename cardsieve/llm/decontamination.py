@@ -123,7 +123,7 @@ class ItemIndex:
             for start, end, window, length in self.automaton.matches(run):
                 hit = hits[row]
                 hit.spans.append((skipped + start, skipped + end))
-                hit.names |= self.automaton.names[window]
+                hit.windows.add(window)
                 hit.longest = max(hit.longest, length)
 
         clean = {"n_hit": 0, "longest_match": 0, "item_ids": [], "hit_spans": [], "remainder": None}
@@ -132,7 +132,7 @@ class ItemIndex:
             spans = merged_spans(hit.spans)
             found["n_hit"][row] = sum(end - start for start, end in spans)
             found["longest_match"][row] = hit.longest
-            found["item_ids"][row] = sorted(hit.names)
+            found["item_ids"][row] = sorted(hit.names.union(*(self.automaton.names[at] for at in hit.windows)))
             found["hit_spans"][row] = spans
             found["remainder"][row] = _without(block, words, row, spans)
         return {"n_words": words.counts, **found}
@@ -150,9 +150,12 @@ class ItemIndex:
 
 @dataclass
 class _Hits:
+    """One text's matches: the `names` of items from earlier shards, and the `windows` of this one."""
+
     spans: list[tuple[int, int]] = field(default_factory=list)
     names: set[str] = field(default_factory=set)
     longest: int = 0
+    windows: set[int] = field(default_factory=set)
 
 
 def _without(block: TextBlock, words: Words, row: int, spans: list[tuple[int, int]]) -> str:

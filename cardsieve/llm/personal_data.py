@@ -37,9 +37,10 @@ Example = tuple[str, np.ndarray]
 
 @dataclass(frozen=True)
 class TaggerSettings:
-    """The most labelled texts to gather, the size of the network, and the number of training batches."""
+    """The most labelled texts and bytes to gather, the size of the network, and the number of training batches."""
 
     max_rows: int = 2_000
+    max_bytes: int = 8 * 2**20
     hidden: int = 12
     embedded: int = 6
     steps: int = 700
@@ -61,7 +62,7 @@ def fit_tagger(labelled: DataFrame, settings: TaggerSettings = TaggerSettings())
     the tagger finds nothing.
     """
     rows = labelled.select(whole_text().alias("text"), "spans").where("size(spans) > 0")
-    sample = gather_texts(bounded_sample(rows, settings.max_rows), settings.max_rows)
+    sample = gather_texts(bounded_sample(rows, settings.max_rows), settings.max_rows, settings.max_bytes)
     return fit_to_spans(sample, settings)
 
 
@@ -150,12 +151,14 @@ def _batches(texts: list[tuple[str, list[Span]]]) -> Iterator[tuple[np.ndarray,
     values = [(kind, text[start:end]) for text, spans in texts for kind, start, end in spans]
     # A checksum cannot be seen in the characters, so a long match that failed only its check is no counter-example.
     tagged = [(text, tags_of(_lookalikes(text) + spans, len(text))) for text, spans in texts]
-    digits = [(row, at.start()) for row in tagged for at in _DIGIT.finditer(row[0]) if not row[1][at.start()]]
+    digits = [(row, np.flatnonzero((symbols_of(row[0]) == ord("0")) & (row[1] == 0))) for row in tagged]
+    digits = [(row, places) for row, places in digits if len(places)]
 
     def example() -> Example:
         choice = draw.random()
         if digits and choice < 0.1:
-            return _excerpt(*draw.choice(digits))
+            row, places = draw.choice(digits)
+            return _excerpt(row, draw.choice(places))
         row = draw.choice(tagged)
         place = draw.randrange(len(row[0]))
         if choice < 0.25:
