@@ -12,6 +12,8 @@ Null ids and very long texts pass like any others, and an empty table stays empt
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.llm.decontamination import decontaminate
@@ -21,6 +23,7 @@ from cardsieve.llm.queries import MATCH_LIMITS, MAX_BIT_DISTANCE, SHINGLE_WORDS,
 from cardsieve.llm.sampling import is_held_out
 from cardsieve.llm.simhash import drop_near_duplicates
 from cardsieve.runtime.scratch import materialize
+from cardsieve.runtime.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
