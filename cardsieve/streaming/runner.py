@@ -95,8 +95,10 @@ def first_arrivals(rows: DataFrame, key: Column, order: Sequence[str], stored: S
     for keys in stored:
         entries = entries.unionByName(keys.toDF("_key"), allowMissingColumns=True)
     # A stored key has no batch, and null sorts first.
-    first = F.min(F.struct("_batch", *(f"_row.{name}" for name in order), "_row"))
-    seen = entries.groupBy("_key").agg(first.alias("_first"), F.max("_batch").alias("_last"))
+    entries = entries.select("_key", F.struct("_batch", *(f"_row.{name}" for name in order), "_row").alias("_entry"))
+    # Spark leaves a source without new rows out of a batch's plan, which must not change the state's types.
+    entries = entries.select(*(F.col(field.name).cast(field.dataType.toNullable()) for field in entries.schema))
+    seen = entries.groupBy("_key").agg(F.min("_entry").alias("_first"), F.max("_entry._batch").alias("_last"))
     return seen.where("_first._batch = _last").select("_first._row.*")
 
 

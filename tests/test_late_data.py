@@ -15,6 +15,7 @@ from cardsieve.settings import FeatureSettings
 from cardsieve.sources.tables import Table
 from cardsieve.streaming.features import stream_feature_store, stream_history_features
 from cardsieve.streaming.ingestion import Ingestion
+from cardsieve.streaming.labels import stream_outcomes
 from cardsieve.streaming.runner import Schedule
 from cardsieve.streaming.scoring import stream_through_all_layers
 from tests.support import assert_same_rows, at, frame, payload, record, tuples
@@ -59,6 +60,7 @@ def test_ingestion_knows_old_records_and_redeliveries_without_reading_its_tables
     first, broken = (0, 5, at(days=9), payload(900)), (0, 6, at(days=9), "{")
     late, resent = (1, 0, at(), payload(1)), (1, 1, at(days=10), payload(900, Amount="20.001"))
     assert ingest("one", [first, broken, first], [late], [resent, broken, first]) == (7, 2, 3, 2)
+    assert ingest("one") == (0, 0, 0, 0)
     assert ingest("another") == (7, 0, 5, 2)
     assert tuples(raw.read(), *schemas.SOURCE_KEY) == [(0, 5), (1, 0)]
     assert tuples(rejects.read(), *schemas.SOURCE_KEY) == [(0, 6)]
@@ -91,3 +93,13 @@ def test_arrival_features_of_a_feed_without_users_share_one_history(warehouse):
     transactions = deliver(warehouse, schemas.PROCESSED, rows[:2], rows[2:]).drop("user_id")
     stream_history_features(transactions, *outputs, Schedule(warehouse.checkpoint("features")))
     assert tuples(outputs[0].read(), "id", "rolling_amount_mean") == [(1, None), (2, 10), (3, 15)]
+
+
+def test_predictions_and_verdicts_meet_when_only_one_side_has_news(warehouse):
+    outcomes, events = warehouse.table(schemas.PREDICTION_OUTCOMES), warehouse.table(schemas.OUTCOME_EVENTS)
+    entry = {"id": 1, "transaction_hash": "h", "prediction": 1, "predicted_at": at(), "created_at": at()}
+    entry |= dict.fromkeys(schemas.MODEL_KEY, "m")
+    for logs, reports in (([[entry]], []), ([], [[(5, "h", 1, at(days=1))]]), ([[entry]], [])):
+        inputs = deliver(warehouse, schemas.INFERENCE_LOGS, *logs), deliver(warehouse, schemas.LABEL_REPORTS, *reports)
+        stream_outcomes(*inputs, outcomes, events, Schedule(warehouse.checkpoint("outcomes")))
+    assert tuples(outcomes.read(), "log_id", "report_id") == [(1, 5)]
