@@ -15,10 +15,17 @@ Keys = Sequence[Column | str]
 def top_per_key(rows: DataFrame, keys: Keys, order: Keys, limit: int, rank: str) -> DataFrame:
     """The first `limit` rows of each key in `order`, numbered from 1 in the column `rank`.
 
-    Spark plans this as a partial `WindowGroupLimit`, so a task sends at most `limit` rows of any key.
+    Spark plans this as a partial `WindowGroupLimit`, so a task sends at most `limit` rows of any key. For a
+    limit that it finds too high for that, each task's rows of a key are ranked on their own first.
     """
-    ranking = Window.partitionBy(*map(as_column, keys)).orderBy(*map(as_column, order))
-    return rows.withColumn(rank, F.row_number().over(ranking)).where(F.col(rank) <= limit)
+
+    def top(some: DataFrame, within: Keys) -> DataFrame:
+        ranking = Window.partitionBy(*map(as_column, within)).orderBy(*map(as_column, order))
+        return some.withColumn(rank, F.row_number().over(ranking)).where(F.col(rank) <= limit)
+
+    if limit > max(1, int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))):
+        rows = top(rows.withColumn("_task", F.spark_partition_id()), [*keys, "_task"]).drop("_task")
+    return top(rows, keys)
 
 
 def first_per_key(rows: DataFrame, keys: Keys, order: Keys) -> DataFrame:

@@ -6,9 +6,9 @@ import re
 
 import pytest
 
-from cardsieve.operators.dedup import first_per_key
+from cardsieve.operators.dedup import first_per_key, top_per_key
 from cardsieve.queries.catalog import all_queries
-from tests.support import configured
+from tests.support import configured, tuples
 
 
 @pytest.fixture
@@ -65,3 +65,10 @@ def test_row_by_row_work_needs_no_shuffle(plan_of, name):
 def test_copies_are_dropped_before_the_shuffle(spark, capsys):
     first_per_key(spark.range(100).selectExpr("id", "id % 2 AS key"), ["key"], ["id"]).explain()
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", capsys.readouterr().out)
+
+
+def test_a_long_top_list_is_thinned_per_task_first(spark, capsys):
+    top = top_per_key(spark.range(5_000).selectExpr("id", "0 AS key"), ["key"], ["id"], 1_001, "rank")
+    assert tuples(top, "id", "rank") == [(serial, serial + 1) for serial in range(1_001)]
+    top.explain()
+    assert re.search(r"hashpartitioning\(.*_task", capsys.readouterr().out)
