@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.instants import undated_last
 from cardsieve.operators.dedup import first_per_key, top_per_key
 from cardsieve.operators.features import history_order, no_history, with_history
-from cardsieve.operators.joins import lookup_join, unseen
+from cardsieve.operators.joins import fits_broadcast, lookup_join, unseen
 from cardsieve.operators.ordered import Measure, look_back, slice_groups
 from cardsieve.runtime.scratch import materialized
 from cardsieve.schemas import HISTORY_FEATURES
@@ -108,7 +108,9 @@ def insert_into_histories(
         def stored(rows: DataFrame) -> DataFrame:
             return stack.enter_context(materialized(rows))
 
-        starts = stored(lookup_join(with_owner(histories), gaps, ["owner"]))
+        # A semi join, unlike an inner one, is applied before a table's upserts are shuffled and merged.
+        gaps = F.broadcast(gaps) if fits_broadcast(gaps) else gaps
+        starts = stored(with_owner(histories).join(gaps, "owner", "left_semi").join(gaps, "owner"))
         rows = joining.withColumn("is_new", F.lit(True))
         is_late = F.col("gap") <= history_place("last_created_at", "last_id")
         late_histories, since = starts.where(is_late).agg(F.count("*"), F.min("since")).first()
