@@ -62,7 +62,7 @@ def fit_tagger(labelled: DataFrame, settings: TaggerSettings = TaggerSettings())
     the tagger finds nothing.
     """
     rows = labelled.select(whole_text().alias("text"), "spans").where("size(spans) > 0")
-    sample = gather_texts(bounded_sample(rows, settings.max_rows), settings.max_rows, settings.max_bytes)
+    sample = gather_texts(bounded_sample(rows, settings.max_rows), settings.max_bytes)
     return fit_to_spans(sample, settings)
 
 

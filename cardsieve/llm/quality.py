@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cardsieve.llm.factorization import FactorizationMachine, SparseRows, Training, fit_machine
 from cardsieve.llm.frames import per_text, share, whole_text, with_fields
 from cardsieve.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
-from cardsieve.llm.sampling import bounded_sample, gather_texts
+from cardsieve.llm.sampling import MAX_SAMPLE_BYTES, bounded_sample, gather_texts
 from cardsieve.llm.texts import TextBlock, byte_table, scramble
 
 # Vote patterns are gathered, and there can be three to the power of this many.
@@ -154,9 +154,12 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
 
 def fit_quality_model(
-    docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS, max_rows: int = 8_000
+    docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS, max_rows: int = 8_000, max_bytes: int = MAX_SAMPLE_BYTES
 ) -> QualityModel:
-    """Estimate the labellers from their votes on all `docs`, then train the scorer on at most `max_rows` of them."""
+    """Estimate the labellers from their votes on all `docs`, then train the scorer on a sample of them.
+
+    The sample has at most `max_rows` texts, and ends once it has `max_bytes`.
+    """
     if not 0 < len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"there must be between 1 and {MAX_LABELLERS} labellers")
     texts = docs.select("doc_id", whole_text().alias("text"))
@@ -170,7 +173,7 @@ def fit_quality_model(
     patterns = voted(texts).groupBy("votes").count().toArrow()
     votes = fit_label_model(matrix(patterns["votes"]), patterns["count"].to_numpy())
 
-    sample = gather_texts(voted(bounded_sample(texts, max_rows)), max_rows)
+    sample = gather_texts(voted(bounded_sample(texts, max_rows)), max_bytes)
     batches = []
     for first in range(0, sample.num_rows, _BATCH_ROWS):
         rows = sample.slice(first, _BATCH_ROWS)

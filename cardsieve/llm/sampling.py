@@ -28,15 +28,19 @@ def ample_share(wanted: int, total: int) -> float:
     return (wanted + 6 * math.sqrt(wanted) + 16) / max(total, 1)
 
 
+def lowest_lots(rows: DataFrame, max_rows: int) -> DataFrame:
+    """The `max_rows` rows with the lowest lots, or all of them. Each task may send that many."""
+    return rows.withColumn("lot", lot()).orderBy("lot").limit(max_rows).drop("lot")
+
+
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
-    """The `max_rows` rows with the lowest lots, or all of them. Only about that many leave their tasks."""
-    likely = rows.withColumn("lot", lot()).where(F.col("lot") < ample_share(max_rows, rows.count()))
-    return likely.orderBy("lot").limit(max_rows).drop("lot")
+    """`lowest_lots` of a large table, of which only about `max_rows` rows in all leave their tasks."""
+    return lowest_lots(rows.where(lot() < ample_share(max_rows, rows.count())), max_rows)
 
 
-def gather_texts(sample: DataFrame, max_rows: int, max_bytes: int = MAX_SAMPLE_BYTES) -> pa.Table:
-    """Fetch training rows in the order of their lots, until there are `max_rows` or `max_bytes` of `text`."""
-    drawn = sample.withColumn("lot", lot()).orderBy("lot").limit(max_rows)
+def gather_texts(sample: DataFrame, max_bytes: int) -> pa.Table:
+    """Fetch the rows of a bounded sample in the order of their lots, until there are `max_bytes` of `text`."""
     earlier = Window.orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)
     spent = F.coalesce(F.sum(F.octet_length("text")).over(earlier), F.lit(0))
-    return drawn.withColumn("spent", spent).where(F.col("spent") < max_bytes).drop("lot", "spent").toArrow()
+    drawn = sample.withColumn("lot", lot()).withColumn("spent", spent)
+    return drawn.where(F.col("spent") < max_bytes).drop("lot", "spent").toArrow()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm.factorization import FactorizationMachine, SparseRows, Training, fit_machine
 from cardsieve.llm.frames import per_text, share, whole_text, with_fields
-from cardsieve.llm.sampling import bounded_sample, gather_texts
+from cardsieve.llm.sampling import MAX_SAMPLE_BYTES, bounded_sample, gather_texts, lowest_lots
 from cardsieve.llm.texts import TextBlock, byte_table
 
 _IN_WORD = byte_table(lambda byte: byte >= 0x80 or bytes([byte]).isalnum())
@@ -73,20 +73,25 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_terms: int = 100_000, how: Training = Training()
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = 10_000,
+    max_bytes: int = MAX_SAMPLE_BYTES,
+    max_terms: int = 100_000,
+    how: Training = Training(),
 ) -> ToxicityModel:
     """Learn from the `docs` that `labels` mark with `toxic` 0 or 1, matched by `doc_id`.
 
     Null ids and other labels are ignored. Copies of a text count once, and conflicting labels are averaged.
 
     Args:
-        max_rows: The most labelled texts that are gathered for training.
+        max_rows, max_bytes: The most labelled texts, and bytes of them, that are gathered for training.
         max_terms: The most terms in the model, which bounds its broadcast.
     """
     marks = labels.select("doc_id", F.col("toxic").cast("double").alias("toxic"))
     marks = bounded_sample(marks.where("doc_id IS NOT NULL AND toxic IN (0, 1)"), max_rows)
     marked = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(marks), "doc_id")
-    sample = gather_texts(marked.groupBy("text").agg(F.avg("toxic").alias("toxic")), max_rows)
+    sample = gather_texts(lowest_lots(marked.groupBy("text").agg(F.avg("toxic").alias("toxic")), max_rows), max_bytes)
     return fit_to_texts(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), max_terms, how)
 
 

@@ -8,7 +8,7 @@ def test_a_sample_is_bounded_and_the_same_for_any_partitioning(spark):
     rows = [(doc_id, "ten bytes!") for doc_id in range(2_000)]
     few, many = (sorted(bounded_sample(documents(spark, rows, parts), 50).collect()) for parts in (1, 7))
     assert few == many and len(few) == 50
-    assert gather_texts(documents(spark, rows), max_rows=50, max_bytes=200).num_rows == 20
+    assert gather_texts(bounded_sample(documents(spark, rows), 50), max_bytes=200).num_rows == 20
 
 
 def test_a_third_of_the_ids_is_held_out_and_null_is_not(spark):
