@@ -66,6 +66,8 @@ class Segments:
                 return cls._of(columns, anchors, _assign(rows, columns, [anchors])[0])
             # A cluster came out empty, so the point that fits worst starts a new one.
             worst = max(row.worst for row in found)
+            if not worst.gap:
+                raise ValueError("the points lie too close together for their distances to be told from zero")
             previous = means = np.vstack([_means(found, columns), worst.outlier])
 
     @classmethod

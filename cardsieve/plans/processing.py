@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardsieve.functions.hashing import fingerprint, transaction_hash
@@ -47,10 +47,12 @@ def process_leniently(
     raw: DataFrame, features: Table, settings: FeatureSettings = LENIENT_FEATURES, now: datetime | None = None
 ) -> RunCounts:
     """Fill the gaps of the raw rows, derive their features, and append those with an unseen fingerprint."""
-    labelled = clean_leniently(raw).drop("filled_cells")
+    seen = Observation()
+    labelled = clean_leniently(raw).drop("filled_cells").observe(seen, F.count("*").alias("rows"))
     # Filling can make rows equal, and a copy must not count in any history.
     distinct = materialize(first_per_key(labelled, RECORD_FIELDS, history_order()))
     featured = engineer_features(distinct, settings, now).withColumn("transaction_hash", fingerprint())
     written = features.append_unseen(featured, ["transaction_hash"])
-    read = raw.count()
-    return RunCounts("lenient", read, written.count, {"bad_label": read - labelled.count()}).logged()
+    # Spark discards an empty stage together with what was observed in it.
+    read, usable = raw.count(), 0 if distinct.isEmpty() else seen.get["rows"]
+    return RunCounts("lenient", read, written.count, {"bad_label": read - usable}).logged()
