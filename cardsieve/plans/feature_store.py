@@ -61,6 +61,8 @@ def load_features(
     statistics = {**measured.asDict(), "duplicate_count": copies or 0}
     logger.info("input statistics: %s", statistics)
     if not due_rows:
+        # Readers tell an empty table from one whose job never ran.
+        store.folder.create()
         stored = Written(store, [], 0)
     elif is_first_load and not copies:
         stored = store.append(store_rows(processed, settings, now))

@@ -123,6 +123,7 @@ def test_feature_settings_take_effect(spark):
 def test_the_store_is_extended_with_full_history(spark, warehouse, dropped):
     store, rows = warehouse.table(schemas.FEATURE_STORE), history(spark).drop(*dropped)
     assert totals(feature_store.load_features(rows.limit(0), store).counts) == (0, 0, 0, 0)
+    assert warehouse.read(schemas.FEATURE_STORE).isEmpty()
     assert feature_store.load_features(rows.where("id < 4"), store).input_statistics["avg_amount"] == 20
     assert totals(feature_store.load_features(rows, store).counts) == (7, 4, 3, 0)
     assert totals(feature_store.load_features(rows, store).counts) == (7, 0, 7, 0)
