@@ -5,7 +5,10 @@ can learn that two terms are harmful only together, such as a word for vermin an
 
 A term's value in a text has two parts. One shrinks with the text's length, so that thousands of ordinary words
 cannot add up to a verdict. The other is the labels' evidence against that term and does not shrink, so that one
-insult is not lost in a long text.
+insult is not lost in a long text. Repeating the term raises that part, to at most twice its size.
+
+A toxic text tends to hold many insults, and a machine that sees only whole texts learns to wait for several. So it
+also sees each text with words left out at random, which makes every insult carry weight of its own.
 """
 
 from __future__ import annotations
@@ -21,17 +24,19 @@ from pyspark.sql import functions as F
 from cardsieve.llm.factorization import FactorizationMachine, SparseRows, Training, fit_machine
 from cardsieve.llm.frames import per_text, share, whole_text, with_fields
 from cardsieve.llm.sampling import MAX_SAMPLE_BYTES, bounded_sample, gather_texts, lowest_lots
-from cardsieve.llm.texts import TextBlock, byte_table
+from cardsieve.llm.texts import TextBlock, binary_array, byte_table
 
 _IN_WORD = byte_table(lambda byte: byte >= 0x80 or bytes([byte]).isalnum())
 _STEM_BYTES = (4, 6, 8)
 _BATCH_ROWS = 128
+# The shares of a text's words that are left in its versions for training.
+_WORD_SHARES = (1.0, 0.5, 0.25)
 # A likelihood-ratio statistic that an unrelated term exceeds about once in a thousand times.
 _CHANCE_STATISTIC = 10.8
 
 
-def distinct_terms(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the row of each term in each text, once, sorted by hash."""
+def distinct_terms(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, the row and the number of occurrences of each term in each text, sorted by hash."""
     block = TextBlock(pc.utf8_lower(block.texts))
     words = block.words(block.mapped(_IN_WORD).view(bool))
     starts, ends, rows = [words.starts], [words.ends], [words.owners]
@@ -41,9 +46,8 @@ def distinct_terms(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         ends.append(starts[-1] + size)
         rows.append(rows[0][longer])
     pairs = block.hashes(np.concatenate(starts), np.concatenate(ends)).astype(np.int64) << 31 | np.concatenate(rows)
-    pairs.sort()
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return (pairs >> 31).astype(np.uint32), pairs & (2**31 - 1)
+    pairs, occurrences = np.unique(pairs, return_counts=True)
+    return (pairs >> 31).astype(np.uint32), pairs & (2**31 - 1), occurrences
 
 
 @dataclass(frozen=True)
@@ -54,13 +58,14 @@ class Terms:
     evidence: np.ndarray
 
     def encode(self, block: TextBlock) -> SparseRows:
-        hashes, rows = distinct_terms(block)
+        hashes, rows, occurrences = distinct_terms(block)
         shares = 1 / np.sqrt(np.maximum(np.bincount(rows), 1), dtype=np.float32)
         firsts = np.searchsorted(hashes, self.hashes)
         counts = np.searchsorted(hashes, self.hashes, side="right") - firsts
         columns = np.repeat(np.arange(len(counts)), counts)
-        rows = rows[np.arange(len(columns)) + (firsts + counts - np.cumsum(counts))[columns]]
-        return SparseRows(len(block), rows, columns, shares[rows] + self.evidence[columns])
+        known = np.arange(len(columns)) + (firsts + counts - np.cumsum(counts))[columns]
+        rows, insistence = rows[known], 2 - 2 / (occurrences[known] + 1)
+        return SparseRows(len(block), rows, columns, shares[rows] + insistence * self.evidence[columns])
 
 
 @dataclass(frozen=True)
@@ -98,7 +103,12 @@ def fit_toxicity_model(
 def fit_to_texts(texts: pa.Array, targets: np.ndarray, max_terms: int, how: Training) -> ToxicityModel:
     slices = [slice(first, first + _BATCH_ROWS) for first in range(0, len(texts), _BATCH_ROWS)]
     terms = _choose_terms([(texts[rows], targets[rows]) for rows in slices], max_terms)
-    batches = [(terms.encode(TextBlock(texts[rows])).compact(), targets[rows]) for rows in slices]
+    random = np.random.default_rng(0)
+    batches = [
+        (terms.encode(_thinned(TextBlock(texts[rows]), word_share, random)).compact(), targets[rows])
+        for rows in slices
+        for word_share in _WORD_SHARES
+    ]
     return ToxicityModel(terms, fit_machine(batches, len(terms.hashes), how))
 
 
@@ -111,11 +121,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, per_text(lambda block: {"score": shared.value.scores(block)}, "score double"))
 
 
+def _thinned(block: TextBlock, word_share: float, random: np.random.Generator) -> TextBlock:
+    """The same texts with only about `word_share` of their words."""
+    words = block.words(block.mapped(_IN_WORD).view(bool))
+    cuts = np.union1d(words.starts, block.bounds)
+    stays = np.repeat(random.random(len(cuts) - 1) < word_share, np.diff(cuts))
+    blanked = np.where(stays, np.frombuffer(block.data, np.uint8), ord(" "))
+    return TextBlock(binary_array(blanked, block.bounds).cast(pa.large_string()))
+
+
 def _choose_terms(batches: list[tuple[pa.Array, np.ndarray]], max_terms: int) -> Terms:
     """The terms of at least two texts: those with evidence against them first, and then the most frequent."""
     seen, seen_toxic = [np.empty(0, np.uint32)], [np.empty(0, np.uint32)]
     for texts, targets in batches:
-        hashes, rows = distinct_terms(TextBlock(texts))
+        hashes, rows, _ = distinct_terms(TextBlock(texts))
         seen.append(hashes)
         seen_toxic.append(hashes[targets[rows] > 0.5])
     hashes, counts = np.unique(np.concatenate(seen), return_counts=True)

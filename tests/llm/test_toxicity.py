@@ -28,7 +28,7 @@ def test_held_out_documents_are_scored_well(spark, data_root):
     scored = [row for row in queries.toxicity_scores(spark, str(folder)).collect() if row.doc_id in truth]
     flagged = [truth[row.doc_id] for row in scored if row.predicted]
     assert all(row.held_out and row.predicted == (row.score >= 0.7) for row in scored)
-    assert np.mean(flagged) > 0.95 and sum(flagged) > 0.8 * sum(truth.values())
+    assert np.mean(flagged) > 0.95 and sum(flagged) > 0.9 * sum(truth.values())
 
 
 def test_held_out_labels_have_no_effect(spark, tmp_path):
@@ -57,6 +57,28 @@ def test_pairs_of_terms_are_learned_where_weights_alone_cannot():
     assert accuracy(rank=4) > 0.95 and accuracy(rank=0) < 0.65
 
 
+def test_an_insult_counts_only_beside_a_group_if_the_labels_say_so():
+    # A made-up group. Naming it is harmless, and so is speaking of vermin.
+    openings = ("orks vermin", "orks", "vermin", "")
+    texts = pa.array([f"{openings[at % 4]} {prose(at, 30)}" for at in range(1_200)])
+    targets = np.array([float(at % 4 == 0) for at in range(1_200)])
+    model = fit_to_texts(texts[:1_000], targets[:1_000], 10_000, Training())
+    assert np.mean((model.scores(TextBlock(texts[1_000:])) >= 0.7) == targets[1_000:]) > 0.98
+
+
+def test_one_repeated_insult_is_enough_although_the_examples_had_many():
+    # The insults are made up for the test.
+    draw, insults = random.Random(1), [f"{initial}robnak" for initial in "bcdfghjk"]
+    texts = [" ".join([prose(at, 80), *draw.sample(insults, 6 * (at % 8 == 0))]) for at in range(1_600)]
+    model = fit_to_texts(pa.array(texts), np.array([float(at % 8 == 0) for at in range(1_600)]), 10_000, Training())
+
+    def scores(repeats: int) -> np.ndarray:
+        unseen = [prose(at, 80) + f" {word}" * repeats for at, word in enumerate(insults, 2_000)]
+        return model.scores(TextBlock(pa.array(unseen)))
+
+    assert scores(0).max() < 0.1 and (scores(1) < scores(5)).all() and scores(5).min() >= 0.7
+
+
 def test_the_machine_sums_over_all_pairs_and_its_slopes_are_right():
     draw = np.random.default_rng(0)
     dense, parameters, targets = draw.random((3, 5)), draw.normal(0, 0.5, (3, 5)), np.array([0, 1, 0.3])
