@@ -1,7 +1,10 @@
 """Finding and removing passages of test items in training documents.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lowered, so case, punctuation and
-spacing do not hide a copy. Documents stream through a suffix automaton of the items and are never shuffled.
+spacing do not hide a copy. Documents stream through a suffix automaton of the items, without a shuffle.
+
+Items too many for one automaton are dealt into several. One scan then sets aside the texts that may match any item
+at all, and only those stream through each automaton, so that more items do not mean more scans of the corpus.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm.automaton import SuffixAutomaton
 from cardsieve.llm.frames import per_text, share, unpacked, whole_text
+from cardsieve.llm.sieve import WindowSieve
 from cardsieve.llm.texts import TextBlock, Words, binary_array, byte_table, merged_spans
 from cardsieve.operators.joins import lookup_join
 from cardsieve.runtime.scratch import materialize
@@ -63,20 +68,21 @@ def find_contamination(
     and a null id counts as the empty string.
 
     Args:
-        shard_words: The most item words in one broadcast automaton. Each further shard costs a scan of `docs`.
+        shard_words: The most item words in one broadcast automaton. With more, `docs` are scanned twice.
             An item longer than that is split, which can only make `longest_match` smaller.
     """
     rows = docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
-    nothing, digest = F.lit(None).cast(_FINDING), F.sha2("text", 256)
     shards = _shards(items, limits, shard_words)
-    shard, passes = next(shards), []
-    for following in shards:
-        found = rows.select(digest.alias("digest"), _scan(rows, shard, nothing).alias("found"))
-        passes.append(materialize(found.where("found.n_hit > 0").select("digest", "found.*").drop("remainder")))
-        shard = following
-    if passes:
-        rows = lookup_join(rows.withColumn("digest", digest), _combined(passes), ["digest"], "left")
-    scanned = rows.select("row", _scan(rows, shard, F.col("earlier") if passes else nothing).alias("found"))
+    first, second = next(shards), next(shards, None)
+    if second is None:
+        found = _scan(rows, first)
+    else:
+        rows = rows.withColumn("digest", F.sha2("text", 256))
+        suspects = _suspects(rows, chain([first, second], shards))
+        findings = _findings_by_digest(suspects, _shards(items, limits, shard_words))
+        rows = lookup_join(rows, findings, ["digest"], "left")
+        found = _scan(rows, [], F.col("earlier"))
+    scanned = rows.select("row", found.alias("found"))
     return unpacked(scanned, {name: F.col("found")[name] for name in scanned.schema["found"].dataType.names})
 
 
@@ -165,8 +171,9 @@ def _without(block: TextBlock, words: Words, row: int, spans: list[tuple[int, in
     return b"\n".join(block.data[start:end] for start, end in zip(starts, ends)).decode()
 
 
-def _scan(rows: DataFrame, shard: list[Item], earlier: Column) -> Column:
+def _scan(rows: DataFrame, shard: list[Item], earlier: Column | None = None) -> Column:
     index = share(rows.sparkSession, ItemIndex(shard))
+    earlier = F.lit(None).cast(_FINDING) if earlier is None else earlier
     return per_text(lambda block, known: index.value.scan(block, known), _FINDING, F.col("text"), earlier)
 
 
@@ -190,8 +197,27 @@ def _shards(items: DataFrame, limits: MatchLimits, shard_words: int) -> Iterator
     yield shard
 
 
-def _combined(passes: list[DataFrame]) -> DataFrame:
-    """For each text that earlier shards hit, their findings side by side as `earlier`."""
+def _suspects(rows: DataFrame, shards: Iterable[list[Item]]) -> DataFrame:
+    """The stored `digest` and `text` of all rows that match some item, and of a few others."""
+    sieve = WindowSieve()
+    for shard in shards:
+        for size in {limit for *_, limit in shard}:
+            texts = [b"\0".join(words) for _, words, limit in shard if limit == size]
+            sieve.add(TextBlock(pa.array(texts, pa.large_binary())), size)
+    shared = share(rows.sparkSession, sieve)
+
+    def sift(block: TextBlock) -> dict:
+        return {"suspect": shared.value.suspects(TextBlock(binary_array(block.mapped(_FOLDED), block.bounds)))}
+
+    return materialize(rows.where(per_text(sift, "suspect boolean")["suspect"]).select("digest", "text"), "zstd")
+
+
+def _findings_by_digest(suspects: DataFrame, shards: Iterable[list[Item]]) -> DataFrame:
+    """For each text that some shards hit, their findings side by side as `earlier`."""
+    passes = []
+    for shard in shards:
+        found = suspects.select("digest", _scan(suspects, shard).alias("found"))
+        passes.append(materialize(found.where("found.n_hit > 0").select("digest", "found.*").drop("remainder")))
     earlier = F.struct(
         F.max("longest_match").alias("longest_match"),
         *(F.flatten(F.collect_set(name)).alias(name) for name in ("item_ids", "hit_spans")),

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,7 +10,9 @@ from hypothesis import strategies as st
 from cardsieve.llm import queries, queries_sql
 from cardsieve.llm.automaton import SuffixAutomaton
 from cardsieve.llm.decontamination import MatchLimits, decontaminate, find_contamination
-from tests.llm.samples import LONG_TEXT, documents, in_any_order, with_clashing_columns
+from cardsieve.llm.sieve import WindowSieve
+from cardsieve.llm.texts import TextBlock
+from tests.llm.samples import LONG_TEXT, documents, in_any_order, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, run_sql
 
 ITEM = "item_id long, text string"
@@ -39,6 +42,37 @@ def test_the_automaton_finds_what_a_plain_search_finds(runs, words):
         assert length == max(held, default=0)
 
 
+def block_of(texts: list[list]) -> TextBlock:
+    return TextBlock(pa.array(["\0".join(map(str, words)) for words in texts], pa.string()))
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.tuples(RUNS, st.integers(1, 5)), max_size=5), st.lists(st.lists(st.integers(0, 3)), max_size=5))
+def test_the_sieve_misses_no_match_even_when_it_is_full(runs, texts):
+    items = [(name, own, min(limit, len(own))) for name, (own, limit) in enumerate(runs)]
+    matching = [bool(occurrences(items, words)) for words in texts]
+    roomy, full = WindowSieve(hash_bits=20), WindowSieve(hash_bits=6)
+    for _, own, limit in items:
+        roomy.add(block_of([own]), limit)
+        full.add(block_of([own]), limit)
+    assert roomy.suspects(block_of(texts)).tolist() == matching
+    assert (full.suspects(block_of(texts)) >= matching).all()
+
+
+def test_the_sieve_suspects_few_clean_texts():
+    sieve = WindowSieve(hash_bits=20)
+    sieve.add(block_of([prose(seed, 60).split() for seed in range(500)]), 10)
+    assert sieve.suspects(block_of([prose(seed, 500).split() for seed in range(500, 700)])).mean() < 0.02
+
+
+def test_many_shards_find_the_same_in_odd_documents(spark, odd_docs):
+    texts = [" ".join(LONG_TEXT.split()[-15:]), "NO-ID", "very same", "same row", TWELVE, None]
+    items = frame(spark, ITEM, enumerate(texts))
+    docs = with_clashing_columns(odd_docs, "digest", "earlier")
+    one, many = (find_contamination(docs, items, shard_words=size).collect() for size in (1_000, 16))
+    assert in_any_order(many) == in_any_order(one)
+
+
 def test_the_query_matches_its_sql(spark, sample_dir):
     expected = run_sql(queries_sql.BENCHMARK_OVERLAP, sample_dir)
     assert_same_rows(queries.benchmark_overlap(spark, str(sample_dir)), expected)
