@@ -27,8 +27,12 @@ from cardsieve.runtime.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that `lang` names, and keep the documents that are in one of them."""
-    return keep_identified(docs, fit_language_model(docs.where(~is_held_out())))
+    """Learn the languages that `lang` names, and keep the documents that are in one of them.
+
+    If there is none to learn, as when `lang` is null throughout, every text with a letter stays.
+    """
+    model = fit_language_model(docs.where(~is_held_out()))
+    return keep_identified(docs, model) if model.languages else docs.where(docs["text"].rlike(r"\p{L}"))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

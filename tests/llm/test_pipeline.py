@@ -47,6 +47,12 @@ def test_each_stage_removes_its_own_kind_of_row(spark, tmp_path):
     assert {row.doc_id for row in packed.select("doc_id").collect()} == set(left)
 
 
+def test_a_corpus_without_language_labels_is_not_emptied(spark, tmp_path):
+    folder = write_inputs(tmp_path, [(1, prose(1, 20)), (2, "совсем другой алфавит"), (3, "12 + 30"), (4, None)])
+    kept = corpus_pipeline.keep_known_languages(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_inputs(tmp_path, []))
     assert pieces.collect() == [] and "sequence_id" in pieces.columns
