@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cardsieve.llm.frames import packed, per_text, unpacked, with_fields
+from cardsieve.llm.frames import packed, per_text, unpacked, with_fields, without_places
 from cardsieve.llm.texts import TextBlock, block_ranges
 from cardsieve.operators.joins import lookup_join
 from cardsieve.runtime import tuning
@@ -98,6 +98,19 @@ def mark_exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> Da
     with a null id only if the group has no other, in which case `keep_id` is null. `table_bytes` is the memory
     for one table, which a single longer text may exceed. It does not change the result.
     """
+    _, judged = _judge(docs, table_bytes)
+    return unpacked(judged, {name: F.col(name) for name in ("keep_id", "group_size", "kept")})
+
+
+def drop_exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
+    """The rows that `mark_exact_duplicates` keeps, with their columns unchanged."""
+    names = [name if name.lower() in ("doc_id", "text") else f"column_{at}" for at, name in enumerate(docs.columns)]
+    spill, judged = _judge(docs.toDF(*names), table_bytes)
+    return without_places(spill, judged.where("NOT kept")).select("row.*").toDF(*docs.columns)
+
+
+def _judge(docs: DataFrame, table_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The packed rows as they are stored, and the same with their verdicts."""
     if table_bytes <= 0:
         raise ValueError("table_bytes must be positive")
     content = F.coalesce(F.col("row.text").cast("string"), F.lit("")).cast("binary")
@@ -107,18 +120,12 @@ def mark_exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> Da
 
     leaders = spill.where("place = leader").select("leader", "keep_id", "size", content.alias("content"), "bytes")
     merged = _settle(leaders, table_bytes, depth=0).toDF("leader", "winner", "merged_id", "merged_size")
-    added = {
+    verdicts = {
         "keep_id": F.coalesce("merged_id", "keep_id"),
         "group_size": F.coalesce("merged_size", "size"),
         "kept": F.coalesce("winner", "leader") == F.col("place"),
     }
-    return unpacked(lookup_join(spill, merged, ["leader"], "left"), added)
-
-
-def drop_exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
-    """The rows that `mark_exact_duplicates` keeps, with their columns unchanged."""
-    names = [name if name.lower() in ("doc_id", "text") else f"column_{at}" for at, name in enumerate(docs.columns)]
-    return mark_exact_duplicates(docs.toDF(*names), table_bytes).where("kept").select(*names).toDF(*docs.columns)
+    return spill, lookup_join(spill, merged, ["leader"], "left").withColumns(verdicts)
 
 
 def _preference(row: tuple[int, int | None]) -> tuple:

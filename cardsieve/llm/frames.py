@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from cardsieve.llm.texts import BLOCK_BYTES, TextBlock, block_ranges
+from cardsieve.operators.joins import lookup_join
+from cardsieve.runtime.scratch import materialize
 
 BlockFunction = Callable[..., Mapping[str, Sequence]]
 
@@ -64,6 +66,20 @@ def unpacked(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def without_places(stored: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The stored rows of `packed` whose `place` is not among those of `unwanted`.
+
+    The verdicts on 64 neighbouring rows travel as the bits of one number. Those on some 90 million rows thus fit
+    the default broadcast, however many of them go, and the rows themselves stay where they are. Beyond that limit
+    the rows are shuffled, on a key that cannot be hot.
+    """
+    run, bit = F.shiftright("place", 6), (F.col("place") % 64).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    masks = materialize(unwanted.groupBy(run.alias("run")).agg(F.bit_or(flag).alias("mask")))
+    masked = lookup_join(stored.withColumn("run", run), masks, ["run"], "left")
+    return masked.where(~F.getbit("mask", bit).eqNullSafe(1)).select(stored.columns)
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast an object of bounded size together with its code.
 

@@ -61,9 +61,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which of those with the very same text stays, and how many there are."""
-    marked = mark_exact_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    digest = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)
-    return marked.select("doc_id", "keep_id", "group_size", "kept", digest.alias("text_sha256"))
+    # With the digest taken first, the texts play no part in the join that brings the verdicts back.
+    digest = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256).alias("text_sha256")
+    marked = mark_exact_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text", digest))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.components import connected_components, unite
-from cardsieve.llm.frames import packed, per_text, unpacked, with_fields
+from cardsieve.llm.frames import packed, per_text, unpacked, with_fields, without_places
 from cardsieve.llm.texts import TextBlock
 from cardsieve.operators.joins import lookup_join
 from cardsieve.runtime.scratch import materialize
 
+SEGMENT_BITS = 2
+BLOCK_POINTS = 1024
+
 _BITS = 64
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16
@@ -63,7 +66,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
 
 def group_fingerprints(
-    rows: DataFrame, max_distance: int = 4, segment_bits: int = 2, block_points: int = 1024
+    rows: DataFrame, max_distance: int = 4, segment_bits: int = SEGMENT_BITS, block_points: int = BLOCK_POINTS
 ) -> DataFrame:
     """Group rows whose `fingerprint`s are joined by steps of at most `max_distance` differing bits.
 
@@ -76,6 +79,20 @@ def group_fingerprints(
         segment_bits: The width of a segment, a divisor of 32. Narrow ones make finer grids.
         block_points: A cell with more points is cut into blocks of this size, which meet in separate tasks.
     """
+    _, judged = _judge(rows, max_distance, segment_bits, block_points)
+    return unpacked(judged, {name: F.col(name) for name in ("component_id", "kept")})
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+    """The one row that `group_fingerprints` keeps of each group, with its columns unchanged."""
+    wrapped = docs.select(F.struct("*").alias("document"), "doc_id", "text")
+    rows = with_fingerprints(wrapped, shingle_words).drop("text")
+    spill, judged = _judge(rows, max_distance, SEGMENT_BITS, BLOCK_POINTS)
+    return without_places(spill, judged.where("NOT kept")).select("row.document.*")
+
+
+def _judge(rows: DataFrame, max_distance: int, segment_bits: int, block_points: int) -> tuple[DataFrame, DataFrame]:
+    """The packed rows as they are stored, and the same with their verdicts."""
     spill = materialize(packed(rows, F.col("doc_id").cast("long"), F.col("fingerprint")), "zstd")
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")
     points = materialize(spill.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("copies")))
@@ -89,15 +106,8 @@ def group_fingerprints(
     winners = materialize(lookup_join(rooted, groups, ["root"]).select("fingerprint", "winner"))
 
     winner = F.coalesce("winner", rank)
-    added = {"component_id": winner["doc_id"], "kept": winner["place"] == F.col("place")}
-    return unpacked(lookup_join(spill, winners, ["fingerprint"], "left"), added)
-
-
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The one row that `group_fingerprints` keeps of each group, with its columns unchanged."""
-    wrapped = docs.select(F.struct("*").alias("document"), "doc_id", "text")
-    grouped = group_fingerprints(with_fingerprints(wrapped, shingle_words).drop("text"), max_distance)
-    return grouped.where("kept").select("document.*")
+    verdicts = {"component_id": winner["doc_id"], "kept": winner["place"] == F.col("place")}
+    return spill, lookup_join(spill, winners, ["fingerprint"], "left").withColumns(verdicts)
 
 
 def hamming_links(points: DataFrame, max_distance: int, segment_bits: int, block_points: int) -> DataFrame:
