@@ -5,6 +5,9 @@ Hashes only say where a text goes. Two texts count as equal when all their bytes
 Each batch of input first elects one leader per distinct text, so that the copies of a very common text never
 meet. Leaders are hashed into buckets sized for a table in memory. What overflows a table is spilled to shared
 storage and partitioned again under another hash, until every bucket fits.
+
+A text that turns up in millions of batches has too many leaders for one bucket. They are salted over several,
+each of which sends on just one of them, so that they merge as a tree.
 """
 
 from __future__ import annotations
@@ -34,12 +37,16 @@ TABLE_BYTES = 32 * 2**20
 _ENTRY_BYTES = 256
 _PLANNED_FILL = 0.8
 _BUCKETS_PER_TASK = 16
+# However long a text is, each level of the tree leaves only a fraction of its leaders.
+_MIN_LEADERS_PER_SALT = 8
 _ROWS_PER_BATCH = 256
 
-# A leader comes out either settled, with its group's `winner`, id and size, or spilled, with its text.
+# A leader comes out settled, with its group's `winner`, id and size; or spilled, with its text; or with only a
+# `delegate`, the spilled leader whose verdict it will share.
 _OUTCOME = pa.schema(
     {
         "leader": pa.int64(),
+        "delegate": pa.int64(),
         "winner": pa.int64(),
         "keep_id": pa.int64(),
         "size": pa.int64(),
@@ -116,9 +123,9 @@ def _judge(docs: DataFrame, table_bytes: int) -> tuple[DataFrame, DataFrame]:
     content = F.coalesce(F.col("row.text").cast("string"), F.lit("")).cast("binary")
     inputs = content, F.col("place"), F.col("row.doc_id").cast("long")
     election = per_text(_elect, "leader long, keep_id long, size long, bytes long", *inputs, block_bytes=table_bytes)
-    spill = materialize(with_fields(packed(docs), election), "zstd")
+    spill = materialize(with_fields(packed(docs), election).withColumn("hash", F.xxhash64(content)), "zstd")
 
-    leaders = spill.where("place = leader").select("leader", "keep_id", "size", content.alias("content"), "bytes")
+    leaders = spill.where("place = leader").withColumn("content", content).drop("row", "place")
     merged = _settle(leaders, table_bytes, depth=0).toDF("leader", "winner", "merged_id", "merged_size")
     verdicts = {
         "keep_id": F.coalesce("merged_id", "keep_id"),
@@ -145,36 +152,64 @@ def _elect(block: TextBlock, places: pa.Array, doc_ids: pa.Array) -> dict:
 
 
 def _settle(leaders: DataFrame, table_bytes: int, depth: int) -> DataFrame:
-    """The winning leader, its id and the group's size, for each leader that shares its text with another."""
-    needed = (leaders.agg(F.sum("bytes")).first()[0] or 0) / (_PLANNED_FILL * table_bytes)
-    buckets = max(math.ceil(needed), _BUCKETS_PER_TASK * tuning.shuffle_tasks(leaders.sparkSession))
-    bucket = F.pmod(F.xxhash64(F.lit(depth), "content"), F.lit(buckets)).alias("bucket")
-    dealt = leaders.select(bucket, "content", "leader", "keep_id", "size").repartition("bucket")
-    tables = partial(_fill_tables, table_bytes)
-    outcome = materialize(dealt.sortWithinPartitions("bucket").mapInArrow(tables, from_arrow_schema(_OUTCOME)), "zstd")
+    """For each leader, the winning one, its id and the group's size. Depth 0 leaves out those that met no other."""
+    tables = partial(_fill_tables, table_bytes, depth)
+    dealt = deal_into_buckets(leaders, table_bytes, depth).repartition("bucket").sortWithinPartitions("bucket")
+    outcome = dealt.mapInArrow(tables, from_arrow_schema(_OUTCOME))
+    outcome = materialize(outcome.withColumn("hash", F.xxhash64("content")), "zstd")
 
     settled = outcome.where("winner IS NOT NULL").select("leader", "winner", "keep_id", "size")
-    spilled = outcome.where("winner IS NULL")
-    return settled.union(_settle(spilled, table_bytes, depth + 1)) if spilled.count() else settled
+    spilled = outcome.where("bytes IS NOT NULL")
+    if not spilled.count():
+        return settled
+    later = materialize(_settle(spilled, table_bytes, depth + 1))
+    waiting = outcome.where("delegate IS NOT NULL").select("leader", "delegate")
+    answered = lookup_join(waiting, later.withColumnRenamed("leader", "delegate"), ["delegate"])
+    return settled.union(later).union(answered.select(settled.columns))
 
 
-def _fill_tables(table_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def deal_into_buckets(leaders: DataFrame, table_bytes: int, depth: int) -> DataFrame:
+    """Give each leader a `bucket`. A text whose leaders weigh more than one table is `salted` over several."""
+    needed = (leaders.agg(F.sum("bytes")).first()[0] or 0) / (_PLANNED_FILL * table_bytes)
+    buckets = max(math.ceil(needed), _BUCKETS_PER_TASK * tuning.shuffle_tasks(leaders.sparkSession))
+    salts = F.ceil(F.least(F.sum("bytes") / table_bytes, F.count("*") / _MIN_LEADERS_PER_SALT)).alias("salts")
+    hot = materialize(leaders.groupBy("hash").agg(salts).where("salts > 1"))
+    salt = F.pmod(F.xxhash64(F.lit(depth), "leader"), "salts")
+    bucket = F.pmod(F.xxhash64(F.lit(depth), "content", salt), F.lit(buckets))
+    return lookup_join(leaders, hot, ["hash"], "left").select(
+        bucket.alias("bucket"), salt.isNotNull().alias("salted"), "content", "leader", "keep_id", "size"
+    )
+
+
+def _fill_tables(table_bytes: int, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     blocks = (batch[rows] for batch in batches for rows in block_ranges(batch["content"]))
     leaders = (leader for block in blocks for leader in zip(*block.to_pydict().values()))
-    outcomes = (row for _, bucket in groupby(leaders, itemgetter(0)) for row in _fill_table(table_bytes, bucket))
+    buckets = groupby(leaders, itemgetter(0))
+    outcomes = (row for _, bucket in buckets for row in _fill_table(table_bytes, depth, bucket))
     for rows in batched(outcomes, _ROWS_PER_BATCH):
-        yield pa.record_batch(list(zip(*rows)), schema=_OUTCOME)
+        yield pa.RecordBatch.from_pylist(list(rows), _OUTCOME)
 
 
-def _fill_table(table_bytes: int, bucket: Iterable[tuple]) -> Iterator[tuple]:
-    table, entries = CopyTable(table_bytes), {}
-    for _, text, leader, doc_id, size in bucket:
+def _fill_table(table_bytes: int, depth: int, bucket: Iterable[tuple]) -> Iterator[dict]:
+    table, entries, unfinished = CopyTable(table_bytes), {}, set()
+    for _, salted, text, leader, doc_id, size in bucket:
         entry = table.add(text, leader, doc_id, size)
         if entry is None:
-            yield leader, None, doc_id, size, text, len(text) + _ENTRY_BYTES
+            yield _spilled(text, leader, doc_id, size)
         else:
             entries[leader] = entry
+            if salted:
+                unfinished.add(entry)
     sharers = Counter(entries.values())
     for leader, entry in entries.items():
-        if sharers[entry] > 1:
-            yield leader, *table.best[entry], table.sizes[entry], None, None
+        (winner, keep_id), size = table.best[entry], table.sizes[entry]
+        if entry in unfinished and leader == winner:
+            yield _spilled(table.texts[entry], leader, keep_id, size)
+        elif entry in unfinished:
+            yield {"leader": leader, "delegate": winner}
+        elif depth or sharers[entry] > 1:
+            yield {"leader": leader, "winner": winner, "keep_id": keep_id, "size": size}
+
+
+def _spilled(text: bytes, leader: int, doc_id: int | None, size: int) -> dict:
+    return {"leader": leader, "keep_id": doc_id, "size": size, "content": text, "bytes": len(text) + _ENTRY_BYTES}

@@ -1,11 +1,11 @@
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from cardsieve.llm import exact_dedup, queries, queries_sql
-from cardsieve.llm.exact_dedup import CopyTable, drop_exact_duplicates, mark_exact_duplicates
+from cardsieve.llm.exact_dedup import CopyTable, deal_into_buckets, drop_exact_duplicates, mark_exact_duplicates
 from tests.llm.samples import ODD_ROWS, documents, in_any_order, with_clashing_columns
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, configured, run_sql
 
 
 def by_brute_force(rows: list[tuple]) -> list[tuple]:
@@ -71,3 +71,20 @@ def test_a_full_table_still_counts_the_texts_that_it_holds():
 
 def test_an_empty_table(no_docs):
     assert verdicts(mark_exact_duplicates(no_docs)) == []
+
+
+def test_a_text_in_every_batch_is_spread_over_buckets(spark):
+    content = "binary(IF(id % 3 = 0, 'common', string(id DIV 3)))"
+    leaders = spark.range(3_000).selectExpr(
+        "id AS leader", "id AS keep_id", "1L AS size", f"{content} AS content", "300L AS bytes"
+    )
+    dealt = deal_into_buckets(leaders.selectExpr("*", "xxhash64(content) AS hash"), table_bytes=15_000, depth=0)
+    rows = dealt.select("bucket", "salted", "content").collect()
+    assert {bytes(row.content) for row in rows if row.salted} == {b"common"}
+    assert max(Counter(row.bucket for row in rows).values()) < 250
+
+
+def test_the_salted_parts_of_a_common_text_merge_into_one_group(spark):
+    rows = [(doc_id, "common" if doc_id % 3 == 0 else f"pair {doc_id // 3}") for doc_id in range(600)]
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        assert verdicts(mark_exact_duplicates(documents(spark, rows), table_bytes=2_000)) == by_brute_force(rows)
