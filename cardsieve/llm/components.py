@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.operators.joins import lookup_join
@@ -27,9 +30,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots themselves are not listed. A node's parent is its lowest neighbour. In each step a link to a parent
     moves up to the grandparent, and any other link moves to the parents of its ends, so that paths halve and
-    links never multiply. Every step is written to shared storage, and no task gathers a node's neighbours.
+    links never multiply. Each task then shortens the paths among the links that it happens to hold, which saves
+    steps. Every step is written to shared storage, and no task gathers a node's neighbours.
     """
-    edges = materialize(_downwards(links, F.col("left"), F.col("right"), F.lit(True)))
+    edges = materialize(_downwards(links.selectExpr("bigint(left) AS one", "bigint(right) AS other", "true AS moved")))
     while True:
         total, moved = edges.agg(F.count("*"), F.bool_or("moved")).first()
         if not moved:
@@ -40,11 +44,33 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = lookup_join(ends, parents, ["node"])
         to_parent = F.col("root") == F.col("parent")
         start = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
-        stepped = _downwards(ends, start, F.coalesce("above", "root"), ~to_parent | F.col("above").isNotNull())
-        edges = materialize(stepped.coalesce(tasks))
+        stepped = ends.select(start, F.coalesce("above", "root"), ~to_parent | F.col("above").isNotNull())
+        stars = stepped.toDF("one", "other", "moved").mapInArrow(_contract, "one long, other long, moved boolean")
+        edges = materialize(_downwards(stars).coalesce(tasks))
+
+
+def _downwards(links: DataFrame) -> DataFrame:
+    """Each distinct link between `one` and `other` once, from its higher end to its lower one."""
+    ends = F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root")
+    return links.where("one <> other").groupBy(*ends).agg(F.bool_or("moved").alias("moved"))
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, links = [], 0
+    for batch in batches:
+        held.append(batch)
+        links += len(batch)
+        if links >= _LINKS_PER_TASK:
+            yield _stars(pa.Table.from_batches(held))
+            held, links = [], 0
+    if links:
+        yield _stars(pa.Table.from_batches(held))
 
 
-def _downwards(rows: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
-    """Each distinct link once, from its higher end to its lower one."""
-    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
-    return rows.where(one != other).groupBy(*ends).agg(F.bool_or(moved).alias("moved"))
+def _stars(links: pa.Table) -> pa.RecordBatch:
+    """Link each node straight to the lowest one that it reaches. If any link has moved, so have all of these."""
+    one, other, moved = (column.to_numpy() for column in links.columns)
+    nodes, ends = np.unique(np.concatenate([one, other]), return_inverse=True)
+    roots = np.arange(len(nodes))
+    unite(roots, *ends.reshape(2, -1))
+    return pa.record_batch({"one": nodes, "other": nodes[roots], "moved": np.full(len(nodes), moved.any())})

@@ -110,6 +110,13 @@ def test_components_of_a_shuffled_path_and_a_hub(spark):
     assert roots == dict.fromkeys(range(101, 160), 100) | dict.fromkeys([*range(501, 600), 999], 500)
 
 
+def test_components_whose_links_no_task_holds_together(spark):
+    path = random.Random(5).sample(range(-40, 40), 80)
+    links = frame(spark, "left long, right long", list(pairwise(path))).repartition(8)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert sorted(map(tuple, connected_components(links).collect())) == [(node, -40) for node in range(-39, 40)]
+
+
 def test_fingerprints_of_odd_rows(odd_docs):
     found = with_fingerprints(with_clashing_columns(odd_docs, "fingerprint")).select("doc_id", "fingerprint")
     expected = [(doc_id, signed(plain_fingerprint(text))) for doc_id, text in ODD_ROWS]
