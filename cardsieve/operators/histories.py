@@ -24,6 +24,8 @@ logger = logging.getLogger(__name__)
 OK = "ok"
 LATE = "late"
 
+_EARLIER_STATE = ("earlier_rows", "earlier_frauds", "earlier_amounts")
+
 
 def shared_if_userless(settings: FeatureSettings, rows: DataFrame) -> FeatureSettings:
     """Give all rows one history, and say so, if none names a user. Of a stream only the columns can be known."""
@@ -97,6 +99,7 @@ def insert_into_histories(
     row overtakes. So only entries later than the batch are read, and inserting a row twice changes nothing.
 
     Args:
+        batch: Is read several times, so it should be stored or cheap.
         read_entries: Gives the stored entries that meet a condition on `created_at`.
     """
     joining = batch.where(has_history(settings))
@@ -118,17 +121,21 @@ def insert_into_histories(
             moment = F.col("created_at")
             recent = read_entries(moment.isNull() | (moment >= F.timestamp_micros(F.lit(since).cast("bigint"))))
             matched = lookup_join(with_owner(recent), starts.where(is_late).select("owner", "gap"), ["owner"])
-            overtaken = stored(matched.where(history_place() >= F.col("gap")))
-            starts = starts.where(~is_late).unionByName(_rewound(starts, overtaken), allowMissingColumns=True)
-            rows = rows.union(unseen(overtaken, batch, ["id"]).select(*batch.columns, F.lit(False)))
+            matched = matched.where(history_place() >= F.col("gap"))
+            overtaken = stored(matched.select(*batch.columns, "owner", *_EARLIER_STATE))
+            starts = stored(starts.where(~is_late).unionByName(_rewound(starts, overtaken), allowMissingColumns=True))
+            # A batch seldom holds rows that are stored already, so the ids alone are compared first.
+            if overtaken.select("id").join(batch.select("id"), "id", "left_semi").count():
+                overtaken = stored(unseen(overtaken.select(batch.columns), batch, ["id"]))
+            rows = rows.union(overtaken.select(*batch.columns, F.lit(False)))
 
         arrivals = _as_arrivals(rows, undated_last("created_at"))
-        entries = stored(arrivals.unionByName(_as_entries(starts), allowMissingColumns=True))
+        entries = arrivals.unionByName(_as_entries(starts), allowMissingColumns=True)
         order = [F.col("_arrived"), F.col("_place"), F.col("id")]
         slicing = slice_groups(entries, ["user_id"], order)
         featured = with_history(entries, slicing, settings.window, _weights(), list_amounts=True).where("_arrived")
         alone = batch.where(~has_history(settings)).withColumns({"is_new": F.lit(True), **no_history()})
-        yield stored(featured.unionByName(alone, allowMissingColumns=True)), _summarize(entries, order, settings.window)
+        yield featured.unionByName(alone, allowMissingColumns=True), _summarize(entries, order, settings.window)
 
 
 def _arrival_status(settings: FeatureSettings) -> Column:

@@ -205,6 +205,8 @@ HISTORY_ENTRIES = Layout(
         "earlier_rows": "bigint",
         "earlier_frauds": "bigint",
         "earlier_amounts": "array<double>",
+        **_HISTORY,
+        "is_new": "boolean",
     },
     key=("created_at", "id"),
 )

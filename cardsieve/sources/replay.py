@@ -24,14 +24,19 @@ _MAX_ROWS_PER_FILE = 1_000_000
 def stream_table(spark: SparkSession, data_dir: str, layout: Layout, position: str, min_batches: int = 3) -> DataFrame:
     """A table of a data folder as a stream of several batches, read in place and without a shuffle.
 
-    A batch takes whole files, oldest first and at most one per core. Only a table with too few files for that
+    A batch takes an even share of the files, oldest first. A larger table makes larger batches, not more of them,
+    because one late row can oblige a job to redo all that earlier batches stored. Only a table with too few files
     is copied, cut into ranges of the integer column `position`, such as the offset.
     """
     source = Warehouse(spark, data_dir, base_dir=data_dir)
     rows = source.read(layout)
     files = len(rows.inputFiles())
     if files >= min_batches:
-        return source.stream(layout, min(files // min_batches, tuning.task_slots(spark)))
+        share = files // min_batches
+        if share > tuning.task_slots(spark):
+            # After large batches, one more for a few leftover files could cost as much as any of them.
+            share = math.ceil(files / min_batches)
+        return source.stream(layout, share)
 
     cuts = rows.approxQuantile(position, [part / min_batches for part in range(1, min_batches)], 0.01)
     folder, place = scratch_folder(spark), F.coalesce(position, F.lit(0))

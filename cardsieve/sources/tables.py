@@ -77,10 +77,13 @@ class Written:
 class Table:
     """A table at `path`, which starts empty or with the rows of `base`."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, base: Base | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout, base: Base | None = None, *, regroups: bool = True
+    ) -> None:
         self.spark = spark
         self.layout = layout
         self.base = base
+        self.regroups = regroups
         self.folder = Folder(spark, path)
         # By column, the last load that `next_id` has looked at and the greatest value up to it.
         self._greatest_seen: dict[str, tuple[int, int]] = {}
@@ -93,6 +96,10 @@ class Table:
         """The same table, but for the rows that it started with."""
         return Table(self.spark, self.folder.path, self.layout)
 
+    def without_regrouping(self) -> Table:
+        """The same table, written without a shuffle. For rows that come in long runs of one partition folder."""
+        return Table(self.spark, self.folder.path, self.layout, self.base, regroups=False)
+
     def read(self, before: str | None = None, where: Column | str = "true") -> DataFrame:
         """The table as it is now, or as it was before the load labelled `before`. Later writes do not show.
 
@@ -218,7 +225,7 @@ class Table:
         """Write rows under the table's layout, checking its constraints in the same pass."""
         layout = self.layout
         typed = conform(rows, layout)
-        if layout.partition_by:
+        if layout.partition_by and self.regroups:
             # Unlike a repartition, a rebalance also splits a folder that holds much of the load.
             typed = typed.hint("rebalance", *layout.partition_by)
         breaches = [f"{name} IS NULL" for name in layout.required] + [f"NOT ({check})" for check in layout.checks]

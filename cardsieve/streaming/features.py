@@ -62,16 +62,17 @@ class LiveHistories:
 
     @contextmanager
     def insert(self, transactions: DataFrame, label: str | None) -> Iterator[DataFrame]:
-        """Yield the store rows that some transactions add (`is_new`) or change, and then remember them.
+        """Remember some transactions, and yield the store rows that they add (`is_new`) or change.
 
-        The summaries are written last, so a batch that is repeated after any crash yields the same rows.
+        The rows are read back from the stored entries, and the summaries are written last, so a batch that is
+        repeated after any crash yields the same rows.
         """
         with insert_into_histories(
             transactions, self.summaries.read(), lambda recent: self.entries.read(where=recent), self.settings
         ) as (entries, summaries):
             features = row_features(F.col("created_at"), self.settings)
-            yield entries.withColumns({**features, "event_date": utc_date("created_at")})
-            self.entries.upsert(entries, label)
+            stored = self.entries.upsert(entries, label).rows
+            yield stored.withColumns({**features, "event_date": utc_date("created_at")})
             self.summaries.upsert(summaries, label)
 
 
@@ -85,6 +86,9 @@ def stream_feature_store(
     histories = LiveHistories(warehouse, shared_if_userless(settings, transactions))
     features, repeated = warehouse.table(schemas.FEATURE_STORE), warehouse.table(schemas.REPEATED_HASHES)
     rows = _with_user_column(transactions).select(*HISTORY_INPUTS, "transaction_hash", "time")
+    if "user_id" not in transactions.columns:
+        # A single history is computed in slices of time, so its rows are grouped by day already.
+        features = features.without_regrouping()
 
     # Hashes should be unique. The stream's state notices any that is not, without a search of the store.
     per_hash = rows.dropna(subset="transaction_hash").groupBy("transaction_hash")

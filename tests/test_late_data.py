@@ -11,9 +11,10 @@ from cardsieve.models.base import ModelVersion
 from cardsieve.models.linear import LinearModel
 from cardsieve.operators.histories import summarize_users
 from cardsieve.operators.store_audit import audit_store
+from cardsieve.runtime import scratch
 from cardsieve.settings import FeatureSettings
 from cardsieve.sources.tables import Table
-from cardsieve.streaming.features import stream_feature_store, stream_history_features
+from cardsieve.streaming.features import LiveHistories, stream_feature_store, stream_history_features
 from cardsieve.streaming.ingestion import Ingestion
 from cardsieve.streaming.labels import stream_outcomes
 from cardsieve.streaming.runner import Schedule
@@ -31,6 +32,16 @@ def deliver(warehouse, layout, *batches):
     return table.stream(files_per_batch=1)
 
 
+def insert(histories, users_by_id):
+    """Insert rows whose id is also their hour and amount, and return the rolling mean of each row that results."""
+    rows = [
+        record(id=serial, amount=float(serial), user_id=user, created_at=at(hours=serial))
+        for serial, user in users_by_id.items()
+    ]
+    with histories.insert(frame(histories.entries.spark, schemas.PROCESSED, rows), None) as featured:
+        return dict(tuples(featured, "id", "rolling_amount_mean"))
+
+
 def test_a_late_message_gets_its_true_history_and_those_after_it_are_rebuilt(spark, warehouse):
     def message(offset, hour, amount):
         return 0, offset, at(hours=hour), payload(offset, user_id="7", Amount=str(amount))
@@ -87,6 +98,20 @@ def test_a_streamed_store_equals_a_batch_build_in_any_order_of_arrival(warehouse
     assert_same_rows(histories, summarize_users(processed, settings).select(histories.columns))
 
 
+def test_overtaken_rows_are_copied_to_the_working_space_only_once(warehouse, monkeypatch):
+    histories, copy, copied = LiveHistories(warehouse, POOLED), scratch._copy_into, []
+
+    def counted_copy(*arguments):
+        rows = copy(*arguments)
+        copied.append(rows.count())
+        return rows
+
+    insert(histories, dict.fromkeys(range(1, 100)))
+    monkeypatch.setattr(scratch, "_copy_into", counted_copy)
+    assert insert(histories, {0: None}) == {0: None, 1: 0, **{serial: serial - 1.5 for serial in range(2, 100)}}
+    assert [count for count in copied if count > 1] == [99]
+
+
 def test_arrival_features_of_a_feed_without_users_share_one_history(warehouse):
     rows = [record(id=serial, amount=10.0 * serial, created_at=at(hours=serial)) for serial in (1, 2, 3)]
     outputs = list(map(warehouse.table, (schemas.ARRIVAL_FEATURES, schemas.LATE_ARRIVALS, schemas.USER_HISTORIES)))

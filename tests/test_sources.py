@@ -187,6 +187,16 @@ def test_a_table_is_streamed_in_place_unless_it_has_too_few_files(spark, tmp_pat
     assert {"notes.parquet" in path for path in paths} == {files > 1}
 
 
+@pytest.mark.parametrize(("files", "expected"), [(4, 4), (8, 4), (100, 3)])
+def test_a_larger_table_is_streamed_in_larger_batches_not_in_more(spark, tmp_path, monkeypatch, files, expected):
+    monkeypatch.setattr("cardsieve.runtime.tuning.task_slots", lambda _: 4)
+    spark.range(0, 200, 1, files).write.parquet(f"{tmp_path}/notes.parquet")
+    stream, batches = stream_table(spark, str(tmp_path), NOTES, "id").select("id"), []
+    run_stream(stream, lambda batch, _: batches.append(tuples(batch)), Schedule(str(tmp_path / "progress")))
+    assert len(batches) == expected
+    assert sorted(row for batch in batches for row in batch) == [(number,) for number in range(200)]
+
+
 def test_a_replay_delivers_all_rows_in_order_over_several_batches(spark, tmp_path):
     batches = []
     stream = replay_in_order(spark.range(30_000).orderBy(F.hash("id")), ["id"])
