@@ -24,6 +24,8 @@ logger = logging.getLogger(__name__)
 OK = "ok"
 LATE = "late"
 
+EntryReader = Callable[[Callable[[DataFrame], DataFrame], Sequence[str]], DataFrame]
+
 _EARLIER_STATE = ("earlier_rows", "earlier_frauds", "earlier_amounts")
 
 
@@ -89,7 +91,7 @@ def continue_histories(
 
 @contextmanager
 def insert_into_histories(
-    batch: DataFrame, histories: DataFrame, read_entries: Callable[[Column], DataFrame], settings: FeatureSettings
+    batch: DataFrame, histories: DataFrame, read_entries: EntryReader, settings: FeatureSettings
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Give each row of a batch its true place in its history, however late it is.
 
@@ -100,7 +102,7 @@ def insert_into_histories(
 
     Args:
         batch: Is read several times, so it should be stored or cheap.
-        read_entries: Gives the stored entries that meet a condition on `created_at`.
+        read_entries: Gives some columns of the stored entries that a function keeps, as `Table.read_chosen` does.
     """
     joining = batch.where(has_history(settings))
     gaps = with_owner(joining).groupBy("owner").agg(
@@ -119,10 +121,14 @@ def insert_into_histories(
         late_histories, since = starts.where(is_late).agg(F.count("*"), F.min("since")).first()
         if late_histories:
             moment = F.col("created_at")
-            recent = read_entries(moment.isNull() | (moment >= F.timestamp_micros(F.lit(since).cast("bigint"))))
-            matched = lookup_join(with_owner(recent), starts.where(is_late).select("owner", "gap"), ["owner"])
-            matched = matched.where(history_place() >= F.col("gap"))
-            overtaken = stored(matched.select(*batch.columns, "owner", *_EARLIER_STATE))
+            is_recent = moment.isNull() | (moment >= F.timestamp_micros(F.lit(since).cast("bigint")))
+            late_gaps = starts.where(is_late).select("owner", "gap")
+
+            def after_gap(known: DataFrame) -> DataFrame:
+                matched = lookup_join(with_owner(known.where(is_recent)), late_gaps, ["owner"])
+                return matched.where(history_place() >= F.col("gap"))
+
+            overtaken = stored(read_entries(after_gap, [*batch.columns, "owner", *_EARLIER_STATE]))
             starts = stored(starts.where(~is_late).unionByName(_rewound(starts, overtaken), allowMissingColumns=True))
             # A batch seldom holds rows that are stored already, so the ids alone are compared first.
             if overtaken.select("id").join(batch.select("id"), "id", "left_semi").count():

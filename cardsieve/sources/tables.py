@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import takewhile
 from typing import NamedTuple
@@ -107,6 +107,20 @@ class Table:
         """
         return self._rows(*self._live(before), where)
 
+    def read_chosen(self, choose: Callable[[DataFrame], DataFrame], columns: Sequence[str]) -> DataFrame:
+        """Some columns of the rows that `choose` keeps. Unlike with a later join, only those are shuffled and merged.
+
+        The table must hold one row per key. `choose` may add columns but not drop any, and must keep either all
+        versions of a row or none.
+        """
+        settled, changes = self._live()
+        if len(changes) < 2:
+            return choose(self._rows(settled, changes)).select(*columns)
+        versions = self._scan(changes)
+        if settled or self.base:
+            versions = versions.unionByName(self._rows(settled, []), allowMissingColumns=True)
+        return first_per_key(choose(versions), self.layout.key, [F.desc_nulls_last("load")]).select(*columns)
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The appended rows, past and future, as a stream. A snapshot does not deliver them again."""
         return stream_files(self.spark, self.folder.child(f"load=*-{_APPEND}-*"), self.layout, files_per_batch)

@@ -67,9 +67,8 @@ class LiveHistories:
         The rows are read back from the stored entries, and the summaries are written last, so a batch that is
         repeated after any crash yields the same rows.
         """
-        with insert_into_histories(
-            transactions, self.summaries.read(), lambda recent: self.entries.read(where=recent), self.settings
-        ) as (entries, summaries):
+        inserted = insert_into_histories(transactions, self.summaries.read(), self.entries.read_chosen, self.settings)
+        with inserted as (entries, summaries):
             features = row_features(F.col("created_at"), self.settings)
             stored = self.entries.upsert(entries, label).rows
             yield stored.withColumns({**features, "event_date": utc_date("created_at")})

@@ -13,6 +13,7 @@ from cardsieve.operators.histories import summarize_users
 from cardsieve.operators.store_audit import audit_store
 from cardsieve.runtime import scratch
 from cardsieve.settings import FeatureSettings
+from cardsieve.sources import tables
 from cardsieve.sources.tables import Table
 from cardsieve.streaming.features import LiveHistories, stream_feature_store, stream_history_features
 from cardsieve.streaming.ingestion import Ingestion
@@ -112,6 +113,21 @@ def test_overtaken_rows_are_copied_to_the_working_space_only_once(warehouse, mon
     assert [count for count in copied if count > 1] == [99]
 
 
+def test_a_late_row_merges_only_the_entries_that_it_overtakes(warehouse, monkeypatch):
+    histories, merge, merged = LiveHistories(warehouse, FeatureSettings()), tables.first_per_key, []
+
+    def watched_merge(rows, keys, order):
+        if keys == schemas.HISTORY_ENTRIES.key:
+            merged.extend(tuples(rows, "id"))
+        return merge(rows, keys, order)
+
+    insert(histories, {10: 1, 11: 2, 12: 2})
+    insert(histories, {6: 1, 13: 2})
+    monkeypatch.setattr(tables, "first_per_key", watched_merge)
+    assert insert(histories, {2: 1, 14: 2}) == {2: None, 6: 2, 10: 4, 14: 12}
+    assert merged == [(6,), (10,), (10,)]
+
+
 def test_arrival_features_of_a_feed_without_users_share_one_history(warehouse):
     rows = [record(id=serial, amount=10.0 * serial, created_at=at(hours=serial)) for serial in (1, 2, 3)]
     outputs = list(map(warehouse.table, (schemas.ARRIVAL_FEATURES, schemas.LATE_ARRIVALS, schemas.USER_HISTORIES)))

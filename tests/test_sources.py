@@ -45,6 +45,14 @@ def test_later_upserts_win_over_earlier_ones_appends_and_the_base(spark, tmp_pat
     assert tuples(table.read()) == expected
 
 
+def test_chosen_rows_are_read_in_their_latest_version(spark, tmp_path):
+    write_table(tmp_path, NOTES, [(1, "base"), (2, "base"), (9, "base")])
+    table = Warehouse(spark, tmp_path / "out", base_dir=tmp_path).table(NOTES)
+    for note in ("first", "second"):
+        table.upsert(frame(spark, NOTES, [(1, note), (8, note)]))
+        assert tuples(table.read_chosen(lambda rows: rows.where("id < 5"), ["note"])) == [("base",), (note,)]
+
+
 def test_many_upserts_are_folded_into_a_snapshot(spark, warehouse, monkeypatch):
     monkeypatch.setattr(tables, "_UPSERTS_PER_FOLD", 2)
     table = warehouse.table(NOTES)
