@@ -18,7 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.frames import per_text, share, whole_text, with_fields
-from cardsieve.llm.personal_patterns import CARD, EMAIL, IP, KINDS, is_plausible, pattern_matches, pattern_spans
+from cardsieve.llm.personal_patterns import (
+    CARD,
+    EMAIL,
+    IP,
+    KINDS,
+    is_plausible,
+    pattern_matches,
+    pattern_spans,
+    with_mailbox,
+)
 from cardsieve.llm.sampling import bounded_sample, gather_texts
 from cardsieve.llm.tagger import Span, Tagger, symbols_of, tags_of, train
 from cardsieve.llm.texts import TextBlock, as_list
@@ -132,7 +141,9 @@ def _additions(text: str, tagged: list[Span], matched: list[Span]) -> list[Span]
     if not tagged:
         return []
     taken = tags_of(matched, len(text))
-    fresh = (span for span in tagged if not taken[span[1] : span[2]].any())
+    # A mailbox set off by a space looks like any other word, so the tagger may begin an address only after it.
+    whole = (with_mailbox(text, span) for span in tagged)
+    fresh = (span for span in whole if not taken[span[1] : span[2]].any())
     return [(kind, start, end) for kind, start, end in fresh if is_plausible(kind, text[start:end])]
 
 

@@ -22,6 +22,7 @@ _NUMBERS = {
     PHONE: re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 _DIGITS = re.compile(r"[0-9]+")
+_AT_SIGN = re.compile(r" ?(@|[\[(]at[\])])")
 _ANY_ADDRESS = re.compile(r"\w ?(?:@|[\[(]at[\])]) ?[\w-]+ ?(?:\.|[\[(]dot[\])]) ?\w")
 
 
@@ -45,6 +46,22 @@ def pattern_spans(text: str) -> list[Span]:
     return [(kind, start, end) for kind, start, end in matches if kind == EMAIL or is_plausible(kind, text[start:end])]
 
 
+def with_mailbox(text: str, span: Span) -> Span:
+    """Extend an address that begins at its at sign over the mailbox before it. Other spans stay as they are.
+
+    A space is crossed only if one also follows the sign, so the word before a handle like `@kim.lee` is not taken.
+    """
+    kind, start, end = span
+    sign = _AT_SIGN.match(text, start, end)
+    if kind != EMAIL or not sign:
+        return span
+    spaced = text.endswith(" ", 0, sign.start(1)) and text.startswith(" ", sign.end())
+    first = last = sign.start(1) - spaced
+    while first and text[first - 1] in _MAILBOX_CHARACTERS:
+        first -= 1
+    return (kind, first, end) if first < last else span
+
+
 def is_plausible(kind: int, value: str) -> bool:
     """Whether a value could be of its kind, however its parts are separated."""
     if kind == EMAIL:

@@ -12,9 +12,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cardsieve.llm import crf, queries
+from cardsieve.llm import crf, personal_data, queries
 from cardsieve.llm.personal_data import SPANS, find_personal_data, fit_tagger, label_by_patterns, mask_personal_data
-from cardsieve.llm.personal_patterns import KINDS, pattern_spans
+from cardsieve.llm.personal_patterns import EMAIL, KINDS, pattern_spans
 from cardsieve.llm.tagger import Tagger, spans_of, tags_of
 from tests.llm.samples import LONG_TEXT, documents, prose, stored, with_clashing_columns
 from tests.support import frame
@@ -82,6 +82,25 @@ def test_the_tagger_adds_spellings_that_no_pattern_knows(spark, tagger):
     assert masked.select("text", "spans").collect() == [(text, "mine") for text in expected]
 
 
+@pytest.mark.parametrize(
+    ("before", "tagged", "expected"),
+    [
+        ("write to kim.lee7 ", "[at] example [dot] org", ["kim.lee7 [at] example [dot] org"]),
+        ("write to kim", " @ example.org", ["kim @ example.org"]),
+        ("kim", "(at)example.org", ["kim(at)example.org"]),
+        ("write to ", "kim [at] example.org", ["kim [at] example.org"]),
+        ("follow ", "@kim.lee", []),
+        ("192.0.2.17 ", "[at] example.org", []),
+        ("here: ", "[at] example.org", []),
+        ("", "[at] example.org", []),
+    ],
+)
+def test_an_address_tagged_from_its_at_sign_gets_its_mailbox(before, tagged, expected):
+    text = before + tagged
+    added = personal_data._additions(text, [(EMAIL, len(before), len(text))], pattern_spans(text))
+    assert [text[start:end] for _, start, end in added] == expected
+
+
 def test_spans_are_whole_wherever_windows_meet(tagger):
     texts = [f"{prose(7, 200)[:at]} {VALUES[at % len(VALUES)]} {prose(at, 20)}" for at in range(280, 340)]
     agreed = [found == plain_spans(text) for text, found in zip(texts, tagger.find_spans(texts))]
