personal_data_spans: decode only windows that can yield a valid span

Symptom: Finding personal data took 477 CPU seconds per GB, 428 of them in Python workers.
Evidence: A profile puts nearly all of the search in the tagger, which decoded every window although a span without a digit or an at sign always fails its check.
Fix: Decode the windows that hold such a character, and the rest of a text only if a span runs on out of them; the model and the resulting spans stay the same.
Effect: at 0.6 GB of input CPU 431 -> 181 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2728 -> 715 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 63 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 205 -> 167 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,7 +2,8 @@
 
 Patterns know one spelling of each kind. The tagger learns from labelled spans, which training also shows it in
 other spellings and surroundings, so that it finds what the patterns miss: `name [at] host [dot] org`, a phone
-number without its country code, a card number with dots. A tagged span must still pass its kind's check.
+number without its country code, a card number with dots. A tagged span must still pass its kind's check,
+which takes a digit or an at sign, so the tagger is spared the passages from which no such span can come.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from cardsieve.llm.frames import per_text, share, whole_text, with_fields
 from cardsieve.llm.personal_patterns import (
     CARD,
+    CUE,
     EMAIL,
     IP,
     KINDS,
@@ -94,7 +96,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     def search(block: TextBlock) -> dict:
         texts = as_list(block.texts)
         found: dict[str, list] = {"pattern_spans": [], "spans": [], "masked_text": []}
-        for text, tagged in zip(texts, shared.value.find_spans(texts)):
+        for text, tagged in zip(texts, shared.value.find_spans(texts, cue=CUE)):
             matched = pattern_spans(text)
             spans = sorted(matched + _additions(text, tagged, matched))
             found["pattern_spans"].append(_named(matched))

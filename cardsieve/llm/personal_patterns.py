@@ -14,6 +14,9 @@ from cardsieve.llm.tagger import Span
 KINDS = ("email", "ip", "card", "phone")
 EMAIL, IP, CARD, PHONE = range(len(KINDS))
 
+# Every value that `is_plausible` accepts holds one of these. Plain alternatives are searched faster than classes.
+CUE = re.compile("|".join(map(re.escape, [*string.digits, "@", "[at", "(at"])))
+
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _NUMBERS = {

@@ -1,6 +1,6 @@
 """A character-level bidirectional LSTM with a linear-chain CRF on top, in NumPy.
 
-Every character of a corpus passes through it, so it is small and its activations are piecewise linear: gates
+All of a corpus may have to pass through it, so it is small and its activations are piecewise linear: gates
 are clipped to [0, 1] and cell values to [-1, 1]. Arrays are laid out as (step, feature, sequence), so that one
 step of many sequences is a single matrix product.
 
@@ -9,8 +9,10 @@ Tag 0 is outside any span. Tag `2k + 1` begins a span of kind `k` and tag `2k +
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
+from itertools import batched
 
 import numpy as np
 
@@ -22,6 +24,7 @@ Span = tuple[int, int, int]
 _OTHER = 128
 _SYMBOLS = np.array([ord("0") if chr(code).isdigit() else code for code in range(_OTHER + 1)], np.uint8)
 _WINDOWS_AT_ONCE = 1024
+_ANY_CHARACTER = re.compile(".", re.DOTALL)
 
 
 def symbols_of(text: str) -> np.ndarray:
@@ -74,24 +77,38 @@ class Tagger:
         )
         return cls(*(part.astype(np.float32) for part in parts))
 
-    def find_spans(self, texts: Sequence[str], window: int = 384, margin: int = 32) -> list[list[Span]]:
-        """The spans of each text, of any length.
+    def find_spans(
+        self, texts: Sequence[str], window: int = 384, margin: int = 32, cue: re.Pattern = _ANY_CHARACTER
+    ) -> list[list[Span]]:
+        """The spans of each text, of any length. Those in which no match of `cue` begins may be left out.
 
         Texts are decoded in windows that overlap by twice `margin`. Each character then takes its tag from the
-        window in which it has the most context, and spans are read off those tags over the whole text.
+        window in which it has the most context, and spans are read off those tags over the whole text. No window
+        depends on another, so those with a cue are decoded first, and a text's others only if a span may run on.
         """
         stride = window - 2 * margin
-        counts = np.array([-(-len(text) // stride) for text in texts], int)
-        padded = (" " * margin + text.ljust(count * stride + margin) for text, count in zip(texts, counts.tolist()))
-        views = np.lib.stride_tricks.sliding_window_view(symbols_of("".join(padded).ljust(window)), window)
-        starts = stride * np.arange(counts.sum()) + 2 * margin * np.repeat(np.arange(len(texts)), counts)
-
-        tags = np.zeros((len(starts), stride), np.uint8)
-        for rows in np.array_split(np.arange(len(starts)), max(1, round(len(starts) / _WINDOWS_AT_ONCE))):
-            decoded = crf.best_paths(self.emissions(views[starts[rows]].T), self.transitions)
-            tags[rows] = decoded[margin : margin + stride].T
-        by_text = zip(texts, np.split(tags, np.cumsum(counts)))
-        return [spans_of(own.ravel()[: len(text)]) if own.any() else [] for text, own in by_text]
+        tags: dict[int, np.ndarray] = {}
+
+        def decode(places: set[tuple[int, int]]) -> None:
+            for some in batched(sorted(places), _WINDOWS_AT_ONCE):
+                excerpts = "".join(_padded(texts[row], start - margin, window) for row, start in some)
+                decoded = crf.best_paths(self.emissions(symbols_of(excerpts).reshape(-1, window).T), self.transitions)
+                inner = decoded[margin : margin + stride].T
+                for tagged in np.flatnonzero(inner.any(axis=1)):
+                    row, start = some[tagged]
+                    if row not in tags:
+                        tags[row] = np.zeros(len(texts[row]) + stride, np.uint8)
+                    tags[row][start : start + stride] = inner[tagged]
+
+        def runs_on(row: int) -> bool:
+            seams = range(stride, len(texts[row]), stride)
+            open_seams = (seam for seam in seams if ((row, seam - stride) in cued) != ((row, seam) in cued))
+            return any(tags[row][seam - 1] or tags[row][seam] for seam in open_seams)
+
+        cued = {(row, start) for row, text in enumerate(texts) for start in _cued_starts(text, cue, stride)}
+        decode(cued)
+        decode({(row, start) for row in filter(runs_on, tags) for start in range(0, len(texts[row]), stride)} - cued)
+        return [spans_of(tags[row][: len(text)]) if row in tags else [] for row, text in enumerate(texts)]
 
     def emissions(self, symbols: np.ndarray) -> np.ndarray:
         """The score of each tag at each step of each sequence."""
@@ -176,5 +193,19 @@ def train(tagger: Tagger, batches: Iterator[tuple[np.ndarray, np.ndarray]], step
             part -= size * mean / (np.sqrt(square) + 1e-8)
 
 
+def _cued_starts(text: str, cue: re.Pattern, stride: int) -> Iterator[int]:
+    """The starts of those stretches of `stride` characters in which a match of `cue` begins."""
+    start = 0
+    while start < len(text) and (found := cue.search(text, start)):
+        start = found.start() - found.start() % stride
+        yield start
+        start += stride
+
+
+def _padded(text: str, first: int, length: int) -> str:
+    """`length` characters from the place `first` on, with spaces for those before and after the text."""
+    return (" " * -first + text[max(first, 0) : first + length]).ljust(length)
+
+
 def _both_ways(symbols: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.stack([symbols, symbols[::-1]], axis=1))

@@ -14,8 +14,8 @@ from hypothesis import strategies as st
 
 from cardsieve.llm import crf, personal_data, queries
 from cardsieve.llm.personal_data import SPANS, find_personal_data, fit_tagger, label_by_patterns, mask_personal_data
-from cardsieve.llm.personal_patterns import EMAIL, KINDS, pattern_spans
-from cardsieve.llm.tagger import Tagger, spans_of, tags_of
+from cardsieve.llm.personal_patterns import CUE, EMAIL, KINDS, is_plausible, pattern_spans
+from cardsieve.llm.tagger import Tagger, spans_of, symbols_of, tags_of
 from tests.llm.samples import LONG_TEXT, documents, prose, stored, with_clashing_columns
 from tests.support import frame
 
@@ -107,6 +107,56 @@ def test_spans_are_whole_wherever_windows_meet(tagger):
     assert np.mean(agreed) > 0.95
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*FRAGMENTS, "[at]", "(at)", "[at)", "(dot)", "٣" * 9]), max_size=8).map("".join))
+def test_every_plausible_value_holds_a_cue(value):
+    assert CUE.search(value) or not any(is_plausible(kind, value) for kind in range(len(KINDS)))
+
+
+def test_passages_that_can_hold_no_value_are_not_decoded(spark, tagger):
+    windows = spark.sparkContext.accumulator(0)
+
+    class Counting(Tagger):
+        def emissions(self, symbols):
+            windows.add(symbols.shape[1])
+            return super().emissions(symbols)
+
+    clean = "talo mine " * 6_415
+    docs = documents(spark, [(1, f"{clean}203[.]0[.]113[.]9 {clean}"), (2, clean), (2, clean), (3, None), (None, "")])
+    found = find_personal_data(docs.coalesce(1), Counting(**vars(tagger))).collect()
+    assert [row.spans for row in found] == [[("ip", len(clean), len(clean) + 17)], [], [], [], []]
+    assert 1 <= windows.value <= 3
+
+
+def test_an_endless_span_is_followed_in_one_further_batch():
+    batches = []
+
+    class Endless(Tagger):
+        def emissions(self, symbols):
+            batches.append(symbols.shape[1])
+            return np.broadcast_to(np.arange(3.0)[:, None], (len(symbols), 3, symbols.shape[1]))
+
+    endless = Endless(**vars(Tagger.untrained(1, 2, 2, np.random.default_rng(0))))
+    assert endless.find_spans(["a" * 16_000 + "@" + "a" * 15_999, "a" * 999], cue=CUE) == [[(0, 0, 32_000)], []]
+    assert batches == [1, 99]
+
+
+@pytest.mark.parametrize(("window", "margin"), [(384, 32), (24, 10)])
+def test_cues_lose_no_span_that_decoding_every_window_finds(tagger, window, margin):
+    def every_window(text):
+        stride, padded = window - 2 * margin, " " * margin + text + " " * window
+        symbols = np.array([symbols_of(padded[at : at + window]) for at in range(0, len(text) + 1, stride)])
+        decoded = crf.best_paths(tagger.emissions(symbols.T), tagger.transitions)
+        return spans_of(decoded[margin:-margin].T.ravel()[: len(text)])
+
+    values = (*VALUES, "mikatalomine [at] lota [dot] ne", "kim(at)example.org", "(415) 555-0199")
+    texts = [f"{prose(7, 200)[:at]} {values[at % len(values)]} {prose(at, 90)}" for at in range(295, 325)]
+    texts += ["", " ", "🙂@", *values]
+    for text, found in zip(texts, tagger.find_spans(texts, window, margin, CUE)):
+        expected = every_window(text)
+        assert {span for span in expected if CUE.search(text, *span[1:])} <= set(found) <= set(expected)
+
+
 def test_odd_rows_and_a_span_at_the_end_of_a_long_text(spark, odd_docs, tagger):
     docs = odd_docs.union(documents(spark, [(8, f"🙂{LONG_TEXT} {VALUES[1]}"), (9, "4111111111111111@example.org")]))
     found = find_personal_data(with_clashing_columns(docs, "masked_text"), tagger).collect()
